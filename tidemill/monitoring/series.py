@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.functions.clock import HOUR, MICROS, cell_of, plus_seconds, window_start
+from tidemill.functions.clock import HOUR, MICROS, cell_of, floor_div, plus_seconds, window_start
 from tidemill.functions.values import is_finite, matches_whole
 from tidemill.operators.frames import all_of, any_of
 from tidemill.operators.ordering import carry_forward
@@ -98,7 +99,7 @@ def align_gauges(samples: DataFrame, window: int) -> DataFrame:
     return aligned.select(*LABELS, *aligned.drop(*LABELS).columns)
 
 
-def by_window(samples: DataFrame, *keys: str):
+def by_window(samples: DataFrame, *keys: str) -> GroupedData:
     """Group clean samples for an exact percentile.
 
     Its partial result is every value, so it is cheaper to shuffle the plain rows than partial results.
@@ -126,37 +127,46 @@ def align_counters(samples: DataFrame, window: int) -> DataFrame:
 def trailing_sums(samples: DataFrame, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
     """For each clean sample, named sums of an amount over its series' samples in ``(ts - seconds, ts]``.
 
-    A series is cut into hours. A sample is sent to its own hour and to each hour in which it leaves a range; hours
-    that it covers entirely see it only through hourly totals. Each sum is then a difference of running totals, so
-    its cost does not depend on the length of the range. A range over an hour must be a whole number of hours.
+    A series is cut into blocks that divide every range, and a sample is sent to the block in which it enters the
+    ranges and to those in which it leaves them. In range at an instant is what has entered earlier in its block, what
+    leaves later in it, and the totals of the whole blocks between. So the cost does not grow with the samples in a
+    range, and since nothing is subtracted, an old spike leaves no rounding residue.
     """
-    if any(seconds <= 0 or (seconds > HOUR and seconds % HOUR) for _, seconds in sums.values()):
-        raise ValueError("a range must be positive, and a whole number of hours if it is over an hour")
+    ranges = sorted({seconds for _, seconds in sums.values()})
+    if ranges[0] <= 0:
+        raise ValueError("a range must be positive")
+    length = math.gcd(HOUR, *ranges)
     amounts = samples.select(*LABELS, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
-    own, hour = cell_of(F.col("ts"), HOUR), F.col("_hour")
-    leaves = {name: cell_of(plus_seconds(F.col("ts"), seconds), HOUR) for name, (_, seconds) in sums.items()}
-    rows = amounts.withColumn("_hour", F.explode(F.array_distinct(F.array(own, *leaves.values())))).withColumns(
-        {name: F.when((hour == own) | (hour == leaves[name]), F.col(name)) for name in sums}
+    moves = (
+        amounts.withColumn("_after", F.explode(F.lit([0, *ranges])))
+        .withColumn("_at", F.unix_micros(plus_seconds(F.col("ts"), F.col("_after"))))
+        .withColumn("_block", floor_div(F.col("_at"), length * MICROS))
+        .drop("ts")
     )
 
-    hours_back = {name: seconds // HOUR - 1 for name, (_, seconds) in sums.items() if seconds > HOUR}
-    if hours_back:
-        by_hour = Window.partitionBy(*LABELS).orderBy("_hour")
-        hourly = amounts.groupBy(own.alias("_hour"), *LABELS).agg(*[F.sum(name).alias(name) for name in hours_back])
-        covered = [F.sum(n).over(by_hour.rangeBetween(-back, -1)).alias(f"_whole_{n}") for n, back in hours_back.items()]
-        rows = rows.unionByName(hourly.select("_hour", *LABELS, *covered), allowMissingColumns=True)
-
-    def total_until(name: str, seconds_ago: int) -> Column:
-        frame = Window.partitionBy("_hour", *LABELS).orderBy("_at")
-        return F.coalesce(F.sum(name).over(frame.rangeBetween(Window.unboundedPreceding, -seconds_ago * MICROS)), F.lit(0))
+    spanned = {name: seconds // length - 1 for name, (_, seconds) in sums.items() if seconds > length}
+    if spanned:
+        blocks = amounts.groupBy(cell_of(F.col("ts"), length).alias("_block"), *LABELS)
+        by_block = Window.partitionBy(*LABELS).orderBy("_block")
+        between = [F.sum(name).over(by_block.rangeBetween(-back, -1)).alias(name) for name, back in spanned.items()]
+        totals = blocks.agg(*[F.sum(name).alias(name) for name in spanned]).select("_block", *LABELS, *between)
+        # Without a time, these rows enter their block before everything else.
+        moves = moves.unionByName(totals.withColumn("_after", F.lit(0)), allowMissingColumns=True)
 
     def in_range(name: str, seconds: int) -> Column:
-        edges = total_until(name, 0) - total_until(name, seconds)
-        return (edges + total_until(f"_whole_{name}", 0) if name in hours_back else edges).alias(name)
+        entering, leaving = (F.when(F.col("_after") == after, F.col(name)) for after in (0, seconds))
+        return sum_in_block(entering, leaving, Window.partitionBy("_block", *LABELS), "_at").alias(name)
 
     results = [in_range(name, seconds) for name, (_, seconds) in sums.items()]
-    summed = rows.withColumn("_at", F.unix_micros("ts")).select("_hour", *LABELS, "ts", *results)
-    return summed.where(hour == own).drop("_hour")
+    summed = moves.select("_after", *LABELS, F.timestamp_micros("_at").alias("ts"), *results)
+    return summed.where((F.col("_after") == 0) & F.col("ts").isNotNull()).drop("_after")
+
+
+def sum_in_block(entering: Column, leaving: Column, block: WindowSpec, time: str) -> Column:
+    """What has entered a block up to each row's ``time``, plus what leaves it only later."""
+    entered = F.sum(entering).over(block.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    staying = F.sum(leaving).over(block.orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(entered, F.lit(0)) + F.coalesce(staying, F.lit(0))
 
 
 def trailing_mean(samples: DataFrame, seconds: int) -> DataFrame:

@@ -3,3 +3,26 @@
 Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame, and writes only to new tables and folders
 under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemill.plans import alerts, api, backups, history, loads, metrics, reports, settings, tables
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan, by name."""
+    return {
+        name: function
+        for module in (loads, reports, tables, history, backups, settings, api, metrics, alerts)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

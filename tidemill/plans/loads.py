@@ -18,17 +18,14 @@ from tidemill.session import scratch_folder
 from tidemill.sources import exports
 from tidemill.sources.datasets import load
 from tidemill.sources.files import read_headed_files
-from tidemill.sources.jdbc import Database
 from tidemill.sources.tables import Namespace
 
 RUN_DATE = date(2024, 2, 29)
 
 
 def _destinations(spark: SparkSession, table: str, export_root: str) -> Destinations:
-    """The relational table is in the session's database, or is a second catalog table if the session names none."""
-    store, database = Namespace.scratch(spark, table), Database.from_settings(spark)
-    relational = database.table(f"{store.name}.{table}") if database else store.table(f"{table}_relational")
-    return Destinations(store.table(table), relational, f"{store.location}/{export_root}", store.table("reconciliation"))
+    store = Namespace.scratch(spark, table)
+    return Destinations.named(store, table, f"{store.location}/{export_root}")
 
 
 def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemill.errors import SourceUnavailable
 from tidemill.session import prepare
 
 _BOOKING = """
@@ -55,7 +57,12 @@ def schema_of(name: str) -> StructType:
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the platform's tables."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    try:
+        return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise SourceUnavailable(f"{folder} has no table {name}") from error
+        raise
 
 
 def load_all(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
