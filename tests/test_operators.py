@@ -67,10 +67,10 @@ def test_sessions_continue_at_exactly_the_gap(spark):
     assert_same_rows(rows_of(label_sessions(frame, ["key"], "time", 30)), expected)
 
 
-@pytest.mark.parametrize("indexed", [256, 3])
-def test_throttle_is_exact_even_when_minutes_overflow_the_index(spark, indexed):
+@pytest.mark.parametrize(("indexed", "first", "last"), [(256, -9000, 30_000), (256, 0, 600), (3, 0, 600), (5, 2000, 3000)])
+def test_throttle_is_exact_across_chunks_and_when_minutes_overflow_the_index(spark, indexed, first, last):
     chance = random.Random(4)
-    rows = [(chance.choice(KEYS), chance.randrange(600), number) for number in range(900)]
+    rows = [(chance.choice(KEYS), chance.randrange(first, last), number) for number in range(900)]
     expected = []
     for key, members in by_key(rows).items():
         last = None

@@ -79,7 +79,7 @@ def test_a_table_can_be_rebuilt_from_itself_with_other_columns(spark):
 
 def test_rows_committed_twice_never_reach_the_database_table(spark, database, monkeypatch):
     table, insert, repeats = database.scratch_table("doubled"), DatabaseTable._insert, [1, 2]
-    table.create(spark.range(0))
+    table.create(spark.range(0).schema)
 
     def insert_like_a_repeated_task(self, rows, page_rows):
         for _ in range(repeats.pop()):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import documents
-from tidemill.session import materialize, run_together
+from tidemill.scratch import materialized
+from tidemill.session import run_together
 from tidemill.sources.http import RetryPolicy, Transport, call_all
 from tidemill.sources.tables import Table
 
@@ -67,9 +68,28 @@ def upsert_records(calls: DataFrame, records: Table, unreadable: Table, path: st
     parsed = calls.where(successful & documents.claims_json(F.col("content_type"))).select(
         "call_id", "called_at", "body", documents.parse_json(F.col("body")).alias("document")
     )
-    parsed = materialize(parsed.withColumn("body", F.when(F.col("document").isNull(), F.col("body"))))
-    elements = parsed.select("*", F.posexplode(documents.list_at(F.col("document"), path)).alias("position", "element"))
-    versions = elements.select(
+    broken = F.col("document").isNull()
+    with materialized(parsed.withColumn("body", F.when(broken, F.col("body")))) as replies:
+        versions = _record_versions(replies, path)
+        newest = F.max(F.struct("called_at", "call_id", "position", "state", "amount")).alias("newest")
+        merged = (
+            records.read_or_empty(versions)
+            .unionByName(versions)
+            .groupBy("record_id")
+            .agg(newest, F.sum("versions").alias("versions"))
+            .select("record_id", "newest.*", "versions")
+        )
+        aside = replies.where(broken).drop("document")
+        aside = aside.join(unreadable.read_or_empty(aside).select("call_id"), "call_id", "left_anti")
+        staged, _ = run_together(records.spark, [lambda: records.stage(merged), lambda: unreadable.append(aside)])
+    records.publish(staged)
+    return staged.rows
+
+
+def _record_versions(replies: DataFrame, path: str) -> DataFrame:
+    """One row per listed element that has an integer id."""
+    elements = replies.select("*", F.posexplode(documents.list_at(F.col("document"), path)).alias("position", "element"))
+    return elements.select(
         documents.integer_at(F.col("element"), "$.id").alias("record_id"),
         "called_at",
         "call_id",
@@ -78,16 +98,3 @@ def upsert_records(calls: DataFrame, records: Table, unreadable: Table, path: st
         documents.number_at(F.col("element"), "$.amount").alias("amount"),
         F.lit(1).cast("bigint").alias("versions"),
     ).where(F.col("record_id").isNotNull())
-    newest = F.max(F.struct("called_at", "call_id", "position", "state", "amount")).alias("newest")
-    merged = (
-        records.read_or_empty(versions)
-        .unionByName(versions)
-        .groupBy("record_id")
-        .agg(newest, F.sum("versions").alias("versions"))
-        .select("record_id", "newest.*", "versions")
-    )
-    broken = parsed.where(F.col("document").isNull()).drop("document")
-    broken = broken.join(unreadable.read_or_empty(broken).select("call_id"), "call_id", "left_anti")
-    staged, _ = run_together(records.spark, [lambda: records.stage(merged), lambda: unreadable.append(broken)])
-    records.publish(staged)
-    return staged.rows

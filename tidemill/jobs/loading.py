@@ -8,14 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tidemill.functions.clock import utc
 from tidemill.functions.values import column, parse_as
 from tidemill.operators.changes import apply_changes, is_valid_change
 from tidemill.operators.frames import all_of
 from tidemill.operators.inventory import count_lines
-from tidemill.session import materialize, run_together
+from tidemill.scratch import materialize, materialized
+from tidemill.session import run_together
 from tidemill.sources.delimited import read_fields
 from tidemill.sources.files import read_files
 from tidemill.sources.tables import Table
@@ -36,38 +37,35 @@ def append_delimited(
     Only an empty field is null. A record is bad if its number of fields is wrong, a field is not of its column's type,
     or a ``required`` column is null. One bad record refuses its whole file; the other files are added in one commit.
     """
-    schema = target.read().schema
-
-    def typed(text: Column, field: StructField) -> Column:
-        value = parse_as(F.nullif(text, F.lit("")), field.dataType)
-        floating = isinstance(field.dataType, (DoubleType, FloatType))
-        return F.when(text == "NaN", text.cast(field.dataType)).otherwise(value) if floating else value
-
-    texts = [F.get("fields", at) for at in range(len(schema))]
-    values = [typed(text, field).alias(field.name) for text, field in zip(texts, schema)]
-    fit = [F.col("row")[name].isNotNull() | ((text == "") & (name not in required)) for text, name in zip(texts, schema.names)]
-    records = materialize(
-        read_fields(files, ["object_name"], delimiter, header)
-        .withColumn("row", F.struct(*values))
-        .select("object_name", "row", ((F.size("fields") == len(schema)) & all_of(fit)).alias("good"))
-    )
-    counts = records.groupBy("object_name").agg(
-        F.count("*").alias("records"), F.count_if(~F.col("good")).alias("bad_records")
-    )
     refused = F.col("bad_records") > 0
-    outcomes = files.select("object_name").join(counts, "object_name", "left").fillna(0)
-    outcomes = materialize(
-        outcomes.withColumns(
-            {
-                "status": F.when(refused, "refused").otherwise("loaded"),
-                "rows_appended": F.when(refused, 0).otherwise(F.col("records")),
-            }
+    verdicts = {
+        "status": F.when(refused, "refused").otherwise("loaded"),
+        "rows_appended": F.when(refused, 0).otherwise(F.col("records")),
+    }
+    fields = read_fields(files, ["object_name"], delimiter, header)
+    with materialized(_bind_by_position(fields, target.read().schema, required)) as records:
+        counts = records.groupBy("object_name").agg(
+            F.count("*").alias("records"), F.count_if(~F.col("good")).alias("bad_records")
         )
-    )
-    target.append(records.join(outcomes.where(refused), "object_name", "left_anti").select("row.*"))
+        counted = files.select("object_name").join(counts, "object_name", "left").fillna(0)
+        outcomes = materialize(counted.withColumns(verdicts))
+        target.append(records.join(outcomes.where(refused), "object_name", "left_anti").select("row.*"))
     return outcomes
 
 
+def _bind_by_position(records: DataFrame, schema: StructType, required: Collection[str]) -> DataFrame:
+    """Replace ``fields`` by the typed struct ``row``, and by whether the record is ``good``."""
+    values, fits = [], [F.size("fields") == len(schema)]
+    for at, field in enumerate(schema):
+        text = F.get("fields", at)
+        value = parse_as(F.when(text != "", text), field.dataType)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            value = F.when(text == "NaN", text.cast(field.dataType)).otherwise(value)
+        values.append(value.alias(field.name))
+        fits.append(F.col("row")[field.name].isNotNull() | ((text == "") & (field.name not in required)))
+    return records.withColumn("row", F.struct(*values)).withColumn("good", all_of(fits)).drop("fields")
+
+
 def record_file_counts(files: DataFrame, results: Table, now: datetime | None = None) -> DataFrame:
     """Count each file's lines and bytes, append the successes to ``results``, and return all outcomes."""
     outcomes = materialize(count_lines(files))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidemill.errors import ConstraintViolation
 from tidemill.operators.constraints import ForeignKey, NotNull, Unique, admit, cascade, survivors
 from tidemill.operators.frames import summary_frame, union_all
-from tidemill.session import materialize
 from tidemill.sources.tables import Namespace
 
 RUN = ("dag_id", "run_id")
@@ -123,10 +122,10 @@ def migrate_history(sources: Mapping[str, DataFrame], store: Namespace) -> DataF
     Of several runs with one key the lowest id moves, and of several task instances the one that ended last. The other
     rows go to ``<table>_refused`` with their ``reason`` and number of ``copies``.
     """
-    runs = materialize(admit(sources["dag_runs"], sources["dags"], ["dag_id"], ["run_id", "run_type"], RUN, F.col("id")))
+    runs = admit(sources["dag_runs"], sources["dags"], ["dag_id"], ["run_id", "run_type"], RUN, F.col("id"))
     moves = F.col("reason").isNull()
     latest_end = F.struct(F.isnull("end_date").alias("unfinished"), (-F.unix_micros("end_date")).alias("age"))
-    instances = materialize(admit(sources["task_instances"], runs.where(moves), RUN, [], INSTANCE, latest_end))
+    instances = admit(sources["task_instances"], runs.where(moves), RUN, [], INSTANCE, latest_end)
     judged = {"dag_runs": runs, "task_instances": instances}
     moved = {name: rows.where(moves).drop("reason", "copies") for name, rows in judged.items()}
     refused = {f"{name}_refused": rows.where(~moves) for name, rows in judged.items()}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.clock import utc
 from tidemill.jobs.scripts import run_query
-from tidemill.operators.frames import union_all
-from tidemill.operators.reports import REPORT_TYPES, build_reports
+from tidemill.operators.frames import spread_by_day, summary_frame, union_all
+from tidemill.operators.reports import REPORT_TYPES, assign_periods, build_reports, period_statistics
 from tidemill.sources.exports import write_csv_by_day
 
 
@@ -41,10 +41,15 @@ def publish_reports(
     if report_type not in REPORT_TYPES:
         raise ValueError(f"report_type must be one of {list(REPORT_TYPES)}, not {report_type!r}")
     kind = REPORT_TYPES[report_type]
-    if run_dates is None:
-        first, last = details.agg(F.min("data_date"), F.max("data_date")).first()
-        periods = kind.periods_between(first, last) if first else []
-    else:
-        periods = sorted({kind.period_of(day) for day in run_dates})
-    rows = build_reports(details, report_type, periods).withColumn("report_generation_time", F.lit(utc(now)))
-    return write_csv_by_day(rows, "report_period", f"{output_folder}/reports/{report_type}", periods)
+    periods = None if run_dates is None else sorted({kind.period_of(day) for day in run_dates})
+    assigned = assign_periods(details, report_type, periods)
+    statistics = period_statistics(assigned)
+    one_per_period = statistics.collect()
+    sizes = {period.report_period: period.details for period in one_per_period}
+    if periods is None:
+        periods = kind.periods_between(min(sizes), max(sizes)) if sizes else []
+    idle = [period for period in periods if period not in sizes]
+    known = summary_frame(details.sparkSession, one_per_period, statistics.schema.toDDL())
+    rows = build_reports(assigned, known, report_type, idle).withColumn("report_generation_time", F.lit(utc(now)))
+    spread = spread_by_day(rows, "report_period", sizes | dict.fromkeys(idle, 1))
+    return write_csv_by_day(spread, "report_period", f"{output_folder}/reports/{report_type}", periods)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.errors import StatementFailed
-from tidemill.session import materialize, unique_name
+from tidemill.scratch import materialized, unique_name
 from tidemill.sources.tables import Table
 
 
@@ -49,16 +50,17 @@ def run_script(statements: Sequence[Statement], tables: Mapping[str, DataFrame],
     if not statements:
         raise ValueError("a script needs at least one statement")
     visible = dict(tables)
-    for position, statement in enumerate(statements, 1):
-        try:
+    with ExitStack() as intermediates:
+        for position, statement in enumerate(statements, 1):
             # As a subquery, a statement cannot be a command that would take effect before the script is through.
             query = f"SELECT * FROM (\n{statement.sql.strip().rstrip(';')}\n)"
-            result = run_query(target.spark, query, statement.parameters, visible)
-            if position < len(statements):
-                visible[statement.name] = materialize(result)
-            else:
-                staged = target.stage(result)
-        except (PySparkException, Py4JJavaError) as error:
-            raise StatementFailed(position, statement.name) from error
+            try:
+                result = run_query(target.spark, query, statement.parameters, visible)
+                if position < len(statements):
+                    visible[statement.name] = intermediates.enter_context(materialized(result))
+                else:
+                    staged = target.stage(result)
+            except (PySparkException, Py4JJavaError) as error:
+                raise StatementFailed(position, statement.name) from error
     target.publish(staged)
     return staged.rows

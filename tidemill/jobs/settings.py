@@ -13,7 +13,8 @@ from tidemill.functions import documents
 from tidemill.functions.values import is_blank, is_true
 from tidemill.operators.changes import upsert
 from tidemill.operators.frames import best_per_key, summary_frame
-from tidemill.session import materialize, run_together
+from tidemill.scratch import materialize
+from tidemill.session import run_together
 from tidemill.sources import exports
 from tidemill.sources.tables import Table
 

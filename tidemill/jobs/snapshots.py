@@ -22,7 +22,8 @@ from tidemill.functions.paths import folder_of
 from tidemill.jobs.migrations import HISTORY_LINKS
 from tidemill.operators import backups
 from tidemill.operators.constraints import ForeignKey, find_violations
-from tidemill.session import materialize, run_together
+from tidemill.scratch import materialize
+from tidemill.session import run_together
 from tidemill.sources import storage
 from tidemill.sources.tables import Namespace, Table
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from tidemill.errors import SourceUnavailable
 from tidemill.functions.clock import utc
 from tidemill.functions.paths import dated_prefix
-from tidemill.jobs.delivery import Destinations, LoadReport, deliver
+from tidemill.jobs.delivery import Destinations, Extract, LoadReport, deliver
 from tidemill.operators import cleaning
-from tidemill.operators.inventory import list_objects
+from tidemill.operators.inventory import list_objects, measure
+from tidemill.scratch import materialized
 from tidemill.sources.datasets import schema_of
 from tidemill.sources.delimited import ABSENT, read_by_header
 
@@ -40,27 +41,29 @@ def read_dropped(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return read_by_header(files, schema_of("sync_source"), keep, normalize=True, list_absent=True)
 
 
-def extract(run_date: date, open_database: Callable[[], DataFrame], objects: DataFrame | None) -> tuple[str, DataFrame]:
-    """The name of the day's source, and its rows: the database, even without rows, else the dropped files."""
+def extract_day(run_date: date, open_database: Callable[[], DataFrame], objects: DataFrame) -> Extract:
+    """The day's rows from the database, even if it has none, or from the dropped files if it is unavailable."""
     try:
         rows = cleaning.normalize_names(open_database())
     except SourceUnavailable as error:
         log.warning("falling back to the dropped files: %s", error)
-        files = objects and list_objects(objects, dated_prefix(DROP_ROOT, run_date))
-        if files is None or files.select("object_name").isEmpty():
+        files = list_objects(objects, dated_prefix(DROP_ROOT, run_date))
+        file_count, size = measure(files)
+        if not file_count:
             raise SourceUnavailable(f"the database is unavailable and no files were dropped for {run_date}") from error
-        return "files", read_dropped(files)
-    return "database", cleaning.null_missing(cleaning.on_day(rows, "date_column", run_date))
+        return Extract(run_date, "files", read_dropped(files), file_count, size)
+    return Extract(run_date, "database", cleaning.null_missing(cleaning.on_day(rows, "date_column", run_date)))
 
 
 def run_sync(
     run_date: date,
     open_database: Callable[[], DataFrame],
-    objects: DataFrame | None,
+    objects: DataFrame,
     destinations: Destinations,
     now: datetime | None = None,
 ) -> LoadReport:
     """Sync one day. ``open_database``, such as a table's ``read``, raises ``SourceUnavailable`` if it cannot serve."""
-    source, extracted = extract(run_date, open_database, objects)
+    extract = extract_day(run_date, open_database, objects)
     folder = dated_prefix(destinations.export_root, run_date)
-    return deliver(extracted, standardize(extracted), destinations, folder, source, run_date, utc(now))
+    with materialized(standardize(extract.rows)) as rows:
+        return deliver(rows, extract.rows.count(), extract, destinations, folder, utc(now))

@@ -14,7 +14,7 @@ from tidemill.functions.values import is_finite
 from tidemill.monitoring.series import LABELS, clean
 from tidemill.operators.frames import join_on
 from tidemill.operators.quantiles import exact_median, histogram
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -33,8 +33,10 @@ def summarize(samples: DataFrame) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
+    moments = materialize(moments)
     variance = F.try_divide(F.sum(weight * (value - F.col("mean_value")) ** 2), F.sum(weight) - 1)
-    spreads = counts.join(moments, "metric").groupBy("metric").agg(F.sqrt(F.coalesce(variance, F.lit(0))).alias("std_dev"))
+    deviation = F.sqrt(F.coalesce(variance, F.lit(0))).alias("std_dev")
+    spreads = counts.join(moments, "metric").groupBy("metric").agg(deviation)
     joined = moments.join(spreads, "metric").join(exact_median(counts, ["metric"], "median_value"), "metric")
     return joined.select("metric", "samples", "mean_value", "median_value", "min_value", "max_value", "std_dev")
 
@@ -84,11 +86,13 @@ def find_anomalies(
     value, weight = F.col("value"), F.col("weight")
     earlier = materialize(histogram(clean(samples.where(F.col("ts") < utc(learn_before))), group_by, value))
     sizes = earlier.groupBy(*group_by).agg(F.sum(weight).alias("samples")).where(F.col("samples") >= min_samples)
-    baselines = join_on(exact_median(earlier, group_by, "baseline"), sizes, group_by, "left_semi")
+    baselines = materialize(join_on(exact_median(earlier, group_by, "baseline"), sizes, group_by, "left_semi"))
     keys = [*group_by, "baseline"]
     distances = histogram(join_on(earlier, baselines, group_by), keys, F.abs(value - F.col("baseline")), weight)
     spreads = exact_median(materialize(distances), keys, "spread").withColumn("spread", settled(F.col("spread")))
     models = materialize(spreads.where(F.col("spread") > 0))
-    score = F.round(F.try_divide(value - F.col("baseline"), "spread"), 6).alias("score")
+    distance = F.try_divide(value - F.col("baseline"), "spread")
+    # Rounding is slow, so it is spared the samples that are nowhere near the limit.
+    score = F.when(F.abs(distance) > limit - 1, F.round(distance, 6)).alias("score")
     scored = join_on(clean(samples.where(F.col("ts") >= utc(learn_before))), models, group_by)
     return scored.select(*LABELS, "ts", value, "baseline", "spread", score).where(F.abs("score") > limit)

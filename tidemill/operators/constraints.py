@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.values import is_true
 from tidemill.operators.frames import all_of, any_of, join_on, union_all
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -89,16 +89,12 @@ def admit(
     """
     different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     incomplete = any_of(F.col(name).isNull() for name in required)
-    judged = mark_matches(different, parents, link, "has_parent").withColumns(
-        {
-            "fault": F.when(~F.col("has_parent"), "orphan").when(incomplete, "invalid"),
-            "standing": F.struct(rank.alias("_rank"), *rows.columns),
-        }
-    )
-    judged = materialize(judged)
+    fault = F.when(~F.col("has_parent"), "orphan").when(incomplete, "invalid")
+    judged = materialize(mark_matches(different, parents, link, "has_parent").withColumn("fault", fault))
+    standing = F.struct(rank.alias("_rank"), *rows.columns)
     contests = judged.where(F.col("fault").isNull()).groupBy(*key)
-    winners = contests.agg(F.min("standing").alias("winning"), F.count("*").alias("rivals")).where("rivals > 1")
-    wins = F.col("fault").isNull() & (F.col("winning").isNull() | (F.col("standing") == F.col("winning")))
+    winners = materialize(contests.agg(F.min(standing).alias("winning"), F.count("*").alias("rows")).where("rows > 1"))
+    wins = F.col("fault").isNull() & (F.col("winning").isNull() | (standing == F.col("winning")))
     admitted = wins.cast("bigint")
     shares = F.array(
         F.struct(F.lit(None).cast("string").alias("reason"), admitted.alias("copies")),

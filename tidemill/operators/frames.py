@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Starting a file costs a task about as much as writing this many rows.
+_ROWS_PER_FILE_OPENED = 2_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null, and repeated rows stay."""
@@ -49,3 +54,19 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def spread_by_day(rows: DataFrame, day_column: str, sizes: Mapping[date, int]) -> DataFrame:
+    """Lay the rows of the days in ``sizes`` out for a partitioned write: equal work per task, and few files per day.
+
+    The days are lined up, each as wide as its rough number of rows, and the line is cut evenly. So small days share a
+    task, and a day with a third of the rows gets a third of the tasks.
+    """
+    spark, days = rows.sparkSession, sorted(sizes)
+    widths = [sizes[day] + _ROWS_PER_FILE_OPENED for day in days]
+    length = max(sum(widths), 1)
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), length // (5 * _ROWS_PER_FILE_OPENED) + 1)
+    line = summary_frame(spark, zip(days, accumulate(widths), widths), f"{day_column} date, _end long, _width long")
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*[rows[at] for at in range(len(rows.columns))]), "_width")
+    placed = rows.join(F.broadcast(line), day_column).repartitionById(tasks, (place / length * tasks).cast("int"))
+    return placed.select(rows["*"]).sortWithinPartitions(day_column)

@@ -7,13 +7,12 @@ and runs. Spark spreads those and cuts each graph down to the edges that matter;
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+
+from tidemill.operators.scans import rows_from
 
 Edges = Iterable[tuple[str, str]]
 
@@ -32,7 +31,7 @@ def dependencies(dags: DataFrame) -> DataFrame:
 
 def find_cycles(dags: DataFrame) -> DataFrame:
     """The tasks that can reach themselves. Tasks that reach each other share a ``cycle_id``, the lowest of them."""
-    members = _search(_cycle_members, "task_id string, cycle_id string, cycle_size bigint", F.col("tasks"))
+    members = rows_from(_cycle_members, "task_id string, cycle_id string, cycle_size bigint", F.col("tasks"))
     return dags.select("dag_id", F.inline(members))
 
 
@@ -50,22 +49,10 @@ def find_root_causes(instances: DataFrame, dags: DataFrame) -> DataFrame:
         F.collect_list(F.array("upstream", "task_id")).alias("edges"),
         F.collect_set(F.when(F.col("failed"), F.col("upstream"))).alias("roots"),
     )
-    causes = _search(_shortest_paths, "task_id string, root_task_id string, hops int", F.col("edges"), F.col("roots"))
+    causes = rows_from(_shortest_paths, "task_id string, root_task_id string, hops int", F.col("edges"), F.col("roots"))
     return runs.select("dag_id", "run_id", F.inline(causes))
 
 
-def _search(search: Callable[..., Iterator[tuple]], fields: str, *arguments: Column) -> Column:
-    """Apply ``search`` to each row's ``arguments``, giving an array of structs with ``fields``."""
-    result_type = ArrayType(StructType.fromDDL(fields))
-    arrow_type = to_arrow_type(result_type)
-
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        graphs = zip(*(values.to_pylist() for values in columns))
-        return pa.array([list(search(*graph)) for graph in graphs], arrow_type)
-
-    return F.arrow_udf(over_batch, result_type)(*arguments)
-
-
 def _neighbours(edges: Edges) -> dict[str, list[str]]:
     following = defaultdict(list)
     for source, target in edges:

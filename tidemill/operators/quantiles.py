@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import join_on
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 
 # A group is sorted in one task only once it has at most this many different values.
-SORTABLE_VALUES = 1_000_000
+SORTABLE_VALUES = 100_000
 BINS = 4_096
 
 
@@ -25,16 +25,17 @@ def exact_median(counts: DataFrame, keys: Sequence[str], name: str, sortable: in
     """The median of each key of a stored :func:`histogram` of finite values; for an even count, the middle two's mean.
 
     Spark's own median gathers a group's values in one task's memory. Here, while some group has too many different
-    values, each group's range is cut into bins and everything outside the bin of its middle is clamped to that bin's
+    values, its range is cut into bins and everything outside the bin of its middle is clamped to that bin's
     edges. That leaves the median where it is and shrinks the range some thousand times per pass.
     """
     while True:
         ranges = counts.groupBy(*keys).agg(
             F.count("*").alias("values"), F.min("value").alias("low"), F.max("value").alias("high")
         )
-        if ranges.where(F.col("values") > max(sortable, 2)).isEmpty():
+        crowded = ranges.where(F.col("values") > max(sortable, 2))
+        if crowded.isEmpty():
             break
-        counts = materialize(_narrowed(counts, keys, ranges))
+        counts = materialize(_narrowed(counts, keys, materialize(crowded)))
     middle = _middle(counts.withColumns({"low": F.col("value"), "high": F.col("value")}), keys)
     lower, upper = F.min("value"), F.max("value")
     return middle.groupBy(*keys).agg(F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias(name))
@@ -66,4 +67,5 @@ def _narrowed(counts: DataFrame, keys: Sequence[str], ranges: DataFrame) -> Data
         .groupBy(*keys)
         .agg(F.least(*inner_edges).alias("low"), F.greatest(*inner_edges).alias("high"))
     )
-    return histogram(join_on(counts, bounds, keys), keys, F.least(F.greatest(value, low), high), F.col("weight"))
+    clamped = F.least(F.greatest(value, low), high)
+    return histogram(join_on(counts, materialize(bounds), keys, "left"), keys, clamped, F.col("weight"))

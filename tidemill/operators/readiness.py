@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.dates import days_between
 from tidemill.functions.values import is_true
 from tidemill.operators.frames import union_all
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 
 log = logging.getLogger(__name__)
 

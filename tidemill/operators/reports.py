@@ -20,11 +20,10 @@ from tidemill.operators.ordering import carry_forward, id_blocks
 NO_DATA = "No data available for this period"
 
 
-def _with_share(details: DataFrame, totalled: DataFrame, name: str) -> DataFrame:
+def _with_share(details: DataFrame, statistics: DataFrame, name: str) -> DataFrame:
     """Add each value's percentage of its period. There is one total per period, few enough to broadcast."""
-    totals = totalled.groupBy("report_period").agg(F.sum("value").alias("_total"))
-    shared = details.join(F.broadcast(totals), "report_period")
-    return shared.withColumn(name, percent_of(F.col("value"), F.col("_total"))).drop("_total")
+    shared = details.join(F.broadcast(statistics.select("report_period", "Total")), "report_period")
+    return shared.withColumn(name, percent_of(F.col("value"), F.col("Total"))).drop("Total")
 
 
 def _with_growth(details: DataFrame, day_order: Column, previous: str, growth: str) -> DataFrame:
@@ -36,29 +35,24 @@ def _with_growth(details: DataFrame, day_order: Column, previous: str, growth: s
     return lagged.withColumn(growth, percent_change(F.col("value"), F.col(previous)))
 
 
-def _weekly(details: DataFrame) -> DataFrame:
-    shares = _with_share(details, details, "weekly_pct").withColumn("day_of_week", dates.day_name(F.col("data_date")))
-    statistics = details.groupBy("report_period").agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("Total"),
-        F.avg("value").alias("Average"),
-        F.min("value").alias("Min"),
-        F.max("value").alias("Max"),
-    )
-    summary = statistics.unpivot("report_period", None, "metric", "value")
+def _weekly(details: DataFrame, statistics: DataFrame) -> DataFrame:
+    named = details.withColumn("day_of_week", dates.day_name(F.col("data_date")))
+    shares = _with_share(named, statistics, "weekly_pct")
+    summary = statistics.unpivot("report_period", ["Total", "Average", "Min", "Max"], "metric", "value")
     columns = ["report_period", "id", "metric", "data_date", "day_of_week", "value", "weekly_pct"]
     return union_all([shares, summary]).select(columns)
 
 
-def _monthly(details: DataFrame) -> DataFrame:
+def _monthly(details: DataFrame, _statistics: DataFrame) -> DataFrame:
     """``week_of_month`` is the ISO week of the year, and rows are compared in the order of that number."""
     weeks = details.select("report_period", "id", "data_date", F.weekofyear("data_date").alias("week_of_month"), "value")
     return _with_growth(weeks, F.col("week_of_month") * 32 + F.dayofmonth("data_date"), "prev_week_value", "wow_growth")
 
 
-def _quarterly(details: DataFrame) -> DataFrame:
+def _quarterly(details: DataFrame, statistics: DataFrame) -> DataFrame:
     months = details.select("report_period", "id", "data_date", F.month("data_date").alias("month"), "value")
     grown = _with_growth(months, F.col("data_date"), "prev_month_value", "mom_growth")
-    return _with_share(grown, details, "pct_of_quarter")
+    return _with_share(grown, statistics, "pct_of_quarter")
 
 
 @dataclass(frozen=True)
@@ -67,7 +61,7 @@ class ReportType:
 
     period_column: Callable[[Column], Column]
     period_of: Callable[[date], date]
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[[DataFrame, DataFrame], DataFrame]
     longest_days: int
 
     def next_period(self, period: date) -> date:
@@ -92,21 +86,37 @@ REPORT_TYPES = {
 }
 
 
-def build_reports(details: DataFrame, report_type: str, periods: Sequence[date]) -> DataFrame:
-    """The rows of the reports whose first days are ``periods``. A period without details gets one ``message`` row."""
+def assign_periods(details: DataFrame, report_type: str, only: Sequence[date] | None = None) -> DataFrame:
+    """The dated details, with NaN as null and their period's first day as ``report_period``."""
     kind = REPORT_TYPES[report_type]
-    calendar = summary_frame(details.sparkSession, [(period,) for period in periods], "report_period date")
-    if periods:
-        last_day = F.date_add(F.lit(max(periods)), kind.longest_days - 1)
-        details = details.where(F.col("data_date").between(min(periods), last_day))
-    details = details.select(
+    assigned = details.where(F.col("data_date").isNotNull()).select(
         kind.period_column(F.col("data_date")).alias("report_period"),
         "id",
         "data_date",
         nan_to_null(F.col("value").cast("double")).alias("value"),
-    ).join(F.broadcast(calendar), "report_period", "left_semi")
-    idle = calendar.join(details.select("report_period").distinct(), "report_period", "left_anti")
-    rows = union_all([kind.compute(details), idle.withColumn("message", F.lit(NO_DATA))])
+    )
+    if only is None:
+        return assigned
+    # The range on the stored column is what reaches the source.
+    span = F.col("data_date").between(min(only), kind.next_period(max(only))) if only else F.lit(False)
+    return assigned.where(span & F.col("report_period").isin(*only))
+
+
+def period_statistics(assigned: DataFrame) -> DataFrame:
+    """The number of ``details`` of each period, and the total, average, minimum and maximum of their values."""
+    return assigned.groupBy("report_period").agg(
+        F.count("*").alias("details"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("Total"),
+        F.avg("value").alias("Average"),
+        F.min("value").alias("Min"),
+        F.max("value").alias("Max"),
+    )
+
+
+def build_reports(assigned: DataFrame, statistics: DataFrame, report_type: str, idle: Sequence[date]) -> DataFrame:
+    """The rows of all reports. Each of the ``idle`` periods, which have no details, gets one ``message`` row."""
+    notices = summary_frame(assigned.sparkSession, [(day, NO_DATA) for day in idle], "report_period date, message string")
+    rows = union_all([REPORT_TYPES[report_type].compute(assigned, statistics), notices])
     return rows.select("report_period", F.lit(report_type).alias("report_type"), *rows.columns[1:])
 
 
@@ -129,6 +139,7 @@ def period_growth(bookings: DataFrame, by: str = "region", fiscal_start_month: i
     periods = daily.groupBy("grain", period_of(F.col("data_date")).alias("period_start"), by).agg(
         F.round(F.sum("revenue"), 2).alias("revenue"), F.round(F.sum("profit"), 2).alias("profit")
     )
+    # One total per period, few enough to broadcast.
     totals = periods.groupBy("grain", "period_start").agg(F.round(F.sum("revenue"), 2).alias("total"))
     in_time = Window.partitionBy("grain", by).orderBy("period_start")
     adjoining = F.lag("period_start").over(in_time) == period_of(F.date_sub("period_start", 1))

@@ -12,7 +12,7 @@ from tidemill.functions.clock import DAY, MICROS, utc
 from tidemill.functions.values import is_finite, percent_change
 from tidemill.operators.frames import best_per_key
 from tidemill.operators.graphs import defined_tasks
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 
 TASK = ["dag_id", "task_id"]
 

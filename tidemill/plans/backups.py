@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.jobs import snapshots
 from tidemill.operators import backups
-from tidemill.session import scratch_folder
+from tidemill.scratch import scratch_folder
 from tidemill.sources.datasets import load, load_all
 from tidemill.sources.tables import Namespace
 

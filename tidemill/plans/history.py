@@ -11,7 +11,7 @@ from tidemill.functions.clock import utc
 from tidemill.jobs import migrations
 from tidemill.operators import graphs, run_history, workflows
 from tidemill.operators.constraints import find_violations
-from tidemill.session import scratch_folder
+from tidemill.scratch import scratch_folder
 from tidemill.sources import exports
 from tidemill.sources.datasets import load, load_all
 from tidemill.sources.tables import Namespace

@@ -14,7 +14,7 @@ from tidemill.jobs.delivery import Destinations
 from tidemill.operators import inventory
 from tidemill.operators.frames import union_all
 from tidemill.operators.profiles import count_values
-from tidemill.session import scratch_folder
+from tidemill.scratch import scratch_folder
 from tidemill.sources import exports
 from tidemill.sources.datasets import load
 from tidemill.sources.files import read_headed_files

@@ -12,7 +12,7 @@ from tidemill.jobs import reporting
 from tidemill.operators import consignments
 from tidemill.operators.reports import period_growth
 from tidemill.operators.scans import scan_groups
-from tidemill.session import scratch_folder
+from tidemill.scratch import scratch_folder
 from tidemill.sources.datasets import load
 
 REVENUE_BY_REGION = """

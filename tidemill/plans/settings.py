@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemill.jobs import settings
 from tidemill.jobs.settings import ImportOptions
 from tidemill.operators.frames import union_all
-from tidemill.session import run_together, scratch_folder
+from tidemill.scratch import scratch_folder
+from tidemill.session import run_together
 from tidemill.sources.datasets import load
 from tidemill.sources.tables import Namespace
 

@@ -1,17 +1,14 @@
-"""Session settings, the shared working folder, and ways to cut lineage that survive the loss of executors."""
+"""Starting and preparing sessions, and running independent actions side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -33,8 +30,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_folder_lock = threading.Lock()
-
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
@@ -57,53 +52,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = _temporary_folder().name
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-@cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tidemill-", ignore_cleanup_errors=True)
-
-
-def unique_name(label: str) -> str:
-    """A name for a view, table or folder that no other run uses."""
-    return f"{label}_{uuid.uuid4().hex[:16]}"
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path inside the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet files in the shared folder and read them back.
-
-    Later steps can prune columns, and the optimizer plans joins from the true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and the order within them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

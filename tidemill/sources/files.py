@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tidemill.errors import SourceUnavailable
 from tidemill.functions.values import column, parse_as
 from tidemill.operators.frames import union_all
-from tidemill.session import materialize
+from tidemill.scratch import materialize
 from tidemill.sources import storage
 from tidemill.sources.delimited import header_of, read_by_header
 

@@ -5,38 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.session import unique_name
+from tidemill.scratch import unique_name
+from tidemill.session import locate
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path``, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, which may be a glob."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return bool(file_system.globStatus(located))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored at or under ``path``."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. It never replaces one."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if file_system.exists(located):
         raise FileExistsError(path)
     draft = located.suffix(unique_name(".draft"))

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from tidemill.errors import EmptyLoad, SourceUnavailable, TableExists
 from tidemill.functions.values import column, is_true, quote_name
-from tidemill.session import run_together, shared_folder, unique_name
+from tidemill.scratch import new_folder, shared_folder, store_in, unique_name
+from tidemill.session import run_together
 
 WRITE_MODES = ("replace", "append", "fail")
 
@@ -116,6 +117,10 @@ class Table:
     def count(self) -> int:
         return self.read().count()
 
+    def count_days(self, day_column: str, first: date, last: date) -> DataFrame:
+        """The day and row count of each day with rows from ``first`` through ``last``."""
+        return self.read().where(column(day_column).between(first, last)).groupBy(column(day_column)).count()
+
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -132,8 +137,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` beside the table without changing it."""
         folder = self._new_folder()
-        rows.write.parquet(folder)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(folder))
+        return Staged(folder, store_in(folder, rows))
 
     def publish(self, staged: Staged) -> None:
         """Make staged rows the table's contents.
@@ -192,13 +196,12 @@ class Table:
         self.replace_partitions(rows, day_column)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that ``rows`` fall in, spreading a large one over several tasks."""
+        """Replace the partitions that ``rows`` fall in. Each task writes a file to every partition it has rows for."""
         self.create(rows.schema, partition_by)
-        in_table_order = rows.select(*map(column, self.read().columns))
-        overwrite_partitions(in_table_order.hint("rebalance", partition_by), self.identifier)
+        overwrite_partitions(rows.select(*map(column, self.read().columns)), self.identifier)
 
     def _new_folder(self) -> str:
-        return f"{self.namespace.ensure()}/{self.short_name}.versions/{unique_name('version')}"
+        return new_folder(f"{self.namespace.ensure()}/{self.short_name}.versions", "version")
 
     def _register(self, schema: StructType, folder: str, partition_by: str | None = None) -> None:
         layout = partitioned_by(partition_by) if partition_by else ""

@@ -12,11 +12,12 @@ from tidemill.functions.values import is_true
 from tidemill.jobs import sync
 from tidemill.operators.changes import latest_changes
 from tidemill.operators.inventory import list_objects
-from tidemill.session import materialize
-from tidemill.sources.tables import Table
+from tidemill.scratch import discard, materialized
+from tidemill.sources.tables import Staged, Table
 from tidemill.streaming.feeds import append_to, scheduled
 
 APPLIED = "last_change_seq"
+VERSIONS_KEPT = 3
 
 
 def ingest_dropped_files(objects: DataFrame, target: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -25,7 +26,7 @@ def ingest_dropped_files(objects: DataFrame, target: Table, checkpoint: str, eve
     return append_to(sync.standardize(records), target, checkpoint, every)
 
 
-def merge_in_any_order(changes: DataFrame, target: Table, tombstones: Table, keys: Sequence[str]) -> None:
+def merge_in_any_order(changes: DataFrame, target: Table, tombstones: Table, keys: Sequence[str]) -> Staged:
     """Merge one batch of a change feed whose batches may come in any order, and more than once.
 
     A row remembers the change that wrote it in ``last_change_seq``, and a deleted key remembers it in ``tombstones``,
@@ -39,18 +40,31 @@ def merge_in_any_order(changes: DataFrame, target: Table, tombstones: Table, key
     buried = tombstones.read_or_empty(changes.select(*keys, sequence))
     newest_burial = buried.groupBy(*keys).agg(F.max(sequence).alias("buried_by"))
     outdated = is_true(sequence < F.col("buried_by")) | is_true(sequence <= F.col(APPLIED))
-    compared = latest_changes(changes, keys).join(newest_burial, keys, "left").join(rows.select(*keys, APPLIED), keys, "left")
-    effective = materialize(compared.where(~outdated))
+    compared = latest_changes(changes, keys).join(newest_burial, keys, "left")
+    compared = compared.join(rows.where(F.col(APPLIED).isNotNull()).select(*keys, APPLIED), keys, "left")
     deletes = F.col("op") == "delete"
-    tombstones.append(effective.where(deletes & ~sequence.eqNullSafe(F.col("buried_by"))).select(*keys, sequence))
-    written = effective.where(~deletes).withColumn(APPLIED, sequence).select(*rows.columns)
-    target.replace(rows.join(effective, keys, "left_anti").select(*rows.columns).unionByName(written))
+    with materialized(compared.where(~outdated)) as effective:
+        tombstones.append(effective.where(deletes & ~sequence.eqNullSafe(F.col("buried_by"))).select(*keys, sequence))
+        written = effective.where(~deletes).withColumn(APPLIED, sequence).select(*rows.columns)
+        merged = target.stage(rows.join(effective, keys, "left_anti").select(*rows.columns).unionByName(written))
+    target.publish(merged)
+    return merged
 
 
 def follow_changes(
     changes: DataFrame, target: Table, keys: Sequence[str], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge every batch of a change feed into ``target``. Each merge rewrites the table, so prefer long intervals."""
+    """Merge every batch of a change feed into ``target``.
+
+    Each merge rewrites the table, so prefer long intervals. Of the versions that this query itself has written, only
+    the last few are kept for readers that are still on them.
+    """
     tombstones = target.namespace.table(f"{target.short_name}_tombstones")
-    writer = changes.writeStream.foreachBatch(lambda batch, _: merge_in_any_order(batch, target, tombstones, keys))
-    return scheduled(writer, checkpoint, every).start()
+    own_versions: list[str] = []
+
+    def merge(batch: DataFrame, _number: int) -> None:
+        own_versions.append(merge_in_any_order(batch, target, tombstones, keys).folder)
+        if len(own_versions) > VERSIONS_KEPT:
+            discard(target.spark, own_versions.pop(0))
+
+    return scheduled(changes.writeStream.foreachBatch(merge), checkpoint, every).start()
