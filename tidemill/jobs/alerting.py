@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.clock import plus_seconds
 from tidemill.monitoring.notifications import DEFAULT_ROUTING, Routing, route
 from tidemill.monitoring.policies import Policy, deployment_environments, holding_conditions, merge_windows
+from tidemill.operators.frames import any_of
 from tidemill.operators.throttle import throttle_grid
 from tidemill.sources.tables import Namespace
 
@@ -23,10 +24,11 @@ def run_policy(samples: DataFrame, policy: Policy, store: Namespace, routing: Ro
     incidents = merge_windows(holding, policy.close_after)
     due = holding.withColumnRenamed("window_end", "notified_at")
     kept = throttle_grid(due, ["deployment"], "notified_at", policy.notify_every)
+    watched = samples.where(any_of(condition.rollup.series.matches() for condition in policy.conditions))
     outputs = {
         "holds": merge_windows(holding, 0),
         "incidents": incidents.withColumn("closed_at", plus_seconds(F.col("held_until"), policy.close_after)),
-        "outbox": route(kept.join(deployment_environments(samples), "deployment"), routing),
+        "outbox": route(kept.join(deployment_environments(watched), "deployment"), routing),
     }
     store.replace_all({f"{policy.name}_{name}": rows for name, rows in outputs.items()})
     return holding

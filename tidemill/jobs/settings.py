@@ -74,14 +74,20 @@ def _import(offered: DataFrame, winners: DataFrame, store: Table, key: str, opti
     return report
 
 
+def _layer(environment: Column) -> Column:
+    """The precedence of a variable's section in an environment; null where the section does not apply."""
+    section = F.col("section")
+    own_section = F.concat(environment, F.lit("_only"))
+    return F.when(section == "common", 1).when(section == own_section, 2).when(section.isNull(), 3)
+
+
 def resolve_variables(entries: DataFrame, environment: str) -> DataFrame:
     """One ``val`` per ``var_key``: the top level beats the environment's section, which beats the common one.
 
     Within a section the last entry wins. The key "environment" is always the environment's name.
     """
-    section = F.col("section")
-    layer = F.when(section == "common", 1).when(section == f"{environment}_only", 2).when(section.isNull(), 3)
-    layered = entries.select("var_key", "val", layer.alias("layer"), "entry_id").where(F.col("layer").isNotNull())
+    layer = _layer(F.lit(environment)).alias("layer")
+    layered = entries.select("var_key", "val", layer, "entry_id").where(F.col("layer").isNotNull())
     own_name = summary_frame(entries.sparkSession, [("environment", environment, 4, 0)], layered.schema.toDDL())
     winners = best_per_key(layered.union(own_name), ["var_key"], F.struct("layer", "entry_id"))
     value = F.coalesce(F.replace("val", F.lit("${ENV}"), F.lit(environment)), F.lit("None"))
@@ -95,6 +101,23 @@ def import_variables(entries: DataFrame, store: Table, options: ImportOptions) -
     return _import(offered, offered.where("valid").drop("valid"), store, "var_key", options)
 
 
+def variable_drift(entries: DataFrame) -> DataFrame:
+    """The variables that some environment lacks ("missing") or defines otherwise ("different"), with all their values.
+
+    Placeholders are left in, so a value that only differs by the environment's name is not drift.
+    """
+    everywhere = entries.where(F.col("var_key").isNotNull())
+    values = []
+    for environment in ENVIRONMENTS:
+        layer = _layer(F.lit(environment))
+        standing = F.when(layer.isNotNull(), F.struct(layer, "entry_id"))
+        values.append(F.max_by(F.coalesce("val", F.lit("None")), standing).alias(environment))
+    side_by_side = F.array(*ENVIRONMENTS)
+    drift = F.when(F.size(F.array_compact(side_by_side)) < len(ENVIRONMENTS), "missing")
+    compared = everywhere.groupBy("var_key").agg(*values).where(F.size(F.array_distinct(side_by_side)) > 1)
+    return compared.withColumn("drift", drift.otherwise("different"))
+
+
 def resolve_connections(entries: DataFrame, environment: str) -> DataFrame:
     """The connections that apply in ``environment``, with its overrides and its name in place of ``{ENV}``."""
     applying = entries.where(F.col("environments").isNull() | F.array_contains("environments", environment))

@@ -151,6 +151,17 @@ def overview_panels(window: int = 5 * MINUTE) -> list[Rollup]:
     ]
 
 
+def availability_panels(uptime_window: int = DAY, pod_window: int = 5 * MINUTE) -> list[Rollup]:
+    """The share of the time that each deployment's services were up, and the number of pods of each component."""
+    bands = {LOWEST: "red", 0.99: "yellow", 0.999: "green"}
+    return [
+        Rollup("environment_uptime", HEALTHY, "mean", uptime_window, "mean", bands=bands),
+        Rollup("webserver_uptime", WEBSERVER, "mean", uptime_window, "mean", bands=bands),
+        Rollup("database_uptime", DATABASE, "mean", uptime_window, "mean", bands=bands),
+        Rollup("pods", CPU, "mean", pod_window, "count", PER_COMPONENT),
+    ]
+
+
 def workflow_panels(window: int = HOUR) -> list[Rollup]:
     """The duration, delay, run rate and failure rate of each workflow across deployments."""
     workflow = ("dag_id",)

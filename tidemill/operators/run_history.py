@@ -7,16 +7,28 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.bands import settled
-from tidemill.functions.clock import DAY, MICROS, utc
-from tidemill.functions.values import is_finite, percent_change
-from tidemill.operators.frames import best_per_key
+from tidemill.functions.bands import band, settled
+from tidemill.functions.clock import DAY, HOUR, MICROS, utc
+from tidemill.functions.values import is_finite, percent_change, percent_of
+from tidemill.operators.frames import best_per_key, union_all
 from tidemill.operators.graphs import defined_tasks
+from tidemill.operators.occupancy import occupancy
 from tidemill.scratch import materialize
 
 TASK = ["dag_id", "task_id"]
 
 
+def finished(instances: DataFrame) -> DataFrame:
+    """The task instances that ran to their end, well or badly. Repeated rows count once."""
+    return instances.where(F.col("state").isin("success", "failed") & F.col("end_date").isNotNull()).distinct()
+
+
+def with_operator(tasks: DataFrame, dags: DataFrame) -> DataFrame:
+    """Add the ``operator`` of each task's first definition, or "unknown"."""
+    first = best_per_key(defined_tasks(dags).drop("upstream"), TASK, F.col("position"), lowest=True)
+    return tasks.join(first.drop("position"), TASK, "left").fillna({"operator": "unknown"})
+
+
 def timed_successes(instances: DataFrame) -> DataFrame:
     """The start and duration of each successful task instance that has both. Repeated rows count once."""
     timed = (F.col("state") == "success") & is_finite(F.col("duration")) & F.col("start_date").isNotNull()
@@ -80,16 +92,15 @@ def success_by_operator(instances: DataFrame, dags: DataFrame, target_pct: int =
 
     Instances are counted per task and day before they meet the definitions, so a busy workflow makes no hot join key.
     """
-    finished = instances.where(F.col("state").isin("success", "failed") & F.col("end_date").isNotNull()).distinct()
-    daily = finished.groupBy(*TASK, F.to_date("end_date").alias("day")).agg(
+    per_day = finished(instances).groupBy(*TASK, F.to_date("end_date").alias("day"))
+    daily = per_day.agg(
         F.count("*").alias("finished"),
         F.count_if(F.col("state") == "success").alias("succeeded"),
         F.count_if(F.col("try_number") > 1).alias("retried"),
     )
-    operators = best_per_key(defined_tasks(dags).drop("upstream"), TASK, F.col("position"), lowest=True)
     totals = (
-        daily.join(operators, TASK, "left")
-        .groupBy(F.coalesce("operator", F.lit("unknown")).alias("operator"), "day")
+        with_operator(daily, dags)
+        .groupBy("operator", "day")
         .agg(*[F.sum(name).alias(name) for name in ("finished", "succeeded", "retried")])
     )
     return totals.withColumns(
@@ -98,3 +109,43 @@ def success_by_operator(instances: DataFrame, dags: DataFrame, target_pct: int =
             "meets_target": 100 * F.col("succeeded") >= target_pct * F.col("finished"),
         }
     )
+
+
+def stability(instances: DataFrame, dags: DataFrame, too_many_retries: float = 3) -> DataFrame:
+    """Each task's mean retries and the variance of its successful durations, beside its operator type's mean one."""
+    retries = F.avg(F.greatest(F.col("try_number") - 1.0, F.lit(0.0)))
+    duration = F.when((F.col("state") == "success") & is_finite(F.col("duration")), F.col("duration"))
+    per_task = finished(instances).groupBy(*TASK)
+    tasks = per_task.agg(
+        F.count("*").alias("finished"),
+        retries.alias("mean_retries"),
+        band(retries, {too_many_retries: "red"}).alias("retry_band"),
+        F.var_samp(duration).alias("duration_variance"),
+    )
+    tasks = materialize(with_operator(tasks, dags))
+    operators = tasks.groupBy("operator").agg(F.avg("duration_variance").alias("operator_variance"))
+    return tasks.join(materialize(operators), "operator").select(*tasks.columns, "operator_variance")
+
+
+def state_shares(runs: DataFrame, instances: DataFrame) -> DataFrame:
+    """How many runs, and how many of their task instances, are in each state, per UTC day of the runs' logical time."""
+    dated = runs.withColumn("day", F.to_date("execution_date"))
+    run_days = dated.groupBy("dag_id", "run_id").agg(F.min("day").alias("day"))
+    tasks = instances.distinct().groupBy("dag_id", "run_id", "state").count().join(run_days, ["dag_id", "run_id"])
+    levels = [
+        dated.select(F.lit("run").alias("level"), "day", "state", F.lit(1).alias("count")),
+        tasks.select(F.lit("task").alias("level"), "day", "state", "count"),
+    ]
+    counts = union_all(levels).groupBy("level", "day", "state").agg(F.sum("count").alias("in_state"))
+    totals = counts.groupBy("level", "day").agg(F.sum("in_state").alias("total"))
+    share = percent_of(F.col("in_state"), F.col("total"))
+    return counts.join(totals, ["level", "day"]).withColumn("share_pct", share).drop("total")
+
+
+def pool_load(instances: DataFrame, window: int = HOUR) -> DataFrame:
+    """The mean and peak number of queued and of running tasks in each pool, for sizing the pools."""
+    phases = F.stack(F.lit(2), F.lit("queued"), "queued_dttm", "start_date", F.lit("running"), "start_date", "end_date")
+    started = instances.where(F.col("start_date").isNotNull()).distinct()
+    stays = started.select("pool", phases.alias("phase", "since", "until"))
+    load = occupancy(stays, ["pool", "phase"], "since", "until", window)
+    return load.withColumnsRenamed({"mean": "mean_tasks", "peak": "peak_tasks"})

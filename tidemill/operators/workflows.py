@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.values import is_blank, percent_of
-from tidemill.operators.frames import top_rows
-from tidemill.operators.graphs import defined_tasks, dependencies
+from tidemill.functions.values import is_blank, is_true, matches_whole, percent_of
+from tidemill.operators.frames import all_of, top_rows, union_all
+from tidemill.operators.graphs import defined_tasks, dependencies, find_cycles
 
 # What a task id may not contain, and how long it may be.
 FORBIDDEN_CHARACTERS = " &?!.,:;"
 MAX_ID_LENGTH = 250
 
+# The named schedules, and the values that each of a cron expression's five fields takes.
+SCHEDULE_PRESETS = ("@once", "@hourly", "@daily", "@weekly", "@monthly", "@yearly")
+_CRON_VALUES = (
+    "[0-5]?[0-9]",
+    "[01]?[0-9]|2[0-3]",
+    "0?[1-9]|[12][0-9]|3[01]|L",
+    "0?[1-9]|1[0-2]|jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec",
+    "[0-7]|sun|mon|tue|wed|thu|fri|sat",
+)
+
 # The severities of an issue, and the columns that count them.
 SEVERITIES = {"errors": "errors", "warnings": "warnings", "info": "infos"}
 
@@ -38,6 +48,39 @@ def check_tasks(dags: DataFrame) -> DataFrame:
     )
 
 
+def is_valid_schedule(schedule: Column) -> Column:
+    """Whether a schedule is absent, a preset, or a cron expression of five fields with lists, ranges and steps."""
+    terms = [rf"(?:\*|(?:{values})(?:-(?:{values}))?)(?:/0*[1-9][0-9]*)?" for values in _CRON_VALUES]
+    cron = r"\s+".join(f"{term}(?:,{term}){{0,99}}" for term in terms)
+    return schedule.isNull() | schedule.isin(*SCHEDULE_PRESETS) | matches_whole(F.trim(schedule), f"(?i){cron}")
+
+
+def check_integrity(dags: DataFrame) -> DataFrame:
+    """One row per workflow, saying whether it is ``sound`` enough to deploy and what is wrong with it.
+
+    A bad schedule, repeated ids, unknown upstream names and cycles make it unsound. Having no tasks, no tags, or tasks
+    that nothing is linked to is only shown.
+    """
+    tasks = defined_tasks(dags).where(F.col("task_id").isNotNull()).select("dag_id", "task_id").distinct()
+    linked = dependencies(dags).select("dag_id", F.explode(F.array("upstream", "task_id")).alias("task_id"))
+    findings = [
+        check_tasks(dags),
+        find_cycles(dags).withColumn("finding", F.lit("on_cycle")),
+        tasks.withColumn("finding", F.lit("defined")),
+        tasks.join(linked, ["dag_id", "task_id"], "left_anti").withColumn("finding", F.lit("isolated")),
+    ]
+    faults = {"repeated_ids": "repeated_id", "unknown_upstreams": "unknown_upstream", "tasks_on_cycles": "on_cycle"}
+    counted = {"task_count": "defined", "isolated_tasks": "isolated"} | faults
+    counts = [F.count_if(F.col("finding") == finding).alias(name) for name, finding in counted.items()]
+    workflows = dags.select(
+        "dag_id",
+        is_valid_schedule(F.col("schedule_interval")).alias("schedule_valid"),
+        is_true(F.array_size(F.array_compact("tags")) > 0).alias("has_tags"),
+    )
+    checked = workflows.join(union_all(findings).groupBy("dag_id").agg(*counts), "dag_id", "left").fillna(0)
+    return checked.withColumn("sound", F.col("schedule_valid") & all_of(F.col(name) == 0 for name in faults))
+
+
 def _issues(dags: DataFrame) -> DataFrame:
     return dags.select("dag_id", F.inline("issues")).where(F.col("severity").isin(*SEVERITIES))
 

@@ -68,6 +68,26 @@ def operator_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.success_by_operator(load(spark, data_dir, "task_instances"), load(spark, data_dir, "dags"))
 
 
+def task_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each task is retried and how much its duration varies, beside others of its operator type."""
+    return run_history.stability(load(spark, data_dir, "task_instances"), load(spark, data_dir, "dags"))
+
+
+def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of each day's runs and task instances in each state."""
+    return run_history.state_shares(load(spark, data_dir, "dag_runs"), load(spark, data_dir, "task_instances"))
+
+
+def pool_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and peak number of queued and running tasks in each pool, hour by hour."""
+    return run_history.pool_load(load(spark, data_dir, "task_instances"))
+
+
+def workflow_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each workflow definition is sound enough to deploy."""
+    return workflows.check_integrity(load(spark, data_dir, "dags"))
+
+
 def task_graph_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that can never start because they lie on a dependency cycle."""
     return graphs.find_cycles(load(spark, data_dir, "dags"))

@@ -193,3 +193,67 @@ TOP_ISSUES = f"""
           WHERE message <> '' GROUP BY ALL)
     QUALIFY issue_rank <= 10
 """
+
+TASK_STABILITY = f"""
+    WITH {_DEFINED}, operators AS (
+        SELECT dag_id, task_id, first(operator ORDER BY place) AS kind FROM defined GROUP BY ALL
+    ), tasks AS (
+        SELECT dag_id, task_id, count(*) AS finished, avg(if(try_number > 1, try_number - 1, 0)) AS mean_retries,
+               if(mean_retries >= 3, 'red', NULL) AS retry_band,
+               var_samp(duration) FILTER (state = 'success' AND isfinite(duration)) AS duration_variance,
+               coalesce(any_value(kind), 'unknown') AS operator
+        FROM (SELECT DISTINCT * FROM task_instances) LEFT JOIN operators USING (dag_id, task_id)
+        WHERE state IN ('success', 'failed') AND end_date IS NOT NULL GROUP BY 1, 2
+    )
+    SELECT *, avg(duration_variance) OVER (PARTITION BY operator) AS operator_variance FROM tasks
+"""
+
+STATE_DISTRIBUTION = """
+    WITH runs AS (SELECT *, (execution_date AT TIME ZONE 'UTC')::DATE AS day FROM dag_runs), everything AS (
+        SELECT 'run' AS level, day, state FROM runs
+        UNION ALL
+        SELECT 'task', day, state FROM (SELECT DISTINCT * FROM task_instances)
+        JOIN (SELECT dag_id, run_id, min(day) AS day FROM runs GROUP BY ALL) USING (dag_id, run_id)
+    )
+    SELECT *, count(*) AS in_state, 100 * count(*) / sum(count(*)) OVER (PARTITION BY level, day) AS share_pct
+    FROM everything GROUP BY level, day, state
+"""
+
+POOL_LOAD = """
+    WITH stays AS (
+        SELECT pool, unnest(['queued', 'running']) AS phase, epoch_us(unnest([queued_dttm, start_date])) AS since,
+               epoch_us(unnest([start_date, end_date])) AS until
+        FROM (SELECT DISTINCT * FROM task_instances)
+    ), clipped AS (
+        SELECT pool, phase, hour, greatest(since, hour * 3600000000) AS a, least(until, (hour + 1) * 3600000000) AS b
+        FROM (SELECT *, unnest(generate_series(since // 3600000000, (until - 1) // 3600000000)) AS hour
+              FROM stays WHERE since < until)
+    ), levels AS (
+        SELECT *, sum(move) OVER (PARTITION BY pool, phase, hour ORDER BY moment) AS level
+        FROM (SELECT *, unnest([a, b]) AS moment, unnest([1, -1]) AS move FROM clipped)
+    )
+    SELECT pool, phase, to_timestamp(hour * 3600) AS window_start, sum(b - a) / 2 / 3600e6 AS mean_tasks,
+           max(level)::BIGINT AS peak_tasks
+    FROM levels GROUP BY ALL
+"""
+
+# A cron field is stated more loosely here than it is checked; the exact ranges have tests of their own.
+_WORKFLOW_FAULTS = f"""
+    WITH {_DEFINED}, findings AS ({TASK_DEFINITION_CHECKS}), cycles AS ({TASK_GRAPH_CYCLES})
+    SELECT dag_id,
+           regexp_full_match(schedule_interval, '@(once|hourly|daily|weekly|monthly|yearly)|[-0-9*/,]+( [-0-9*/,]+){{4}}')
+           IS NOT FALSE AS schedule_valid,
+           (list_count(tags) > 0) IS TRUE AS has_tags,
+           (SELECT count(DISTINCT task_id) FROM defined t WHERE t.dag_id = d.dag_id) AS task_count,
+           (SELECT count(DISTINCT task_id) FROM defined t WHERE t.dag_id = d.dag_id AND NOT EXISTS (
+               FROM edges e WHERE e.dag_id = t.dag_id AND t.task_id IN (e.source, e.task_id))) AS isolated_tasks,
+           (SELECT count(*) FROM findings f WHERE f.dag_id = d.dag_id AND finding = 'repeated_id') AS repeated_ids,
+           (SELECT count(*) FROM findings f WHERE f.dag_id = d.dag_id AND finding = 'unknown_upstream')
+           AS unknown_upstreams,
+           (SELECT count(*) FROM cycles c WHERE c.dag_id = d.dag_id) AS tasks_on_cycles
+    FROM dags d
+"""
+
+WORKFLOW_INTEGRITY = f"""
+    SELECT *, schedule_valid AND repeated_ids + unknown_upstreams + tasks_on_cycles = 0 AS sound FROM ({_WORKFLOW_FAULTS})
+"""

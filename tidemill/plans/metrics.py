@@ -63,6 +63,11 @@ def overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard("overview", rollups.panel_rows(_samples(spark, data_dir), presets.overview_panels()))
 
 
+def availability_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deployment's daily uptime, with its colour, and its pods per component every five minutes."""
+    return _dashboard("availability", rollups.panel_rows(_samples(spark, data_dir), presets.availability_panels()))
+
+
 def workflow_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly panels of every workflow."""
     return _dashboard("workflows", rollups.panel_columns(_samples(spark, data_dir), presets.workflow_panels()))
@@ -88,7 +93,21 @@ def top_slow_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_failing_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five workflows with the highest failure rate in any five minutes."""
-    top = rollups.top_peak_rates(_samples(spark, data_dir), presets.RUN_FAILURES, "dag_id", FIVE_MINUTES, 5, "dag_rank")
+    samples = _samples(spark, data_dir)
+    top = rollups.top_peak_rates(samples, presets.RUN_FAILURES, ("dag_id",), FIVE_MINUTES, 5, "dag_rank")
+    return top.withColumnRenamed("total", "failures")
+
+
+def top_slow_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration curves of the ten workflows with the worst five minutes."""
+    duration = rollups.Rollup("duration", presets.RUN_TIME, "p95", FIVE_MINUTES, "mean", ("dag_id",))
+    return rollups.top_curves(_samples(spark, data_dir), duration, 10, "dag_rank")
+
+
+def top_failing_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tasks with the highest failure rate in any five minutes."""
+    samples = _samples(spark, data_dir)
+    top = rollups.top_peak_rates(samples, presets.TASK_FAILURES, ("dag_id", "task_id"), FIVE_MINUTES, 10, "task_rank")
     return top.withColumnRenamed("total", "failures")
 
 

@@ -99,26 +99,46 @@ SUCCESS_RATE_BANDS = f"""
     GROUP BY 1, 2, 3 HAVING runs IS NOT NULL
 """
 
-TOP_SLOW_TASKS = f"""
+
+def _slowest(metric: str, keys: str, count: int, rank: str) -> str:
+    return f"""
     WITH {SAMPLES}, curves AS (
-        SELECT window_start, dag_id, task_id, avg(p95) AS value,
-               round(max(avg(p95)) OVER (PARTITION BY dag_id, task_id), 6) AS peak_value
-        FROM {aligned(300)} WHERE metric = 'task_duration_seconds' GROUP BY 1, 2, 3
+        SELECT window_start, {keys}, avg(p95) AS value, round(max(avg(p95)) OVER (PARTITION BY {keys}), 6) AS peak_value
+        FROM {aligned(300)} WHERE metric = '{metric}' GROUP BY window_start, {keys}
     )
-    SELECT dense_rank() OVER (ORDER BY peak_value DESC, dag_id NULLS LAST, task_id NULLS LAST)::INT AS task_rank, *
-    FROM curves QUALIFY task_rank <= 10
-"""
+    SELECT dense_rank() OVER (ORDER BY peak_value DESC, {keys})::INT AS {rank}, * FROM curves QUALIFY {rank} <= {count}
+    """
 
-TOP_FAILING_WORKFLOWS = f"""
+
+def _most_failing(metric: str, keys: str, count: int, rank: str) -> str:
+    return f"""
     WITH {SAMPLES}, windows AS (
-        SELECT dag_id, window_start, sum(delta) AS failed FROM {aligned(300)} WHERE metric = 'dag_failed_count' GROUP BY ALL
+        SELECT {keys}, window_start, sum(delta) AS failed FROM {aligned(300)} WHERE metric = '{metric}' GROUP BY ALL
     ), peaks AS (
-        SELECT dag_id, max(failed) / 300 AS peak_rate,
+        SELECT {keys}, max(failed) / 300 AS peak_rate,
                first(window_start ORDER BY failed DESC, window_start) AS peak_window, sum(failed) AS failures
-        FROM windows GROUP BY dag_id
+        FROM windows GROUP BY {keys}
     )
-    SELECT row_number() OVER (ORDER BY peak_rate DESC, dag_id NULLS LAST)::INT AS dag_rank, * FROM peaks
-    QUALIFY dag_rank <= 5
+    SELECT row_number() OVER (ORDER BY peak_rate DESC, {keys})::INT AS {rank}, * FROM peaks QUALIFY {rank} <= {count}
+    """
+
+
+TOP_SLOW_TASKS = _slowest("task_duration_seconds", "dag_id, task_id", 10, "task_rank")
+TOP_SLOW_WORKFLOWS = _slowest("dag_duration_seconds", "dag_id", 10, "dag_rank")
+TOP_FAILING_WORKFLOWS = _most_failing("dag_failed_count", "dag_id", 5, "dag_rank")
+TOP_FAILING_TASKS = _most_failing("task_failed_count", "dag_id, task_id", 10, "task_rank")
+
+AVAILABILITY_DASHBOARD = f"""
+    WITH {SAMPLES}
+    SELECT split_part(metric, '_', 1) || '_uptime' AS panel, deployment, NULL::VARCHAR AS component, window_start,
+           avg(mean) AS value,
+           CASE WHEN round(value, 9) >= 0.999 THEN 'green' WHEN round(value, 9) >= 0.99 THEN 'yellow' ELSE 'red' END
+           AS band
+    FROM {aligned(86400)} WHERE metric IN ('environment_healthy', 'webserver_health', 'database_health')
+    GROUP BY 1, 2, 4
+    UNION ALL
+    SELECT 'pods', deployment, component, window_start, count(*), NULL
+    FROM {aligned(300)} WHERE metric = 'cpu_utilization' GROUP BY 2, 3, 4
 """
 
 METRIC_STATISTICS = f"""

@@ -33,6 +33,12 @@ def variable_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(roll_out, environment) for environment in settings.ENVIRONMENTS]))
 
 
+def environment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variables of the new release that are not the same in dev, qa and prod."""
+    _, new = _releases(load(spark, data_dir, "variable_defs"))
+    return settings.variable_drift(new)
+
+
 def connection_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the last release of connections into prod, and then the new one by force. Passwords are not shown."""
     last, new = _releases(load(spark, data_dir, "connection_defs"))

@@ -17,6 +17,19 @@ VARIABLE_IMPORT = """
     FROM (FROM resolved WHERE revision = 1) a FULL JOIN (FROM resolved WHERE revision = 2) b USING (environment, var_key)
 """
 
+ENVIRONMENT_DRIFT = """
+    WITH resolved AS (
+        SELECT environment, var_key, coalesce(val, 'None') AS val
+        FROM (SELECT *, unnest(['dev', 'qa', 'prod']) AS environment FROM variable_defs WHERE revision = 2)
+        WHERE (section IS NULL OR section IN ('common', environment || '_only')) AND var_key IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY environment, var_key ORDER BY section = 'common' NULLS FIRST, entry_id DESC) = 1
+    )
+    SELECT var_key, max(val) FILTER (environment = 'dev') AS dev, max(val) FILTER (environment = 'qa') AS qa,
+           max(val) FILTER (environment = 'prod') AS prod, if(count(*) < 3, 'missing', 'different') AS drift
+    FROM resolved GROUP BY var_key HAVING count(*) < 3 OR count(DISTINCT val) > 1
+"""
+
 _FINDINGS = """concat_ws(',',
         if(coalesce(conn_id, '') = '', 'missing_conn_id', NULL),
         if(coalesce(conn_type, '') = '', 'missing_conn_type', NULL),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,49 @@ _NOTIFICATION = ", ".join(f"{label} string" for label in LABELS) + ", ts bigint,
 _NEVER = -(2**62)
 
 
+@dataclass(frozen=True)
+class _Watch:
+    """One metric's threshold as it is applied to a series. All times are in microseconds."""
+
+    is_ceiling: bool
+    limit: float
+    hold: int
+    max_gap: int
+    period: int
+
+    def advance(self, arrivals: list[tuple[np.ndarray, np.ndarray]], state: GroupState) -> list[tuple[int, int, float]]:
+        """Judge the samples that the watermark has passed, and return the time, run start and value of each to notify."""
+        *held_back, last_seen, pending_at, notified_at = state.get if state.exists else ([], [], _NEVER, None, _NEVER)
+        times, values = _largest_per_instant([held_back, *arrivals])
+        watermark, due = state.getCurrentWatermarkMs() * 1000, []
+        settled, waiting = (times > last_seen) & (times <= watermark), times > watermark
+        for at, value in zip(times[settled].tolist(), values[settled].tolist()):
+            if not (value > self.limit if self.is_ceiling else value < self.limit):
+                pending_at = None
+            elif pending_at is None or at - last_seen > self.max_gap:
+                pending_at = at
+            if pending_at is not None and at - pending_at >= self.hold and at - notified_at >= self.period:
+                due.append((at, pending_at, value))
+                notified_at = at
+            last_seen = at
+        wake_at = int(times[waiting][0]) if waiting.any() else max(last_seen + self.max_gap, notified_at + self.period)
+        if wake_at > watermark:
+            state.update((times[waiting].tolist(), values[waiting].tolist(), last_seen, pending_at, notified_at))
+            state.setTimeoutTimestamp(wake_at // 1000)
+        else:
+            state.remove()
+        return due
+
+
+def _largest_per_instant(pieces: list) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of times and values as one pair in time order, with the largest value of each time."""
+    times = np.concatenate([np.asarray(piece, np.int64) for piece, _ in pieces])
+    values = np.concatenate([np.asarray(piece, np.float64) for _, piece in pieces])
+    largest_first = np.lexsort((-values, times))
+    instants, first = np.unique(times[largest_first], return_index=True)
+    return instants, values[largest_first][first]
+
+
 def notify_on_breaches(
     samples: DataFrame,
     thresholds: Mapping[str, Threshold],
@@ -36,37 +81,15 @@ def notify_on_breaches(
     A breach ends at a good sample or a gap over ``max_gap`` seconds. Samples arrive out of order, so each series holds
     its newest back until the watermark has passed them; its state never covers more than ``lateness`` and one batch.
     """
-    limits = {metric: (t.comparison == ">", t.limit, t.hold * MICROS) for metric, t in thresholds.items()}
+    watches = {
+        metric: _Watch(t.comparison == ">", t.limit, t.hold * MICROS, max_gap * MICROS, period * MICROS)
+        for metric, t in thresholds.items()
+    }
 
     def follow_series(labels: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, values, last_seen, pending_at, notified_at = state.get if state.exists else ([], [], _NEVER, None, _NEVER)
-        waiting = dict(zip(times, values))
-        for batch in batches:
-            for at, value in zip(batch["at"].tolist(), batch["value"].tolist()):
-                if at > last_seen:
-                    waiting[at] = max(value, waiting.get(at, value))
-        if labels[0] == CLOCK_MARK:
-            return
-        is_ceiling, limit, hold = limits[labels[0]]
-        settled_until, notifications = state.getCurrentWatermarkMs() * 1000, []
-        for at in sorted(at for at in waiting if at <= settled_until):
-            value = waiting.pop(at)
-            if not (value > limit if is_ceiling else value < limit):
-                pending_at = None
-            elif pending_at is None or at - last_seen > max_gap * MICROS:
-                pending_at = at
-            if pending_at is not None and at - pending_at >= hold and at - notified_at >= period * MICROS:
-                notifications.append((*labels, at, pending_at, value))
-                notified_at = at
-            last_seen = at
-        wake_at = min(waiting) if waiting else max(last_seen + max_gap * MICROS, notified_at + period * MICROS)
-        if wake_at > settled_until:
-            state.update((list(waiting), list(waiting.values()), last_seen, pending_at, notified_at))
-            state.setTimeoutTimestamp(wake_at // 1000)
-        else:
-            state.remove()
-        if notifications:
-            yield pd.DataFrame(notifications, columns=[*LABELS, "ts", "pending_at", "value"])
+        arrivals = [(batch["at"].to_numpy(), batch["value"].to_numpy()) for batch in batches]
+        if labels[0] != CLOCK_MARK and (due := watches[labels[0]].advance(arrivals, state)):
+            yield pd.DataFrame([(*labels, *found) for found in due], columns=[*LABELS, "ts", "pending_at", "value"])
 
     notified = (
         punctual_samples(samples, F.col("metric").isin(*thresholds), lateness)
