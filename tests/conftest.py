@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tidemill.session import local_session
 from tidemill.sources.tables import Namespace
 
@@ -55,6 +56,8 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="session", params=["as given", "with odd rows"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    if request.param == "as given":
+        return str(data_root / "sf0.01")
+    return write_odd_tables(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))

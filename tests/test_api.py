@@ -50,6 +50,12 @@ def test_a_failed_request_does_not_stop_the_others(spark, store):
     ]
 
 
+def test_downloads_keep_their_bytes(spark, store):
+    requests = summary_frame(spark, [(1, "u")], "request_id long, url string")
+    stored = api.fetch(requests, lambda *_: Reply(200, None, b"\xff\x00"), store.table("files"), body_type="binary")
+    assert rows_of(stored, "body") == [(b"\xff\x00",)]
+
+
 def test_a_restart_sends_only_uploads_without_a_receipt(spark, store, tmp_path):
     journal = tmp_path / "sent"
 

@@ -45,11 +45,29 @@ def test_very_long_fields_and_stray_quotes(spark):
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
-    contents = {"a": "x,y\n1,p", "b": '﻿"y",x\r\nq,2\r\n', "c": "\nx\n3\nNA", "d": "y,x\nr\ns,4.5", "e": "", "f": None}
+    contents = {"a": "x,y\n1,p", "b": '\ufeff"y",x\r\nq,2\r\n', "c": "\nx\n3\nNA", "d": "y,x\nr\ns,4.5", "e": "", "f": None}
     found = delimited.read_by_header(bucket(spark, contents), StructType.fromDDL("x bigint, y string"))
     assert rows_of(found) == [(1, "p"), (2, "q"), (3, None), (None, "r"), (None, "s"), (None, None)]
 
 
+def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path, setting):
+    contents = {"in/[1] a+b%20.csv": 'y,x\n"two\nlines, ""quoted"" \\",1\n\n p \n', "in/b.csv": "\ufeffx,z,y\r\n2,,NA\r\n"}
+    contents |= {"in/c/d.csv": "\nx\n" + "".join(f"{n}\n" for n in range(300)), "other/e.csv": "x\n9"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    setting("spark.sql.sources.binaryFile.maxLength", "5")
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    stored, schema = storage.read_objects(spark, str(tmp_path)), StructType.fromDDL("x bigint, y string")
+    for prefix in ("in/", "none/"):
+        found, expected = (
+            rows_of(delimited.read_by_header(inventory.list_objects(listing, prefix), schema, ["object_name"]))
+            for listing in (stored, bucket(spark, contents))
+        )
+        assert found == expected
+    assert rows_of(inventory.list_objects(stored, "other/"), "content") == [("x\n9",)]
+
+
 def test_types_are_detected_from_all_files(spark):
     first = "whole,number,day,moment,text,a.b,void\n1,1,2024-02-29,2024-02-29 01:02:03,1,2024-02-30,NA\n"
     detected = files.read_headed_files(bucket(spark, {"a": first, "b": "text,number,whole\n 2,2.5,N/A\n", "c": "void\n"}))

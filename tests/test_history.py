@@ -52,6 +52,13 @@ def test_upgrade_twice_then_downgrade_is_the_identity(store, history):
     assert (migrations.schema_version(store), contents(store, history)) == (1, before)
 
 
+def test_later_rows_take_the_declared_defaults(spark, store, history):
+    store.replace_all(history)
+    migrations.upgrade(store)
+    spark.sql(f"INSERT INTO {store.name}.task_instances (dag_id) VALUES ('new')")
+    assert rows_of(store.table("task_instances").read().where("dag_id = 'new'"), "map_index", "pool_slots") == [(-1, 1)]
+
+
 def test_a_failed_upgrade_leaves_the_old_tables(spark, store, history):
     store.replace_all(history | {"dag_runs": table(spark, "dag_runs", [dict(id=1, dag_id="a")])})
     before = contents(store, history)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, rows_of, table
 from tidemill.operators import consignments, graphs, workflows
 from tidemill.operators.frames import summary_frame
+from tidemill.operators.occupancy import occupancy
 from tidemill.operators.ordering import carry_forward, id_blocks, next_after
 from tidemill.operators.quantiles import exact_median, histogram
 from tidemill.operators.scans import scan_groups
@@ -127,6 +128,18 @@ def test_an_error_in_the_callers_function_fails_the_job(spark):
         scan_groups(spark.range(3), ["id"], [], lambda rows, state: 1 / 0, "id long").collect()
 
 
+def test_occupancy_matches_counting_every_second(spark):
+    chance = random.Random(9)
+    stays = [(chance.choice(KEYS), s := chance.randrange(400), s + chance.choice([-1, 0, 1, 5, 10, 45])) for _ in range(80)]
+    expected = []
+    for key, members in by_key(stays).items():
+        for opening in range(0, 500, 10):
+            levels = [sum(start <= second < end for start, end in members) for second in range(opening, opening + 10)]
+            expected += [(key, at(opening), sum(levels) / 10, max(levels))] if any(levels) else []
+    frame = summary_frame(spark, [(key, at(a), at(b)) for key, a, b in stays], "key string, a timestamp, b timestamp")
+    assert_same_rows(rows_of(occupancy(frame, ["key"], "a", "b", 10)), expected)
+
+
 def random_workflows(chance: random.Random) -> dict[str, list]:
     names = ["", "A", *"abcdefg"]
 
@@ -160,7 +173,7 @@ def test_root_causes_match_spreading_hop_by_hop(spark):
     chance = random.Random(8)
     definitions, instances, expected = random_workflows(chance), [], []
     for dag_id, tasks in definitions.items():
-        for run_id in ("r1", "r2"):
+        for run_id in ("first", "second"):
             kinds = ["failed", "success", None, *["upstream_failed"] * 4]
             states = [(chance.choice(["unknown", "", "A", *"abcdefg"]), chance.choice(kinds)) for _ in range(16)]
             instances += [dict(dag_id=dag_id, run_id=run_id, task_id=task, state=state) for task, state in states]
@@ -192,5 +205,12 @@ def test_task_findings(spark):
     ]
 
 
+def test_schedules(spark):
+    valid = [None, "@daily", "0 */6 * * *", "0,30 8-17/2 L Jan-MAR mon-fri", " 59 23 31 12 7 "]
+    invalid = ["", "@sometimes", "* * * *", "60 * * * *", "* 24 * * *", "* * 0 * *", "* * * 13 *", "*/0 * * * *"]
+    schedules = summary_frame(spark, [(text,) for text in valid + invalid], "text string")
+    assert {text for (text,) in rows_of(schedules.where(workflows.is_valid_schedule(F.col("text"))))} == set(valid)
+
+
 def test_an_empty_fleet_still_has_a_total(spark):
     assert rows_of(workflows.summarize_issues(table(spark, "dags", []))) == [(None, 0, 0, 0, 0, 0, 0, 0.0)]

@@ -115,6 +115,18 @@ def test_old_changes_neither_overwrite_nor_revive(spark, store, feed):
     assert rows_of(target.read(), "id", "note", "last_change_seq") == [(1, "10", 10), (3, "stored", None), (5, "20", 20)]
 
 
+def test_a_running_feed_discards_only_its_own_old_versions(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "VERSIONS_KEPT", 1)
+    target = store.table("bookings")
+    original = target.replace(table(spark, "etl_source", [dict(id=0)]))
+    for key in (1, 2):
+        delivery = table(spark, "source_changes", [dict(change_seq=key, op="insert", id=key)])
+        delivery.write.parquet(str(tmp_path / "feed"), mode="append")
+    stream = spark.readStream.schema(delivery.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    ingest.follow_changes(stream, target, ["id"], str(tmp_path / "progress")).awaitTermination()
+    assert (original.count(), target.count(), len(os.listdir(f"{store.location}/bookings.versions"))) == (1, 3, 2)
+
+
 def test_the_live_suite_agrees_with_a_replay(spark, store, feed, monkeypatch):
     chance, rows, count = random.Random(1), [], 0.0
     for second in [*range(0, 4000, 20), *range(7000, 9000, 20)]:

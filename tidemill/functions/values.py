@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,12 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant_array(values: Sequence[bool] | Sequence[int] | Sequence[float] | Sequence[str]) -> Column:
+    """An array of one or more constants. Unlike ``lit``, this does not call the JVM for each element."""
+    kind = {bool: "boolean", int: "bigint", float: "double", str: "string"}[type(values[0])]
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the regular expression covers all of ``text``."""
     return text.rlike(rf"(?s)\A(?:{pattern})\z")

@@ -20,12 +20,16 @@ def fetch(
     replies: Table,
     retry: RetryPolicy = DEFAULT_RETRY,
     connections: int | None = None,
+    body_type: str = "string",
 ) -> DataFrame:
-    """GET the ``url`` of each ``request_id`` and replace ``replies``. A request that fails is a row like any other."""
+    """GET the ``url`` of each ``request_id`` and replace ``replies``. A request that fails is a row like any other.
+
+    For downloads, give a transport that returns bytes and the ``body_type`` "binary".
+    """
     gets = requests.withColumn("http_method", F.lit("GET"))
     status = F.col("status_code")
     outcome = F.when(status.isNull(), "connection_error").when(status < 400, "ok").otherwise("http_error")
-    answered = call_all(gets, transport, retry, ["request_id", "url"], connections)
+    answered = call_all(gets, transport, retry, ["request_id", "url"], connections, body_type)
     return replies.replace(answered.withColumn("outcome", outcome))
 
 

@@ -37,13 +37,21 @@ FIRST_VERSION = 1
 
 @dataclass(frozen=True)
 class NewColumn:
-    """A column that existing rows fill from the SQL expression ``fill``. A ``required`` one may not end up null."""
+    """A column that existing rows fill from the SQL expression ``fill``, or else with its declared ``default``.
+
+    A ``required`` column may not end up null.
+    """
 
     name: str
     data_type: str
-    fill: str = "NULL"
+    default: str | None = None
+    fill: str | None = None
     required: bool = False
 
+    def values(self) -> Column:
+        declared = {"CURRENT_DEFAULT": self.default} if self.default else {}
+        return F.expr(self.fill or self.default or "NULL").cast(self.data_type).alias(self.name, metadata=declared)
+
 
 @dataclass(frozen=True)
 class SchemaChange:
@@ -62,9 +70,9 @@ DATA_INTERVALS = SchemaChange(
             NewColumn("logical_date", "timestamp", fill="execution_date", required=True),
         ),
         "task_instances": (
-            NewColumn("map_index", "int", fill="-1"),
+            NewColumn("map_index", "int", default="-1"),
             NewColumn("operator", "string"),
-            NewColumn("pool_slots", "int", fill="1"),
+            NewColumn("pool_slots", "int", default="1"),
         ),
     },
 )
@@ -97,8 +105,7 @@ def upgrade(store: Namespace, change: SchemaChange = DATA_INTERVALS) -> None:
     widened = {}
     for name, columns in change.added.items():
         rows = store.table(name).read()
-        lacking = [new for new in columns if new.name not in rows.columns]
-        widened[name] = rows.withColumns({new.name: F.expr(new.fill).cast(new.data_type) for new in lacking})
+        widened[name] = rows.select("*", *[new.values() for new in columns if new.name not in rows.columns])
     staged = store.stage_all(widened | _version_row(store, change.version))
     for name, columns in change.added.items():
         for new in columns:

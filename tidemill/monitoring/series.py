@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import HOUR, MICROS, cell_of, floor_div, plus_seconds, window_start
-from tidemill.functions.values import is_finite, matches_whole
+from tidemill.functions.values import constant_array, is_finite, matches_whole
 from tidemill.operators.frames import all_of, any_of
 from tidemill.operators.ordering import carry_forward
 
@@ -61,12 +61,17 @@ def tagged_value(values: Sequence[Any]) -> Column:
     """For rows from :func:`tag_matches`, the one of ``values`` that belongs to each row's number."""
     if all(value == values[0] for value in values):
         return F.lit(values[0])
-    return F.lit(list(values))[F.col("_which")]
+    return constant_array(values)[F.col("_which")]
 
 
 def tagged_labels(groupings: Sequence[Sequence[str]], labels: Sequence[str] = LABELS) -> list[Column]:
     """For rows from :func:`tag_matches`, ``labels`` with null for those outside each row's grouping."""
-    return [F.when(tagged_value([name in kept for kept in groupings]), F.col(name)).alias(name) for name in labels]
+
+    def kept(label: str) -> Column:
+        grouped_by = [label in grouping for grouping in groupings]
+        return F.col(label) if all(grouped_by) else F.when(tagged_value(grouped_by), F.col(label)).alias(label)
+
+    return [kept(label) for label in labels]
 
 
 def clean(samples: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with many stages would push its own compiled code out of the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -41,7 +43,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, sized so that even small files use all ``cores``."""
-    sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "512k"}
+    sizing = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    }
     return create_session(f"local[{cores}]", {**sizing, **(settings or {})})
 
 

@@ -14,7 +14,7 @@ from tidemill.functions.values import column, parse_as
 from tidemill.operators.frames import union_all
 from tidemill.scratch import materialize
 from tidemill.sources import storage
-from tidemill.sources.delimited import header_of, read_by_header
+from tidemill.sources.delimited import read_by_header, with_header
 
 FORMATS = ("csv", "json", "parquet", "orc")
 
@@ -49,7 +49,8 @@ def read_headed_files(files: DataFrame, delimiter: str = ",") -> DetectedRows:
 
     Columns come in the order in which files usually have them.
     """
-    names = files.select(F.posexplode(F.array_distinct(header_of(F.col("content"), delimiter))).alias("at", "name"))
+    files = with_header(files, delimiter)
+    names = files.select(F.posexplode(F.array_distinct("header")).alias("at", "name"))
     found = names.groupBy("name").agg(F.count("*").alias("files"), F.avg("at").alias("at"))
     file_counts = {row.name: row.files for row in found.orderBy("at", "name").limit(MAX_COLUMNS + 1).collect()}
     if not file_counts:

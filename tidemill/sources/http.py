@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_RESULT = "attempts int, wait_seconds double, status_code int, content_type string, body string"
+_RESULT = "attempts int, wait_seconds double, status_code int, content_type string"
 
 # Replies leave a task in batches of this many, which bounds its memory however long the bodies are.
 _REPLIES_PER_BATCH = 256
@@ -25,7 +25,7 @@ _REPLIES_PER_BATCH = 256
 class Reply(NamedTuple):
     status_code: int | None
     content_type: str | None = None
-    body: str | None = None
+    body: str | bytes | None = None
 
 
 # Takes a request's row and the attempt number, from 1. Raises OSError if the endpoint cannot be reached.
@@ -65,14 +65,20 @@ class RetryPolicy:
 
 
 def call_all(
-    requests: DataFrame, transport: Transport, retry: RetryPolicy, keep: list[str], connections: int | None = None
+    requests: DataFrame,
+    transport: Transport,
+    retry: RetryPolicy,
+    keep: list[str],
+    connections: int | None = None,
+    body_type: str = "string",
 ) -> DataFrame:
     """Call the endpoint for each row of ``requests``, from at most ``connections`` tasks at once.
 
     Gives the ``keep`` columns with attempts, wait_seconds and the last reply, whose status is null after a connection
     error. The calls are made whenever the result is computed, so write it once and use what was written.
     """
-    schema = StructType(requests.select(*keep).schema.fields + StructType.fromDDL(_RESULT).fields).toNullable()
+    result = StructType.fromDDL(f"{_RESULT}, body {body_type}")
+    schema = StructType(requests.select(*keep).schema.fields + result.fields).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +93,14 @@ def call_all(
 
 @dataclass(frozen=True)
 class WebTransport:
-    """Sends a request's ``http_method``, ``url``, ``payload`` and ``idempotency_key`` over the network."""
+    """Sends a request's ``http_method``, ``url``, ``payload`` and ``idempotency_key`` over the network.
+
+    A payload may be text or bytes. Replies are decoded to text unless ``raw`` is set, as for downloads.
+    """
 
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout: float = 60.0
+    raw: bool = False
 
     def __call__(self, request: Mapping[str, Any], attempt: int) -> Reply:
         if not request["url"].lower().startswith(("http://", "https://")):
@@ -98,7 +108,8 @@ class WebTransport:
         headers = dict(self.headers)
         if request.get("idempotency_key"):
             headers["Idempotency-Key"] = request["idempotency_key"]
-        data = None if request.get("payload") is None else request["payload"].encode()
+        payload = request.get("payload")
+        data = payload.encode() if isinstance(payload, str) else payload
         try:
             call = urllib.request.Request(request["url"], data, headers, method=request["http_method"])
             try:
@@ -106,7 +117,9 @@ class WebTransport:
             except urllib.error.HTTPError as error_reply:
                 response = error_reply
             with response:
-                body = response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
+                body = response.read()
+                if not self.raw:
+                    body = body.decode(response.headers.get_content_charset("utf-8"), "replace")
                 return Reply(response.status, response.headers.get("Content-Type"), body)
         except (http.client.HTTPException, LookupError, ValueError) as error:
             raise ConnectionError(str(error)) from error

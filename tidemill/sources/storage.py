@@ -44,13 +44,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def file_path() -> Column:
+    """The path of the file that a row was read from. A filter on it skips files before they are opened."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root`` as a bucket listing: object_name, size_bytes, created_at and content.
+    """The files under ``root`` as a bucket listing: object_name, size_bytes, created_at, content and path.
 
-    Files are opened only by queries that use ``content``, which holds at most 2 GB per file. Spark does not list
-    empty files, nor names that start with an underscore or a dot; use the store's inventory table where those count.
+    Files are opened only by queries that use ``content``, which holds at most 2 GB. Spark does not list empty files,
+    nor names that start with an underscore or a dot; use the store's inventory table where those count.
     """
-    return spark.read.format("binaryFile").load(root, recursiveFileLookup=True).select(_object_columns(spark, root))
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return files.select(*_object_columns(spark, root), file_path().alias("path"))
 
 
 def watch_objects(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -64,7 +70,7 @@ def watch_objects(spark: SparkSession, root: str, files_per_batch: int = 10_000)
 def _object_columns(spark: SparkSession, root: str) -> list[Column]:
     name_starts_at = len(qualified(spark, root).rstrip("/")) + 2
     return [
-        F.substr("path", F.lit(name_starts_at)).alias("object_name"),
+        F.substr(file_path(), F.lit(name_starts_at)).alias("object_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("created_at"),
         F.col("content").cast("string").alias("content"),

@@ -190,10 +190,10 @@ class Table:
             others = self.read().where(~is_true(column(day_column).isin(*days)))
             self.replace(others.unionByName(rows))
             return
-        if self.exists():
-            partitions = ", ".join(f"PARTITION ({quote_name(day_column)} = '{day}')" for day in days)
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partitions}")
         self.replace_partitions(rows, day_column)
+        filled = {day for (day,) in rows.select(column(day_column)).distinct().collect()}
+        if emptied := [f"PARTITION ({quote_name(day_column)} = '{day}')" for day in days if day not in filled]:
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {', '.join(emptied)}")
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall in. Each task writes a file to every partition it has rows for."""
