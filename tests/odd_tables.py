@@ -39,9 +39,30 @@ EDGES = [
     for offset in (-1, 0, 1)
 ]
 TYPED_DAYS = ["2024-2-9", " 2/9/2024 ", "2024-02-30", "13/1/2024", "2024-02-09x", "1582-10-10", "0001-1-31", *TEXTS]
-RECORDS = [None, 3, {}, {"id": "1"}, {"id": 1.5}, {"id": -1, "state": 1, "amount": "2"}, {"id": 1, "state": "held", "amount": 0}]
-DOCUMENTS = ["", "null", "[]", "{}", "7", '"text"', "{} {}", '{"status": "ready"} x', '{"error": {"a": 1}}', '{"error": ""}']
-DOCUMENTS += [json.dumps({"next": None, "data": {"records": found}}) for found in (RECORDS, RECORDS[-1:], {}, None, "[]")]
+RECORDS = [
+    None,
+    3,
+    {},
+    {"id": "1"},
+    {"id": 1.5},
+    {"id": -1, "state": 1, "amount": "2"},
+    {"id": 1, "state": "held", "amount": 0},
+]
+DOCUMENTS = [
+    "",
+    "null",
+    "[]",
+    "{}",
+    "7",
+    '"text"',
+    "{} {}",
+    '{"status": "ready"} x',
+    '{"error": {"a": 1}}',
+    '{"error": ""}',
+]
+DOCUMENTS += [
+    json.dumps({"next": None, "data": {"records": found}}) for found in (RECORDS, RECORDS[-1:], {}, None, "[]")
+]
 BOOKING = {
     "data_date": [date(2023, 12, 31), date(2024, 2, 29), date(2024, 12, 30), date(2025, 6, 1)],
     "account_id": [-1, 2**63 - 1, 2**63 - 2],
@@ -63,8 +84,15 @@ ODD_VALUES = {
     "source_changes": BOOKING | {"op": ["Insert", "delete", ""], "id": [-5, 10000000001]},
     "sync_source": {"date_column": EDGES, "numeric_col": NUMBERS, "date_col": TYPED_DAYS, "status": TEXTS},
     "dags": {
-        "tasks": [[], [None], [dict(task_id=name, operator=None, upstream=[None, *TEXTS[-3:]]) for name in [None, *TEXTS]]],
-        "issues": [[None], [dict(severity="errors", component=c, message=m) for c, m in zip([".a", "", None] * 4, TEXTS)]],
+        "tasks": [
+            [],
+            [None],
+            [dict(task_id=name, operator=None, upstream=[None, *TEXTS[-3:]]) for name in [None, *TEXTS]],
+        ],
+        "issues": [
+            [None],
+            [dict(severity="errors", component=c, message=m) for c, m in zip([".a", "", None] * 4, TEXTS)],
+        ],
     },
     "dag_runs": {
         "run_id": ["", "shared"],

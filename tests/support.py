@@ -31,7 +31,9 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 def bucket(spark: SparkSession, contents: Mapping[str, str | None]) -> DataFrame:
     """A bucket listing with these names and texts."""
     sizes = {name: len((content or "").encode()) for name, content in contents.items()}
-    rows = [dict(object_name=name, size_bytes=sizes[name], created_at=START, content=contents[name]) for name in contents]
+    rows = [
+        dict(object_name=name, size_bytes=sizes[name], created_at=START, content=contents[name]) for name in contents
+    ]
     return table(spark, "bucket_objects", rows)
 
 

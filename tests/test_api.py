@@ -38,7 +38,9 @@ def test_retries_back_off(monkeypatch):
 
 def test_a_failed_request_does_not_stop_the_others(spark, store):
     logs = {1: [503, None, 200, 500], 2: [404, 200], 3: [500], 4: [502, 502, 504, 200], 5: [301]}
-    calls = [dict(call_id=10 * n + r, request_id=r, url=f"u{n}", status_code=s) for r in logs for n, s in enumerate(logs[r])]
+    calls = [
+        dict(call_id=10 * n + r, request_id=r, url=f"u{n}", status_code=s) for r in logs for n, s in enumerate(logs[r])
+    ]
     requests = http.recorded_requests(table(spark, "http_calls", calls), 3)
     stored = api.fetch(requests, http.replay_transport, store.table("replies"), NO_SLEEP, connections=2)
     assert rows_of(stored.drop("content_type", "body")) == [
@@ -64,7 +66,9 @@ def test_a_restart_sends_only_uploads_without_a_receipt(spark, store, tmp_path):
             lines.write(request["idempotency_key"] + "\n")
         return Reply(503 if attempt == 1 else 201)
 
-    uploads = summary_frame(spark, [(1, "u", "é"), (2, "u", None), (3, "u", "")], "request_id long, url string, payload string")
+    uploads = summary_frame(
+        spark, [(1, "u", "é"), (2, "u", None), (3, "u", "")], "request_id long, url string, payload string"
+    )
     api.publish(uploads.where("request_id < 3"), transport, store.table("receipts"), NO_SLEEP)
     assert rows_of(api.publish(uploads, transport, store.table("receipts"), NO_SLEEP)) == [
         (1, "u", 2, 2, 201, "delivered"),
@@ -89,7 +93,9 @@ def test_web_transport_turns_error_statuses_into_replies(monkeypatch):
 
 
 def test_error_details(spark):
-    failed = replies(spark, '{"error": "a\\nb"}', '{"error": 5}', '["error"]', '{"error": "cut', "é" * 300, "", status_code=500)
+    failed = replies(
+        spark, '{"error": "a\\nb"}', '{"error": 5}', '["error"]', '{"error": "cut', "é" * 300, "", status_code=500
+    )
     details = [row[1] for row in rows_of(responses.check_status(failed), "call_id", "error_detail")]
     assert details == ["a\nb", None, None, '{"error": "cut', "é" * 200, None]
     assert rows_of(responses.check_status(replies(spark, "x", status_code=202), [200, 202]), "passed") == [(True,)]
@@ -103,7 +109,14 @@ def test_content_checks(spark):
         "flag": PathCheck("$.a", True),
         "nested": PathCheck("$.b[*].c[*]", "x"),
     }
-    bodies = ['{"a": null}', '{"a": 1.0, "b": [3, {"c": ["y", "x"]}]}', '{"a": "1"}', '{"a": true}', '{"a": 1,\nbatch 7', None]
+    bodies = [
+        '{"a": null}',
+        '{"a": 1.0, "b": [3, {"c": ["y", "x"]}]}',
+        '{"a": "1"}',
+        '{"a": true}',
+        '{"a": 1,\nbatch 7',
+        None,
+    ]
     found = rows_of(responses.check_content(replies(spark, *bodies), checks), "call_id", *checks)
     passed = [[name for name, verdict in zip(checks, row[1:]) if verdict is not False] for row in found]
     assert passed == [["present"], ["present", "number", "nested"], ["present"], ["present", "flag"], ["pattern"], []]
@@ -112,7 +125,12 @@ def test_content_checks(spark):
 def test_a_failed_check_marks_the_row_or_fails_the_job(spark):
     given = replies(spark, '{"r": []}', '{"r": [{"amount": 0}, {"amount": "1"}]}', '{"r": 1}', "plain")
     marked = responses.extract(given, "$.r", no_negative_amounts)
-    assert rows_of(marked, "call_id", "passed", "body_text") == [(0, True, None), (1, False, None), (2, False, None), (3, None, "plain")]
+    assert rows_of(marked, "call_id", "passed", "body_text") == [
+        (0, True, None),
+        (1, False, None),
+        (2, False, None),
+        (3, None, "plain"),
+    ]
     assert responses.extract(given.where("call_id IN (0, 3)"), "$.r", no_negative_amounts, strict=True).count() == 2
     with pytest.raises(Exception, match="failed its check"):
         responses.extract(given, "$.r", no_negative_amounts, strict=True).count()
@@ -136,5 +154,8 @@ def test_records_can_be_loaded_in_any_order(spark, store):
     tables = store.table("records"), store.table("unreadable")
     for chosen in ("call_id > 0", "call_id = 0"):
         records = api.upsert_records(calls.where(chosen), *tables)
-    assert rows_of(records, "record_id", "state", "amount", "call_id", "versions") == [(1, None, None, 1, 3), (2, "a", 2.0, 0, 1)]
+    assert rows_of(records, "record_id", "state", "amount", "call_id", "versions") == [
+        (1, None, None, 1, 3),
+        (2, "a", 2.0, 0, 1),
+    ]
     assert rows_of(tables[1].read(), "call_id", "body") == [(2, older[:-1])]

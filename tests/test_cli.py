@@ -40,7 +40,9 @@ def test_sync_and_report(store, data, namespace, tmp_path):
 def test_import_back_up_and_restore(store, data, namespace, tmp_path):
     for command in ("import-variables", "import-connections"):
         assert main([command, *data, *namespace, "--environment", "qa", "--revision", "1"]) == 0
-    assert main(["backup", "variables", "connections", *namespace, "--backups", str(tmp_path), "--environment", "qa"]) == 0
+    assert main(
+        ["backup", "variables", "connections", *namespace, "--backups", str(tmp_path), "--environment", "qa"]
+    ) == 0
     stored = store.table("variables").count()
     store.table("variables").truncate()
     assert main(["restore", *namespace, "--backups", str(tmp_path), "--tables", "variables"]) == 0

@@ -41,17 +41,32 @@ def test_records_match_the_standard_library(spark, monkeypatch, delimiter):
 def test_very_long_fields_and_stray_quotes(spark):
     long_text = 'x""y\n' * 200_000
     found = delimited.read_fields(bucket(spark, {"a": f'h\n1,"{long_text}"\n2,5" pipe\n3,"open\n4,z'}))
-    assert rows_of(found) == [(["1", long_text.replace('""', '"')],), (["2", '5" pipe'],), (["3", '"open'],), (["4", "z"],)]
+    assert rows_of(found) == [
+        (["1", long_text.replace('""', '"')],),
+        (["2", '5" pipe'],),
+        (["3", '"open'],),
+        (["4", "z"],),
+    ]
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
-    contents = {"a": "x,y\n1,p", "b": '\ufeff"y",x\r\nq,2\r\n', "c": "\nx\n3\nNA", "d": "y,x\nr\ns,4.5", "e": "", "f": None}
+    contents = {
+        "a": "x,y\n1,p",
+        "b": '\ufeff"y",x\r\nq,2\r\n',
+        "c": "\nx\n3\nNA",
+        "d": "y,x\nr\ns,4.5",
+        "e": "",
+        "f": None,
+    }
     found = delimited.read_by_header(bucket(spark, contents), StructType.fromDDL("x bigint, y string"))
     assert rows_of(found) == [(1, "p"), (2, "q"), (3, None), (None, "r"), (None, "s"), (None, None)]
 
 
 def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path, setting):
-    contents = {"in/[1] a+b%20.csv": 'y,x\n"two\nlines, ""quoted"" \\",1\n\n p \n', "in/b.csv": "\ufeffx,z,y\r\n2,,NA\r\n"}
+    contents = {
+        "in/[1] a+b%20.csv": 'y,x\n"two\nlines, ""quoted"" \\",1\n\n p \n',
+        "in/b.csv": "\ufeffx,z,y\r\n2,,NA\r\n",
+    }
     contents |= {"in/c/d.csv": "\nx\n" + "".join(f"{n}\n" for n in range(300)), "other/e.csv": "x\n9"}
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
@@ -70,7 +85,9 @@ def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path
 
 def test_types_are_detected_from_all_files(spark):
     first = "whole,number,day,moment,text,a.b,void\n1,1,2024-02-29,2024-02-29 01:02:03,1,2024-02-30,NA\n"
-    detected = files.read_headed_files(bucket(spark, {"a": first, "b": "text,number,whole\n 2,2.5,N/A\n", "c": "void\n"}))
+    detected = files.read_headed_files(
+        bucket(spark, {"a": first, "b": "text,number,whole\n 2,2.5,N/A\n", "c": "void\n"})
+    )
     kinds = dict(whole="bigint", number="double", day="date", moment="timestamp", text="string", void="string")
     assert dict(detected.rows.dtypes) == kinds | {"a.b": "string"}
     assert (detected.file_counts["void"], detected.file_counts["day"]) == (2, 1)
@@ -97,7 +114,10 @@ def test_loading_a_folder_tree_of_csv_files(store, tmp_path):
 def test_loading_other_formats_merges_columns(spark, store, tmp_path, file_format):
     summary_frame(spark, [(1, "a")], "x long, y string").write.save(str(tmp_path / "a"), file_format)
     summary_frame(spark, [(2,)], "x long").write.save(str(tmp_path / "b"), file_format)
-    assert rows_of(loading.load_files([str(tmp_path)], store.table("t"), file_format), "x", "y") == [(1, "a"), (2, None)]
+    assert rows_of(loading.load_files([str(tmp_path)], store.table("t"), file_format), "x", "y") == [
+        (1, "a"),
+        (2, None),
+    ]
 
 
 def test_one_bad_record_refuses_only_its_file(spark, store):
@@ -156,7 +176,9 @@ def test_json_round_trip_is_lossless_and_standard(spark, tmp_path):
 def test_dated_export_replaces_only_its_days(spark, tmp_path):
     one, two, three = (date(2024, 1, day) for day in (1, 2, 3))
     root, schema = str(tmp_path / "it's here"), "day date, note string"
-    exports.write_csv_by_day(summary_frame(spark, [(d, "old") for d in (one, two, three)], schema), "day", root, [one, two, three])
+    exports.write_csv_by_day(
+        summary_frame(spark, [(d, "old") for d in (one, two, three)], schema), "day", root, [one, two, three]
+    )
     newer = summary_frame(spark, [(two, text) for text in AWKWARD_TEXTS], schema)
     assert rows_of(exports.write_csv_by_day(newer, "day", root, [two, three], empty_days=[three])) == rows_of(newer)
     assert rows_of(exports.read_csv(spark, f"{root}/2024/01/01", newer.schema)) == [(one, "old")]
@@ -164,10 +186,14 @@ def test_dated_export_replaces_only_its_days(spark, tmp_path):
 
 def test_listing_and_waiting_for_objects(spark):
     arrivals = {"in/a": 5, "in/b": 1, "in/sub/c": 1, "inbox/d": 2}
-    listing = table(spark, "bucket_objects", [dict(object_name=n, size_bytes=2, created_at=at(s)) for n, s in arrivals.items()])
+    listing = table(
+        spark, "bucket_objects", [dict(object_name=n, size_bytes=2, created_at=at(s)) for n, s in arrivals.items()]
+    )
     assert rows_of(inventory.list_objects(listing, "in/", recursive=False), "object_name") == [("in/a",), ("in/b",)]
     assert inventory.object_exists(listing, "in/a") and not inventory.object_exists(listing, "in/")
-    expected = summary_frame(spark, [("in/", 2), ("in", 4), ("inbox/", 2), ("out/", 1)], "prefix string, min_objects int")
+    expected = summary_frame(
+        spark, [("in/", 2), ("in", 4), ("inbox/", 2), ("out/", 1)], "prefix string, min_objects int"
+    )
     assert rows_of(inventory.check_prefixes(listing, expected)) == [
         ("in", 4, 4, 8, True, at(5)),
         ("in/", 2, 3, 6, True, at(1)),

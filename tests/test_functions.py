@@ -32,7 +32,12 @@ def test_reformat(check):
 
 
 def test_moving_days(check):
-    cases = {"2023-01-15": "2023-01-20", "2023-12-31": "2024-01-05", "2024-2-24": "2024-02-29", "0001-1-1": "0001-01-06"}
+    cases = {
+        "2023-01-15": "2023-01-20",
+        "2023-12-31": "2024-01-05",
+        "2024-2-24": "2024-02-29",
+        "0001-1-1": "0001-01-06",
+    }
     check(lambda text: dates.add_days(text, 5), cases | UNCHANGED)
     check(lambda text: dates.subtract_days(text, 1), {"2023-02-01": "2023-01-31", "2023-01-01": "2022-12-31"})
     check(lambda text: dates.subtract_days(text, -5), {"2023-01-15": "2023-01-20"})
@@ -72,7 +77,9 @@ def test_fiscal_quarters_match_counting_months(check, start_month):
 
 def test_typed_days_and_amounts(check):
     leap_day = date(2024, 2, 29)
-    check(dates.parse_typed_day, {" 2024-2-29 ": leap_day, "2/29/2024": leap_day, "2/29/2023": None, "\t2024-2-29": None})
+    check(
+        dates.parse_typed_day, {" 2024-2-29 ": leap_day, "2/29/2024": leap_day, "2/29/2023": None, "\t2024-2-29": None}
+    )
     amounts = {" 3.10 ": 3.1, "-2": -2.0, "+.5": 0.5, "$3": None, "3,10": None, "1e3": None, "NaN": None, "3d": None}
     check(values.parse_amount, amounts)
 
@@ -80,7 +87,9 @@ def test_typed_days_and_amounts(check):
 def test_strict_conversions(check):
     integers = {"-9223372036854775808": -(2**63), "9223372036854775808": None, "1.0": None, " 1": None, "1\n": None}
     check(lambda text: values.parse_as(text, T.LongType()), integers)
-    check(lambda text: values.parse_as(text, T.DoubleType()), {"1e-05": 1e-5, "7": 7.0, "Infinity": None, "0x1p3": None})
+    check(
+        lambda text: values.parse_as(text, T.DoubleType()), {"1e-05": 1e-5, "7": 7.0, "Infinity": None, "0x1p3": None}
+    )
     check(lambda text: values.parse_as(text, T.DateType()), {"2024-02-29": date(2024, 2, 29), "2024": None})
     moments = {"2024-02-29 01:02:03": datetime(2024, 2, 29, 1, 2, 3, tzinfo=timezone.utc), "2024-02-29 24:00:00": None}
     check(lambda text: values.parse_as(text, T.TimestampType()), moments)
@@ -92,21 +101,44 @@ def test_finite_numbers(check):
 
 def test_grids_are_exact_on_edges_and_before_the_epoch(check):
     edges = [-15_000_001, -1, 0, 1, 14_999_999, 15_000_000, 15_000_001]
-    check(lambda micros: clock.cell_of(F.timestamp_micros(micros), 15), dict(zip(edges, [-2, -1, 0, 0, 0, 1, 1])), "long")
-    check(lambda micros: clock.tick_of(F.timestamp_micros(micros), 15), dict(zip(edges, [-1, 0, 0, 1, 1, 1, 2])), "long")
+    check(
+        lambda micros: clock.cell_of(F.timestamp_micros(micros), 15), dict(zip(edges, [-2, -1, 0, 0, 0, 1, 1])), "long"
+    )
+    check(
+        lambda micros: clock.tick_of(F.timestamp_micros(micros), 15), dict(zip(edges, [-1, 0, 0, 1, 1, 1, 2])), "long"
+    )
 
 
 def test_only_complete_json_parses(check):
     # The damaged documents are made up for the test.
-    damaged = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, 2', '{"a": 1}, 2]', '{"a": 1', "{'a': 1}", "NaN", " ", "", None]
+    damaged = [
+        '{"a": 1} x',
+        '{"a": 1}{"b": 2}',
+        '{"a": 1}, 2',
+        '{"a": 1}, 2]',
+        '{"a": 1',
+        "{'a': 1}",
+        "NaN",
+        " ",
+        "",
+        None,
+    ]
     whole = ['\n {"a": [1, null]} ', '{"a": 1, "a": 2}', "[]", "null", '"text"', "7"]
-    check(lambda text: documents.parse_json(text).isNotNull(), dict.fromkeys(damaged, False) | dict.fromkeys(whole, True))
+    check(
+        lambda text: documents.parse_json(text).isNotNull(), dict.fromkeys(damaged, False) | dict.fromkeys(whole, True)
+    )
     check(lambda text: documents.parse_object(text).isNotNull(), {" {}": True, "[{}]": False, "null": False})
 
 
 def test_json_values_keep_their_kind(check):
     def kinds(text):
-        readers = [documents.string_at, documents.integer_at, documents.number_at, documents.has_path, documents.has_value]
+        readers = [
+            documents.string_at,
+            documents.integer_at,
+            documents.number_at,
+            documents.has_path,
+            documents.has_value,
+        ]
         return F.array(*[read(documents.parse_json(text), "$.a").cast("string") for read in readers])
 
     cases = {

@@ -31,7 +31,11 @@ def history(spark):
         "dags": [dict(dag_id="a", tasks=[dict(task_id="t", upstream=[None])]), dict(dag_id="b", is_active=False)],
         "dag_runs": runs,
         "task_instances": [*instances, instance("b", "r"), instance("a", "purged"), instance("a", "purged")],
-        "task_events": [instance("b", "r", event_id=1), instance("a", "r", event_id=2), instance("b", None, event_id=3)],
+        "task_events": [
+            instance("b", "r", event_id=1),
+            instance("a", "r", event_id=2),
+            instance("b", None, event_id=3),
+        ],
     }
     return {name: table(spark, name, rows[name]) for name in rows}
 
@@ -86,7 +90,11 @@ def test_migration_accounts_for_every_row(store, history):
         ("dags", 2, 2, 0, 0, 0, True),
         ("task_instances", 8, 2, 2, 0, 4, False),
     ]
-    assert rows_of(store.table("dag_runs_refused").read(), "id", "reason") == [(1, "invalid"), (3, "duplicate"), (4, "orphan")]
+    assert rows_of(store.table("dag_runs_refused").read(), "id", "reason") == [
+        (1, "invalid"),
+        (3, "duplicate"),
+        (4, "orphan"),
+    ]
     assert rows_of(store.table("task_instances").read(), "dag_id", "end_date") == [("a", at(2)), ("b", None)]
     moved = {name: store.table(name).read() for name in ("dags", "dag_runs", "task_instances")}
     assert find_violations(moved, [*migrations.HISTORY_KEYS, *migrations.HISTORY_LINKS[:3]]).isEmpty()
@@ -101,7 +109,11 @@ def test_a_purge_leaves_no_new_orphan(store, history):
         ("task_instances", 0, 1, 0),
     ]
     left = {name: store.table(name).read() for name in history}
-    assert rows_of(left["task_events"], "event_id", "dag_id", "task_id") == [(1, None, None), (2, "a", "t"), (3, "b", "t")]
+    assert rows_of(left["task_events"], "event_id", "dag_id", "task_id") == [
+        (1, None, None),
+        (2, "a", "t"),
+        (3, "b", "t"),
+    ]
     links = migrations.HISTORY_LINKS
     assert rows_of(find_violations(left, links)) == rows_of(find_violations(history, links))
 
@@ -125,7 +137,9 @@ def test_choosing_snapshots(spark, tmp_path):
     for name, day in (("early", 0), ("late", 4)):
         snapshots.take_snapshot({"t": spark.range(1)}, location, "qa", "incremental", at(days=day), name)
     with pytest.raises(Exception, match="stopped"):
-        snapshots.take_snapshot({"t": spark.range(1).where(F.raise_error("stopped").isNull())}, location, "qa", now=at(days=9))
+        snapshots.take_snapshot(
+            {"t": spark.range(1).where(F.raise_error("stopped").isNull())}, location, "qa", now=at(days=9)
+        )
     assert snapshots.choose_snapshot(spark, location).backup_id == "late"
     assert snapshots.choose_snapshot(spark, location, near=date(2024, 3, 3)).backup_id == "early"
     assert snapshots.choose_snapshot(spark, location, near=date(2024, 3, 4)).backup_id == "late"
@@ -145,7 +159,9 @@ def test_a_table_that_lost_rows_fails_alone(spark, store, tmp_path):
 
 def manifest(timestamp="2024-03-01T00:00:00", environment="prod", **sizes) -> str:
     files = [dict(file_name=name, file_size=size) for name, size in sizes.items()]
-    return json.dumps(dict(backup_id="b", timestamp=timestamp, backup_type="full", environment=environment, files=files))
+    return json.dumps(
+        dict(backup_id="b", timestamp=timestamp, backup_type="full", environment=environment, files=files)
+    )
 
 
 def test_retention_expires_strictly_older_manifests_with_their_files(spark, store):
@@ -176,7 +192,11 @@ def test_validation_checks_every_listed_file(spark, store):
         "backups/d/other": "x",
     }
     verdicts = snapshots.validate_backups(bucket(spark, listing), store.table("missing"))
-    assert [row[1:] for row in rows_of(verdicts)] == [("incomplete", 3, 1, 1), ("ok", 0, 0, 0), ("invalid", None, None, None)]
+    assert [row[1:] for row in rows_of(verdicts)] == [
+        ("incomplete", 3, 1, 1),
+        ("ok", 0, 0, 0),
+        ("invalid", None, None, None),
+    ]
     assert rows_of(store.table("missing").read()) == [("backups/d/a_manifest.json", "backups/d/absent")]
 
 
@@ -184,7 +204,9 @@ def test_a_trend_is_learned_from_earlier_runs_and_holds_on_later_ones(spark):
     chance = random.Random(1)
 
     def success(task_id: str, day: float, duration: float) -> dict:
-        return dict(dag_id="w", run_id=str(day), task_id=task_id, state="success", start_date=at(days=day), duration=duration)
+        return dict(
+            dag_id="w", run_id=str(day), task_id=task_id, state="success", start_date=at(days=day), duration=duration
+        )
 
     rows = [success("slowing", day, 100 + 2 * day + chance.uniform(-1, 1)) for day in range(-30, 10)]
     rows += [success("jumped", day, 50.0 if day < 0 else 80.0) for day in range(-5, 3)] * 2

@@ -42,7 +42,9 @@ def bookings(spark):
 
 def test_daily_load_cleans_in_order_and_can_be_repeated(spark, bookings, with_database, tmp_path):
     delivered = {
-        "raw/2024/03/01/a.csv": "id,revenue,cost,tax_amount,ship_date\n7,,5,bad,3/2/2024\n7,0,5,bad,3/2/2024\n8,10,4, 1.5 \n",
+        "raw/2024/03/01/a.csv": (
+            "id,revenue,cost,tax_amount,ship_date\n7,,5,bad,3/2/2024\n7,0,5,bad,3/2/2024\n8,10,4, 1.5 \n"
+        ),
         "raw/2024/03/01/b.csv": "ship_date,tax_amount,cost,revenue,id\n3/2/2024,bad,5,NA,7",
     }
     for minute in (0, 1):
@@ -118,13 +120,16 @@ def test_sync_prefers_the_database_even_without_rows(spark, destinations):
 
 def test_sync_from_files_skips_the_rules_of_absent_columns(spark, store, destinations):
     dropped = {
-        "source/data/2024/03/01/a.csv": "ID,Numeric Col,DATE COL,Value_A,Status\n1,,,2,ok\n2,3,never,2,ok\n3,1,,,null\n4",
+        "source/data/2024/03/01/a.csv": (
+            "ID,Numeric Col,DATE COL,Value_A,Status\n1,,,2,ok\n2,3,never,2,ok\n3,1,,,null\n4"
+        ),
         "source/data/2024/03/01/b.csv": "String Col,id,value a,value b\nN/A,5,1,2",
         "source/data/2024/03/02/a.csv": "Date Col,date_col\n1,2",
     }
     objects, unavailable = bucket(spark, dropped), store.table("gone").read
     assert sync.run_sync(ONE, unavailable, objects, destinations).source == "files"
-    assert rows_of(destinations.warehouse.read(), "id", "numeric_col", "string_col", "date_col", "calculated_value") == [
+    synced = destinations.warehouse.read()
+    assert rows_of(synced, "id", "numeric_col", "string_col", "date_col", "calculated_value") == [
         (1, 0.0, None, date(1970, 1, 1), None),
         (2, 3.0, None, None, None),
         (5, None, "", None, 3.0),
@@ -142,7 +147,12 @@ def details(spark, rows):
 
 
 def test_weekly_reports_with_empty_and_valueless_weeks(spark, tmp_path):
-    rows = [(1, date(2024, 3, 2), 1.0), (2, date(2024, 2, 25), 3.0), (3, date(2024, 3, 10), float("nan")), (4, None, 9.0)]
+    rows = [
+        (1, date(2024, 3, 2), 1.0),
+        (2, date(2024, 2, 25), 3.0),
+        (3, date(2024, 3, 10), float("nan")),
+        (4, None, 9.0),
+    ]
     published = reporting.publish_reports(details(spark, rows), "weekly", str(tmp_path), now=at())
     first, idle, last = date(2024, 2, 25), date(2024, 3, 3), date(2024, 3, 10)
     metrics = ["Total", "Average", "Min", "Max"]
@@ -164,7 +174,9 @@ def test_weekly_reports_with_empty_and_valueless_weeks(spark, tmp_path):
 def test_monthly_growth_follows_week_numbers_and_a_rerun_replaces_one_report(spark, tmp_path):
     days = {1: 30, 2: 2, 3: 2, 4: 9, 5: 9}
     rows = [(n, date(2024, 12, days[n]), value) for n, value in zip(days, [10.0, 0.0, 5.0, None, 7.0])]
-    reporting.publish_reports(details(spark, [(8, date(2024, 11, 30), 1.0), (9, date(2024, 12, 1), 1.0)]), "monthly", str(tmp_path))
+    reporting.publish_reports(
+        details(spark, [(8, date(2024, 11, 30), 1.0), (9, date(2024, 12, 1), 1.0)]), "monthly", str(tmp_path)
+    )
     rerun = details(spark, [*rows, (6, date(2024, 11, 1), 1.0), (7, date(2025, 1, 1), 1.0)])
     published = reporting.publish_reports(rerun, "monthly", str(tmp_path), [date(2024, 12, 15)])
     assert rows_of(published, "id", "week_of_month", "prev_week_value", "wow_growth") == [

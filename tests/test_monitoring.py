@@ -125,7 +125,10 @@ def test_a_policy_writes_its_holds_incidents_and_outbox(spark, store):
     assert minutes("p_holds", "opened_at", "held_until") == [(1, 70), (72, 73), (301, 303)]
     assert minutes("p_incidents", "opened_at", "closed_at") == [(1, 193), (301, 423)]
     assert minutes("p_outbox", "notified_at") == [(2,), (2,), (62,), (62,), (302,), (302,)]
-    assert set(rows_of(store.table("p_outbox").read(), "channel", "severity")) == {("email", "WARNING"), ("chat_qa", "WARNING")}
+    assert set(rows_of(store.table("p_outbox").read(), "channel", "severity")) == {
+        ("email", "WARNING"),
+        ("chat_qa", "WARNING"),
+    }
 
 
 def test_anomalies_are_judged_by_earlier_samples_only(spark):
@@ -148,7 +151,13 @@ def test_series_that_differ_only_in_where_the_null_is_are_counted_apart(spark):
 def test_alert_records(spark):
     kinds = [("failure", None), ("failure", None), ("success", "opted"), ("success", "other"), ("Failure", "opted")]
     events = [
-        dict(event_id=max(n, 1), event_type=kind, dag_id=dag_id, event_time=at(), error_text=None if n > 1 else "🚚" * 2001)
+        dict(
+            event_id=max(n, 1),
+            event_type=kind,
+            dag_id=dag_id,
+            event_time=at(),
+            error_text=None if n > 1 else "🚚" * 2001,
+        )
         for n, (kind, dag_id) in enumerate(kinds)
     ]
     dags = table(spark, "dags", [dict(dag_id="opted", success_alerts=True), dict(dag_id="other")])

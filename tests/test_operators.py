@@ -48,7 +48,9 @@ def test_carry_forward_crosses_blocks(spark):
 
 def test_next_after_is_strict_and_unbounded(spark):
     chance = random.Random(2)
-    probes, events = ([(chance.choice(KEYS), at(minutes=20 * chance.randrange(60))) for _ in range(60)] for _ in range(2))
+    probes, events = (
+        [(chance.choice(KEYS), at(minutes=20 * chance.randrange(60))) for _ in range(60)] for _ in range(2)
+    )
     expected = [(key, t, min((e for k, e in events if k == key and e > t), default=None)) for key, t in probes]
     frames = [summary_frame(spark, rows, "key string, time timestamp") for rows in (probes, [*events, ("a", None)])]
     assert_same_rows(rows_of(next_after(*frames, ["key"], "time", "time", "next")), expected)
@@ -68,7 +70,9 @@ def test_sessions_continue_at_exactly_the_gap(spark):
     assert_same_rows(rows_of(label_sessions(frame, ["key"], "time", 30)), expected)
 
 
-@pytest.mark.parametrize(("indexed", "first", "last"), [(256, -9000, 30_000), (256, 0, 600), (3, 0, 600), (5, 2000, 3000)])
+@pytest.mark.parametrize(
+    ("indexed", "first", "last"), [(256, -9000, 30_000), (256, 0, 600), (3, 0, 600), (5, 2000, 3000)]
+)
 def test_throttle_is_exact_across_chunks_and_when_minutes_overflow_the_index(spark, indexed, first, last):
     chance = random.Random(4)
     rows = [(chance.choice(KEYS), chance.randrange(first, last), number) for number in range(900)]
@@ -81,12 +85,16 @@ def test_throttle_is_exact_across_chunks_and_when_minutes_overflow_the_index(spa
                 last = second
             else:
                 expected[-1][3] += 1
-    frame = summary_frame(spark, [(key, at(second), n) for key, second, n in rows], "key string, time timestamp, id long")
+    frame = summary_frame(
+        spark, [(key, at(second), n) for key, second, n in rows], "key string, time timestamp, id long"
+    )
     assert_same_rows(rows_of(throttle(frame, ["key"], "time", "id", 100, indexed)), expected)
 
 
 def test_throttle_measures_from_the_last_kept(spark):
-    frame = summary_frame(spark, [("k", at(minutes=minute)) for minute in (0, 40, 70, 70, 125, 130)], "k string, t timestamp")
+    frame = summary_frame(
+        spark, [("k", at(minutes=minute)) for minute in (0, 40, 70, 70, 125, 130)], "k string, t timestamp"
+    )
     assert rows_of(throttle_grid(frame, ["k"], "t", 3600)) == [("k", at(minutes=minute)) for minute in (0, 70, 130)]
 
 
@@ -119,7 +127,9 @@ def test_packing_does_not_depend_on_the_slices(spark, shortcut):
             number, held = (number, held + units) if number and held + units <= 10 else (number + 1, units)
             expected.append((row_id, account, number, held))
     frame = summary_frame(spark, chance.sample(rows, len(rows)), "account_id long, id long, quantity long")
-    packed = scan_groups(frame, ["account_id"], [F.asc("id")], consignments.pack, consignments.PACKED, shortcut, capacity=10)
+    packed = scan_groups(
+        frame, ["account_id"], [F.asc("id")], consignments.pack, consignments.PACKED, shortcut, capacity=10
+    )
     assert_same_rows(rows_of(packed), expected)
 
 
@@ -130,7 +140,9 @@ def test_an_error_in_the_callers_function_fails_the_job(spark):
 
 def test_occupancy_matches_counting_every_second(spark):
     chance = random.Random(9)
-    stays = [(chance.choice(KEYS), s := chance.randrange(400), s + chance.choice([-1, 0, 1, 5, 10, 45])) for _ in range(80)]
+    stays = [
+        (chance.choice(KEYS), s := chance.randrange(400), s + chance.choice([-1, 0, 1, 5, 10, 45])) for _ in range(80)
+    ]
     expected = []
     for key, members in by_key(stays).items():
         for opening in range(0, 500, 10):
@@ -165,7 +177,9 @@ def test_cycles_match_the_transitive_closure(spark):
         expected += [(dag_id, task, min(group), len(group)) for task, group in groups.items() if group]
     ring = [dict(task_id=f"t{n}", upstream=[f"t{(n + 1) % 5000}"]) for n in range(5000)]
     expected += [("ring", task["task_id"], "t0", 5000) for task in ring]
-    dags = table(spark, "dags", [dict(dag_id=d, tasks=t) for d, t in (definitions | {"ring": ring, "none": None}).items()])
+    dags = table(
+        spark, "dags", [dict(dag_id=d, tasks=t) for d, t in (definitions | {"ring": ring, "none": None}).items()]
+    )
     assert_same_rows(rows_of(graphs.find_cycles(dags)), expected)
 
 
@@ -192,7 +206,12 @@ def test_root_causes_match_spreading_hop_by_hop(spark):
 
 def test_task_findings(spark):
     tasks = [None, dict(task_id="_a b!", upstream=["é", "gone", "gone", None]), dict(task_id="é"), dict(task_id="é")]
-    tasks += [dict(task_id=None, upstream=["gone"]), dict(task_id=None), dict(task_id="🚚" * 250), dict(task_id="x" * 251)]
+    tasks += [
+        dict(task_id=None, upstream=["gone"]),
+        dict(task_id=None),
+        dict(task_id="🚚" * 250),
+        dict(task_id="x" * 251),
+    ]
     assert rows_of(workflows.check_tasks(table(spark, "dags", [dict(dag_id="w", tasks=tasks)])).drop("dag_id")) == [
         ("_a b!", "bad_character", " "),
         ("_a b!", "bad_character", "!"),

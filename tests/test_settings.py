@@ -78,7 +78,10 @@ def test_connections_are_resolved_validated_and_upserted(spark, store):
     settings.import_connections(entries, *tables, ImportOptions("prod"), only="web_prod")
     assert rows_of(stored.read(), "conn_id", "host") == [("web_prod", "first.prod.invalid")]
     report = settings.import_connections(entries, *tables, ImportOptions("prod", force=True))
-    assert rows_of(report.outcome, "conn_id", "port", "action") == [("shell", None, "created"), ("web_prod", 8, "updated")]
+    assert rows_of(report.outcome, "conn_id", "port", "action") == [
+        ("shell", None, "created"),
+        ("web_prod", 8, "updated"),
+    ]
     assert rows_of(rejected.read(), "conn_id", "issues") == [("blanked", "missing_host")]
     assert "password" not in rejected.read().columns
 
@@ -101,7 +104,14 @@ def test_every_finding_is_listed(spark, store):
 
 
 def test_migration_backfills_once(spark, tmp_path):
-    extras = ['{"project": "p\\"", "n": [1]}', '{"project": null}', '{"project": "p", "project_id": null}', "[1]", "{", None]
+    extras = [
+        '{"project": "p\\"", "n": [1]}',
+        '{"project": null}',
+        '{"project": "p", "project_id": null}',
+        "[1]",
+        "{",
+        None,
+    ]
     entries = connections(spark, *[dict(conn_type="old", extra=extra) for extra in extras], dict(extra=extras[0]))
     legacy, folder = {"old": settings.CLOUD_TYPE}, tmp_path / "out"
     settings.migrate_connections(entries, str(folder), legacy, dry_run=True)

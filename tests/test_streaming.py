@@ -27,7 +27,9 @@ def feed(spark, tmp_path):
 
     def deliver(name: str, rows: list[dict], start):
         table(spark, name, rows).write.parquet(str(tmp_path / "feed"), mode="append")
-        query = start(spark.readStream.schema(schema_of(name)).parquet(str(tmp_path / "feed")), str(tmp_path / "progress"))
+        query = start(
+            spark.readStream.schema(schema_of(name)).parquet(str(tmp_path / "feed")), str(tmp_path / "progress")
+        )
         query.awaitTermination()
         return query
 
@@ -112,7 +114,11 @@ def test_old_changes_neither_overwrite_nor_revive(spark, store, feed):
     older = changes((1, "delete", 1), (2, "update", 2), (3, "insert", 4), (20, "insert", 5))
     for delivery in (newer, older, newer, older):
         feed("source_changes", delivery, lambda stream, folder: ingest.follow_changes(stream, target, ["id"], folder))
-    assert rows_of(target.read(), "id", "note", "last_change_seq") == [(1, "10", 10), (3, "stored", None), (5, "20", 20)]
+    assert rows_of(target.read(), "id", "note", "last_change_seq") == [
+        (1, "10", 10),
+        (3, "stored", None),
+        (5, "20", 20),
+    ]
 
 
 def test_a_running_feed_discards_only_its_own_old_versions(spark, store, tmp_path, monkeypatch):

@@ -138,7 +138,9 @@ def test_merging_a_change_log_twice(spark, store):
 def test_diff_has_a_tolerance_for_numbers_only(spark):
     nan, inf, schema = float("nan"), float("inf"), "id int, n double, note string"
     old = summary_frame(spark, [(1, 1.0, "a"), (2, nan, None), (3, inf, ""), (4, 1.0, "a"), (5, None, None)], schema)
-    new = summary_frame(spark, [(1, 1.0004, "a"), (2, None, None), (3, inf, None), (4, nan, "A"), (6, None, None)], schema)
+    new = summary_frame(
+        spark, [(1, 1.0004, "a"), (2, None, None), (3, inf, None), (4, nan, "A"), (6, None, None)], schema
+    )
     assert rows_of(changes.diff(old, new, ["id"])) == [
         (1, "same", None),
         (2, "same", None),
@@ -155,7 +157,9 @@ def test_parameters_are_bound_not_pasted(spark):
     assert found.count() == 1
 
 
-@pytest.mark.parametrize("wrong", ["SELECT id / (id - 1) AS id FROM IDENTIFIER(:kept)", "SELEC 1", "DROP TABLE {target}"])
+@pytest.mark.parametrize(
+    "wrong", ["SELECT id / (id - 1) AS id FROM IDENTIFIER(:kept)", "SELEC 1", "DROP TABLE {target}"]
+)
 def test_a_failing_statement_is_named_and_nothing_is_published(spark, store, wrong):
     table, tables = store.table("result"), {"numbers": spark.range(5)}
     keep = "SELECT * FROM IDENTIFIER(:numbers) WHERE id < :below; "

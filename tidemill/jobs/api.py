@@ -92,7 +92,8 @@ def upsert_records(calls: DataFrame, records: Table, unreadable: Table, path: st
 
 def _record_versions(replies: DataFrame, path: str) -> DataFrame:
     """One row per listed element that has an integer id."""
-    elements = replies.select("*", F.posexplode(documents.list_at(F.col("document"), path)).alias("position", "element"))
+    listed = documents.list_at(F.col("document"), path)
+    elements = replies.select("*", F.posexplode(listed).alias("position", "element"))
     return elements.select(
         documents.integer_at(F.col("element"), "$.id").alias("record_id"),
         "called_at",

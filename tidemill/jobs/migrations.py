@@ -117,9 +117,8 @@ def upgrade(store: Namespace, change: SchemaChange = DATA_INTERVALS) -> None:
 def downgrade(store: Namespace, change: SchemaChange = DATA_INTERVALS) -> None:
     """Drop a version's columns again, keeping every row."""
     if _is_due(store, change.version, change.version - 1):
-        narrowed = {
-            name: store.table(name).read().drop(*[new.name for new in columns]) for name, columns in change.added.items()
-        }
+        added = {name: [new.name for new in columns] for name, columns in change.added.items()}
+        narrowed = {name: store.table(name).read().drop(*added[name]) for name in added}
         store.replace_all(narrowed | _version_row(store, change.version - 1))
 
 

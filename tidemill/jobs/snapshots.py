@@ -68,8 +68,8 @@ def take_snapshot(
         return entry(f"{name}.parquet", backup_type, name, spark.read.schema(tables[name].schema).parquet(path).count())
 
     def export_schemas() -> dict:
-        schemas = [F.lit(json.dumps({"table": name, "schema": rows.schema.jsonValue()})) for name, rows in tables.items()]
-        spark.range(0, 1, 1, 1).select(F.explode(F.array(*schemas))).write.mode("overwrite").text(f"{folder}/schemas")
+        lines = [json.dumps({"table": name, "schema": rows.schema.jsonValue()}) for name, rows in tables.items()]
+        spark.range(0, 1, 1, 1).select(F.explode(F.lit(lines))).write.mode("overwrite").text(f"{folder}/schemas")
         return entry("schemas", "schema", "all", None)
 
     steps = [partial(export, name) for name in tables] + ([export_schemas] if backup_type == "full" else [])

@@ -51,7 +51,8 @@ def daily_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99)
             F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("found"),
         )
     )
-    return sketched.withColumns({f"p{percent}": F.col("found")[at] for at, percent in enumerate(percents)}).drop("found")
+    named = {f"p{percent}": F.col("found")[at] for at, percent in enumerate(percents)}
+    return sketched.withColumns(named).drop("found")
 
 
 def estimate_cardinality(samples: DataFrame) -> DataFrame:

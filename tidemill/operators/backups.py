@@ -95,7 +95,8 @@ def expired_manifests(objects: DataFrame, now: datetime, retention: Retention, r
 def retention_actions(objects: DataFrame, expired: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
     """Each backup object with its ``action``: "expire" for ``expired`` manifests and their files, else "keep"."""
     doomed = expired.select("object_name").union(listed_files(expired).select("file"))
-    marked = mark_matches(list_objects(objects, root).select("object_name", "size_bytes"), doomed, ["object_name"], "due")
+    stored = list_objects(objects, root).select("object_name", "size_bytes")
+    marked = mark_matches(stored, doomed, ["object_name"], "due")
     return marked.select("object_name", "size_bytes", F.when(F.col("due"), "expire").otherwise("keep").alias("action"))
 
 

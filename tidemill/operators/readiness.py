@@ -73,7 +73,8 @@ def check_days(
     days = rows.where(F.col(day_column).between(first, last)).groupBy(F.col(day_column).alias("run_date"))
 
     def verdict(check: Check, observed: Column, passed: Column) -> list[Column]:
-        return [F.lit(check.name).alias("check_name"), observed.cast("string").alias("observed"), passed.alias("passed")]
+        name = F.lit(check.name).alias("check_name")
+        return [name, observed.cast("string").alias("observed"), passed.alias("passed")]
 
     def evaluate(chosen: Sequence[Check]) -> DataFrame:
         try:

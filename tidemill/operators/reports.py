@@ -45,7 +45,8 @@ def _weekly(details: DataFrame, statistics: DataFrame) -> DataFrame:
 
 def _monthly(details: DataFrame, _statistics: DataFrame) -> DataFrame:
     """``week_of_month`` is the ISO week of the year, and rows are compared in the order of that number."""
-    weeks = details.select("report_period", "id", "data_date", F.weekofyear("data_date").alias("week_of_month"), "value")
+    week = F.weekofyear("data_date").alias("week_of_month")
+    weeks = details.select("report_period", "id", "data_date", week, "value")
     return _with_growth(weeks, F.col("week_of_month") * 32 + F.dayofmonth("data_date"), "prev_week_value", "wow_growth")
 
 
@@ -115,7 +116,8 @@ def period_statistics(assigned: DataFrame) -> DataFrame:
 
 def build_reports(assigned: DataFrame, statistics: DataFrame, report_type: str, idle: Sequence[date]) -> DataFrame:
     """The rows of all reports. Each of the ``idle`` periods, which have no details, gets one ``message`` row."""
-    notices = summary_frame(assigned.sparkSession, [(day, NO_DATA) for day in idle], "report_period date, message string")
+    spark = assigned.sparkSession
+    notices = summary_frame(spark, [(period, NO_DATA) for period in idle], "report_period date, message string")
     rows = union_all([REPORT_TYPES[report_type].compute(assigned, statistics), notices])
     return rows.select("report_period", F.lit(report_type).alias("report_type"), *rows.columns[1:])
 

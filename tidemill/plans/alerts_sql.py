@@ -15,7 +15,9 @@ def _together(columns: str, *parts: str) -> str:
     return f"WITH {SAMPLES} SELECT {columns} FROM ({' UNION ALL BY NAME '.join(f'({part})' for part in parts)})"
 
 
-def _condition(name: str, series: str, window: int, value: str, test: str, hold: int, by: str = "", least: int = 1) -> str:
+def _condition(
+    name: str, series: str, window: int, value: str, test: str, hold: int, by: str = "", least: int = 1
+) -> str:
     return f"""
     SELECT deployment, '{name}' AS condition_name, window_start, count(*) AS firing_groups
     FROM (
@@ -57,7 +59,9 @@ TASK_DURATION_POLICY = _together(
 _LATEST = "arg_max(value, micros)"
 
 
-def _breaching_ticks(series: str, reading: str, test: str, seconds: int = 300, by: str = SERIES, across: str = "sum") -> str:
+def _breaching_ticks(
+    series: str, reading: str, test: str, seconds: int = 300, by: str = SERIES, across: str = "sum"
+) -> str:
     pooled = "sum(reading)" if across == "sum" else "round(avg(reading), 9)"
     return f"""
     WITH seen AS (
@@ -156,7 +160,8 @@ NOTIFICATION_OUTBOX = """
     SELECT event_id,
            unnest(CASE environment WHEN 'dev' THEN ['email', 'chat_dev'] WHEN 'qa' THEN ['email', 'chat_qa']
                        WHEN 'prod' THEN ['email', 'chat_prod', 'pager'] ELSE ['email', 'chat', 'pager'] END) AS channel,
-           environment, dag_id, event_time, if(environment IN ('dev', 'qa'), 'WARNING', 'CRITICAL') AS severity, suppressed
+           environment, dag_id, event_time, if(environment IN ('dev', 'qa'), 'WARNING', 'CRITICAL') AS severity,
+           suppressed
     FROM failures JOIN (SELECT kept_id AS event_id, count(*) - 1 AS suppressed FROM walk GROUP BY ALL) USING (event_id)
 """
 

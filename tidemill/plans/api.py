@@ -54,7 +54,8 @@ def response_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_content_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pattern check and three JSON path checks on every reply."""
-    return responses.check_content(load(spark, data_dir, "http_calls"), CONTENT_CHECKS).select("call_id", *CONTENT_CHECKS)
+    checked = responses.check_content(load(spark, data_dir, "http_calls"), CONTENT_CHECKS)
+    return checked.select("call_id", *CONTENT_CHECKS)
 
 
 def no_negative_amounts(selection: Column) -> Column:

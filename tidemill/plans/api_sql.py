@@ -4,7 +4,7 @@
 def _attempted(method: str) -> str:
     return f"""
         SELECT request_id, first(url ORDER BY call_id) AS url, first(payload ORDER BY call_id) AS payload,
-               list({{'status_code': status_code, 'content_type': content_type, 'body': body}} ORDER BY call_id) AS replies,
+               list(struct_pack(status_code, content_type, body) ORDER BY call_id) AS replies,
                CASE WHEN replies[1].status_code NOT IN (500, 502, 503, 504) THEN 1
                     WHEN replies[2].status_code NOT IN (500, 502, 503, 504) THEN 2 ELSE 3 END AS attempts,
                if(replies[attempts].status_code IS NULL, NULL, replies[attempts]) AS reply

@@ -30,14 +30,16 @@ BACKUP_VALIDATION = f"""
         FROM sound s LEFT JOIN entries e USING (object_name)
         LEFT JOIN bucket_objects o ON o.object_name = e.folder || (entry ->> '$.file_name') GROUP BY ALL
     )
-    SELECT object_name, CASE WHEN missing_files = 0 THEN 'ok' WHEN missing_files > 0 THEN 'incomplete' ELSE 'invalid' END
+    SELECT object_name,
+           CASE WHEN missing_files = 0 THEN 'ok' WHEN missing_files > 0 THEN 'incomplete' ELSE 'invalid' END
            AS status, listed_files, missing_files, wrong_size_files
     FROM manifests LEFT JOIN counts USING (object_name)
 """
 
 _NAMED_BACKUPS = """
     SELECT regexp_extract(object_name, '^backups/([^/]+)/', 1) AS deployment, object_name,
-           try_strptime(regexp_extract(object_name, '_([0-9]{8}_[0-9]{6})_manifest[.]json$', 1), '%Y%m%d_%H%M%S') AS taken
+           try_strptime(regexp_extract(object_name, '_([0-9]{8}_[0-9]{6})_manifest[.]json$', 1), '%Y%m%d_%H%M%S')
+           AS taken
     FROM bucket_objects WHERE deployment <> '' AND taken IS NOT NULL
 """
 

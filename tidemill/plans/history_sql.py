@@ -2,7 +2,8 @@
 
 SCHEMA_UPGRADE = """
     SELECT id, dag_id, run_id, state, NULL::TIMESTAMPTZ AS data_interval_start, NULL::TIMESTAMPTZ AS data_interval_end,
-           execution_date AS logical_date, coalesce(instances, 0) AS pool_slots, if(instances > 0, -1, NULL) AS map_index
+           execution_date AS logical_date, coalesce(instances, 0) AS pool_slots,
+           if(instances > 0, -1, NULL) AS map_index
     FROM dag_runs
     LEFT JOIN (SELECT dag_id, run_id, count(*) AS instances FROM task_instances GROUP BY ALL) USING (dag_id, run_id)
 """
@@ -63,7 +64,8 @@ KEY_VIOLATIONS = """
     UNION ALL
     SELECT 'run_id_unique', dag_id, run_id, NULL, NULL, count(*) FROM dag_runs GROUP BY ALL HAVING count(run_id) > 1
     UNION ALL
-    SELECT 'run_date_unique', dag_id, NULL, NULL, execution_date, count(*) FROM dag_runs GROUP BY ALL HAVING count(*) > 1
+    SELECT 'run_date_unique', dag_id, NULL, NULL, execution_date, count(*) FROM dag_runs GROUP BY ALL
+    HAVING count(*) > 1
     UNION ALL
     SELECT 'run_id_not_null', dag_id, NULL, NULL, NULL, count(*) FROM dag_runs WHERE run_id IS NULL GROUP BY ALL
     UNION ALL
@@ -78,7 +80,8 @@ FOREIGN_KEY_ORPHANS = """
     SELECT 'instance_to_run', dag_id, run_id, NULL, count(*)
     FROM task_instances ANTI JOIN dag_runs USING (dag_id, run_id) GROUP BY ALL
     UNION ALL
-    SELECT 'instance_to_dag', dag_id, NULL, NULL, count(*) FROM task_instances ANTI JOIN dags USING (dag_id) GROUP BY ALL
+    SELECT 'instance_to_dag', dag_id, NULL, NULL, count(*) FROM task_instances ANTI JOIN dags USING (dag_id)
+    GROUP BY ALL
     UNION ALL
     SELECT 'run_to_dag', dag_id, NULL, NULL, count(*) FROM dag_runs ANTI JOIN dags USING (dag_id) GROUP BY ALL
 """
@@ -114,7 +117,8 @@ _DEFINED = """defined AS (
         FROM (SELECT dag_id, unnest(tasks) AS task, generate_subscripts(tasks, 1) AS place FROM dags)
         WHERE task IS NOT NULL
     ), edges AS (
-        SELECT DISTINCT * FROM (SELECT dag_id, unnest(upstream) AS source, task_id FROM defined) WHERE source IS NOT NULL
+        SELECT DISTINCT * FROM (SELECT dag_id, unnest(upstream) AS source, task_id FROM defined)
+        WHERE source IS NOT NULL
     )"""
 
 OPERATOR_SUCCESS_RATE = f"""
@@ -241,7 +245,8 @@ POOL_LOAD = """
 _WORKFLOW_FAULTS = f"""
     WITH {_DEFINED}, findings AS ({TASK_DEFINITION_CHECKS}), cycles AS ({TASK_GRAPH_CYCLES})
     SELECT dag_id,
-           regexp_full_match(schedule_interval, '@(once|hourly|daily|weekly|monthly|yearly)|[-0-9*/,]+( [-0-9*/,]+){{4}}')
+           regexp_full_match(schedule_interval,
+               '@(once|hourly|daily|weekly|monthly|yearly)|[-0-9*/,]+( [-0-9*/,]+){{4}}')
            IS NOT FALSE AS schedule_valid,
            (list_count(tags) > 0) IS TRUE AS has_tags,
            (SELECT count(DISTINCT task_id) FROM defined t WHERE t.dag_id = d.dag_id) AS task_count,
@@ -255,5 +260,6 @@ _WORKFLOW_FAULTS = f"""
 """
 
 WORKFLOW_INTEGRITY = f"""
-    SELECT *, schedule_valid AND repeated_ids + unknown_upstreams + tasks_on_cycles = 0 AS sound FROM ({_WORKFLOW_FAULTS})
+    SELECT *, schedule_valid AND repeated_ids + unknown_upstreams + tasks_on_cycles = 0 AS sound
+    FROM ({_WORKFLOW_FAULTS})
 """

@@ -39,7 +39,8 @@ def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_etl_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every day that either source has, and return each day's reconciliation."""
     objects, database = load(spark, data_dir, "bucket_objects"), load(spark, data_dir, "etl_source")
-    return daily_load.run_backfill(objects, database, _destinations(spark, "bookings", "processed")).drop("success_rate")
+    destinations = _destinations(spark, "bookings", "processed")
+    return daily_load.run_backfill(objects, database, destinations).drop("success_rate")
 
 
 def hourly_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,8 @@ SYNC_FROM_FILES = f"""
 
 SOURCE_RECONCILIATION = f"""
     WITH {csv_records("raw/")}, deliveries AS (
-        SELECT id, min(delivered) AS delivered FROM (SELECT {_bound(id="BIGINT")}, {_FOLDER_DAY} AS delivered FROM records)
+        SELECT id, min(delivered) AS delivered
+        FROM (SELECT {_bound(id="BIGINT")}, {_FOLDER_DAY} AS delivered FROM records)
         WHERE id IS NOT NULL AND delivered IS NOT NULL GROUP BY id
     ), due AS (
         SELECT data_date AS day, count(*) AS total, count(*) FILTER (delivered <= data_date) AS early,
@@ -209,7 +210,9 @@ FILE_RECORD_COUNTS = """
 
 FOLDER_INVENTORY = """
     WITH cuts AS (SELECT *, unnest(generate_series(1, length(object_name))) AS cut FROM bucket_objects),
-    placed AS (SELECT *, object_name[:cut] AS folder, object_name[cut + 1:] AS rest FROM cuts WHERE object_name[cut] = '/')
+    placed AS (
+        SELECT *, object_name[:cut] AS folder, object_name[cut + 1:] AS rest FROM cuts WHERE object_name[cut] = '/'
+    )
     SELECT folder, count(*) FILTER (NOT contains(rest, '/')) AS direct_objects,
            count(DISTINCT split_part(rest, '/', 1)) FILTER (contains(rest, '/')) AS subfolders,
            count(*) AS total_objects, sum(size_bytes)::BIGINT AS total_bytes, max(created_at) AS newest_at

@@ -28,7 +28,10 @@ ALIGN_GAUGES = f"""
     FROM {aligned(300)} WHERE regexp_full_match(metric, '.*_(healthy|health|utilization|seconds)')
 """
 
-ALIGN_COUNTERS = f"WITH {SAMPLES} SELECT {SERIES}, window_start, delta, rate, resets FROM {aligned(300)} WHERE {_COUNTERS}"
+ALIGN_COUNTERS = f"""
+    WITH {SAMPLES}
+    SELECT {SERIES}, window_start, delta, rate, resets FROM {aligned(300)} WHERE {_COUNTERS}
+"""
 
 
 def _last(seconds: int) -> str:
@@ -151,7 +154,8 @@ METRIC_STATISTICS = f"""
 METRIC_ANOMALIES = f"""
     WITH {SAMPLES}, centred AS (
         SELECT *, ts < '2024-02-29 00:00:00+00' AS early, median(value) FILTER (early) OVER task AS baseline
-        FROM samples WHERE ends_with(metric, '_seconds') WINDOW task AS (PARTITION BY metric, deployment, dag_id, task_id)
+        FROM samples WHERE ends_with(metric, '_seconds')
+        WINDOW task AS (PARTITION BY metric, deployment, dag_id, task_id)
     ), spread_out AS (
         SELECT *, round(median(abs(value - baseline)) FILTER (early) OVER task, 9) AS spread,
                count(*) FILTER (early) OVER task AS known

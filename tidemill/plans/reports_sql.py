@@ -38,7 +38,8 @@ MONTHLY_REPORT = _report(
     "1 MONTH",
     """
     SELECT report_period, report_type, id, data_date, weekofyear(data_date)::INT AS week_of_month, value,
-           lag(value) OVER (PARTITION BY report_period ORDER BY weekofyear(data_date), data_date, id) AS prev_week_value,
+           lag(value) OVER (PARTITION BY report_period ORDER BY weekofyear(data_date), data_date, id)
+           AS prev_week_value,
            100 * (value - prev_week_value) / nullif(prev_week_value, 0) AS wow_growth
     FROM details""",
 )
@@ -67,7 +68,8 @@ PERIOD_GROWTH_REPORT = """
     WITH periods AS (
         SELECT grain, length, date_trunc(grain, data_date)::DATE AS period_start, region,
                round(sum(coalesce(if(isnan(revenue), NULL, revenue), 0)), 2) AS revenue,
-               round(sum(coalesce(if(isnan(revenue), NULL, revenue), 0) - coalesce(if(isnan(cost), NULL, cost), 0)), 2) AS profit
+               round(sum(coalesce(if(isnan(revenue), NULL, revenue), 0) - coalesce(if(isnan(cost), NULL, cost), 0)), 2)
+               AS profit
         FROM (SELECT *, unnest(['week', 'month', 'quarter']) AS grain,
                      unnest([INTERVAL 7 DAY, INTERVAL 1 MONTH, INTERVAL 3 MONTH]) AS length
               FROM etl_source WHERE data_date IS NOT NULL)
@@ -76,7 +78,8 @@ PERIOD_GROWTH_REPORT = """
     SELECT p.grain, p.period_start, p.region, year(p.period_start - INTERVAL 6 MONTH)::INT AS fiscal_year,
            quarter(p.period_start - INTERVAL 6 MONTH)::INT AS fiscal_quarter, p.revenue, p.profit,
            p.profit / nullif(p.revenue, 0) AS profit_margin,
-           100 * p.revenue / nullif(round(sum(p.revenue) OVER (PARTITION BY p.grain, p.period_start), 2), 0) AS share_pct,
+           100 * p.revenue / nullif(round(sum(p.revenue) OVER (PARTITION BY p.grain, p.period_start), 2), 0)
+           AS share_pct,
            100 * (p.revenue - b.revenue) / nullif(b.revenue, 0) AS growth_pct
     FROM periods p LEFT JOIN periods b
       ON b.grain = p.grain AND b.region IS NOT DISTINCT FROM p.region AND b.period_start + b.length = p.period_start
@@ -105,7 +108,8 @@ def _day(text: str) -> str:
 
 DATE_MACROS = f"""
     SELECT id, coalesce(strftime(day, '%m/%d/%Y'), ship_date) AS reformatted,
-           coalesce((day + 5)::VARCHAR, ship_date) AS plus_5_days, coalesce((day - 5)::VARCHAR, ship_date) AS minus_5_days,
+           coalesce((day + 5)::VARCHAR, ship_date) AS plus_5_days,
+           coalesce((day - 5)::VARCHAR, ship_date) AS minus_5_days,
            coalesce(strftime(day, '%Y-%m-01'), ship_date) AS month_start,
            coalesce(last_day(day)::VARCHAR, ship_date) AS month_end
     FROM (SELECT *, {_day("ship_date")} AS day FROM etl_source)
@@ -140,5 +144,6 @@ DATE_RANGE_EXPAND = f"""
 OBJECT_URIS = f"""
     SELECT id, root || regexp_replace(path, '^/', '') AS uri,
            root || strftime(execution_date AT TIME ZONE 'UTC', 'processed/%Y/%m/%d/') AS dated_folder
-    FROM (SELECT *, 'gs://' || regexp_replace(bucket, '^gs://', '') || '/' AS root FROM ({_runs_with("bucket", "path")}))
+    FROM (SELECT *, 'gs://' || regexp_replace(bucket, '^gs://', '') || '/' AS root
+        FROM ({_runs_with("bucket", "path")}))
 """

@@ -14,7 +14,8 @@ VARIABLE_IMPORT = """
     SELECT environment, var_key, if(environment = 'prod', coalesce(a.val, b.val), coalesce(b.val, a.val)) AS val,
            CASE WHEN a.val IS NULL THEN 'created' WHEN b.val IS NULL THEN 'kept'
                 WHEN environment = 'prod' THEN 'skipped' ELSE 'updated' END AS action
-    FROM (FROM resolved WHERE revision = 1) a FULL JOIN (FROM resolved WHERE revision = 2) b USING (environment, var_key)
+    FROM (FROM resolved WHERE revision = 1) a
+    FULL JOIN (FROM resolved WHERE revision = 2) b USING (environment, var_key)
 """
 
 ENVIRONMENT_DRIFT = """

@@ -87,7 +87,8 @@ TABLE_READINESS_CHECKS = """
         FROM (SELECT DATE '2024-01-01' + range::INT AS run_date FROM range(366))
         LEFT JOIN etl_source ON data_date = run_date GROUP BY run_date
     )
-    SELECT run_date, unnest(['rows_exist', 'min_rows', 'value_equals', 'value_contains', 'value_is_null']) AS check_name,
+    SELECT run_date,
+           unnest(['rows_exist', 'min_rows', 'value_equals', 'value_contains', 'value_is_null']) AS check_name,
            unnest([total::VARCHAR, positive::VARCHAR, region, region, note]) AS observed,
            unnest([total > 0, positive >= 10, (region = 'northmarch') IS TRUE, contains(region, 'march') IS TRUE,
                    total > 0 AND note IS NULL]) AS passed

@@ -20,7 +20,9 @@ APPLIED = "last_change_seq"
 VERSIONS_KEPT = 3
 
 
-def ingest_dropped_files(objects: DataFrame, target: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def ingest_dropped_files(
+    objects: DataFrame, target: Table, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Standardise each sync file once, however late it lands, and append its records with their ``object_name``."""
     records = sync.read_dropped(list_objects(objects, sync.DROP_ROOT), keep=["object_name"])
     return append_to(sync.standardize(records), target, checkpoint, every)

@@ -36,7 +36,7 @@ def roll_up_live(
     lateness: int = SAMPLE_LATENESS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the ``statistics`` of each group and window of the ``chosen`` series, once the window can no longer change.
+    """Append the ``statistics`` of each group and window of the ``chosen`` series, once they can no longer change.
 
     Three aggregations are chained: per instant, to keep the largest of repeated samples; per series; and per group.
     Each forgets its state as the watermark passes.
