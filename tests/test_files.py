@@ -184,6 +184,21 @@ def test_dated_export_replaces_only_its_days(spark, tmp_path):
     assert rows_of(exports.read_csv(spark, f"{root}/2024/01/01", newer.schema)) == [(one, "old")]
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    day, kept = date(2024, 1, 1), tmp_path / "2024/01/01/notes.txt"
+    kept.parent.mkdir(parents=True)
+    kept.write_text("keep me")
+    rows = summary_frame(spark, [(day,)], "day date")
+    for export in (
+        lambda: exports.write_csv(rows, str(tmp_path)),
+        lambda: exports.write_json(rows, str(kept)),
+        lambda: exports.write_csv_by_day(rows, "day", str(tmp_path), [day]),
+    ):
+        with pytest.raises(FileExistsError):
+            export()
+    assert kept.read_text() == "keep me"
+
+
 def test_listing_and_waiting_for_objects(spark):
     arrivals = {"in/a": 5, "in/b": 1, "in/sub/c": 1, "inbox/d": 2}
     listing = table(

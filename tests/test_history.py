@@ -150,7 +150,8 @@ def test_choosing_snapshots(spark, tmp_path):
 
 def test_a_table_that_lost_rows_fails_alone(spark, store, tmp_path):
     snapshots.take_snapshot({"dags": spark.range(4), "notes": spark.range(4)}, str(tmp_path), "qa", now=at())
-    spark.range(3).write.parquet(f"{tmp_path}/full/20240301_000000/dags.parquet", mode="overwrite")
+    (exported,) = tmp_path.glob("full/20240301_000000/dags_*")
+    spark.range(3).write.parquet(str(exported), mode="overwrite")
     store.replace_all({"dags": spark.range(1), "notes": spark.range(1)})
     report = snapshots.restore_snapshot(str(tmp_path), store, tables=["dags", "notes", "other"])
     assert report.tables == [("dags", "failed", 1), ("notes", "restored", 4), ("other", "failed", None)]

@@ -60,7 +60,7 @@ def test_daily_load_cleans_in_order_and_can_be_repeated(spark, bookings, with_da
     assert set(stamps) == {(None, "", at(), ONE, at(minutes=1))}
     assert rows_of(with_database.relational.read()) == rows_of(loaded)
     assert len(list((tmp_path / "processed/2024/03/01").iterdir())) == 2
-    assert rows_of(with_database.reconciliation.read(), "input_to_output_ratio", "success_rate") == [(0.75, 1.0)] * 2
+    assert rows_of(with_database.load_log.read(), "input_to_output_ratio", "success_rate") == [(0.75, 1.0)] * 2
 
 
 def test_daily_load_falls_back_only_without_files(spark, bookings, destinations):
@@ -80,7 +80,7 @@ def test_a_mismatch_is_reported_not_raised(spark, bookings, destinations, store)
     leaky = replace(destinations, relational=LeakyTable(store, "leaky"))
     report = daily_load.run_daily_load(TWO, bucket(spark, {}), bookings, leaky)
     assert report.statuses == {"warehouse": "success", "relational": "mismatch", "export": "success"}
-    assert rows_of(leaky.reconciliation.read(), "relational_rows", "record_count_match") == [(0, False)]
+    assert rows_of(leaky.load_log.read(), "relational_rows", "record_count_match") == [(0, False)]
 
 
 def test_backfill_replaces_only_its_days(spark, bookings, with_database):
@@ -106,6 +106,17 @@ def test_backfill_resumes_after_a_stop(spark, bookings, destinations, monkeypatc
     assert rows_of(destinations.warehouse.read(), "id", "etl_process_timestamp") == [(1, at(1)), (2, at(3)), (3, at(3))]
 
 
+def test_daily_loads_and_backfills_can_share_their_destinations(spark, bookings, destinations, tmp_path):
+    objects = bucket(spark, {})
+    daily_load.run_backfill(objects, bookings, destinations)
+    daily_load.run_daily_load(TWO, objects, bookings, destinations, now=at())
+    assert rows_of(destinations.warehouse.read(), "id") == [(2,)]
+    assert daily_load.run_backfill(objects, bookings, destinations, resume=True).count() == 3
+    assert rows_of(destinations.warehouse.read(), "id") == [(1,), (2,), (3,)]
+    exported = {folder.name for folder in (tmp_path / "processed/2024/03/02").iterdir()}
+    assert exported == {"backfill", "bookings_20240301_000000"}
+
+
 def test_sync_prefers_the_database_even_without_rows(spark, destinations):
     rows = [(1, at(), "ok"), (1, at(), "ok"), (2, at(), "NA"), (3, at(-0.000001), "ok"), (4, at(days=1), "ok")]
     source = summary_frame(spark, rows, "ID long, `Date Column` timestamp, Status string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,11 +14,24 @@ from tidemill.plans.metrics_sql import SERIES
 NOT_EXACT = {"metadata_backup", "approx_percentiles", "approx_series_counts"}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the selected plans' comparisons a few at a time, since each one alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        plan = all_plans()[name]
+        sql = getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper())
+        assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_plans() if name not in NOT_EXACT])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    plan = all_plans()[name]
-    sql = getattr(importlib.import_module(f"{plan.__module__}_sql"), name.upper())
-    assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_backups_hold_every_row(spark, data_dir):

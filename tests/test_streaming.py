@@ -13,8 +13,8 @@ from tidemill.monitoring.policies import Condition, Policy, holding_conditions
 from tidemill.monitoring.rollups import Rollup
 from tidemill.monitoring.rules import Rule, Threshold, alert_states
 from tidemill.monitoring.series import Selector
+from tidemill.sources import storage
 from tidemill.sources.datasets import schema_of
-from tidemill.sources.storage import watch_objects
 from tidemill.streaming import alerts, ingest
 from tidemill.streaming.feeds import CLOCK_MARK
 from tidemill.streaming.rollups import roll_up_live
@@ -41,7 +41,7 @@ def test_each_file_is_ingested_once_however_late(spark, store, tmp_path):
     folder.mkdir(parents=True)
 
     def catch_up() -> list[tuple]:
-        files = watch_objects(spark, str(tmp_path / "bucket"), files_per_batch=1)
+        files = storage.watch_objects(spark, str(tmp_path / "bucket"), files_per_batch=1)
         ingest.ingest_dropped_files(files, target, str(tmp_path / "progress")).awaitTermination()
         return [(name[-5:], key) for name, key in rows_of(target.read(), "object_name", "id")]
 
@@ -147,20 +147,23 @@ def test_the_live_suite_agrees_with_a_replay(spark, store, feed, monkeypatch):
     policy = Policy("policy", [condition], close_after=1000, notify_every=700)
     suite = AlertSuite(rules, [policy], close_after=600, notify_every=400, lateness=60)
 
-    advance, stops = AlertSuite.advance, [1]
+    write_text, stops = storage.write_text, {"receipts/0": "after", "receipts/1": "before"}
 
-    def stop_once_before_the_commit(self, batch, number, *arguments):
-        advance(self, batch, number, *arguments)
-        if number in stops:
-            raise RuntimeError(f"stopped in batch {stops.pop()}")
+    def stop_around_the_receipts(session, path: str, text: str) -> None:
+        stop = stops.pop(path[-10:], None)
+        if stop != "before":
+            write_text(session, path, text)
+        if stop:
+            raise RuntimeError(f"stopped {stop} the receipt")
 
     def deliver(start: int, end: int, *more: dict) -> None:
         arrived = [row for row in rows if at(start) <= row["received_at"] < at(end)]
         feed("metric_samples", [*arrived, *more], lambda stream, folder: suite.start(stream, store, folder))
 
-    monkeypatch.setattr(AlertSuite, "advance", stop_once_before_the_commit)
-    deliver(0, 1700)
-    with pytest.raises(Exception, match="stopped in batch 1"):
+    monkeypatch.setattr(storage, "write_text", stop_around_the_receipts)
+    with pytest.raises(Exception, match="stopped after"):
+        deliver(0, 1700)
+    with pytest.raises(Exception, match="stopped before"):
         deliver(1700, 6000, sample(CLOCK_MARK, 5999, None))
     deliver(6000, 9999, sample(CLOCK_MARK, 99_000, None))
 

@@ -101,6 +101,17 @@ def test_extract_splits_uneven_keys_evenly(spark, database):
     assert database.extract(query, ["only_one"]).columns == ["id", "seen"]
 
 
+@pytest.mark.parametrize("split_by", ["seen", "day"])
+def test_extract_splits_on_times_and_days(spark, database, split_by):
+    moments = [None, *[at(0.000001 * n) for n in range(20)], *[at(days=n * n) for n in range(20)]]
+    rows = summary_frame(spark, [(moment, moment and moment.date()) for moment in moments], "seen timestamp, day date")
+    table = database.scratch_table("timed")
+    table.append(rows)
+    extracted = database.extract(f"SELECT * FROM {table.name}", split_by=split_by, rows_per_task=8)
+    assert rows_of(extracted) == rows_of(rows)
+    assert extracted.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_an_unreachable_database_is_unavailable(spark, database):
     with pytest.raises(SourceUnavailable):
         Database(spark, "jdbc:derby:memory:never_created").table("t").read()

@@ -43,6 +43,11 @@ def constant_array(values: Sequence[bool] | Sequence[int] | Sequence[float] | Se
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
+def computed_once(costly: Column) -> Column:
+    """``costly`` as a one-row generator, which Spark does not copy into each later filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the regular expression covers all of ``text``."""
     return text.rlike(rf"(?s)\A(?:{pattern})\z")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.errors import ConstraintViolation, InvalidManifest, SourceUnavailable, TidemillError
@@ -22,7 +23,7 @@ from tidemill.functions.paths import folder_of
 from tidemill.jobs.migrations import HISTORY_LINKS
 from tidemill.operators import backups
 from tidemill.operators.constraints import ForeignKey, find_violations
-from tidemill.scratch import materialize
+from tidemill.scratch import materialize, new_folder, store_in, unique_name
 from tidemill.session import run_together
 from tidemill.sources import storage
 from tidemill.sources.tables import Namespace, Table
@@ -58,19 +59,18 @@ def take_snapshot(
     if storage.exists(spark, f"{folder}/*{backups.MANIFEST_SUFFIX}"):
         raise FileExistsError(f"{folder} already holds a finished backup")
 
-    def entry(file_name: str, file_type: str, covers: str, row_count: int | None) -> dict:
-        size = storage.size_of(spark, f"{folder}/{file_name}")
+    def entry(path: str, file_type: str, covers: str, row_count: int | None) -> dict:
+        file_name, size = posixpath.basename(path), storage.size_of(spark, path)
         return dict(file_name=file_name, file_size=size, file_type=file_type, tables=covers, row_count=row_count)
 
     def export(name: str) -> dict:
-        path = f"{folder}/{name}.parquet"
-        tables[name].write.parquet(path, mode="overwrite")
-        return entry(f"{name}.parquet", backup_type, name, spark.read.schema(tables[name].schema).parquet(path).count())
+        path = new_folder(folder, name)
+        return entry(path, backup_type, name, store_in(path, tables[name]).count())
 
     def export_schemas() -> dict:
-        lines = [json.dumps({"table": name, "schema": rows.schema.jsonValue()}) for name, rows in tables.items()]
-        spark.range(0, 1, 1, 1).select(F.explode(F.lit(lines))).write.mode("overwrite").text(f"{folder}/schemas")
-        return entry("schemas", "schema", "all", None)
+        path = f"{folder}/{unique_name('schemas')}.json"
+        storage.write_text(spark, path, json.dumps({name: rows.schema.jsonValue() for name, rows in tables.items()}))
+        return entry(path, "schema", "all", None)
 
     steps = [partial(export, name) for name in tables] + ([export_schemas] if backup_type == "full" else [])
     manifest = {
@@ -100,7 +100,7 @@ def list_snapshots(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def choose_snapshot(spark: SparkSession, location: str, backup_id: str | None = None, near: date | None = None):
+def choose_snapshot(spark: SparkSession, location: str, backup_id: str | None = None, near: date | None = None) -> Row:
     """The snapshot with ``backup_id``, else the one fewest days from ``near``, else the latest."""
     snapshots = list_snapshots(spark, location)
     dated = snapshots.where(F.col("backup_time").isNotNull())

@@ -14,6 +14,7 @@ from tidemill.functions import documents
 from tidemill.functions.clock import DAY, plus_seconds, utc
 from tidemill.functions.dates import parse_moment
 from tidemill.functions.paths import folder_of
+from tidemill.functions.values import computed_once
 from tidemill.operators.constraints import mark_matches
 from tidemill.operators.frames import all_of
 from tidemill.operators.inventory import list_objects
@@ -36,8 +37,7 @@ class Retention:
 def manifests(objects: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
     """Each manifest's object_name, and its content as the variant ``manifest``; null unless a complete JSON object."""
     named = list_objects(objects, root).where(F.col("object_name").endswith(MANIFEST_SUFFIX))
-    # Filters are not pushed through a generator, so no later filter parses the text again.
-    return named.select("object_name", F.explode(F.array(documents.parse_object(F.col("content")))).alias("manifest"))
+    return named.select("object_name", computed_once(documents.parse_object(F.col("content"))).alias("manifest"))
 
 
 def is_sound(manifest: Column) -> Column:

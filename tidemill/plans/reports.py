@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions import dates, documents, paths
+from tidemill.functions.values import computed_once
 from tidemill.jobs import reporting
 from tidemill.operators import consignments
 from tidemill.operators.reports import period_growth
@@ -93,7 +94,7 @@ def fiscal_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _runs_with_settings(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The runs whose JSON settings hold a string under each of ``names``, with those strings as columns."""
     runs = load(spark, data_dir, "dag_runs").where(F.col("conf").isNotNull())
-    parsed = runs.withColumn("settings", F.explode(F.array(documents.parse_object(F.col("conf")))))
+    parsed = runs.withColumn("settings", computed_once(documents.parse_object(F.col("conf"))))
     settings = {name: documents.string_at(F.col("settings"), f"$.{name}") for name in names}
     return parsed.withColumns(settings).dropna(subset=names)
 

@@ -56,9 +56,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return new_folder(shared_folder(spark), label)
 
 
+def is_own(folder: str) -> bool:
+    """Whether :func:`new_folder` named ``folder`` in this run."""
+    return folder in _made_in_this_run
+
+
 def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that :func:`new_folder` named in this run. Any other path is refused."""
-    if folder not in _made_in_this_run:
+    """Remove a folder that this run made. Any other path is refused."""
+    if not is_own(folder):
         raise ValueError(f"{folder} was not made by this run")
     file_system, path = locate(spark, folder)
     file_system.delete(path, True)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to treat ``folder`` as an export if it holds anything other than the part files of an earlier one."""
+    file_system, located = locate(spark, folder)
+    if not file_system.exists(located):
+        return
+    _, own_files = locate(spark, literal_glob(folder) + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    if len(file_system.listStatus(located)) > len(file_system.globStatus(own_files)):
+        raise FileExistsError(f"{folder} holds files that are not an earlier export")
+
+
+def literal_glob(path: str) -> str:
+    """The glob that matches exactly ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority."""
     file_system, located = locate(spark, path)
@@ -35,15 +53,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if file_system.exists(located):
         raise FileExistsError(path)
     draft = located.suffix(unique_name(".draft"))
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if not file_system.rename(draft, located):
         raise OSError(f"could not publish {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def file_path() -> Column:
     """The path of the file that a row was read from. A filter on it skips files before they are opened."""
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -132,7 +132,8 @@ class Table:
 
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        if self.exists():
+            self.spark.sql(f"DROP TABLE {self.identifier}")
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows`` beside the table without changing it."""
