@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +17,19 @@ from tidemill.functions.clock import HOUR, MICROS, MINUTE
 from tidemill.monitoring.rules import Threshold
 from tidemill.monitoring.series import LABELS
 from tidemill.sources.tables import Table
-from tidemill.streaming.feeds import CLOCK_MARK, SAMPLE_LATENESS, append_to, punctual, punctual_samples
-
-_STATE = "times array<bigint>, values array<double>, last_seen bigint, pending_at bigint, notified_at bigint"
-_NOTIFICATION = ", ".join(f"{label} string" for label in LABELS) + ", ts bigint, pending_at bigint, value double"
+from tidemill.streaming.feeds import (
+    CLOCK_MARK,
+    SAMPLE_LATENESS,
+    append_to,
+    arrived_in_time,
+    punctual_samples,
+    with_watermark,
+)
+
+_SERIES = ", ".join(f"{label} string" for label in LABELS)
+_SAMPLES = "times array<bigint>, values array<double>"
+_STATE = f"{_SAMPLES}, last_seen bigint, pending_at bigint, notified_at bigint"
+_NOTIFICATION = f"{_SERIES}, ts bigint, pending_at bigint, value double"
 _NEVER = -(2**62)
 
 
@@ -35,19 +45,19 @@ class _Watch:
 
     def advance(self, arrivals: list[tuple[np.ndarray, np.ndarray]], state: GroupState) -> list[tuple[int, int, float]]:
         """Judge the samples that the watermark has passed. Gives the time, run start and value of each to notify."""
-        *held_back, last_seen, pending_at, notified_at = state.get if state.exists else ([], [], _NEVER, None, _NEVER)
+        *held_back, last_seen, pending_at, notified_at = state.get if state.exists else ([], [], _NEVER, _NEVER, _NEVER)
         times, values = _largest_per_instant([held_back, *arrivals])
         watermark, due = state.getCurrentWatermarkMs() * 1000, []
         settled, waiting = (times > last_seen) & (times <= watermark), times > watermark
-        for at, value in zip(times[settled].tolist(), values[settled].tolist()):
-            if not (value > self.limit if self.is_ceiling else value < self.limit):
-                pending_at = None
-            elif pending_at is None or at - last_seen > self.max_gap:
-                pending_at = at
-            if pending_at is not None and at - pending_at >= self.hold and at - notified_at >= self.period:
-                due.append((at, pending_at, value))
-                notified_at = at
-            last_seen = at
+        if settled.any():
+            at, value = times[settled], values[settled]
+            since = self._run_starts(at, value, last_seen, pending_at)
+            firing = np.flatnonzero((since != _NEVER) & (at - since >= self.hold))
+            firing_times = at[firing]
+            while (next_one := np.searchsorted(firing_times, notified_at + self.period)) < len(firing):
+                notified_at = int(firing_times[next_one])
+                due.append((notified_at, since[firing[next_one]], value[firing[next_one]]))
+            last_seen, pending_at = int(at[-1]), int(since[-1])
         wake_at = int(times[waiting][0]) if waiting.any() else max(last_seen + self.max_gap, notified_at + self.period)
         if wake_at > watermark:
             state.update((times[waiting].tolist(), values[waiting].tolist(), last_seen, pending_at, notified_at))
@@ -56,6 +66,21 @@ class _Watch:
             state.remove()
         return due
 
+    def _run_starts(self, times: np.ndarray, values: np.ndarray, last_seen: int, pending_at: int) -> np.ndarray:
+        """For each breaching sample, when its run began, carrying on from the sample before these."""
+        breaching = values > self.limit if self.is_ceiling else values < self.limit
+        follows_breach = np.concatenate([[pending_at != _NEVER], breaching[:-1]])
+        continues = follows_breach & (np.diff(times, prepend=last_seen) <= self.max_gap)
+        return np.where(breaching, np.maximum.accumulate(np.where(continues, pending_at, times)), _NEVER)
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, drop repeated samples and pack each series' share of a batch into one row."""
+    for batch in batches:
+        largest = pa.table(batch).group_by([*LABELS, "at"], use_threads=False).aggregate([("value", "max")])
+        bundles = largest.group_by(list(LABELS), use_threads=False).aggregate([("at", "list"), ("value_max", "list")])
+        yield from bundles.select([*LABELS, "at_list", "value_max_list"]).to_batches()
+
 
 def _largest_per_instant(pieces: list) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of times and values as one pair in time order, with the largest value of each time."""
@@ -81,19 +106,24 @@ def notify_on_breaches(
     A breach ends at a good sample or a gap over ``max_gap`` seconds. Samples arrive out of order, so each series holds
     its newest back until the watermark has passed them; its state never covers more than ``lateness`` and one batch.
     """
+    if period <= 0:
+        raise ValueError("the period must be positive")
     watches = {
         metric: _Watch(t.comparison == ">", t.limit, t.hold * MICROS, max_gap * MICROS, period * MICROS)
         for metric, t in thresholds.items()
     }
 
     def follow_series(labels: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrivals = [(batch["at"].to_numpy(), batch["value"].to_numpy()) for batch in batches]
+        arrivals = [bundle for batch in batches for bundle in zip(batch["times"], batch["values"])]
         if labels[0] != CLOCK_MARK and (due := watches[labels[0]].advance(arrivals, state)):
             yield pd.DataFrame([(*labels, *found) for found in due], columns=[*LABELS, "ts", "pending_at", "value"])
 
     notified = (
         punctual_samples(samples, F.col("metric").isin(*thresholds), lateness)
-        .select(*LABELS, "ts", F.unix_micros("ts").alias("at"), "value")
+        .select(*LABELS, F.unix_micros("ts").alias("at"), "value")
+        .mapInArrow(_bundle, f"{_SERIES}, {_SAMPLES}")
+        .withColumn("newest", F.timestamp_micros(F.array_max("times")))
+        .transform(with_watermark, "newest", lateness)
         .groupBy(*LABELS)
         .applyInPandasWithState(follow_series, _NOTIFICATION, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
         .withColumns({name: F.timestamp_micros(name) for name in ("ts", "pending_at")})
@@ -114,7 +144,8 @@ def track_incidents(
     events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     failures = events.where(F.col("event_type").isin("failure", CLOCK_MARK))
     sessions = (
-        punctual(failures, "event_time", "logged_at", lateness)
+        failures.where(arrived_in_time("event_time", "logged_at", lateness))
+        .transform(with_watermark, "event_time", lateness)
         .select("event_id", "event_type", "environment", "dag_id", "event_time")
         .dropDuplicates(["event_id", "event_time"])
         .groupBy("event_type", "environment", "dag_id", F.session_window("event_time", f"{gap} seconds"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.monitoring.series import LABELS
 from tidemill.sources.tables import Table
-from tidemill.streaming.feeds import SAMPLE_LATENESS, append_to, punctual_samples
+from tidemill.streaming.feeds import SAMPLE_LATENESS, append_to, punctual_samples, with_watermark
 
 # For each statistic, how a series is aligned in a window and how the series of a group are then reduced.
 STATISTICS = {
@@ -44,6 +44,7 @@ def roll_up_live(
     windows = F.window("ts", f"{window} seconds", f"{slide or window} seconds")
     reduced = (
         punctual_samples(samples, chosen, lateness)
+        .transform(with_watermark, "ts", lateness)
         .groupBy("ts", *LABELS)
         .agg(F.max("value").alias("value"))
         .where(F.col("value").isNotNull())
