@@ -17,7 +17,7 @@ from tidemill.jobs.alerting import run_policy
 from tidemill.monitoring import notifications, rollups, series, statistics
 from tidemill.monitoring.policies import Condition, Policy
 from tidemill.monitoring.rollups import Rollup
-from tidemill.monitoring.rules import Rule, Threshold, find_breaches
+from tidemill.monitoring.rules import Rule, Threshold, find_breaches, readings
 from tidemill.monitoring.series import Matching, Selector
 
 
@@ -73,14 +73,14 @@ def test_a_spike_does_not_outlast_its_range(spark):
 
 def test_rules_match_a_loop_over_every_tick(spark, many_small_pieces):
     rows = random_samples(2, [0, 1, 14, 15, 15, 30, 30, 45, 200], 120)
-    readings = {
+    readers = {
         "latest": (lambda found: found[-1][1], Threshold("<", 5, hold=30)),
         "mean": (lambda found: round(mean(value for _, value, _ in found), 9), Threshold(">", 5)),
         "increase": (lambda found: sum(step for _, _, step in found), Threshold(">", 8)),
         "rate": (lambda found: sum(step for _, _, step in found) / 60, Threshold("<", 0.11)),
     }
     rules, expected = [], []
-    for (reading, (read, threshold)), grouped in itertools.product(readings.items(), (False, True)):
+    for (reading, (read, threshold)), grouped in itertools.product(readers.items(), (False, True)):
         name, labels = f"{reading}-{grouped}", ("component",) if grouped else series.LABELS
         rules.append(Rule(name, Selector("m"), reading, threshold, range=60, group_by=labels))
         values = defaultdict(lambda: defaultdict(list))
@@ -102,6 +102,18 @@ def test_rules_match_a_loop_over_every_tick(spark, many_small_pieces):
     assert_same_rows(rows_of(found, *columns), expected)
 
 
+def test_readings_can_be_added_or_averaged_across_series(spark):
+    rows = [sample("m", 0, 1.0), sample("m", 15, 5.0), sample("m", 1, 2.0, instance="other")]
+    rules = [
+        Rule(reading, Selector("m"), reading, Threshold(">", 0), range=30, group_by=("deployment",), across=across)
+        for reading, across in (("latest", "sum"), ("increase", "mean"))
+    ]
+    assert rows_of(readings(table(spark, "metric_samples", rows), rules), "rule_name", "first_at", "value") == [
+        *[("increase", at(second), value) for second, value in ((0, 0.0), (15, 2.0), (30, 2.0))],
+        *[("latest", at(second), value) for second, value in ((0, 1.0), (15, 7.0), (30, 7.0))],
+    ]
+
+
 def test_patterns_match_whole_labels_and_percentiles_are_not_pooled(spark):
     rows = [sample("m", n, float(n), instance="p", task_id="load") for n in range(21)]
     rows += [sample("m", 0, 1.0, instance="q", task_id="lift"), sample("m", 0, 99.0, task_id="reload")]
@@ -131,7 +143,7 @@ def test_a_policy_writes_its_holds_incidents_and_outbox(spark, store):
     }
 
 
-def test_anomalies_are_judged_by_earlier_samples_only(spark):
+def test_anomalies_are_assessed_by_earlier_samples_only(spark):
     chance = random.Random(3)
     rows = [sample("m", -n, chance.uniform(95, 105)) for n in range(1, 200)] + [sample("m", -500, 1e9)]
     rows += [sample("m", n, chance.uniform(95, 105)) for n in range(200)]

@@ -13,7 +13,7 @@ from tidemill.jobs import loading
 from tidemill.jobs.scripts import Statement, run_query, run_script
 from tidemill.operators import changes, profiles
 from tidemill.operators.frames import summary_frame
-from tidemill.operators.readiness import FirstValue, RowCount, check_days
+from tidemill.operators.readiness import FirstValue, RowCount, check_days, check_rows
 from tidemill.sources.jdbc import Database, DatabaseTable
 from tidemill.sources.tables import Namespace
 
@@ -212,3 +212,18 @@ def test_a_check_that_errors_does_not_pass(spark, where):
     ]
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN|DIVIDE_BY_ZERO"):
         check_days(rows, "day", DAYS[0], DAYS[1], checks, fail_on_error=True)
+
+
+def test_checks_on_a_whole_result(spark):
+    rows = summary_frame(spark, [(1, "some text", True), (2, None, False)], "id int, note string, flag boolean")
+    checks = [
+        RowCount("any"),
+        RowCount("enough", min_rows=2, where="flag"),
+        FirstValue("flag", "flag", "id", True),
+        FirstValue("number", "id", "-id", 2),
+        FirstValue("part", "note", "id", "text", exact=False),
+        FirstValue("whole", "note", "id", "text"),
+        FirstValue("wrong", "no_such_column", "id", None),
+    ]
+    assert [passed for *_, passed in rows_of(check_rows(rows, checks))] == [True, False, True, True, True, False, False]
+    assert not any(passed for *_, passed in rows_of(check_rows(rows.limit(0), checks[:-1])))

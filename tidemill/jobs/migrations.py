@@ -132,9 +132,9 @@ def migrate_history(sources: Mapping[str, DataFrame], store: Namespace) -> DataF
     moves = F.col("reason").isNull()
     latest_end = F.struct(F.isnull("end_date").alias("unfinished"), (-F.unix_micros("end_date")).alias("age"))
     instances = admit(sources["task_instances"], runs.where(moves), RUN, [], INSTANCE, latest_end)
-    judged = {"dag_runs": runs, "task_instances": instances}
-    moved = {name: rows.where(moves).drop("reason", "copies") for name, rows in judged.items()}
-    refused = {f"{name}_refused": rows.where(~moves) for name, rows in judged.items()}
+    assessed = {"dag_runs": runs, "task_instances": instances}
+    moved = {name: rows.where(moves).drop("reason", "copies") for name, rows in assessed.items()}
+    refused = {f"{name}_refused": rows.where(~moves) for name, rows in assessed.items()}
     store.replace_all({"dags": sources["dags"]} | moved | refused)
 
     def account(name: str) -> DataFrame:
@@ -142,7 +142,7 @@ def migrate_history(sources: Mapping[str, DataFrame], store: Namespace) -> DataF
             rows.select(F.lit(reason).alias("reason"), F.lit(1).alias("copies"))
             for reason, rows in (("source", sources[name]), ("target", store.table(name).read()))
         ]
-        if name in judged:
+        if name in assessed:
             parts.append(store.table(f"{name}_refused").read().select("reason", "copies"))
         totals = [
             F.coalesce(F.sum(F.when(F.col("reason") == reason, F.col("copies"))), F.lit(0)).alias(f"{reason}_rows")
@@ -150,7 +150,7 @@ def migrate_history(sources: Mapping[str, DataFrame], store: Namespace) -> DataF
         ]
         return union_all(parts).agg(F.lit(name).alias("table_name"), *totals)
 
-    accounts = union_all(map(account, ["dags", *judged]))
+    accounts = union_all(map(account, ["dags", *assessed]))
     return accounts.withColumn("counts_match", F.col("source_rows") == F.col("target_rows"))
 
 

@@ -189,10 +189,10 @@ def _count_orphans(store: Namespace, links: Sequence[ForeignKey], changed: Colle
 
 
 def validate_backups(objects: DataFrame, missing: Table) -> DataFrame:
-    """Judge every backup in a bucket listing, and write the files that they lack to ``missing``."""
+    """Assess every backup in a bucket listing, and write the files that they lack to ``missing``."""
     found = materialize(backups.find_files(objects))
     missing.replace(found.where(F.col("size_bytes").isNull()).select("object_name", "file"))
-    return backups.judge_backups(objects, found)
+    return backups.assess_backups(objects, found)
 
 
 def apply_retention(

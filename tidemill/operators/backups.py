@@ -66,16 +66,16 @@ def find_files(objects: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
     return listed_files(manifests(objects, root).where(is_sound(F.col("manifest")))).join(stored, "file", "left")
 
 
-def judge_backups(objects: DataFrame, found: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
+def assess_backups(objects: DataFrame, found: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
     """Each manifest's ``status`` (invalid, incomplete or ok) and file counts, from the result of :func:`find_files`."""
     counts = found.groupBy("object_name").agg(
         F.count("*").alias("listed_files"),
         F.count_if(F.col("size_bytes").isNull()).alias("missing_files"),
         F.count_if(F.col("size_bytes") != F.col("file_size")).alias("wrong_size_files"),
     )
-    judged = manifests(objects, root).select("object_name", is_sound(F.col("manifest")).alias("sound"))
+    assessed = manifests(objects, root).select("object_name", is_sound(F.col("manifest")).alias("sound"))
     status = F.when(~F.col("sound"), "invalid").when(F.col("missing_files") > 0, "incomplete").otherwise("ok")
-    return judged.join(counts, "object_name", "left").select(
+    return assessed.join(counts, "object_name", "left").select(
         "object_name",
         status.alias("status"),
         *[F.when(F.col("sound"), F.coalesce(name, F.lit(0))).alias(name) for name in counts.columns[1:]],

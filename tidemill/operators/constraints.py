@@ -90,9 +90,9 @@ def admit(
     different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     incomplete = any_of(F.col(name).isNull() for name in required)
     fault = F.when(~F.col("has_parent"), "orphan").when(incomplete, "invalid")
-    judged = materialize(mark_matches(different, parents, link, "has_parent").withColumn("fault", fault))
+    assessed = materialize(mark_matches(different, parents, link, "has_parent").withColumn("fault", fault))
     standing = F.struct(rank.alias("_rank"), *rows.columns)
-    contests = judged.where(F.col("fault").isNull()).groupBy(*key)
+    contests = assessed.where(F.col("fault").isNull()).groupBy(*key)
     winners = materialize(contests.agg(F.min(standing).alias("winning"), F.count("*").alias("rows")).where("rows > 1"))
     wins = F.col("fault").isNull() & (F.col("winning").isNull() | (standing == F.col("winning")))
     admitted = wins.cast("bigint")
@@ -100,7 +100,7 @@ def admit(
         F.struct(F.lit(None).cast("string").alias("reason"), admitted.alias("copies")),
         F.struct(F.coalesce("fault", F.lit("duplicate")).alias("reason"), (F.col("copies") - admitted).alias("copies")),
     )
-    return join_on(judged, winners, key, "left").select(*rows.columns, F.inline(shares)).where(F.col("copies") > 0)
+    return join_on(assessed, winners, key, "left").select(*rows.columns, F.inline(shares)).where(F.col("copies") > 0)
 
 
 def cascade(tables: Tables, conditions: Mapping[str, Column], links: Sequence[ForeignKey]) -> dict[str, DataFrame]:

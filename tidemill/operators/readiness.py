@@ -1,9 +1,9 @@
-"""The checks that gate a load, evaluated for many days in one scan."""
+"""The checks that gate a load, evaluated together in one scan, for a whole result or day by day."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -32,7 +32,7 @@ class RowCount:
     def measure(self) -> Column:
         return F.count_if(F.expr(self.where))
 
-    def judge(self, measured: Column) -> tuple[Column, Column]:
+    def assess(self, measured: Column) -> tuple[Column, Column]:
         rows = F.coalesce(measured, F.lit(0))
         return rows, rows >= self.min_rows
 
@@ -41,7 +41,7 @@ class RowCount:
 class FirstValue:
     """Passes if the SQL expression ``value``, in the first row by ``order_by``, equals or contains ``expected``.
 
-    Null equals an expected None, but a day without rows fails.
+    Null equals an expected None, but without rows the check fails.
     """
 
     name: str
@@ -53,7 +53,7 @@ class FirstValue:
     def measure(self) -> Column:
         return F.min_by(F.struct(F.expr(self.value).alias("value")), F.expr(self.order_by))
 
-    def judge(self, measured: Column) -> tuple[Column, Column]:
+    def assess(self, measured: Column) -> tuple[Column, Column]:
         value = measured["value"]
         matches = value.eqNullSafe(self.expected) if self.exact else value.cast("string").contains(str(self.expected))
         return value, measured.isNotNull() & is_true(matches)
@@ -62,32 +62,44 @@ class FirstValue:
 Check = RowCount | FirstValue
 
 
-def check_days(
-    rows: DataFrame, day_column: str, first: date, last: date, checks: Sequence[Check], fail_on_error: bool = False
-) -> DataFrame:
-    """One row per day from ``first`` through ``last`` and check, with what it ``observed`` and whether it ``passed``.
+def check_rows(rows: DataFrame, checks: Sequence[Check], fail_on_error: bool = False) -> DataFrame:
+    """One row per check of a table or a query's result, with what it ``observed`` and whether it ``passed``.
 
     A check that cannot be evaluated counts as not passed, unless ``fail_on_error`` is set.
     """
+    return _evaluate(rows.sparkSession.range(0, 1, 1, 1).drop("id"), rows.agg, checks, fail_on_error)
+
+
+def check_days(
+    rows: DataFrame, day_column: str, first: date, last: date, checks: Sequence[Check], fail_on_error: bool = False
+) -> DataFrame:
+    """Like :func:`check_rows`, for each ``run_date`` from ``first`` through ``last``, also those without rows."""
     calendar = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(days_between(first, last)).alias("run_date"))
     days = rows.where(F.col(day_column).between(first, last)).groupBy(F.col(day_column).alias("run_date"))
 
-    def verdict(check: Check, observed: Column, passed: Column) -> list[Column]:
+    def measure(*measures: Column) -> DataFrame:
+        return calendar.join(days.agg(*measures), "run_date", "left")
+
+    return _evaluate(calendar, measure, checks, fail_on_error)
+
+
+def _evaluate(
+    subjects: DataFrame, measure: Callable[..., DataFrame], checks: Sequence[Check], fail_on_error: bool
+) -> DataFrame:
+    """Evaluate all ``checks`` at once, and only if that fails one by one, to find those at fault."""
+
+    def outcome(check: Check, observed: Column, passed: Column) -> list[Column]:
         name = F.lit(check.name).alias("check_name")
         return [name, observed.cast("string").alias("observed"), passed.alias("passed")]
 
-    def evaluate(chosen: Sequence[Check]) -> DataFrame:
-        try:
-            measured = days.agg(*[check.measure().alias(f"_{at}") for at, check in enumerate(chosen)])
-            verdicts = [F.struct(*verdict(check, *check.judge(F.col(f"_{at}")))) for at, check in enumerate(chosen)]
-            joined = calendar.join(measured, "run_date", "left")
-            return materialize(joined.select("run_date", F.inline(F.array(*verdicts))))
-        except (PySparkException, Py4JJavaError) as error:
-            if fail_on_error:
-                raise
-            if len(chosen) > 1:
-                return union_all(evaluate([check]) for check in chosen)
-            log.warning("check %s could not be evaluated: %s", chosen[0].name, error)
-            return calendar.select("run_date", *verdict(chosen[0], F.lit(None), F.lit(False)))
-
-    return evaluate(checks)
+    try:
+        measured = measure(*[check.measure().alias(f"_{at}") for at, check in enumerate(checks)])
+        outcomes = [F.struct(*outcome(check, *check.assess(F.col(f"_{at}")))) for at, check in enumerate(checks)]
+        return materialize(measured.select(*subjects.columns, F.inline(F.array(*outcomes))))
+    except (PySparkException, Py4JJavaError) as error:
+        if fail_on_error:
+            raise
+        if len(checks) > 1:
+            return union_all(_evaluate(subjects, measure, [check], False) for check in checks)
+        log.warning("check %s could not be evaluated: %s", checks[0].name, error)
+        return subjects.select("*", *outcome(checks[0], F.lit(None), F.lit(False)))

@@ -185,7 +185,7 @@ FILE_LOAD = f"""
 """
 
 CSV_BULK_APPEND = f"""
-    WITH {csv_records("source/data/")}, judged AS (
+    WITH {csv_records("source/data/")}, assessed AS (
         SELECT object_name, len(fields) = 8 AND {_convert("fields[1]", "BIGINT")} IS NOT NULL
                AND (fields[2] = '' OR {_convert("fields[2]", "TIMESTAMP")} IS NOT NULL)
                AND list_bool_and([regexp_full_match(fields[place], '|NaN|{_SHAPES["DOUBLE"]}') FOR place IN [3, 6, 7]])
@@ -194,7 +194,7 @@ CSV_BULK_APPEND = f"""
     ), outcomes AS (
         SELECT object_name, count(good) AS records, count(*) FILTER (NOT good) AS bad_records,
                if(bad_records > 0, 'refused', 'loaded') AS status, if(bad_records > 0, 0, count(good)) AS rows_appended
-        FROM bucket_objects LEFT JOIN judged USING (object_name)
+        FROM bucket_objects LEFT JOIN assessed USING (object_name)
         WHERE starts_with(object_name, 'source/data/') GROUP BY object_name
     )
     SELECT *, ((SELECT count(*) FROM sync_source) + sum(rows_appended) OVER ())::BIGINT AS target_rows FROM outcomes

@@ -44,7 +44,7 @@ class _Watch:
     period: int
 
     def advance(self, arrivals: list[tuple[np.ndarray, np.ndarray]], state: GroupState) -> list[tuple[int, int, float]]:
-        """Judge the samples that the watermark has passed. Gives the time, run start and value of each to notify."""
+        """Assess the samples that the watermark has passed. Gives the time, run start and value of each to notify."""
         *held_back, last_seen, pending_at, notified_at = state.get if state.exists else ([], [], _NEVER, _NEVER, _NEVER)
         times, values = _largest_per_instant([held_back, *arrivals])
         watermark, due = state.getCurrentWatermarkMs() * 1000, []
