@@ -16,6 +16,7 @@ from tidemill.monitoring.series import Selector
 from tidemill.sources import storage
 from tidemill.sources.datasets import schema_of
 from tidemill.streaming import alerts, ingest
+from tidemill.streaming.changes import ChangeFeed
 from tidemill.streaming.feeds import CLOCK_MARK
 from tidemill.streaming.rollups import roll_up_live
 from tidemill.streaming.suite import AlertSuite
@@ -103,7 +104,8 @@ def test_a_straggler_unites_two_incidents(store, feed):
     ]
 
 
-def test_old_changes_neither_overwrite_nor_revive(spark, store, feed):
+@pytest.mark.parametrize("merge_at", [0.01, 1000])
+def test_old_changes_neither_overwrite_nor_revive(spark, store, feed, merge_at):
     target = store.table("bookings")
     target.replace(table(spark, "etl_source", [dict(id=n, note="stored") for n in (1, 2, 3)]))
 
@@ -112,24 +114,24 @@ def test_old_changes_neither_overwrite_nor_revive(spark, store, feed):
 
     newer = changes((10, "update", 1), (11, "delete", 2), (12, "delete", 4), (13, "delete", 5), (14, "merge", 3))
     older = changes((1, "delete", 1), (2, "update", 2), (3, "insert", 4), (20, "insert", 5))
+    follower = ChangeFeed(target, ["id"], merge_at)
     for delivery in (newer, older, newer, older):
-        feed("source_changes", delivery, lambda stream, folder: ingest.follow_changes(stream, target, ["id"], folder))
-    assert rows_of(target.read(), "id", "note", "last_change_seq") == [
-        (1, "10", 10),
-        (3, "stored", None),
-        (5, "20", 20),
-    ]
+        feed("source_changes", delivery, follower.follow)
+    expected = [(1, "10", 10), (3, "stored", None), (5, "20", 20)]
+    assert rows_of(follower.current(), "id", "note", "last_change_seq") == expected
+    assert rows_of(target.read(), "id") == ([(1,), (3,), (5,)] if merge_at < 1 else [(1,), (2,), (3,)])
+    follower.merge()
+    assert rows_of(target.read(), "id", "note", "last_change_seq") == expected
 
 
-def test_a_running_feed_discards_only_its_own_old_versions(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "VERSIONS_KEPT", 1)
+def test_a_running_feed_discards_only_its_own_old_versions(spark, store, tmp_path):
     target = store.table("bookings")
     original = target.replace(table(spark, "etl_source", [dict(id=0)]))
     for key in (1, 2):
         delivery = table(spark, "source_changes", [dict(change_seq=key, op="insert", id=key)])
         delivery.write.parquet(str(tmp_path / "feed"), mode="append")
     stream = spark.readStream.schema(delivery.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
-    ingest.follow_changes(stream, target, ["id"], str(tmp_path / "progress")).awaitTermination()
+    ChangeFeed(target, ["id"], versions_kept=1).follow(stream, str(tmp_path / "progress")).awaitTermination()
     assert (original.count(), target.count(), len(os.listdir(f"{store.location}/bookings.versions"))) == (1, 3, 2)
 
 

@@ -144,6 +144,7 @@ def trailing_sums(samples: DataFrame, sums: Mapping[str, tuple[Column, int]]) ->
     amounts = samples.select(*LABELS, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
     moves = (
         amounts.withColumn("_after", F.explode(F.lit([0, *ranges])))
+        .where((F.col("_after") == 0) | any_of(F.col(name) != 0 for name in sums))
         .withColumn("_at", F.unix_micros(plus_seconds(F.col("ts"), F.col("_after"))))
         .withColumn("_block", floor_div(F.col("_at"), length * MICROS))
         .drop("ts")

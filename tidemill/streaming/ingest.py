@@ -1,72 +1,22 @@
-"""Keeping tables current from files as they land and from a change feed."""
+"""Ingesting the sync's files as they land."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.values import is_true
 from tidemill.jobs import sync
-from tidemill.operators.changes import latest_changes
 from tidemill.operators.inventory import list_objects
-from tidemill.scratch import discard, materialized
-from tidemill.sources.tables import Staged, Table
-from tidemill.streaming.feeds import append_to, scheduled
-
-APPLIED = "last_change_seq"
-VERSIONS_KEPT = 3
+from tidemill.sources.tables import Table
+from tidemill.streaming.feeds import append_to
 
 
 def ingest_dropped_files(
     objects: DataFrame, target: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Standardise each sync file once, however late it lands, and append its records with their ``object_name``."""
-    records = sync.read_dropped(list_objects(objects, sync.DROP_ROOT), keep=["object_name"])
-    return append_to(sync.standardize(records), target, checkpoint, every)
+    """Standardise each sync file once, however late it lands, and append its records with their ``object_name``.
 
-
-def merge_in_any_order(changes: DataFrame, target: Table, tombstones: Table, keys: Sequence[str]) -> Staged:
-    """Merge one batch of a change feed whose batches may come in any order, and more than once.
-
-    A row remembers the change that wrote it in ``last_change_seq``, and a deleted key remembers it in ``tombstones``,
-    so an older change can neither overwrite a newer one nor revive a deleted row. Tombstones are written first; if the
-    merge stops after that, repeating it completes it.
+    ``objects`` is a stream of bucket objects, such as :func:`tidemill.sources.storage.watch_objects` gives.
     """
-    keys, sequence = list(keys), F.col("change_seq")
-    rows = target.read()
-    if APPLIED not in rows.columns:
-        rows = rows.withColumn(APPLIED, F.lit(None).cast("bigint"))
-    buried = tombstones.read_or_empty(changes.select(*keys, sequence))
-    newest_burial = buried.groupBy(*keys).agg(F.max(sequence).alias("buried_by"))
-    outdated = is_true(sequence < F.col("buried_by")) | is_true(sequence <= F.col(APPLIED))
-    compared = latest_changes(changes, keys).join(newest_burial, keys, "left")
-    compared = compared.join(rows.where(F.col(APPLIED).isNotNull()).select(*keys, APPLIED), keys, "left")
-    deletes = F.col("op") == "delete"
-    with materialized(compared.where(~outdated)) as effective:
-        tombstones.append(effective.where(deletes & ~sequence.eqNullSafe(F.col("buried_by"))).select(*keys, sequence))
-        written = effective.where(~deletes).withColumn(APPLIED, sequence).select(*rows.columns)
-        merged = target.stage(rows.join(effective, keys, "left_anti").select(*rows.columns).unionByName(written))
-    target.publish(merged)
-    return merged
-
-
-def follow_changes(
-    changes: DataFrame, target: Table, keys: Sequence[str], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Merge every batch of a change feed into ``target``.
-
-    Each merge rewrites the table, so prefer long intervals. Of the versions that this query itself has written, only
-    the last few are kept for readers that are still on them.
-    """
-    tombstones = target.namespace.table(f"{target.short_name}_tombstones")
-    own_versions: list[str] = []
-
-    def merge(batch: DataFrame, _number: int) -> None:
-        own_versions.append(merge_in_any_order(batch, target, tombstones, keys).folder)
-        if len(own_versions) > VERSIONS_KEPT:
-            discard(target.spark, own_versions.pop(0))
-
-    return scheduled(changes.writeStream.foreachBatch(merge), checkpoint, every).start()
+    records = sync.read_dropped(list_objects(objects, sync.DROP_ROOT), keep=["object_name"])
+    return append_to(sync.standardize(records), target, checkpoint, every)
