@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(folder / "the warehouse"),
     }
     return local_session(4, settings)
 

@@ -14,7 +14,7 @@ from tidemill.errors import ConstraintViolation, InvalidManifest, SourceUnavaila
 from tidemill.jobs import migrations, snapshots
 from tidemill.operators import backups, run_history
 from tidemill.operators.constraints import find_violations
-from tidemill.sources.tables import Table
+from tidemill.sources.tables import Namespace, Table
 
 
 @pytest.fixture
@@ -71,13 +71,24 @@ def test_a_failed_upgrade_leaves_the_old_tables(spark, store, history):
     assert (migrations.schema_version(store), contents(store, history)) == (1, before)
 
 
-def test_an_upgrade_stopped_between_tables_can_be_finished(store, history, monkeypatch):
+def test_a_change_that_fails_between_tables_is_undone(spark, history, monkeypatch, tmp_path):
+    store = Namespace(spark, "undone", str(tmp_path / "100% odd"))
     store.replace_all(history)
     publish = Table.publish
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "publish", lambda t, staged: publish(t, staged) if t.short_name == "dag_runs" else 1 / 0)
-        migrations.upgrade(store)
-    assert migrations.schema_version(store) == 1
+    for change in (migrations.upgrade, migrations.downgrade):
+        before = migrations.schema_version(store), contents(store, history)
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Table, "publish", lambda t, rows: publish(t, rows) if t.short_name == "dag_runs" else 1 / 0)
+            change(store)
+        assert (migrations.schema_version(store), contents(store, history)) == before
+        change(store)
+
+
+def test_an_upgrade_that_was_cut_off_can_be_finished(store, history):
+    store.replace_all(history)
+    migrations.upgrade(store)
+    store.table("task_instances").replace(history["task_instances"])
+    store.table(migrations.VERSION_TABLE).drop()
     migrations.upgrade(store)
     assert [len(store.table(name).read().columns) for name in ("dag_runs", "task_instances")] == [12, 15]
 

@@ -75,6 +75,7 @@ def test_a_table_can_be_rebuilt_from_itself_with_other_columns(spark):
     assert rows_of(spark.table("in_the_warehouse.numbers")) == [(0, 0), (1, 2)]
     assert rows_of(earlier) == [(0,), (1,)]
     assert [entry.name for entry in spark.catalog.listTables("in_the_warehouse")] == ["numbers"]
+    assert all("/the%20warehouse/in_the_warehouse.db/" in path for path in table.read().inputFiles())
 
 
 def test_rows_committed_twice_never_reach_the_database_table(spark, database, monkeypatch):

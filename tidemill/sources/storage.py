@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to treat ``folder`` as an export if it holds anything other than the part files of an earlier one."""
     file_system, located = locate(spark, folder)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from tidemill.errors import EmptyLoad, SourceUnavailable, TableExists
 from tidemill.functions.values import column, is_true, quote_name
 from tidemill.scratch import new_folder, shared_folder, store_in, unique_name
 from tidemill.session import run_together
+from tidemill.sources import storage
 
 WRITE_MODES = ("replace", "append", "fail")
 
@@ -56,7 +59,7 @@ class Namespace:
         """Create the namespace if it is absent, and return its folder."""
         place = f" LOCATION {sql_text(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(self.name)}{place}")
-        return self.location or self.spark.catalog.getDatabase(self.name).locationUri
+        return self.location or unquote(self.spark.catalog.getDatabase(self.name).locationUri)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Staged]:
         """Write the next contents of several tables side by side, without changing any."""
@@ -64,8 +67,15 @@ class Namespace:
         return dict(zip(tables, run_together(self.spark, writes)))
 
     def publish_all(self, staged: Mapping[str, Staged]) -> None:
-        for name, contents in staged.items():
-            self.table(name).publish(contents)
+        """Publish several tables in order. If one fails, those before it are pointed back at their old contents."""
+        with ExitStack() as undo:
+            for name, contents in staged.items():
+                table = self.table(name)
+                earlier = table.published()
+                table.publish(contents)
+                if earlier:
+                    undo.callback(table.publish, earlier)
+            undo.pop_all()
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, in the order given, but none of them before all have been written."""
@@ -124,7 +134,9 @@ class Table:
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._register(schema, self._new_folder(), partition_by)
+            folder = self._new_folder()
+            storage.make_folder(self.spark, folder)
+            self._register(schema, folder, partition_by)
 
     def truncate(self) -> None:
         """Leave the table without rows. Fails if it does not exist."""
@@ -161,6 +173,13 @@ class Table:
                 raise
             outgoing.drop()
 
+    def published(self) -> Staged | None:
+        """The present contents, if they are one folder that will outlive their replacement and so can be put back."""
+        if not self.exists() or self._layout() != ("parquet", []):
+            return None
+        described = _describe(self.spark, self.identifier)
+        return Staged(described["location"], self.read()) if described["type"] == "EXTERNAL" else None
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows``, which may be computed from it, and return what it then holds."""
         staged = self.stage(rows)
@@ -183,9 +202,10 @@ class Table:
             self.replace(rows)
 
     def replace_days(self, rows: DataFrame, day_column: str, days: Sequence[date]) -> None:
-        """Make ``rows`` the contents of ``days``, in a table partitioned by day, and leave all other days alone.
+        """Make ``rows`` the contents of ``days``, and leave all other days alone.
 
-        A day without rows ends up empty. If the write stops half-way, running it again puts it right.
+        A day without rows ends up empty. If the write stops half-way, running it again puts it right. A new table is
+        partitioned by day; an existing one that is not has to be rewritten.
         """
         if self.exists() and self._layout()[1] != [day_column]:
             others = self.read().where(~is_true(column(day_column).isin(*days)))
