@@ -20,6 +20,7 @@ from tidemill.monitoring import presets
 from tidemill.monitoring.policies import holding_conditions
 from tidemill.monitoring.rules import fired_alerts
 from tidemill.operators import reports
+from tidemill.operators.constraints import mark_matches
 from tidemill.operators.frames import spread_by_day
 from tidemill.plans import all_plans
 from tidemill.sources.datasets import load
@@ -101,6 +102,18 @@ def test_a_hot_day_is_written_by_several_tasks(spark, setting):
     assert sum(task[2] for task in tasks) < len(sizes) + len(tasks)
 
 
+def test_a_hot_key_is_split_when_its_partners_are_too_many_to_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "40")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    children = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    marked = mark_matches(children, spark.range(50_000).toDF("key"), ["key"], "found")
+    tasks = marked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0 AND found)"), F.max("id")).collect()
+    hot_rows = [task[1] for task in tasks]
+    assert sum(hot_rows) == 30_000 and max(hot_rows) < 10_000
+
+
 def test_intermediates_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     with scratch.materialized(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent

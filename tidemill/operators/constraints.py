@@ -75,7 +75,8 @@ def find_violations(tables: Tables, constraints: Sequence[Unique | NotNull | For
 
 def mark_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: whether some row of ``others`` has the same ``columns``. Null matches nothing."""
-    keys = others.select(*columns).distinct().withColumn(name, F.lit(True))
+    # Spark splits a join's hot keys only if neither side comes straight out of an aggregation on those keys.
+    keys = materialize(others.select(*columns).distinct()).withColumn(name, F.lit(True))
     return rows.join(keys, list(columns), "left").select(*rows.columns, is_true(F.col(name)).alias(name))
 
 
