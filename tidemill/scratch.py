@@ -28,14 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = _temporary_folder().name
+            folder = local_folder().name
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 @cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
+def local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that lasts as long as the process. It is of no use to a cluster's executors."""
     return tempfile.TemporaryDirectory(prefix="tidemill-", ignore_cleanup_errors=True)
 
 
@@ -56,14 +57,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return new_folder(shared_folder(spark), label)
 
 
-def is_own(folder: str) -> bool:
-    """Whether :func:`new_folder` named ``folder`` in this run."""
-    return folder in _made_in_this_run
-
-
 def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run made. Any other path is refused."""
-    if not is_own(folder):
+    """Remove a folder that :func:`new_folder` named in this run. Any other path is refused."""
+    if folder not in _made_in_this_run:
         raise ValueError(f"{folder} was not made by this run")
     file_system, path = locate(spark, folder)
     file_system.delete(path, True)
