@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +81,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store_in(scratch_folder(rows.sparkSession, "step"), rows)
 
 
+class Steps(AbstractContextManager):
+    """The intermediate results of one job. They are removed when its ``with`` block ends, however it ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that are not needed after the block."""
+        folder = scratch_folder(self._spark, "step")
+        self._folders.append(folder)
+        return store_in(folder, rows)
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            discard(self._spark, self._folders.pop())
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that are not needed after the ``with`` block."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    try:
-        yield store_in(folder, rows)
-    finally:
-        discard(rows.sparkSession, folder)
+    """A single one of a job's :class:`Steps`."""
+    with Steps(rows.sparkSession) as steps:
+        yield steps.store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
