@@ -8,7 +8,7 @@ from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -59,6 +59,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions. Naming it keeps Spark from merging those that hold much work per byte."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
