@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,23 +20,23 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Columns, append_columns, list_array
 from tidemill.llm.crf import forward_backward
-from tidemill.llm.hashing import SpanHasher, gram_hashes, mix
+from tidemill.llm.hashing import SpanHasher, gram_hashes
 from tidemill.llm.letters import folded
 from tidemill.llm.training import labelled_sample, minimize, sigmoid
 
 _BEGINNINGS = np.arange(3, 9)
-_FEATURES = 1 << 22
-# A cue is at least this many times likelier in toxic text, and passes a likelihood-ratio test by this many nats.
-_LEAST_LIFT, _LEAST_EVIDENCE = 25.0, 9.0
+# A cue occurs in at least this many toxic texts, and is this many times likelier there. It passes a likelihood-ratio
+# test by this many nats, among all toxic texts or then among those that have no cue yet.
+_LEAST_TEXTS, _LEAST_LIFT, _LEAST_EVIDENCE = 3, 25.0, (20.0, 10.0)
 _FIELD_PENALTY, _SCORE_PENALTY = 0.1, 0.05
-_TRAINING_STEPS = 60
+_TRAINING_STEPS = 40
 _NEGLIGIBLE_WEIGHT = 1e-3
 
 
 class Words:
     """The runs of letters and digits of some texts, as one chain.
 
-    Word ``i`` is the characters ``starts[i]:stops[i]`` of text ``owners[i]``, and has the feature slots
+    Word ``i`` is the characters ``starts[i]:stops[i]`` of text ``owners[i]``, and has the hashed features
     ``features[spellings[i]]``.
     """
 
@@ -53,7 +53,12 @@ class Words:
         examples[self.spellings] = np.arange(len(starts))
         starts, stops = starts[examples, None], stops[examples, None]
         beginnings = hasher(starts, np.minimum(starts + _BEGINNINGS, stops)) + _BEGINNINGS.astype(np.uint64)
-        self.features = (mix(np.column_stack([self.hashes, beginnings])) % _FEATURES).view(np.int64)
+        self.features = np.column_stack([self.hashes, beginnings]).view(np.int64)
+
+    def numbered_features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features, and ``features`` as places among them."""
+        places, distinct = pd.factorize(self.features.ravel())
+        return distinct, places.reshape(self.features.shape)
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of the words' ``values`` in each text."""
@@ -76,7 +81,7 @@ def fit_toxicity_model(
     text_column: str = "text",
     label_column: str = "toxic",
     sample_rows: int = 6_000,
-    sample_bytes: int = 10 << 20,
+    sample_bytes: int = 8 << 20,
 ) -> ToxicityModel:
     """Fit on at most ``sample_rows`` whole texts and about ``sample_bytes``, half of them toxic if there are enough.
 
@@ -92,7 +97,7 @@ def fit_toxicity_model(
 
 def fit_on_words(words: Words, tags: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray) -> ToxicityModel:
     """Fit the field on the words' ``tags``, and the score on the texts' labels and how many texts each stands for."""
-    slots, features = np.unique(words.features, return_inverse=True)
+    slots, features = words.numbered_features()
     tags = tags.astype(float)
     pairs = tags * np.roll(tags, 1) * words.follows
 
@@ -148,19 +153,33 @@ def _without_near_copies(sample: list[tuple]) -> list[tuple]:
 
 
 def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Tag the words of toxic texts that have a cue: a feature that is far commoner in toxic texts than in clean ones."""
-    in_toxic = toxic[words.owners]
-    if in_toxic.all() or not in_toxic.any():
-        return np.zeros(len(in_toxic), bool)
-    counts = np.zeros((2, _FEATURES), np.int32)
-    for label, (start, stop) in zip(toxic, pairwise(words.bounds)):
-        counts[int(label), words.features[words.spellings[start:stop]]] += 1
-    misses, hits = counts[:, words.features]
-    share, seen = in_toxic.mean(), hits + misses
-    evidence = hits * np.log(np.maximum(hits, 1) / (seen * share))
-    evidence += misses * np.log(np.maximum(misses, 1) / (seen * (1 - share)))
-    cues = (hits / share >= _LEAST_LIFT * misses / (1 - share)) & (evidence >= _LEAST_EVIDENCE)
-    return cues.any(axis=1)[words.spellings] & in_toxic
+    """Tag the words of toxic texts that have a cue: a feature that is far commoner in toxic texts than in clean ones.
+
+    Among very many features some lean that way by chance. So weaker cues count only for texts that need explaining.
+    """
+    distinct, features = words.numbered_features()
+
+    def texts_with_each_feature(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(distinct), np.int32)
+        for start, stop in compress(pairwise(words.bounds), chosen):
+            counts[features[words.spellings[start:stop]]] += 1
+        return counts
+
+    tags, lengths = np.zeros(len(words.owners), bool), np.diff(words.bounds)
+    in_clean = texts_with_each_feature(~toxic)
+    for least_evidence in _LEAST_EVIDENCE:
+        unexplained = toxic & (words.total(tags) == 0)
+        if toxic.all() or not unexplained.any():
+            break
+        in_toxic = texts_with_each_feature(unexplained)
+        slots = np.flatnonzero(in_toxic >= _LEAST_TEXTS)
+        share = lengths[unexplained].sum() / lengths[unexplained | ~toxic].sum()
+        hits, misses = in_toxic[slots], in_clean[slots]
+        evidence = hits * np.log(hits / (hits + misses) / share)
+        evidence += misses * np.log(np.maximum(misses, 1) / (hits + misses) / (1 - share))
+        cues = slots[(hits / share >= _LEAST_LIFT * misses / (1 - share)) & (evidence >= least_evidence)]
+        tags |= np.isin(features, cues).any(axis=1)[words.spellings] & toxic[words.owners]
+    return tags
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
