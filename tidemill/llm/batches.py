@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.scratch import unique_name
+from tidemill.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -62,7 +63,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut an array of strings or lists between rows, into pieces of about ``size`` bytes or elements."""
+    """Cut strings or lists, or structs that start with one, into pieces of about ``size`` bytes or elements."""
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
     return (slice(*bounds) for bounds in pairwise([*run_starts(starts // size), len(values)]))
@@ -131,6 +133,5 @@ def map_groups(
         if pieces:
             yield compute(pa.concat_batches(pieces))
 
-    # The work per byte is high, so adaptive execution is not left to merge the partitions by their size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order), computed, schema)
+    dealt = rows.repartition(shuffle_partitions(rows), *keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), computed, schema)

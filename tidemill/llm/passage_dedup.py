@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.batches import (
     Columns,
+    append_columns,
     binary_array,
     flat,
     list_array,
@@ -39,8 +40,10 @@ from tidemill.llm.batches import (
     spread,
 )
 from tidemill.llm.hashing import SpanHasher, gram_hashes
-from tidemill.llm.rows import KeyedRows
+from tidemill.llm.rows import KeyedRows, per_row, releasing_shuffles
 from tidemill.llm.suffix_array import SuffixArray
+from tidemill.scratch import Steps, materialize, unique_name
+from tidemill.session import shuffle_partitions
 
 SHARD_BYTES = 1 << 19
 
@@ -49,7 +52,11 @@ _DOCUMENTS_PER_MERGE = 2_000
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 100, id_column: str = "doc_id", text_column: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    width: int = 100,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Remove each byte inside a string of ``width`` bytes that also starts earlier, by id and then by position.
 
@@ -60,26 +67,39 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("a passage has at least one byte")
     keyed = KeyedRows(docs, id_column)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = keyed.select(text=F.col(text_column))
+    with Steps(docs.sparkSession) as steps, releasing_shuffles(docs.sparkSession):
+        unshared = steps.store(_unshared_windows(texts, width))
+        screened = texts.join(per_row(_listed(unshared, "new")), "key", "left")
+        firsts = _first_occurrences(screened, width, shard_bytes, keyed.count // _DOCUMENTS_PER_MERGE + 1)
+        judged = keyed.attach(materialize(_listed(unshared.union(firsts), new := unique_name("new"))))
+    source = F.struct(F.col(text_column).alias("text"), F.col(new).alias("new"))
+    schema = "removed array<struct<start: long, stop: long>>, kept_bytes binary"
+    return append_columns(judged, source, partial(_cut, width), schema).drop(new)
 
+
+def _listed(spans: DataFrame, name: str) -> DataFrame:
+    """The spans of each text as one list, which the text's own length bounds."""
+    return spans.groupBy("key").agg(F.collect_list("span").alias(name))
+
+
+def _unshared_windows(texts: DataFrame, width: int) -> DataFrame:
+    """The spans of windows that are new because their anchor occurs nowhere else."""
     runs = map_batches(texts, partial(_all_runs, width), "anchor long, key long, span long, places int")
-    tallies = runs.groupBy("anchor").agg(F.sum("places").alias("places"), F.min("key"), F.min("span"))
-    unshared = tallies.toDF("anchor", "places", "key", "span").where("places = 1")
-    screened = texts.join(unshared.groupBy("key").agg(F.collect_list("span").alias("new")), "key", "left")
+    tallies = runs.groupBy("anchor").agg(F.sum("places"), F.min("key"), F.min("span"))
+    alone = tallies.toDF("anchor", "places", "key", "span").where("places = 1").select("key", "span")
+    return map_batches(alone.repartition("key").sortWithinPartitions("key", "span"), _joined_up, "key long, span long")
 
+
+def _first_occurrences(screened: DataFrame, width: int, shard_bytes: int, merges: int) -> DataFrame:
+    """The spans of those other windows that the suffix arrays show to come first."""
     shared = map_batches(screened, partial(_shared_runs, width), "anchor long, key long, start long, bytes binary")
     distinct = shared.groupBy("anchor", "bytes").agg(F.min(F.struct("key", "start")).alias("first"))
-    order = "anchor", "key", "start"
-    ranged = distinct.select("anchor", "first.*", "bytes").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    search = partial(_search_shards, width, shard_bytes, keyed.count // _DOCUMENTS_PER_MERGE + 1)
+    tasks, order = shuffle_partitions(screened), ["anchor", "key", "start"]
+    ranged = distinct.select("anchor", "first.*", "bytes").repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    search = partial(_search_shards, width, shard_bytes, merges)
     found = map_batches(ranged, search, "merge long, windows binary, keys array<long>, spans array<long>")
-    firsts = map_groups(found, ["merge"], partial(_merge_shards, width), "key long, span long")
-
-    judged = screened.join(firsts.groupBy("key").agg(F.collect_list("span").alias("first")), "key", "left")
-    judged = judged.select("key", "text", F.flatten(F.array_compact(F.array("new", "first"))).alias("new"))
-    schema = "key long, removed array<struct<start: long, stop: long>>, kept_bytes binary"
-    return keyed.attach(map_batches(judged, partial(_cut, width), schema))
+    return map_groups(found, ["merge"], partial(_merge_shards, width), "key long, span long")
 
 
 def _pack(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -141,6 +161,14 @@ def _all_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
             yield {"anchor": runs.anchors, "key": keys[runs.owners], "span": spans, "places": runs.places}
 
 
+def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Sorted spans, with those that touch made one."""
+    for batch in batches:
+        keys, (starts, stops) = batch["key"].to_numpy(), _unpack(batch["span"].to_numpy())
+        heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (starts[1:] != stops[:-1])))
+        yield {"key": keys[heads], "span": _pack(starts[heads], np.maximum.reduceat(stops, heads))}
+
+
 def _other_bytes(docs: pa.RecordBatch, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, stop and row of the bytes of each maximal run of windows that is not listed as ``new``."""
     spans, listed = flat(docs["new"])
@@ -254,18 +282,17 @@ def _merge_shards(width: int, found: pa.RecordBatch) -> Columns:
     return {"key": lists[0].keys, "span": lists[0].spans}
 
 
-def _cut(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for docs in _parts(batches):
-        data, offsets = flat(docs["text"])
-        starts, stops, rows = _other_bytes(docs, offsets, width)
-        apart = np.ones(len(starts) + 1, bool)
-        apart[1:-1] = (starts[1:] > stops[:-1]) | (rows[1:] != rows[:-1])
-        starts, stops, rows = starts[apart[:-1]], stops[apart[1:]], rows[apart[:-1]]
-        listed = np.searchsorted(rows, np.arange(len(docs) + 1))
-        removed = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
-        kept = np.concatenate([data[start:stop] for start, stop in zip([0, *stops], [*starts, len(data)])])
-        yield {
-            "key": docs["key"],
-            "removed": list_array(removed, listed),
-            "kept_bytes": binary_array(kept, offsets - offsets_of(stops - starts)[listed]),
-        }
+def _cut(width: int, judged: pa.StructArray) -> Columns:
+    docs = pa.RecordBatch.from_struct_array(judged)
+    data, offsets = flat(docs["text"])
+    starts, stops, rows = _other_bytes(docs, offsets, width)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = (starts[1:] > stops[:-1]) | (rows[1:] != rows[:-1])
+    starts, stops, rows = starts[apart[:-1]], stops[apart[1:]], rows[apart[:-1]]
+    listed = np.searchsorted(rows, np.arange(len(docs) + 1))
+    removed = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
+    kept = np.concatenate([data[start:stop] for start, stop in zip([0, *stops], [*starts, len(data)])])
+    return {
+        "removed": list_array(removed, listed),
+        "kept_bytes": binary_array(kept, offsets - offsets_of(stops - starts)[listed]),
+    }

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tidemill.functions.values import column
 from tidemill.operators.frames import summary_frame
 from tidemill.scratch import materialize, unique_name
 
 # Spark's increasing ids hold the task's number above this many bits, and the row's number within the task below.
 _ROW_BITS = 33
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for a block whose results are all stored.
+
+    Executors' disks then hold one step at a time, instead of all steps until the next garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def per_row(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts. It grows with them, so it is never broadcast; nor are they sorted."""
+    return narrow.hint("shuffle_hash")
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number ``rows`` in ``order`` from 0 without gaps. The sort is parallel, and one count per task is collected."""
@@ -42,7 +66,7 @@ class KeyedRows:
         if self._ids_are_keys:
             self._rows = rows.withColumn(self._key, F.col(id_column).cast("long"))
         else:
-            order = [F.asc_nulls_last(id_column), F.xxhash64(F.struct("*").cast("string"))]
+            order = [F.asc_nulls_last(id_column), F.xxhash64(F.struct(*map(column, rows.columns)).cast("string"))]
             self._rows = number_rows(rows, order, self._key)
 
     def select(self, **columns: Column) -> DataFrame:
@@ -54,11 +78,11 @@ class KeyedRows:
         """The rows, with the other columns of ``results``, which has at most one row for each ``key``."""
         results = results.withColumnRenamed("key", self._key)
         replaced = [name for name in results.columns if name != self._key]
-        return self._rows.drop(*replaced).join(results, self._key, "left").drop(self._key)
+        return self._rows.drop(*replaced).join(per_row(results), self._key, "left").drop(self._key)
 
-    def keys_to_ids(self, results: DataFrame, column: str) -> DataFrame:
+    def keys_to_ids(self, results: DataFrame, name: str) -> DataFrame:
         """Replace the keys in one column of ``results`` by the ids of their rows."""
         if self._ids_are_keys:
             return results
-        ids = self._rows.select(self._key, F.col(self._id).alias(column))
-        return results.withColumnRenamed(column, self._key).join(ids, self._key).select(*results.columns)
+        ids = self._rows.select(self._key, F.col(self._id).alias(name))
+        return results.withColumnRenamed(name, self._key).join(ids, self._key).select(*results.columns)
