@@ -27,7 +27,7 @@ from tidemill.llm.batches import Columns, append_columns, binary_array, flat, li
 from tidemill.llm.components import connected_components
 from tidemill.llm.hashing import mix
 from tidemill.llm.linking import link_groups
-from tidemill.llm.rows import KeyedRows
+from tidemill.llm.rows import KeyedRows, per_row, releasing_shuffles
 from tidemill.llm.shingles import shingle_sets
 from tidemill.scratch import Steps, materialize
 
@@ -66,7 +66,7 @@ def group_near_duplicates(
     """
     keyed = KeyedRows(docs, id_column)
     texts = keyed.select(payload=F.col(text_column))
-    with Steps(docs.sparkSession) as steps:
+    with Steps(docs.sparkSession) as steps, releasing_shuffles(docs.sparkSession):
         schema = "n_shingles long, digest binary, signature binary, buckets array<long>"
         sketches = append_columns(texts, F.col("payload"), partial(_sketch, settings), schema)
         sketches = steps.store(sketches.withColumn("bytes", F.octet_length("payload")).drop("payload"))
@@ -148,7 +148,7 @@ def _neighbourhoods(sketches: DataFrame, settings: MinHashSettings, steps: Steps
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, settings: MinHashSettings, steps: Steps) -> DataFrame:
-    candidates = steps.store(texts.join(members, "key", "left_semi"))
+    candidates = steps.store(texts.join(per_row(members), "key", "left_semi"))
     return link_groups(members, candidates, partial(_sets_overlap, settings), steps)
 
 
