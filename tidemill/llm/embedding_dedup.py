@@ -27,6 +27,7 @@ from tidemill.llm.batches import Columns, append_columns, binary_array, flat, li
 from tidemill.llm.components import connected_components, union_find
 from tidemill.llm.quantizer import Quantizer
 from tidemill.llm.rows import KeyedRows
+from tidemill.llm.training import bounded_sample
 from tidemill.llm.vectors import is_usable, unit_vectors
 from tidemill.scratch import Steps, materialize
 
@@ -96,7 +97,7 @@ def _links(vectors: DataFrame, least_cosine: float, settings: IndexSettings, ste
     largest = scopes.orderBy(F.desc("size"), "scope").first()
     if largest is None:
         return vectors.selectExpr("key", "0L AS links", "key AS root")
-    sample = _sample(vectors, settings.sample_rows)
+    sample = bounded_sample(vectors, "key", settings.sample_rows).toArrow()["vector"].combine_chunks()
     lists = max(min(largest["size"] // settings.list_rows, len(sample) // 4), 1)
     quantizer = Quantizer.fit(unit_vectors(sample, largest["width"]), lists, settings.subspaces)
 
@@ -110,12 +111,6 @@ def _links(vectors: DataFrame, least_cosine: float, settings: IndexSettings, ste
     return map_groups(_tiles(index, settings.block_rows, steps), tile, search, "key long, links long, root long")
 
 
-def _sample(vectors: DataFrame, count: int) -> pa.Array:
-    """At most ``count`` vectors. They are thinned out where they lie, so that few travel to the final selection."""
-    draw = F.pmod(F.xxhash64("key"), F.lit(vectors.count()))
-    return vectors.where(draw < count).orderBy(draw, "key").limit(count).toArrow()["vector"].combine_chunks()
-
-
 def _index(quantizer: Quantizer, reach: float, vectors: pa.Array) -> Columns:
     units = unit_vectors(vectors, quantizer.width)
     homes, codes, errors = quantizer.encode(units)

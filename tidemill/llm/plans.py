@@ -19,6 +19,7 @@ from tidemill.llm.pseudonyms import pseudonymize
 from tidemill.llm.rows import number_rows
 from tidemill.llm.sharding import assign_shards
 from tidemill.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from tidemill.llm.training import bounded_sample
 from tidemill.session import prepare
 
 TOXIC_FROM = 0.3
@@ -47,8 +48,10 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
     return sources.selectExpr("source", "place % 3 + 1 AS weight")
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return fit_toxicity_model(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> ToxicityModel:
+    """Fit on a sample of the documents that at most ``max_labels`` labels name. Those are broadcast, so no text moves."""
+    drawn = bounded_sample(labels.select("doc_id", "toxic").dropna(), "doc_id", max_labels)
+    return fit_toxicity_model(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def _in_fold(folds: int, fold: int) -> Column:

@@ -10,6 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def bounded_sample(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """At most ``count`` rows, by a hash of ``key``. They are thinned out where they lie, so that few have to travel."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < count).orderBy(draw, key).limit(count)
+
+
 def labelled_sample(rows: DataFrame, text: Column, label: Column, max_rows: int, max_bytes: int) -> list[tuple]:
     """Distinct whole texts as (text, label, the share of that label's texts that was drawn).
 
