@@ -19,6 +19,7 @@ from tidemill.session import shuffle_partitions
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 SLICE_SIZE = 1 << 19
+BATCH_BYTES = 6 << 20
 _OUTPUT_ROWS = 8192
 
 
@@ -70,6 +71,13 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*run_starts(starts // size), len(values)]))
 
 
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Unless the session has a bound of its own, lower Spark's 64 MB, of which a task holds several copies at once."""
+    setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", rows.sparkSession.conf
+    conf.set(setting, conf.get(setting, None) or str(BATCH_BYTES))
+    return rows
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
@@ -87,7 +95,7 @@ def append_columns(
                 yield _record_batch(compute(values[part]), arrow_schema).to_struct_array()
 
     result = unique_name("result")
-    extended = rows.withColumn(result, F.arrow_udf(computed, struct)(source))
+    extended = _in_small_batches(rows).withColumn(result, F.arrow_udf(computed, struct)(source))
     return extended.drop(*struct.names).select("*", f"{result}.*").drop(result)
 
 
@@ -108,7 +116,7 @@ def map_batches(
         if waiting:
             yield pa.concat_batches(waiting)
 
-    return rows.mapInArrow(computed, schema)
+    return _in_small_batches(rows).mapInArrow(computed, schema)
 
 
 def map_groups(
