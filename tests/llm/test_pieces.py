@@ -35,12 +35,15 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 def best_score(text: str, scores: dict[str, int]) -> float:
     best = [0.0]
     for stop in range(1, len(text) + 1):
-        best.append(max(best[start] + scores.get(text[start:stop], -math.inf) for start in range(max(stop - 4, 0), stop)))
+        starts = range(max(stop - 4, 0), stop)
+        best.append(max(best[start] + scores.get(text[start:stop], -math.inf) for start in starts))
     return best[-1]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1)), st.lists(st.text("ab", max_size=60)))
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1)), st.lists(st.text("ab", max_size=60))
+)
 def test_streaming_finds_the_best_split_however_the_text_arrives(scores, chunks):
     scores = {"a": -5, "b": -5} | scores
     names = list(scores)

@@ -99,8 +99,8 @@ def test_shuffled_shards(result, given):
 
 
 def test_source_mix(result, given):
-    found = result(plans.source_mix)
-    assert [row[:2] for row in found] == [(n, len(text.encode().split())) for n, text in given("documents", "text").items()]
+    texts, found = given("documents", "text"), result(plans.source_mix)
+    assert [row[:2] for row in found] == [(number, len(text.encode().split())) for number, text in texts.items()]
     weights = {source: at % 3 + 1 for at, source in enumerate(sorted({row[-1] for row in found}))}
     for source, weight in weights.items():
         _, sizes, _, targets, taken, *_ = zip(*[row for row in found if row[-1] == source])
@@ -123,7 +123,8 @@ def test_only_documents_with_personal_data_change(result, given):
 
 
 def test_all_tokens_decode_to_their_texts(result, given):
-    assert [(row[0], row[-1]) for row in result(plans.document_tokens)] == [(n, True) for n in given("documents", "lang")]
+    round_trips = [(row[0], row[-1]) for row in result(plans.document_tokens)]
+    assert round_trips == [(number, True) for number in given("documents", "lang")]
 
 
 def test_every_decision_of_the_pipeline_takes_effect(spark, result, given):
@@ -148,7 +149,8 @@ def test_stages_on_odd_rows_and_on_empty_tables(spark, folder):
         return collected(kept, "doc_id", "text", "n_chars")
 
     with ThreadPoolExecutor(3) as pool:
-        odd, empty = ({name: pool.submit(apply, f, rows) for name, f in corpus_pipeline.STAGES} for rows in (ODD_ROWS, []))
+        odd = {name: pool.submit(apply, stage, ODD_ROWS) for name, stage in corpus_pipeline.STAGES}
+        empty = {name: pool.submit(apply, stage, []) for name, stage in corpus_pipeline.STAGES}
     assert all(outcome.result() == [] for outcome in empty.values())
     assert {name: [row[0] for row in outcome.result()] for name, outcome in odd.items()} == {
         "toxicity": [1, 1, 2, 3, None],

@@ -51,7 +51,8 @@ SENTENCE = "Mail <jo.doe+7@example.org>,\n+1 (212) 555-0142 4111111111111111 at
 @pytest.fixture(scope="module")
 def hidden(spark) -> dict:
     """The new text and the kinds replaced, for every text above."""
-    texts = [*LEFT_ALONE, SENTENCE, "filler " * 200_000 + SENTENCE, *[value for own in VALUES.values() for value in own]]
+    texts = [*LEFT_ALONE, SENTENCE, "filler " * 200_000 + SENTENCE]
+    texts += [value for own in VALUES.values() for value in own]
     result = pseudonymize(documents(spark, enumerate(texts)), "key one")
     return {texts[at]: (text, kinds) for at, text, kinds in collected(result, "doc_id", "text", "replaced")}
 

@@ -120,7 +120,7 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str, *order: Column | str
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str, *order: str
 ) -> DataFrame:
     """Apply ``compute`` to each group of the integer ``keys``, sorted by ``order``. The caller bounds the groups.
 

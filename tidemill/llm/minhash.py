@@ -62,7 +62,8 @@ def group_near_duplicates(
     """Add ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept`` (true for that one row).
 
     Two documents are linked if their sets of shingles have at least the threshold's Jaccard similarity, compared in
-    integers. Null, empty and blank texts have no shingles, link with nothing and are kept. Of repeated rows one is kept.
+    integers. Null, empty and blank texts have no shingles, link with nothing and are kept. Of repeated rows one is
+    kept.
     """
     keyed = KeyedRows(docs, id_column)
     texts = keyed.select(payload=F.col(text_column))
@@ -85,9 +86,9 @@ def super_minhash(hashes: np.ndarray, owners: np.ndarray, sets: int, length: int
     """The signatures of ``sets`` sets, whose elements have these ``hashes`` and ``owners`` (Ertl, 2017).
 
     Each element shuffles the places of the signature in its own way, and offers ``j`` plus a random fraction to the
-    place that it draws in step ``j``. A place keeps its least offer. As an element ranks first in one place only, places
-    are negatively correlated and estimates vary less than with independent hashes. A set stops as soon as all its
-    places are filled, since later offers cannot win. The fraction is the lower 32 bits of a value.
+    place that it draws in step ``j``. A place keeps its least offer. As an element ranks first in one place only,
+    places are negatively correlated and estimates vary less than with independent hashes. A set stops as soon as all
+    its places are filled, since later offers cannot win. The fraction is the lower 32 bits of a value.
     """
     unfilled = np.iinfo(np.int64).max
     signatures = np.full((sets, length), unfilled)

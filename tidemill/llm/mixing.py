@@ -88,8 +88,8 @@ def _targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     while True:
         full = ceiling <= weight * level
         # Decimals add up alike in any order, so reruns agree to the last bit.
-        open_weight = F.sum(F.when(~full, weight.cast("decimal(38, 18)")))
-        total, filled, open_weight = sources.agg(F.sum("source_size"), F.sum(F.when(full, ceiling)), open_weight).first()
+        terms = F.col("source_size"), F.when(full, ceiling), F.when(~full, weight.cast("decimal(38, 18)"))
+        total, filled, open_weight = sources.agg(*map(F.sum, terms)).first()
         raised = (share * total - (filled or 0)) / float(open_weight) if open_weight else level
         if raised <= level:
             target = F.least(ceiling.cast("double"), weight * level)

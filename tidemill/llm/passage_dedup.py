@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -198,7 +198,7 @@ def _shared_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Cut a task's sorted runs into shards, between anchors if possible, and name the anchors that may go on outside."""
+    """Cut a task's sorted runs into shards, between anchors if possible, and name those that may go on outside."""
     held, divided = None, []
     for batch in batches:
         if held is None:
@@ -217,7 +217,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
 
 
 def _search_shards(width: int, shard_bytes: int, merges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each shard's first occurrences: one row of final spans, and sorted windows for each merge that must confirm some."""
+    """Each shard's first occurrences: one row of final spans, and rows of sorted windows for merges to confirm."""
     for shard, divided in _shards(batches, shard_bytes):
         suffixes = SuffixArray(*flat(shard["bytes"]))
         # The runs of an anchor are in corpus order, so among equal windows the smallest position is the earliest.
@@ -276,7 +276,7 @@ def _merge_shards(width: int, found: pa.RecordBatch) -> Columns:
     if found["windows"].null_count:
         return {"key": keys, "span": spans}
     windows = flat(found["windows"])[0].view(f"S{width}")
-    lists = [_SortedWindows(windows[start:stop], keys[start:stop], spans[start:stop]) for start, stop in pairwise(bounds)]
+    lists = [_SortedWindows(windows[own], keys[own], spans[own]) for own in starmap(slice, pairwise(bounds))]
     while len(lists) > 1:
         lists = [_merge(*lists[at : at + 2]) for at in range(0, len(lists), 2)]
     return {"key": lists[0].keys, "span": lists[0].spans}

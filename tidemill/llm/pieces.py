@@ -93,7 +93,7 @@ class StreamingViterbi:
         return len(self._boundaries) - 1
 
     def restart(self, shared: int = 0) -> int:
-        """Begin a text whose first ``shared`` characters are those of the last one. Returns how many need no feeding."""
+        """Begin a text that starts with ``shared`` characters of the last one. Returns how many need no feeding."""
         if shared and not self.committed:
             del self._boundaries[shared + 1 :]
             return shared

@@ -49,7 +49,7 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> ToxicityModel:
-    """Fit on a sample of the documents that at most ``max_labels`` labels name. Those are broadcast, so no text moves."""
+    """Fit on documents drawn from at most ``max_labels`` labels. Those are broadcast, so that no text is shuffled."""
     drawn = bounded_sample(labels.select("doc_id", "toxic").dropna(), "doc_id", max_labels)
     return fit_toxicity_model(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 

@@ -200,4 +200,4 @@ def _email(cipher: Cipher, found: Column) -> Column:
     return F.concat_ws("@", F.array_join(F.zip_with(F.split(name, ""), F.split(permuted, ""), in_case_of), ""), domain)
 
 
-_PSEUDONYMS = {"email": _email, "iban": _iban, "card": _card, "ssn": _ssn, "ipv4": _ipv4, "date": _date, "phone": _phone}
+_PSEUDONYMS = dict(email=_email, iban=_iban, card=_card, ssn=_ssn, ipv4=_ipv4, date=_date, phone=_phone)

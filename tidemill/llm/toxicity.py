@@ -111,7 +111,8 @@ def fit_on_words(words: Words, tags: np.ndarray, toxic: np.ndarray, stands_for:
         by_slot = np.bincount(features.ravel(), np.repeat(excess, features.shape[1]), len(slots))
         gradient = np.append([excess.sum(), posterior.pair_marginals @ words.follows - pairs.sum()], by_slot)
         loss = posterior.log_partition - emissions @ tags - point[1] * pairs.sum()
-        return loss + _FIELD_PENALTY * (point - prior) @ (point - prior) / 2, gradient + _FIELD_PENALTY * (point - prior)
+        away = point - prior
+        return loss + _FIELD_PENALTY * away @ away / 2, gradient + _FIELD_PENALTY * away
 
     prior = np.append(-8.0, np.zeros(len(slots) + 1))
     point = minimize(negative_log_likelihood, prior, _TRAINING_STEPS)
@@ -183,7 +184,7 @@ def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """A constant, whether any word offends, and how many do. Squaring keeps faint doubts from adding up in long texts."""
+    """A constant, whether any word offends, and how many do. Squaring keeps faint doubts from adding up."""
     count = words.total(marginals**2)
     return np.column_stack([np.ones(len(count)), np.sqrt(np.minimum(count, 1)), np.log1p(count)])
 
