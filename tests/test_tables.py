@@ -68,6 +68,17 @@ def test_replacing_days_leaves_the_others(spark, target, loaded_whole):
     assert rows_of(target.read(), "day", "n") == [(DAYS[0], 1), (DAYS[1], 2)]
 
 
+def test_replacing_merging_and_truncating_keep_the_partitioning(spark, store):
+    table, schema = store.table("dated"), "id int, day date"
+    table.replace_days(summary_frame(spark, [(1, DAYS[0])], schema), "day", DAYS[:1])
+    table.replace(summary_frame(spark, [(2, DAYS[1]), (3, None)], schema))
+    changes = summary_frame(spark, [(1, "update", 2, DAYS[2])], f"change_seq long, op string, {schema}")
+    assert rows_of(loading.merge_changes(table, changes, ["id"], store.table("invalid"))) == [(2, DAYS[2]), (3, None)]
+    assert table.partition_columns() == ["day"]
+    table.truncate()
+    assert (table.partition_columns(), table.count()) == (["day"], 0)
+
+
 def test_a_table_can_be_rebuilt_from_itself_with_other_columns(spark):
     table = Namespace(spark, "in_the_warehouse").table("numbers")
     earlier = table.replace(spark.range(2))

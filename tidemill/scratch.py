@@ -66,9 +66,9 @@ def discard(spark: SparkSession, folder: str) -> None:
     _made_in_this_run.remove(folder)
 
 
-def store_in(folder: str, rows: DataFrame) -> DataFrame:
+def store_in(folder: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder as Parquet, and read them back."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -88,11 +88,11 @@ class Steps(AbstractContextManager):
         self._spark = spark
         self._folders: list[str] = []
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Like :func:`materialize`, for rows that are not needed after the block."""
         folder = scratch_folder(self._spark, "step")
         self._folders.append(folder)
-        return store_in(folder, rows)
+        return store_in(folder, rows, partition_by)
 
     def __exit__(self, *error: object) -> None:
         while self._folders:

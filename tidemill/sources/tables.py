@@ -9,8 +9,8 @@ Superseded folders are left to the store's lifecycle rules.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -68,14 +68,9 @@ class Namespace:
 
     def publish_all(self, staged: Mapping[str, Staged]) -> None:
         """Publish several tables in order. If one fails, those before it are pointed back at their old contents."""
-        with ExitStack() as undo:
+        with ExitStack() as published:
             for name, contents in staged.items():
-                table = self.table(name)
-                earlier = table.published()
-                table.publish(contents)
-                if earlier:
-                    undo.callback(table.publish, earlier)
-            undo.pop_all()
+                published.enter_context(self.table(name).publishing(contents))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, in the order given, but none of them before all have been written."""
@@ -88,6 +83,7 @@ class Staged:
 
     folder: str
     rows: DataFrame
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -136,7 +132,7 @@ class Table:
         if not self.exists():
             folder = self._new_folder()
             storage.make_folder(self.spark, folder)
-            self._register(schema, folder, partition_by)
+            self._register(schema, folder, [partition_by] if partition_by else [])
 
     def truncate(self) -> None:
         """Leave the table without rows. Fails if it does not exist."""
@@ -147,38 +143,66 @@ class Table:
         if self.exists():
             self.spark.sql(f"DROP TABLE {self.identifier}")
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write ``rows`` beside the table without changing it."""
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> Staged:
+        """Write ``rows`` beside the table without changing it: by default, partitioned like the table."""
+        if partition_by is None:
+            partition_by = [name for name in self.partition_columns() if name in rows.columns]
         folder = self._new_folder()
-        return Staged(folder, store_in(folder, rows))
+        if not partition_by:
+            return Staged(folder, store_in(folder, rows))
+        # Rebalancing gives small partitions one file each, and shares a large one out among many tasks.
+        rows.hint("rebalance", *map(column, partition_by)).write.parquet(folder, partitionBy=list(partition_by))
+        return Staged(folder, self.spark.read.schema(rows.schema).parquet(folder), partition_by)
 
     def publish(self, staged: Staged) -> None:
         """Make staged rows the table's contents.
 
-        With unchanged columns this is one atomic catalog update. Otherwise two entries trade names, and the table
-        is absent for the moment between.
+        For an unpartitioned table with unchanged columns this is one atomic catalog update. Otherwise two entries trade
+        names, and the table is absent for the moment between.
         """
-        if not self.exists():
-            self._register(staged.rows.schema, staged.folder)
-        elif self._layout() == ("parquet", []) and self.read().dtypes == staged.rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {sql_text(staged.folder)}")
-        else:
-            incoming, outgoing = (self.namespace.table(unique_name(self.short_name)) for _ in range(2))
-            incoming._register(staged.rows.schema, staged.folder)
-            self._rename_to(outgoing)
-            try:
+        with self.publishing(staged):
+            pass
+
+    @contextmanager
+    def publishing(self, staged: Staged) -> Iterator[None]:
+        """:meth:`publish`, which is taken back if the ``with`` block fails."""
+        incoming, outgoing = (self.namespace.table(unique_name(self.short_name)) for _ in range(2))
+        same_shape = self.exists() and self._layout() == ("parquet", []) and self.read().dtypes == staged.rows.dtypes
+        with ExitStack() as undo:
+            if same_shape and not staged.partition_by:
+                undo.callback(self._point_at, _describe(self.spark, self.identifier)["location"])
+                self._point_at(staged.folder)
+            elif not self.exists() and not staged.partition_by:
+                self._register(staged.rows.schema, staged.folder)
+                undo.callback(self.drop)
+            else:
+                incoming._register(staged.rows.schema, staged.folder, staged.partition_by)
+                undo.callback(incoming.drop)
+                if staged.partition_by:
+                    self.spark.catalog.recoverPartitions(incoming.identifier)
+                if self.exists():
+                    self._rename_to(outgoing)
+                    undo.callback(outgoing._rename_to, self)
                 incoming._rename_to(self)
-            except Exception:
-                outgoing._rename_to(self)
-                raise
-            outgoing.drop()
-
-    def published(self) -> Staged | None:
-        """The present contents, if they are one folder that will outlive their replacement and so can be put back."""
-        if not self.exists() or self._layout() != ("parquet", []):
-            return None
-        described = _describe(self.spark, self.identifier)
-        return Staged(described["location"], self.read()) if described["type"] == "EXTERNAL" else None
+                undo.callback(self._rename_to, incoming)
+            yield
+            undo.pop_all()
+        outgoing.drop()
+
+    def publish_partitions(self, staged: Staged, values: Collection[int]) -> None:
+        """Point the numbered partitions ``values`` at their staged rows, each in one atomic update. Others stay."""
+        (name,) = staged.partition_by
+        places = {f"PARTITION ({quote_name(name)} = {value})": f"{staged.folder}/{name}={value}" for value in values}
+        for folder in places.values():
+            storage.make_folder(self.spark, folder)
+        located = " ".join(f"{partition} LOCATION {sql_text(folder)}" for partition, folder in places.items())
+        self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {located}")
+        for partition, folder in places.items():
+            self._point_at(folder, partition)
+
+    def partition_columns(self) -> list[str]:
+        """The columns that the table is partitioned by; none if it does not exist."""
+        return self._layout()[1] if self.exists() else []
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows``, which may be computed from it, and return what it then holds."""
@@ -201,19 +225,23 @@ class Table:
         else:
             self.replace(rows)
 
-    def replace_days(self, rows: DataFrame, day_column: str, days: Sequence[date]) -> None:
+    def replace_days(
+        self, rows: DataFrame, day_column: str, days: Sequence[date], empty_days: Collection[date] | None = None
+    ) -> None:
         """Make ``rows`` the contents of ``days``, and leave all other days alone.
 
-        A day without rows ends up empty. If the write stops half-way, running it again puts it right. A new table is
-        partitioned by day; an existing one that is not has to be rewritten.
+        A day without rows ends up empty; a caller that knows these ``empty_days`` saves a scan. If the write stops
+        half-way, running it again puts it right. A new table is partitioned by day; an existing one that is not is
+        rewritten once, and is from then on.
         """
-        if self.exists() and self._layout()[1] != [day_column]:
+        if self.exists() and self.partition_columns() != [day_column]:
             others = self.read().where(~is_true(column(day_column).isin(*days)))
-            self.replace(others.unionByName(rows))
+            self.publish(self.stage(others.unionByName(rows), self.partition_columns() or [day_column]))
             return
-        filled = {day for (day,) in rows.select(column(day_column)).distinct().collect()}
+        if empty_days is None:
+            empty_days = set(days) - {day for (day,) in rows.select(column(day_column)).distinct().collect()}
         self.replace_partitions(rows, day_column)
-        if emptied := [f"PARTITION ({quote_name(day_column)} = '{day}')" for day in days if day not in filled]:
+        if emptied := [f"PARTITION ({quote_name(day_column)} = '{day}')" for day in empty_days]:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {', '.join(emptied)}")
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
@@ -224,12 +252,15 @@ class Table:
     def _new_folder(self) -> str:
         return new_folder(f"{self.namespace.ensure()}/{self.short_name}.versions", "version")
 
-    def _register(self, schema: StructType, folder: str, partition_by: str | None = None) -> None:
-        layout = partitioned_by(partition_by) if partition_by else ""
+    def _register(self, schema: StructType, folder: str, partition_by: Sequence[str] = ()) -> None:
+        layout = partitioned_by(*partition_by) if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.identifier} ({column_list(schema)}) USING parquet {layout} LOCATION {sql_text(folder)}"
         )
 
+    def _point_at(self, folder: str, partition: str = "") -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {partition} SET LOCATION {sql_text(folder)}")
+
     def _rename_to(self, other: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {other.identifier}")
 
@@ -249,11 +280,11 @@ def check_load(target, rows: DataFrame, mode: str) -> None:
         raise EmptyLoad(f"no rows to load into {target.name}")
 
 
-def partitioned_by(name: str, **options: str) -> str:
+def partitioned_by(*names: str, **options: str) -> str:
     """The clauses that declare a table in which an overwrite replaces only the partitions that it has rows for."""
     options = {**options, "partitionOverwriteMode": "dynamic"}
     listed = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in options.items())
-    return f"OPTIONS ({listed}) PARTITIONED BY ({quote_name(name)})"
+    return f"OPTIONS ({listed}) PARTITIONED BY ({', '.join(map(quote_name, names))})"
 
 
 def overwrite_partitions(rows: DataFrame, identifier: str) -> None:
