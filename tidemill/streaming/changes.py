@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.functions.values import is_true
 from tidemill.operators.changes import latest_changes
-from tidemill.scratch import discard, materialized
-from tidemill.sources.tables import Table
+from tidemill.scratch import Steps, discard
+from tidemill.session import run_together
+from tidemill.sources.tables import Staged, Table
 from tidemill.streaming.feeds import scheduled
 
 APPLIED = "last_change_seq"
@@ -20,70 +22,86 @@ APPLIED = "last_change_seq"
 
 @dataclass
 class ChangeFeed:
-    """A ``target`` table and, beside it, a journal of the changes that wait to be merged into it.
+    """Merges every batch of changes into a ``target`` table, rewriting only the buckets of keys that the batch touches.
 
-    A merge rewrites the table, so it is put off until the waiting changes amount to ``merge_at`` of its rows. The cost
-    per change then stays the same however large the table is, and :meth:`current` is always up to date.
+    The first batch partitions the table by a hash of its keys, in the column :attr:`bucket`. Choose ``buckets`` so that
+    one holds about a file's worth of rows. Another number makes the next batch lay the table out anew.
 
-    A row remembers the change that wrote it in ``last_change_seq``, and deletes stay in the journal once merged. So an
-    older change can neither overwrite a newer one nor revive a deleted row, and any step can safely be done twice.
+    A row remembers the change that wrote it in ``last_change_seq``, and :attr:`deleted` does so for deleted keys. So an
+    older change can neither overwrite a newer one nor revive a deleted row, and any step can safely be done twice. Of
+    the superseded files that this feed has itself written, those of the last few batches are kept for their readers.
     """
 
     target: Table
     keys: Sequence[str]
-    merge_at: float = 0.01
+    buckets: int = 16
     versions_kept: int = 3
-    _own_versions: list[list[str]] = field(default_factory=list, init=False, repr=False)
+    _folders: dict[tuple[str, int], str] = field(default_factory=dict, init=False, repr=False)
+    _recent: list[set[str]] = field(default_factory=list, init=False, repr=False)
 
     @property
-    def journal(self) -> Table:
-        return self.target.namespace.table(f"{self.target.short_name}_journal")
+    def bucket(self) -> str:
+        return f"key_bucket_of_{self.buckets}"
+
+    @property
+    def deleted(self) -> Table:
+        return self.target.namespace.table(f"{self.target.short_name}_deleted")
 
     def follow(self, changes: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Take in every batch of a stream of changes."""
         return scheduled(changes.writeStream.foreachBatch(lambda batch, _: self.take(batch)), checkpoint, every).start()
 
     def take(self, changes: DataFrame) -> None:
-        """Add a batch of changes to the journal, and merge if enough are waiting."""
-        self.journal.append(latest_changes(changes, self.keys).withColumn("waiting", F.lit(True)))
-        self.merge(at_least=self.merge_at * self.target.count())
-
-    def current(self) -> DataFrame:
-        """The table's rows with all waiting changes applied."""
-        return self._with_changes(self._winning_changes()) if self.journal.exists() else self._stored()
-
-    def merge(self, at_least: float = 1) -> None:
-        """Write the waiting changes into the table, unless there are fewer than ``at_least``.
-
-        Of the versions that this feed has itself written, only the last few are kept for readers still on them.
-        """
-        if not self.journal.exists() or self.journal.read().where("waiting").count() < max(at_least, 1):
-            return
-        store = self.target.namespace
-        with materialized(self._winning_changes()) as winners:
-            deletes = winners.where(F.col("op") == "delete").withColumn("waiting", F.lit(False))
-            # The table is published first, so a stop in between leaves changes to redo and none to lose.
-            tables = {self.target.short_name: self._with_changes(winners), self.journal.short_name: deletes}
-            staged = store.stage_all(tables)
-        store.publish_all(staged)
-        self._own_versions.append([version.folder for version in staged.values()])
-        if len(self._own_versions) > max(self.versions_kept, 1):
-            for folder in self._own_versions.pop(0):
-                discard(store.spark, folder)
-
-    def _stored(self) -> DataFrame:
-        rows = self.target.read()
-        return rows if APPLIED in rows.columns else rows.withColumn(APPLIED, F.lit(None).cast("bigint"))
-
-    def _winning_changes(self) -> DataFrame:
-        """Each key's newest change in the journal, unless its row was written by one at least as new."""
-        journal = self.journal.read()
-        applied = self._stored().where(F.col(APPLIED).isNotNull()).select(*self.keys, APPLIED)
-        compared = latest_changes(journal, self.keys).join(applied, list(self.keys), "left")
-        return compared.where(~is_true(F.col("change_seq") <= F.col(APPLIED))).select(*journal.columns)
-
-    def _with_changes(self, winners: DataFrame) -> DataFrame:
-        rows = self._stored()
-        written = winners.where(F.col("op") != "delete").withColumnRenamed("change_seq", APPLIED)
-        untouched = rows.join(winners, list(self.keys), "left_anti")
-        return untouched.select(*rows.columns).unionByName(written.select(*rows.columns))
+        """Merge one batch into the stored table."""
+        keys, rows = list(self.keys), self.target.read()
+        rows = rows if APPLIED in rows.columns else rows.withColumn(APPLIED, F.lit(None).cast("bigint"))
+        typed = changes.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+        marks = self._bucketed(self.deleted.read_or_empty(rows.select(*keys, APPLIED)))
+        rows = self._bucketed(rows)
+        with Steps(self.target.spark) as steps:
+            newest = steps.store(self._bucketed(latest_changes(typed, keys)))
+            known = rows.select(*marks.columns).where(F.col(APPLIED).isNotNull()).unionByName(marks)
+            known = known.where(F.col(self.bucket).isin(self._buckets_of(newest))).alias("known")
+            outdated = [F.col(f"known.{key}") == newest[key] for key in keys] + [F.col(APPLIED) >= F.col("change_seq")]
+            winners = steps.store(newest.join(known, outdated, "left_anti").withColumnRenamed("change_seq", APPLIED))
+            if not (touched := self._buckets_of(winners)):
+                return
+            is_delete = F.col("op") == "delete"
+            merges = [(self.target, rows, ~is_delete), (self.deleted, marks, is_delete)]
+            staged = run_together(self.target.spark, [partial(self._merged, *one, winners, touched) for one in merges])
+        # The table is published first, so a stop in between leaves deletes to redo and none to lose.
+        for table, contents in zip((self.target, self.deleted), staged):
+            self._publish(table, contents, touched)
+        self._discard_superseded()
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if self.bucket in rows.columns:
+            return rows
+        plain = rows.drop(*[name for name in rows.columns if re.fullmatch(r"key_bucket_of_\d+", name)])
+        return plain.withColumn(self.bucket, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def _buckets_of(self, changes: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in changes.select(self.bucket).distinct().collect()]
+
+    def _is_partial(self, table: Table, touched: list[int]) -> bool:
+        return len(touched) < self.buckets and table.partition_columns() == [self.bucket]
+
+    def _merged(self, table: Table, rows: DataFrame, belongs: Column, winners: DataFrame, touched: list[int]) -> Staged:
+        if self._is_partial(table, touched):
+            rows = rows.where(F.col(self.bucket).isin(touched))
+        unchanged = rows.join(winners, list(self.keys), "left_anti").select(*rows.columns)
+        return table.stage(unchanged.unionByName(winners.where(belongs).select(*rows.columns)), [self.bucket])
+
+    def _publish(self, table: Table, contents: Staged, touched: list[int]) -> None:
+        if self._is_partial(table, touched):
+            table.publish_partitions(contents, touched)
+        else:
+            table.publish(contents)
+            touched = list(range(self.buckets))
+        self._folders |= {(table.name, bucket): contents.folder for bucket in touched}
+
+    def _discard_superseded(self) -> None:
+        self._recent.append(set(self._folders.values()))
+        if len(self._recent) > max(self.versions_kept, 1):
+            for folder in self._recent.pop(0).difference(*self._recent):
+                discard(self.target.spark, folder)
