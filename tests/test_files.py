@@ -9,6 +9,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import at, bucket, rows_of, table
@@ -16,7 +17,8 @@ from tidemill.errors import SourceUnavailable
 from tidemill.jobs import loading
 from tidemill.operators import inventory
 from tidemill.operators.frames import summary_frame
-from tidemill.sources import delimited, exports, files, storage
+from tidemill.plans.loads import file_load
+from tidemill.sources import buckets, delimited, exports, files
 
 AWKWARD_TEXTS = ['say "hi", twice', "two\nlines", "a\r\nb", "\r", "  padded ", "back\\slash\\", '\\"', "#", "雾🚚", "007"]
 
@@ -62,18 +64,18 @@ def test_each_file_is_bound_by_its_own_header(spark):
     assert rows_of(found) == [(1, "p"), (2, "q"), (3, None), (None, "r"), (None, "s"), (None, None)]
 
 
-def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path, setting):
+def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path, monkeypatch):
     contents = {
         "in/[1] a+b%20.csv": 'y,x\n"two\nlines, ""quoted"" \\",1\n\n p \n',
         "in/b.csv": "\ufeffx,z,y\r\n2,,NA\r\n",
     }
     contents |= {"in/c/d.csv": "\nx\n" + "".join(f"{n}\n" for n in range(300)), "other/e.csv": "x\n9"}
+    contents |= {"in/_f.csv": "x\n-1", "in/.g/h/i/j/k.csv": "x\n-2", "in/empty.csv": ""}
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content.encode())
-    setting("spark.sql.sources.binaryFile.maxLength", "5")
-    setting("spark.sql.files.maxPartitionBytes", "200")
-    stored, schema = storage.read_objects(spark, str(tmp_path)), StructType.fromDDL("x bigint, y string")
+    monkeypatch.setattr(buckets, "BLOCK_BYTES", 7)
+    stored, schema = buckets.read_objects(spark, str(tmp_path)), StructType.fromDDL("x bigint, y string")
     for prefix in ("in/", "none/"):
         found, expected = (
             rows_of(delimited.read_by_header(inventory.list_objects(listing, prefix), schema, ["object_name"]))
@@ -81,6 +83,31 @@ def test_files_on_storage_are_streamed_and_read_like_listed_ones(spark, tmp_path
         )
         assert found == expected
     assert rows_of(inventory.list_objects(stored, "other/"), "content") == [("x\n9",)]
+    assert rows_of(inventory.count_lines(stored)) == rows_of(inventory.count_lines(bucket(spark, contents)))
+
+
+def test_one_large_file_is_typed_by_several_tasks_with_its_quoted_line_breaks(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1_000)
+    notes = {'"a\n""b"",\n7,c"': 'a\n"b",\n7,c', '5" pipe': '5" pipe', f'"{"x" * 900}\n"': "x" * 900 + "\n"}
+    rows = list(enumerate([*notes] * 100))
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f"{key},{note}\n" for key, note in rows))
+    listing, target = buckets.read_objects(spark, str(tmp_path)), store.table("notes")
+    target.create(StructType.fromDDL("id bigint, note string"))
+    typed = delimited.read_by_header(listing, target.read().schema)
+    assert typed.select(F.spark_partition_id()).distinct().count() > 1
+    loading.append_delimited(listing, target)
+    assert rows_of(typed) == rows_of(target.read()) == [(key, notes[note]) for key, note in rows]
+
+
+def test_header_names_that_differ_in_case_are_different_columns(spark, tmp_path):
+    listing = bucket(spark, {"raw/a": "id,region\n1,north", "raw/b": "id,Region\n2,7\n3,8"})
+    listing.write.parquet(str(tmp_path / "bucket_objects.parquet"))
+    assert rows_of(file_load(spark, str(tmp_path))) == [
+        ("Region", "bigint", 1, 3, 1, 2),
+        ("id", "bigint", 2, 3, 0, 3),
+        ("region", "string", 1, 3, 2, 1),
+    ]
 
 
 def test_types_are_detected_from_all_files(spark):
@@ -102,7 +129,7 @@ def test_loading_a_folder_tree_of_csv_files(store, tmp_path):
     target.replace(store.spark.range(5))
     loading.load_files([str(tmp_path / "gone"), str(tmp_path / "one")], target)
     assert rows_of(target.read(), "x", "y") == [(1, "two\nlines"), (2, None), (3, "z")]
-    names = rows_of(storage.read_objects(store.spark, str(tmp_path)), "object_name")
+    names = rows_of(buckets.read_objects(store.spark, str(tmp_path)), "object_name")
     assert names == [("one/a.csv",), ("one/deep er/b.csv",)]
     with pytest.raises(SourceUnavailable):
         loading.load_files([str(tmp_path / "gone")], target)
@@ -158,6 +185,8 @@ def test_ordered_export_reads_in_order_outside_spark(spark, tmp_path, many_small
     assert len(parts) > 1
     assert [(int(line["id"]), line["note"]) for part in parts for line in part] == [row[1:] for row in in_order]
     placed = exports.read_ordered_csv(spark, str(folder), frame.schema)
+    # Numbers taken in two scans of the export would disagree if its files were packed differently in each.
+    assert not any(path.endswith(".csv") for path in placed.inputFiles())
     assert rows_of(placed) == [(position, *row) for position, row in enumerate(in_order, 1)]
 
 

@@ -68,10 +68,9 @@ def file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all delivered files into one table with a detected schema, and describe its columns."""
     detected = read_headed_files(inventory.list_objects(load(spark, data_dir, "bucket_objects"), daily_load.RAW_ROOT))
     loaded = Namespace.scratch(spark, "landing").table("deliveries").replace(detected.rows)
-    file_count = F.element_at(F.lit(list(detected.file_counts.values())), F.col("position")).cast("bigint")
-    return count_values(loaded).select(
-        "column_name", "data_type", file_count.alias("file_count"), "row_count", "null_count", "distinct_count"
-    )
+    name, file_count = (F.element_at(F.lit(list(of)), F.col("position")) for of in zip(*detected.file_counts.items()))
+    described = count_values(loaded).withColumns({"column_name": name, "file_count": file_count.cast("bigint")})
+    return described.select("column_name", "data_type", "file_count", "row_count", "null_count", "distinct_count")
 
 
 def csv_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:

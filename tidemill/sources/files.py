@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tidemill.errors import SourceUnavailable
 from tidemill.functions.values import column, parse_as
 from tidemill.operators.frames import union_all
 from tidemill.scratch import materialize
-from tidemill.sources import storage
+from tidemill.sources import buckets, storage
 from tidemill.sources.delimited import read_by_header, with_header
 
 FORMATS = ("csv", "json", "parquet", "orc")
@@ -27,7 +28,7 @@ MAX_COLUMNS = 10_000
 
 @dataclass(frozen=True)
 class DetectedRows:
-    """Typed rows, and for each column the number of files whose header has it."""
+    """Typed rows, and for each column in order, its exact name in headers and the number of files that have it."""
 
     rows: DataFrame
     file_counts: Mapping[str, int]
@@ -47,7 +48,8 @@ def detect_types(texts: DataFrame) -> DataFrame:
 def read_headed_files(files: DataFrame, delimiter: str = ",") -> DetectedRows:
     """Stack a listing of headed CSV files by column name, and type the columns from all values in all files.
 
-    Columns come in the order in which files usually have them.
+    Columns come in the order in which files usually have them. Names match exactly, but a table cannot hold two that
+    differ only in case, so the later of ``region`` and ``Region`` is called ``Region_2``.
     """
     files = with_header(files, delimiter)
     names = files.select(F.posexplode(F.array_distinct("header")).alias("at", "name"))
@@ -57,8 +59,18 @@ def read_headed_files(files: DataFrame, delimiter: str = ",") -> DetectedRows:
         raise SourceUnavailable("none of the files is readable")
     if len(file_counts) > MAX_COLUMNS:
         raise ValueError(f"the files' first lines hold over {MAX_COLUMNS} different names")
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in file_counts])
-    return DetectedRows(detect_types(materialize(read_by_header(files, as_text, delimiter=delimiter))), file_counts)
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in _storable_names(file_counts)])
+    texts = read_by_header(files, as_text, delimiter=delimiter, header_names=list(file_counts))
+    return DetectedRows(detect_types(materialize(texts)), file_counts)
+
+
+def _storable_names(names: Iterable[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        options = (f"{name}_{number}" if number > 1 else name for number in itertools.count(1))
+        chosen = next(option for option in options if option and option.lower() not in taken)
+        taken[chosen.lower()] = chosen
+    return list(taken.values())
 
 
 def read_files(spark: SparkSession, folders: Sequence[str], file_format: str = "csv") -> DataFrame:
@@ -72,5 +84,5 @@ def read_files(spark: SparkSession, folders: Sequence[str], file_format: str = "
     if not present:
         raise SourceUnavailable(f"none of {list(folders)} exists")
     if file_format == "csv":
-        return read_headed_files(union_all(storage.read_objects(spark, folder) for folder in present)).rows
+        return read_headed_files(union_all(buckets.read_objects(spark, folder) for folder in present)).rows
     return spark.read.load(present, file_format, recursiveFileLookup=True, mergeSchema=True, ignoreMissingFiles=True)

@@ -5,14 +5,12 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.scratch import unique_name
 from tidemill.session import locate
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, which may be a glob."""
@@ -74,31 +72,3 @@ def read_text(spark: SparkSession, path: str) -> str:
 def file_path() -> Column:
     """The path of the file that a row was read from. A filter on it skips files before they are opened."""
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root`` as a bucket listing: object_name, size_bytes, created_at, content and path.
-
-    Files are opened only by queries that use ``content``, which holds at most 2 GB. Spark does not list empty files,
-    nor names that start with an underscore or a dot; use the store's inventory table where those count.
-    """
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return files.select(*_object_columns(spark, root), file_path().alias("path"))
-
-
-def watch_objects(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_objects`, as a stream that delivers each file once, when it has landed."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark passes over files that are dated over a week before the newest, but late files count too.
-    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return files.select(_object_columns(spark, root))
-
-
-def _object_columns(spark: SparkSession, root: str) -> list[Column]:
-    name_starts_at = len(qualified(spark, root).rstrip("/")) + 2
-    return [
-        F.substr(file_path(), F.lit(name_starts_at)).alias("object_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("created_at"),
-        F.col("content").cast("string").alias("content"),
-    ]
