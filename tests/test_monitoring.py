@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, at, rows_of, sample, table
-from tidemill.jobs.alerting import run_policy
+from tidemill.jobs.alerting import run_policies
 from tidemill.monitoring import notifications, rollups, series, statistics
 from tidemill.monitoring.policies import Condition, Policy
 from tidemill.monitoring.rollups import Rollup
@@ -128,16 +128,19 @@ def test_a_policy_writes_its_holds_incidents_and_outbox(spark, store):
     rows = [sample("up", 60 * minute, 0.0, environment="qa") for minute in down]
     rows += [sample("up", 0, 0.0, deployment="brief"), sample("up", 60, 1.0, deployment="brief")]
     condition = Condition(Rollup("down", Selector("up"), "mean", 60, "min"), Threshold("<", 1, hold=60))
-    holding = run_policy(table(spark, "metric_samples", rows), Policy("p", [condition], close_after=7200), store)
+    rows.append(sample("other", 60 * 400, 1.0, environment="dev"))
+    policy = Policy("p", [condition], close_after=7200)
+    holding = run_policies(table(spark, "metric_samples", rows), [policy], store)["firings"]
     assert rows_of(holding, "window_start") == [(at(minutes=minute),) for minute in [*range(1, 70), 72, 301, 302]]
 
     def minutes(name: str, *columns: str) -> list[tuple]:
         return [tuple((t - START).seconds // 60 for t in row) for row in rows_of(store.table(name).read(), *columns)]
 
-    assert minutes("p_holds", "opened_at", "held_until") == [(1, 70), (72, 73), (301, 303)]
-    assert minutes("p_incidents", "opened_at", "closed_at") == [(1, 193), (301, 423)]
-    assert minutes("p_outbox", "notified_at") == [(2,), (2,), (62,), (62,), (302,), (302,)]
-    assert set(rows_of(store.table("p_outbox").read(), "channel", "severity")) == {
+    assert minutes("holds", "event_at") == [(minute,) for minute in [*range(2, 71), 73, 302, 303]]
+    assert minutes("incidents", "event_at", "closed_at") == [(2, 193), (302, 423)]
+    assert rows_of(store.table("incidents").read(), "firings") == [(2,), (70,)]
+    assert minutes("outbox", "event_at") == [(2,), (2,), (62,), (62,), (302,), (302,)]
+    assert set(rows_of(store.table("outbox").read(), "channel", "severity")) == {
         ("email", "WARNING"),
         ("chat_qa", "WARNING"),
     }

@@ -1,34 +1,56 @@
-"""Evaluating an alert policy over stored samples, through to its incidents and outbox."""
+"""Evaluating alert policies over stored samples, through to their incidents and outbox."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.clock import plus_seconds
 from tidemill.monitoring.notifications import DEFAULT_ROUTING, Routing, route
-from tidemill.monitoring.policies import Policy, deployment_environments, holding_conditions, merge_windows
-from tidemill.operators.frames import any_of
+from tidemill.monitoring.policies import Policy, deployment_environments, policy_firings
+from tidemill.operators.frames import union_all
+from tidemill.operators.sessions import chain_spans
 from tidemill.operators.throttle import throttle_grid
 from tidemill.sources.tables import Namespace
 
+SUBJECT = ["policy", "deployment"]
+
 
-def run_policy(samples: DataFrame, policy: Policy, store: Namespace, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
-    """Write four tables named after the policy, and return the first.
+def run_policies(
+    samples: DataFrame, policies: Sequence[Policy], store: Namespace, routing: Routing = DEFAULT_ROUTING
+) -> dict[str, DataFrame]:
+    """Replace four tables of ``store`` together, and return their rows by name. Nothing is sent.
 
-    ``_conditions`` has each window in which a condition holds, ``_holds`` the stretches in which any does,
-    ``_incidents`` those stretches joined across quiet times, and ``_outbox`` the rate-limited, routed notifications.
-    A notification is due when a holding window ends, because only then is its value known.
+    ``firings`` has each window in which a condition holds. It counts at its end, because only then is its value known.
+    ``holds`` has each time ``event_at`` at which a policy holds for a deployment, ``incidents`` the chains of holds
+    that no quiet time divides, and ``outbox`` the holds that pass the rate limit, once for each channel.
     """
-    holding = store.table(f"{policy.name}_conditions").replace(holding_conditions(samples, policy.conditions))
-    incidents = merge_windows(holding, policy.close_after)
-    due = holding.withColumnRenamed("window_end", "notified_at")
-    kept = throttle_grid(due, ["deployment"], "notified_at", policy.notify_every)
-    watched = samples.where(any_of(condition.rollup.series.matches() for condition in policy.conditions))
-    outputs = {
-        "holds": merge_windows(holding, 0),
-        "incidents": incidents.withColumn("closed_at", plus_seconds(F.col("held_until"), policy.close_after)),
-        "outbox": route(kept.join(deployment_environments(watched), "deployment"), routing),
-    }
-    store.replace_all({f"{policy.name}_{name}": rows for name, rows in outputs.items()})
-    return holding
+    staged = {"firings": store.table("firings").stage(policy_firings(samples, policies))}
+    per_time = staged["firings"].rows.groupBy(*SUBJECT, F.col("window_end").alias("event_at"))
+    counted = per_time.agg(F.count("*").alias("firings"))
+    staged["holds"] = store.table("holds").stage(counted.join(deployment_environments(samples), "deployment"))
+    holds = staged["holds"].rows
+    outbox = route(_due(holds, policies), routing)
+    staged |= store.stage_all({"incidents": _incidents(holds, policies), "outbox": outbox})
+    store.publish_all(staged)
+    return {name: contents.rows for name, contents in staged.items()}
+
+
+def _incidents(holds: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    quiet = F.coalesce(*[F.when(F.col("policy") == policy.name, policy.close_after) for policy in policies])
+    chained = chain_spans(holds, SUBJECT, "event_at", "event_at", quiet)
+    incidents = chained.groupBy(*SUBJECT, "environment", "opened_at").agg(
+        F.sum("firings").alias("firings"), plus_seconds(F.max("event_at"), quiet).alias("closed_at")
+    )
+    return incidents.withColumnRenamed("opened_at", "event_at")
+
+
+def _due(holds: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    def with_period(period: int) -> DataFrame:
+        names = [policy.name for policy in policies if policy.notify_every == period]
+        return throttle_grid(holds.where(F.col("policy").isin(names)), SUBJECT, "event_at", period)
+
+    kept = union_all(map(with_period, {policy.notify_every for policy in policies}))
+    return holds.join(kept, [*SUBJECT, "event_at"], "left_semi")

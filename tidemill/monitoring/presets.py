@@ -76,7 +76,7 @@ ENVIRONMENT_RULES = (
 ALL_RULES = HEALTH_RULES + PERFORMANCE_RULES + WORKFLOW_RULES + RESOURCE_RULES + ENVIRONMENT_RULES
 
 HEALTH_POLICY = Policy(
-    "platform_health",
+    "health_policy",
     (
         Condition(Rollup("environment_healthy", HEALTHY, "mean", 60, "min"), Threshold("<", 1, hold=60)),
         Condition(Rollup("webserver_health", WEBSERVER, "mean", 60, "min"), Threshold("<", 1, hold=180)),
@@ -97,7 +97,7 @@ HEALTH_POLICY = Policy(
 )
 
 WORKFLOW_FAILURE_POLICY = Policy(
-    "workflow_failure",
+    "workflow_failure_policy",
     (
         Condition(
             Rollup("critical_failure", CRITICAL_RUN_FAILURES, "delta", 60, "sum", PER_WORKFLOW), Threshold(">", 0)
@@ -111,7 +111,7 @@ WORKFLOW_FAILURE_POLICY = Policy(
 )
 
 TASK_DURATION_POLICY = Policy(
-    "slow_tasks",
+    "task_duration_policy",
     (
         Condition(
             Rollup("critical_duration", CRITICAL_TASK_TIME, "p95", 300, "mean", PER_TASK), Threshold(">", 900, hold=300)
@@ -138,6 +138,7 @@ LIVE_THRESHOLDS = {
 
 LOWEST = float("-inf")
 SUCCESS_BANDS = {LOWEST: "red", 95: "yellow", 99: "green"}
+UPTIME_BANDS = {LOWEST: "red", 99: "yellow", 99.9: "green"}
 
 
 def overview_panels(window: int = 5 * MINUTE) -> list[Rollup]:
@@ -158,7 +159,7 @@ def availability_panels(uptime_window: int = DAY, pod_window: int = 5 * MINUTE)
         Rollup("environment_uptime", HEALTHY, "mean", uptime_window, "mean", bands=bands),
         Rollup("webserver_uptime", WEBSERVER, "mean", uptime_window, "mean", bands=bands),
         Rollup("database_uptime", DATABASE, "mean", uptime_window, "mean", bands=bands),
-        Rollup("pods", CPU, "mean", pod_window, "count", PER_COMPONENT),
+        Rollup("pods", CPU, "mean", pod_window, "instances", PER_COMPONENT),
     ]
 
 

@@ -79,17 +79,22 @@ def clean(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite(F.col("value"))).groupBy("ts", *LABELS).agg(F.max("value").alias("value"))
 
 
+def with_previous(samples: DataFrame) -> DataFrame:
+    """Clean samples with their ``hour``, and the ``previous`` value of their series."""
+    hourly = clean(samples).withColumn("hour", cell_of(F.col("ts"), HOUR))
+    return carry_forward(hourly, LABELS, ["hour", "ts"], F.col("value"), "previous")
+
+
 def with_steps(samples: DataFrame) -> DataFrame:
     """Clean samples with their ``hour``, and their ``change`` and ``step`` from the series' previous sample.
 
     A change is signed. A step is a counter's growth: a counter that drops has restarted, and has grown by its whole
     value. Both are 0 for a series' first sample.
     """
-    hourly = clean(samples).withColumn("hour", cell_of(F.col("ts"), HOUR))
     value = F.col("value")
     change = value - F.coalesce("previous", value)
-    lagged = carry_forward(hourly, LABELS, ["hour", "ts"], value, "previous")
-    return lagged.withColumns({"change": change, "step": F.when(change < 0, value).otherwise(change)}).drop("previous")
+    step = F.when(change < 0, value).otherwise(change)
+    return with_previous(samples).withColumns({"change": change, "step": step}).drop("previous")
 
 
 def align_gauges(samples: DataFrame, window: int) -> DataFrame:

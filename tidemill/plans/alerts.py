@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemill.jobs.alerting import run_policy
+from tidemill.jobs.alerting import run_policies
 from tidemill.monitoring import notifications, presets
 from tidemill.monitoring.policies import Policy
 from tidemill.monitoring.rules import Rule, alert_states, fired_alerts
 from tidemill.monitoring.series import LABELS
+from tidemill.operators.frames import union_all
 from tidemill.sources.datasets import load
 from tidemill.sources.tables import Namespace
 
@@ -21,9 +23,13 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
     return Namespace.scratch(rows.sparkSession, "alerting").table(name).replace(rows)
 
 
+def _run_policies(spark: SparkSession, data_dir: str, policies: Sequence[Policy]) -> dict[str, DataFrame]:
+    return run_policies(load(spark, data_dir, "metric_samples"), policies, Namespace.scratch(spark, "alerting"))
+
+
 def _replay_policy(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    holding = run_policy(load(spark, data_dir, "metric_samples"), policy, Namespace.scratch(spark, "alerting"))
-    return holding.select("deployment", "condition_name", "window_start", "firing_groups")
+    firings = _run_policies(spark, data_dir, [policy])["firings"]
+    return firings.select("deployment", "condition_name", "window_start", "firing_groups")
 
 
 def _replay_rules(spark: SparkSession, data_dir: str, rules: Sequence[Rule]) -> DataFrame:
@@ -45,6 +51,16 @@ def task_duration_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_policy(spark, data_dir, presets.TASK_DURATION_POLICY)
 
 
+def policy_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holds, incidents and routed notifications of the three alert policies, as one log."""
+    tables = _run_policies(spark, data_dir, presets.ALL_POLICIES)
+    kinds = {"hold": "holds", "incident": "incidents", "notification": "outbox"}
+    log = union_all(tables[name].withColumn("kind", F.lit(kind)) for kind, name in kinds.items())
+    return log.select(
+        "kind", "policy", "deployment", "event_at", "channel", "environment", "firings", "closed_at", "severity"
+    )
+
+
 def health_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the health rules fired."""
     return _replay_rules(spark, data_dir, presets.HEALTH_RULES).select(*LABELS, "severity", *TIMES)

@@ -56,6 +56,45 @@ TASK_DURATION_POLICY = _together(
     _condition("queue_time", "task_queued_seconds", 300, "avg(p95)", "> 300", 300, ", dag_id, task_id"),
 )
 
+_CHANNELS = """unnest(CASE environment WHEN 'dev' THEN ['email', 'chat_dev'] WHEN 'qa' THEN ['email', 'chat_qa']
+                       WHEN 'prod' THEN ['email', 'chat_prod', 'pager'] ELSE ['email', 'chat', 'pager'] END)"""
+
+POLICY_OUTBOX = f"""
+    WITH RECURSIVE fired AS (
+        SELECT 'health_policy' AS policy, * FROM ({HEALTH_POLICY})
+        UNION ALL SELECT 'workflow_failure_policy', * FROM ({WORKFLOW_FAILURE_POLICY})
+        UNION ALL SELECT 'task_duration_policy', * FROM ({TASK_DURATION_POLICY})
+    ), tiers AS (
+        SELECT deployment, first(environment ORDER BY ts, environment) AS environment FROM metric_samples GROUP BY 1
+    ), holds AS MATERIALIZED (
+        SELECT policy, deployment, environment, count(*) AS firings, window_start + to_seconds(CASE
+                   WHEN regexp_matches(condition_name, 'health|heartbeat|critical_failure') THEN 60
+                   WHEN condition_name IN ('high_failure_rate', 'duration_trend') THEN 3600
+                   WHEN condition_name = 'repeated_failures' THEN 86400 ELSE 300 END) AS event_at
+        FROM fired JOIN tiers USING (deployment) GROUP BY ALL
+    ), chained AS (
+        SELECT *, max(opening) OVER (PARTITION BY policy, deployment ORDER BY event_at) AS opened_at
+        FROM (SELECT *, if(event_at <= lag(event_at) OVER (PARTITION BY policy, deployment ORDER BY event_at)
+                                       + INTERVAL 24 HOUR, NULL, event_at) AS opening FROM holds)
+    ), kept AS (
+        SELECT policy, deployment, min(event_at) AS event_at FROM holds GROUP BY ALL
+        UNION ALL
+        SELECT policy, deployment, min(h.event_at) FROM kept k JOIN holds h USING (policy, deployment)
+        WHERE h.event_at >= k.event_at + INTERVAL 1 HOUR GROUP BY ALL
+    )
+    SELECT 'hold' AS kind, policy, deployment, event_at, NULL AS channel, environment, firings, NULL AS closed_at,
+           NULL AS severity
+    FROM holds
+    UNION ALL
+    SELECT 'incident', policy, deployment, opened_at, NULL, environment, sum(firings)::BIGINT,
+           max(event_at) + INTERVAL 24 HOUR, NULL
+    FROM chained GROUP BY policy, deployment, opened_at, environment
+    UNION ALL
+    SELECT 'notification', policy, deployment, event_at, {_CHANNELS}, environment, firings, NULL,
+           if(environment IN ('dev', 'qa'), 'WARNING', 'CRITICAL')
+    FROM holds SEMI JOIN kept USING (policy, deployment, event_at)
+"""
+
 _LATEST = "arg_max(value, micros)"
 
 
@@ -145,7 +184,7 @@ TASK_ALERT_RECORDS = """
        OR event_type = 'success' AND e.dag_id IN (SELECT dag_id FROM dags WHERE success_alerts)
 """
 
-NOTIFICATION_OUTBOX = """
+NOTIFICATION_OUTBOX = f"""
     WITH RECURSIVE failures AS MATERIALIZED (
         SELECT *, dense_rank() OVER (ORDER BY environment, dag_id) AS source,
                row_number() OVER (PARTITION BY environment, dag_id ORDER BY event_time, event_id) AS place
@@ -157,9 +196,7 @@ NOTIFICATION_OUTBOX = """
                if(event_time >= kept_at + INTERVAL 1 HOUR, event_time, kept_at)
         FROM walk w JOIN failures f ON f.source = w.source AND f.place = w.place + 1
     )
-    SELECT event_id,
-           unnest(CASE environment WHEN 'dev' THEN ['email', 'chat_dev'] WHEN 'qa' THEN ['email', 'chat_qa']
-                       WHEN 'prod' THEN ['email', 'chat_prod', 'pager'] ELSE ['email', 'chat', 'pager'] END) AS channel,
+    SELECT event_id, {_CHANNELS} AS channel,
            environment, dag_id, event_time, if(environment IN ('dev', 'qa'), 'WARNING', 'CRITICAL') AS severity,
            suppressed
     FROM failures JOIN (SELECT kept_id AS event_id, count(*) - 1 AS suppressed FROM walk GROUP BY ALL) USING (event_id)
