@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -13,7 +14,7 @@ from tidemill.monitoring.policies import Condition, Policy, holding_conditions
 from tidemill.monitoring.rollups import Rollup
 from tidemill.monitoring.rules import Rule, Threshold, alert_states
 from tidemill.monitoring.series import Selector
-from tidemill.sources import storage
+from tidemill.sources import buckets, storage
 from tidemill.sources.datasets import schema_of
 from tidemill.streaming import alerts, ingest
 from tidemill.streaming.changes import ChangeFeed
@@ -42,18 +43,21 @@ def test_each_file_is_ingested_once_however_late(spark, store, tmp_path):
     folder.mkdir(parents=True)
 
     def catch_up() -> list[tuple]:
-        files = storage.watch_objects(spark, str(tmp_path / "bucket"), files_per_batch=1)
+        files = buckets.watch_objects(spark, str(tmp_path / "bucket"), files_per_batch=2)
         ingest.ingest_dropped_files(files, target, str(tmp_path / "progress")).awaitTermination()
         return [(name[-5:], key) for name, key in rows_of(target.read(), "object_name", "id")]
 
     (folder / "a.csv").write_text("ID,Status\n1,ok\n1,ok\n2,\n")
     (folder / "b.csv").write_text("id\n3")
+    (folder / "bad.csv").write_text("Date Col,date_col\n1,2")
     (tmp_path / "bucket/other.csv").write_text("id\n9")
     assert catch_up() == [("a.csv", 1), ("a.csv", 1), ("b.csv", 3)]
     (folder / "c.csv").write_text("status,id\nok,4")
     month_earlier = (folder / "a.csv").stat().st_mtime - 30 * 86400
     os.utime(folder / "c.csv", (month_earlier, month_earlier))
     assert catch_up() == catch_up() == [("a.csv", 1), ("a.csv", 1), ("b.csv", 3), ("c.csv", 4)]
+    ((name, reason),) = rows_of(store.table("synced_set_aside").read(), "object_name", "reason")
+    assert name.endswith("bad.csv") and "collide" in reason
 
 
 def test_rollups_wait_for_stragglers_and_then_forget(store, feed):
@@ -104,8 +108,7 @@ def test_a_straggler_unites_two_incidents(store, feed):
     ]
 
 
-@pytest.mark.parametrize("merge_at", [0.01, 1000])
-def test_old_changes_neither_overwrite_nor_revive(spark, store, feed, merge_at):
+def test_old_changes_neither_overwrite_nor_revive(spark, store, feed):
     target = store.table("bookings")
     target.replace(table(spark, "etl_source", [dict(id=n, note="stored") for n in (1, 2, 3)]))
 
@@ -114,25 +117,40 @@ def test_old_changes_neither_overwrite_nor_revive(spark, store, feed, merge_at):
 
     newer = changes((10, "update", 1), (11, "delete", 2), (12, "delete", 4), (13, "delete", 5), (14, "merge", 3))
     older = changes((1, "delete", 1), (2, "update", 2), (3, "insert", 4), (20, "insert", 5))
-    follower = ChangeFeed(target, ["id"], merge_at)
-    for delivery in (newer, older, newer, older):
-        feed("source_changes", delivery, follower.follow)
+    for delivery, buckets_now in ((newer, 4), (older, 2), (newer, 2), (older, 2)):
+        feed("source_changes", delivery, ChangeFeed(target, ["id"], buckets_now).follow)
     expected = [(1, "10", 10), (3, "stored", None), (5, "20", 20)]
-    assert rows_of(follower.current(), "id", "note", "last_change_seq") == expected
-    assert rows_of(target.read(), "id") == ([(1,), (3,), (5,)] if merge_at < 1 else [(1,), (2,), (3,)])
-    follower.merge()
     assert rows_of(target.read(), "id", "note", "last_change_seq") == expected
 
 
-def test_a_running_feed_discards_only_its_own_old_versions(spark, store, tmp_path):
-    target = store.table("bookings")
-    original = target.replace(table(spark, "etl_source", [dict(id=0)]))
-    for key in (1, 2):
-        delivery = table(spark, "source_changes", [dict(change_seq=key, op="insert", id=key)])
-        delivery.write.parquet(str(tmp_path / "feed"), mode="append")
-    stream = spark.readStream.schema(delivery.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
-    ChangeFeed(target, ["id"], versions_kept=1).follow(stream, str(tmp_path / "progress")).awaitTermination()
-    assert (original.count(), target.count(), len(os.listdir(f"{store.location}/bookings.versions"))) == (1, 3, 2)
+def test_one_change_reaches_a_large_table_at_once_and_rewrites_only_its_bucket(spark, store):
+    target = store.table("numbers")
+    original = target.replace(spark.range(100_000).withColumn("note", F.lit("stored")))
+    follower, files = ChangeFeed(target, ["id"], buckets=8, versions_kept=1), []
+    for sequence in (1, 2, 3):
+        change = dict(change_seq=sequence, op="update", id=7, note=str(sequence))
+        follower.take(table(spark, "source_changes", [change]))
+        assert rows_of(target.read().where("id = 7"), "note") == [(str(sequence),)]
+        files.append(set(rows_of(target.read().select("_metadata.file_path").distinct())))
+    assert [len(after - before) for before, after in zip(files, files[1:])] == [1, 1] and len(files[-1]) == 8
+    assert original.count() == target.count() == 100_000
+    assert len(os.listdir(f"{store.location}/numbers.versions")) == 3
+
+
+def test_the_suite_remembers_silent_counters_and_ignores_the_clock_of_discarded_rows(spark, store, feed, tmp_path):
+    rule = Rule("evicted", Selector("evictions"), "increase", Threshold(">", 0), range=3_600)
+    later = 32 * 86_400
+
+    def deliver(*rows: dict) -> None:
+        feed("metric_samples", list(rows), lambda stream, folder: AlertSuite([rule], []).start(stream, store, folder))
+
+    steady = [sample("evictions", second, 1.0) for second in range(0, 3_000, 30)]
+    deliver(*steady, sample("unrelated", 400 * 86_400, 1.0), sample(CLOCK_MARK, 3_600, None))
+    deliver(sample(CLOCK_MARK, later - 900, None))
+    carried, _ = json.loads((tmp_path / "progress/receipts/1").read_text())
+    assert spark.read.parquet(f"{carried}/history").count() == 1
+    deliver(sample("evictions", later, 5.0), sample(CLOCK_MARK, later + 9_000, None))
+    assert rows_of(store.table("outbox").read().where("channel = 'email'"), "notified_at") == [(at(later),)]
 
 
 def test_the_live_suite_agrees_with_a_replay(spark, store, feed, monkeypatch):

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.jobs import sync
 from tidemill.operators.inventory import list_objects
+from tidemill.session import run_together
+from tidemill.sources.delimited import header_problem, with_header
 from tidemill.sources.tables import Table
-from tidemill.streaming.feeds import append_to
+from tidemill.streaming.feeds import scheduled, write_batch
 
 
 def ingest_dropped_files(
     objects: DataFrame, target: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Standardise each sync file once, however late it lands, and append its records with their ``object_name``.
+    """Standardise each sync file once, however late it lands, and add its records with ``object_name`` and ``batch``.
 
-    ``objects`` is a stream of bucket objects, such as :func:`tidemill.sources.storage.watch_objects` gives.
+    ``objects`` is a stream of bucket objects, such as :func:`tidemill.sources.buckets.watch_objects` gives. A file
+    whose header cannot be bound is listed with its ``reason`` in the table ``<target>_set_aside``, and the stream goes
+    on.
     """
-    records = sync.read_dropped(list_objects(objects, sync.DROP_ROOT), keep=["object_name"])
-    return append_to(sync.standardize(records), target, checkpoint, every)
+    set_aside = target.namespace.table(f"{target.short_name}_set_aside")
+
+    def take(batch: DataFrame, number: int) -> None:
+        files = with_header(batch).withColumn("reason", header_problem(F.col("header")))
+        records = sync.standardize(sync.read_dropped(files.where("reason IS NULL"), keep=["object_name"]))
+        refused = files.where("reason IS NOT NULL").select("object_name", "reason")
+        writes = [lambda: write_batch(target, records, number), lambda: write_batch(set_aside, refused, number)]
+        run_together(target.spark, writes)
+
+    return scheduled(list_objects(objects, sync.DROP_ROOT).writeStream.foreachBatch(take), checkpoint, every).start()
