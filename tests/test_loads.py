@@ -14,7 +14,7 @@ from tidemill.jobs.delivery import Destinations
 from tidemill.operators import cleaning
 from tidemill.operators.frames import summary_frame
 from tidemill.operators.reports import NO_DATA
-from tidemill.sources import exports
+from tidemill.sources import buckets, exports
 from tidemill.sources.jdbc import Database, DatabaseTable
 from tidemill.sources.tables import Table
 
@@ -74,8 +74,8 @@ def test_daily_load_falls_back_only_without_files(spark, bookings, destinations)
 
 def test_a_mismatch_is_reported_not_raised(spark, bookings, destinations, store):
     class LeakyTable(Table):
-        def replace(self, rows):
-            return super().replace(rows.limit(0))
+        def stage(self, rows):
+            return super().stage(rows.limit(0))
 
     leaky = replace(destinations, relational=LeakyTable(store, "leaky"))
     report = daily_load.run_daily_load(TWO, bucket(spark, {}), bookings, leaky)
@@ -117,6 +117,52 @@ def test_daily_loads_and_backfills_can_share_their_destinations(spark, bookings,
     assert exported == {"backfill", "bookings_20240301_000000"}
 
 
+@pytest.mark.parametrize("failing", ["stage", "publishing", "commit", "export"])
+def test_a_failing_sink_leaves_both_tables_and_the_reconciliation(spark, bookings, destinations, monkeypatch, failing):
+    if failing == "commit":
+        destinations = replace(destinations, relational=Database.embedded(spark).scratch_table("loaded"))
+    daily_load.run_daily_load(ONE, bucket(spark, {}), bookings, destinations, now=at())
+    destinations.reconciliation.replace(spark.range(1, 2))
+    if failing == "export":
+        monkeypatch.setattr(exports, "write_csv", lambda *arguments: 1 / 0)
+    elif failing == "commit":
+        monkeypatch.setattr(DatabaseTable, "create", lambda *arguments: 1 / 0)
+    else:
+        works = getattr(Table, failing)
+        monkeypatch.setattr(Table, failing, lambda t, rows: 1 / 0 if t == destinations.relational else works(t, rows))
+    with pytest.raises(ZeroDivisionError):
+        daily_load.run_daily_load(TWO, bucket(spark, {}), bookings, destinations, now=at(1))
+    for kept in (destinations.warehouse, destinations.relational, destinations.reconciliation):
+        assert rows_of(kept.read(), "id") == [(1,)]
+
+
+def test_every_file_of_a_real_folder_counts(spark, bookings, tmp_path):
+    for name, content in {"01/a.csv": "id\n7", "01/_b.csv": "id\n8", "02/empty.csv": ""}.items():
+        (tmp_path / "raw/2024/03" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw/2024/03" / name).write_text(content)
+    objects = buckets.read_objects(spark, str(tmp_path))
+    days = [daily_load.extract_day(day, objects, bookings) for day in (ONE, TWO)]
+    assert [(day.source, rows_of(day.rows, "id")) for day in days] == [("files", [(7,), (8,)]), ("files", [])]
+
+
+def test_loads_ask_a_database_for_their_days_only(spark, bookings):
+    database, no_files = Database.embedded(spark), bucket(spark, {})
+    booked, synced = database.scratch_table("bookings"), database.scratch_table("synced")
+    booked.append(bookings.drop("revenue"))
+    times = enumerate([at(-0.000001), at(), at(days=1, seconds=-0.000001), at(days=1), None])
+    synced.append(summary_frame(spark, times, "ID long, `Date Column` timestamp"))
+    day = daily_load.extract_day(TWO, no_files, booked).rows
+    assert rows_of(day, "id", "region") == [(2, None)]
+    assert rows_of(booked.read_days("data_date", TWO, date.max), "id") == [(2,), (3,)]
+    assert rows_of(synced.read_days("Date Column", ONE, ONE), "ID") == [(1,), (2,)]
+    assert rows_of(sync.extract_day(ONE, synced, no_files).rows, "id") == [(1,), (2,)]
+
+    unreachable = Database(spark, "jdbc:derby:no_such_database").table("bookings")
+    with pytest.raises(SourceUnavailable):
+        daily_load.extract_day(TWO, no_files, unreachable)
+    assert sync.extract_day(ONE, unreachable, bucket(spark, {"source/data/2024/03/01/a": "id\n9"})).source == "files"
+
+
 def test_sync_prefers_the_database_even_without_rows(spark, destinations):
     rows = [(1, at(), "ok"), (1, at(), "ok"), (2, at(), "NA"), (3, at(-0.000001), "ok"), (4, at(days=1), "ok")]
     source = summary_frame(spark, rows, "ID long, `Date Column` timestamp, Status string")

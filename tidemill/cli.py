@@ -10,14 +10,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.errors import TidemillError
+from tidemill.errors import SourceUnavailable, TidemillError
 from tidemill.jobs import daily_load, reporting, settings, snapshots, sync
 from tidemill.jobs.delivery import Destinations
 from tidemill.operators.reports import REPORT_TYPES
 from tidemill.plans import all_plans
 from tidemill.session import create_session
+from tidemill.sources.buckets import read_objects
 from tidemill.sources.datasets import load
-from tidemill.sources.storage import read_objects
+from tidemill.sources.jdbc import Database, DatabaseTable
 from tidemill.sources.tables import Namespace
 
 Arguments = argparse.Namespace
@@ -31,6 +32,19 @@ def _objects(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_objects(spark, arguments.bucket) if arguments.bucket else load(spark, arguments.data, "bucket_objects")
 
 
+def _source_table(spark: SparkSession, arguments: Arguments) -> DatabaseTable | None:
+    if not arguments.source_table:
+        return None
+    database = Database.from_settings(spark, "spark.tidemill.source.jdbc.url") or Database.from_settings(spark)
+    if not database:
+        raise SourceUnavailable("--source-table needs the setting spark.tidemill.source.jdbc.url")
+    return database.table(arguments.source_table)
+
+
+def _bookings(spark: SparkSession, arguments: Arguments) -> DataFrame | DatabaseTable:
+    return _source_table(spark, arguments) or load(spark, arguments.data, "etl_source")
+
+
 def _destinations(spark: SparkSession, arguments: Arguments) -> Destinations:
     return Destinations.named(_store(spark, arguments), arguments.table, arguments.export_root)
 
@@ -56,14 +70,14 @@ def run_plan(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run_daily_load(spark: SparkSession, arguments: Arguments) -> bool:
     """Load one day of bookings."""
-    database, destinations = load(spark, arguments.data, "etl_source"), _destinations(spark, arguments)
+    database, destinations = _bookings(spark, arguments), _destinations(spark, arguments)
     print(daily_load.run_daily_load(arguments.date, _objects(spark, arguments), database, destinations))
     return True
 
 
 def run_backfill(spark: SparkSession, arguments: Arguments) -> bool:
     """Load a range of days of bookings."""
-    sources = _objects(spark, arguments), load(spark, arguments.data, "etl_source")
+    sources = _objects(spark, arguments), _bookings(spark, arguments)
     days = daily_load.run_backfill(
         *sources, _destinations(spark, arguments), arguments.first, arguments.last, arguments.resume
     )
@@ -73,8 +87,8 @@ def run_backfill(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run_sync(spark: SparkSession, arguments: Arguments) -> bool:
     """Sync one day."""
-    objects, destinations = _objects(spark, arguments), _destinations(spark, arguments)
-    print(sync.run_sync(arguments.date, lambda: load(spark, arguments.data, "sync_source"), objects, destinations))
+    source = _source_table(spark, arguments) or (lambda: load(spark, arguments.data, "sync_source"))
+    print(sync.run_sync(arguments.date, source, _objects(spark, arguments), _destinations(spark, arguments)))
     return True
 
 
@@ -125,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--table", required=True, help="name of the warehouse table")
     loading.add_argument("--export-root", required=True, help="folder of the dated CSV exports")
     loading.add_argument("--bucket", help="folder of delivered files, to use instead of the bucket listing")
+    loading.add_argument("--source-table", help="database table to read over JDBC, instead of its Parquet copy")
     importing.add_argument("--environment", required=True, choices=settings.ENVIRONMENTS)
     importing.add_argument("--revision", required=True, type=int)
     for flag in ("--force", "--skip-existing", "--dry-run"):

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tidemill.errors import SourceUnavailable
 from tidemill.functions.clock import utc
@@ -17,6 +18,7 @@ from tidemill.operators.inventory import list_objects, measure
 from tidemill.scratch import materialized
 from tidemill.sources.datasets import schema_of
 from tidemill.sources.delimited import ABSENT, read_by_header
+from tidemill.sources.jdbc import DatabaseTable
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,10 @@ DROP_ROOT = "source/data/"
 # What a missing value becomes, by column.
 DEFAULTS = {"numeric_col": 0, "string_col": "", "date_col": "1970-01-01"}
 
+# A table reached over JDBC, or a function that opens a frame, such as a catalog table's ``read``. Either raises
+# ``SourceUnavailable`` if it cannot serve.
+Source = DatabaseTable | Callable[[], DataFrame]
+
 
 def standardize(rows: DataFrame) -> DataFrame:
     """Fill in defaults, read the typed-in day, derive ``calculated_value``, and drop rows without a status."""
@@ -41,10 +47,10 @@ def read_dropped(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return read_by_header(files, schema_of("sync_source"), keep, normalize=True, list_absent=True)
 
 
-def extract_day(run_date: date, open_database: Callable[[], DataFrame], objects: DataFrame) -> Extract:
+def extract_day(run_date: date, database: Source, objects: DataFrame) -> Extract:
     """The day's rows from the database, even if it has none, or from the dropped files if it is unavailable."""
     try:
-        rows = cleaning.normalize_names(open_database())
+        rows = cleaning.normalize_names(_open(database, run_date))
     except SourceUnavailable as error:
         log.warning("falling back to the dropped files: %s", error)
         files = list_objects(objects, dated_prefix(DROP_ROOT, run_date))
@@ -55,15 +61,19 @@ def extract_day(run_date: date, open_database: Callable[[], DataFrame], objects:
     return Extract(run_date, "database", cleaning.null_missing(cleaning.on_day(rows, "date_column", run_date)))
 
 
+def _open(database: Source, run_date: date) -> DataFrame:
+    if not isinstance(database, DatabaseTable):
+        return database()
+    whole = database.read()
+    spelled = dict(zip(cleaning.normalize_names(whole).columns, whole.columns))
+    return database.read_days(spelled["date_column"], run_date, run_date, split_by=spelled["date_column"])
+
+
 def run_sync(
-    run_date: date,
-    open_database: Callable[[], DataFrame],
-    objects: DataFrame,
-    destinations: Destinations,
-    now: datetime | None = None,
+    run_date: date, database: Source, objects: DataFrame, destinations: Destinations, now: datetime | None = None
 ) -> LoadReport:
-    """Sync one day. ``open_database``, such as a table's ``read``, raises ``SourceUnavailable`` if it cannot serve."""
-    extract = extract_day(run_date, open_database, objects)
-    folder = dated_prefix(destinations.export_root, run_date)
-    with materialized(standardize(extract.rows)) as rows:
-        return deliver(rows, extract.rows.count(), extract, destinations, folder, utc(now))
+    """Sync one day. Its source is read once, so the counts agree even if that changes meanwhile."""
+    extract = extract_day(run_date, database, objects)
+    folder, read = dated_prefix(destinations.export_root, run_date), Observation()
+    with materialized(standardize(extract.rows.observe(read, F.count("*").alias("rows")))) as rows:
+        return deliver(rows, read.get["rows"], extract, destinations, folder, utc(now))

@@ -62,6 +62,12 @@ _BOOKING_FIELDS = _bound(
 )
 _FOLDER_DAY = "try_strptime(regexp_extract(object_name, '^raw/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d')::DATE"
 
+DATABASE_BOOKINGS = f"""
+    SELECT data_date AS run_date, * REPLACE (
+        if(isnan(revenue), NULL, revenue) AS revenue, if(isnan(cost), NULL, cost) AS cost,
+        {", ".join(f"{_convert(name, 'VARCHAR')} AS {name}" for name in ("region", "ship_date", "tax_amount", "note"))})
+    FROM etl_source"""
+
 _DAILY_INPUT = f"""{csv_records("raw/")},
     folders AS (
         SELECT {_FOLDER_DAY} AS run_date, count(*) AS file_count, sum(size_bytes)::BIGINT AS source_bytes
@@ -69,26 +75,28 @@ _DAILY_INPUT = f"""{csv_records("raw/")},
     ), extracted AS (
         SELECT {_FOLDER_DAY} AS run_date, {_BOOKING_FIELDS} FROM records
         UNION ALL
-        SELECT data_date, id, data_date, account_id, {_convert("region", "VARCHAR")}, quantity,
-               if(isnan(revenue), NULL, revenue), if(isnan(cost), NULL, cost), {_convert("ship_date", "VARCHAR")},
-               {_convert("tax_amount", "VARCHAR")}, {_convert("note", "VARCHAR")}, updated_at
-        FROM etl_source WHERE data_date NOT IN (SELECT run_date FROM folders)
+        {DATABASE_BOOKINGS} WHERE data_date NOT IN (SELECT run_date FROM folders)
     )"""
 
-DAILY_ETL = f"""
-    WITH {_DAILY_INPUT}, filled AS (
+
+def cleaned_bookings(extracted: str) -> str:
+    """The daily load's output for the 29th of February 2024, given a query of its input."""
+    return f"""
+    WITH filled AS (
         SELECT coalesce(id, 0) AS id, data_date, coalesce(account_id, 0) AS account_id, coalesce(region, '') AS region,
                coalesce(quantity, 0) AS quantity, coalesce(revenue, 0) AS revenue, coalesce(cost, 0) AS cost,
                {_typed_day("ship_date")} AS ship_date,
                CASE WHEN regexp_full_match(tax_amount, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *')
                     THEN try_cast(tax_amount AS DOUBLE) END AS tax_amount,
                coalesce(note, '') AS note, coalesce(updated_at, TIMESTAMPTZ '2024-02-29 00:00:00+00') AS updated_at
-        FROM (SELECT DISTINCT * FROM extracted WHERE run_date = DATE '2024-02-29')
+        FROM (SELECT DISTINCT * FROM ({extracted}) WHERE run_date = DATE '2024-02-29')
     )
     SELECT *, revenue - cost AS profit, (revenue - cost) / nullif(revenue, 0) AS profit_margin,
            DATE '2024-02-29' AS etl_execution_date
-    FROM filled
-"""
+    FROM filled"""
+
+
+DAILY_ETL = cleaned_bookings(f"WITH {_DAILY_INPUT} FROM extracted")
 
 DAILY_ETL_BACKFILL = f"""
     WITH {_DAILY_INPUT}, days AS (
