@@ -6,13 +6,15 @@ import io
 import json
 import urllib.error
 import urllib.request
+from email import message_from_bytes
 from email.message import Message
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, table
+from tests.support import at, bucket, rows_of, table
+from tidemill.functions import documents
 from tidemill.jobs import api
 from tidemill.operators import responses
 from tidemill.operators.frames import summary_frame
@@ -20,6 +22,7 @@ from tidemill.operators.responses import PathCheck, PatternCheck
 from tidemill.plans.api import no_negative_amounts
 from tidemill.sources import http
 from tidemill.sources.http import Reply, RetryPolicy
+from tidemill.sources.tables import Table
 
 NO_SLEEP = RetryPolicy(sleep=False)
 
@@ -78,6 +81,54 @@ def test_a_restart_sends_only_uploads_without_a_receipt(spark, store, tmp_path):
     assert sorted(journal.read_text().split()) == ["1", "1", "3", "3"]
 
 
+def test_a_stopped_publish_keeps_the_receipts_of_its_finished_slices(spark, store, monkeypatch):
+    uploads, receipts = spark.range(60).selectExpr("id AS request_id", "'u' AS url", "'' AS payload"), store.table("r")
+    append = Table.append
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "append", lambda target, rows: 1 / 0 if target.exists() else append(target, rows))
+        api.publish(uploads, lambda *_: Reply(201), receipts)
+    assert 0 < (first_run := receipts.count()) < 60
+    statuses = api.publish(uploads, lambda *_: Reply(202), receipts).groupBy("status_code").count()
+    assert rows_of(statuses) == [(201, first_run), (202, 60 - first_run)]
+
+
+def test_requests_carry_their_own_headers_and_parameters(spark, store):
+    rows = [(1, "https://api.invalid/?a=1#top", {"q": "é &", "none": None}, {"X-Id": "7"}), (2, "u", None, None)]
+    schema = "request_id long, url string, params map<string, string>, headers map<string, string>"
+    requests = summary_frame(spark, rows, schema)
+    stored = api.fetch(requests, lambda sent, _: Reply(200, None, f"{sent['url']} {sent['headers']}"), store.table("r"))
+    assert rows_of(stored, "body") == [("https://api.invalid/?a=1&q=%C3%A9%20%26#top {'X-Id': '7'}",), ("u {}",)]
+
+
+def test_a_form_can_be_read_by_the_standard_library():
+    sent = http.encoded(dict(file_field="doc", file_name="a b.csv", payload=b"\xff\r\n--\n", form_fields=[("k", "é")]))
+    form = message_from_bytes(f"Content-Type: {sent['headers']['Content-Type']}\r\n\r\n".encode() + sent["payload"])
+    parts = [(part.get_filename(), part.get_payload(decode=True)) for part in form.get_payload()]
+    assert parts == [(None, "é".encode()), ("a b.csv", b"\xff\r\n--\n")]
+
+
+def test_files_are_retried_whole_and_failures_stop_no_others(spark, store):
+    def flaky(request, attempt):
+        return Reply(503) if attempt == 1 or request["file_name"] == "down" else http.echo_transport(request, attempt)
+
+    awkward = 'a "b"\r\n%22\\ 雾.csv'
+    files = bucket(spark, {f"in/{awkward}": "é\r\n", "down": "x", "empty": "", "gone": None})
+    receipts = api.upload_files(files, flaky, store.table("receipts"), "https://api.invalid/", "doc", NO_SLEEP)
+    arrived = receipts.withColumn("file", F.from_json("body", http.ECHO_SCHEMA)["files"]["doc"])
+    assert rows_of(arrived, "outcome", "attempts", "file.name", "file.bytes") == [
+        ("delivered", 2, awkward, 4),
+        ("delivered", 2, "empty", 0),
+        ("failed", 3, None, None),
+        ("missing_file", 0, None, None),
+    ]
+
+
+def test_json_too_large_to_parse_is_not_passed_off_as_other_text(spark):
+    body = F.concat(F.lit('{"status": "ready", "x": "'), F.repeat(F.col("id").cast("string"), 20_100_000), F.lit('"}'))
+    with pytest.raises(Exception, match="too large to parse"):
+        spark.range(1).select(documents.parse_json(body).isNull()).collect()
+
+
 def test_web_transport_turns_error_statuses_into_replies(monkeypatch):
     def urlopen(request, timeout):
         assert (request.method, request.data, request.get_header("Idempotency-key")) == ("POST", b"x", "7")
@@ -145,14 +196,14 @@ def test_a_check_can_be_pandas_code(spark):
     assert rows_of(checked, "call_id", "passed") == [(0, True), (1, False)]
 
 
-def test_records_can_be_loaded_in_any_order(spark, store):
+def test_records_can_be_loaded_in_any_order_and_again(spark, store):
     def listing(*records) -> str:
         return json.dumps({"data": {"records": records}})
 
     older = listing(dict(id=1, state="a", amount=1), dict(id=2, state="a", amount=2), dict(id="3"), dict(id=4.5), 5)
     calls = replies(spark, older, listing(dict(id=1, state="z"), dict(id=1, state=7, amount="9")), older[:-1])
     tables = store.table("records"), store.table("unreadable")
-    for chosen in ("call_id > 0", "call_id = 0"):
+    for chosen in ("call_id > 0", "call_id > 0", "call_id < 2"):
         records = api.upsert_records(calls.where(chosen), *tables)
     assert rows_of(records, "record_id", "state", "amount", "call_id", "versions") == [
         (1, None, None, 1, 3),

@@ -11,15 +11,22 @@ from tidemill.functions.values import is_true
 
 JsonScalar = str | int | float | bool
 
+# Spark's parser gives up on a string of more characters than this, in the same way as on text that is not JSON.
+PARSER_LIMIT = 20_000_000
+
 
 def parse_json(text: Column) -> Column:
     """``text`` as a variant; null unless all of it is exactly one JSON value.
 
     Spark stops reading after the first value. To make it read on, the text is parsed as the first element of a
-    list whose second and last element must then be the text's hash.
+    list whose second and last element must then be the text's hash. A text that does not parse, and is long enough
+    for ``PARSER_LIMIT`` to be the reason, fails the job rather than pass for something other than JSON.
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    undecided = (F.octet_length(text) > PARSER_LIMIT) & text.rlike(r'\A\s*[\[{"]')
+    problem = f"a text of over {PARSER_LIMIT} bytes may be JSON, but is too large to parse"
+    wrapped = F.coalesce(wrapped, F.when(undecided, F.raise_error(problem)))
 
     def unwrap(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.to_json(F.get(items, 1)) == seal), F.get(items, 0))

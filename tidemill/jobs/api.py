@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions import documents
-from tidemill.scratch import materialized
+from tidemill.scratch import Steps, materialized
 from tidemill.session import run_together
 from tidemill.sources.http import RetryPolicy, Transport, call_all
 from tidemill.sources.tables import Table
 
 DEFAULT_RETRY = RetryPolicy()
 
+# Receipts are committed in at least this many slices, of at most about this many uploads.
+LEAST_SLICES = 3
+UPLOADS_PER_SLICE = 100_000
+
 
 def fetch(
     requests: DataFrame,
@@ -24,7 +30,8 @@ def fetch(
 ) -> DataFrame:
     """GET the ``url`` of each ``request_id`` and replace ``replies``. A request that fails is a row like any other.
 
-    For downloads, give a transport that returns bytes and the ``body_type`` "binary".
+    A request may have its own ``headers`` and query ``params``, as maps. For downloads, give a transport that
+    returns bytes and the ``body_type`` "binary".
     """
     gets = requests.withColumn("http_method", F.lit("GET"))
     status = F.col("status_code")
@@ -42,54 +49,119 @@ def publish(
 ) -> DataFrame:
     """POST the ``payload`` of each ``request_id`` that has no receipt yet, and return all receipts.
 
-    A task that is lost before its receipts are stored sends its uploads again. Every attempt therefore carries the
-    request's id as ``idempotency_key``, by which the endpoint can tell. A null payload is never sent.
+    Receipts are committed slice by slice, so a restart sends at most one slice again. Every attempt carries the
+    request's id as ``idempotency_key``, by which the endpoint can tell. A null payload is never sent. A request may
+    have its own ``headers`` and query ``params``, as maps.
     """
-    if receipts.exists():
-        uploads = uploads.join(receipts.read(), "request_id", "left_anti")
-    posts = uploads.withColumns(
-        {
-            "http_method": F.lit("POST"),
-            "idempotency_key": F.col("request_id").cast("string"),
-            "payload_bytes": F.octet_length("payload").cast("bigint"),
-        }
-    )
     known = ["request_id", "url", "payload_bytes"]
-    outcome = F.when(F.col("status_code") < 400, "delivered").otherwise("failed").alias("outcome")
-    sent = call_all(posts.where(F.col("payload").isNotNull()), transport, retry, known, connections)
-    unsent = posts.where(F.col("payload").isNull()).select(*known, F.lit(0), F.lit(None), F.lit("no_payload"))
-    receipts.append(sent.select(*known, "attempts", "status_code", outcome).union(unsent))
+
+    def send(posts: DataFrame) -> DataFrame:
+        sent = call_all(posts.where(F.col("payload").isNotNull()), transport, retry, known, connections)
+        unsent = posts.where(F.col("payload").isNull()).select(*known, F.lit(0), F.lit(None), F.lit("no_payload"))
+        return sent.select(*known, "attempts", "status_code", _delivery_outcome()).union(unsent)
+
+    sized = uploads.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    return _post_in_slices(sized, "request_id", F.col("request_id").cast("string"), send, receipts)
+
+
+def upload_files(
+    files: DataFrame,
+    transport: Transport,
+    receipts: Table,
+    url: str,
+    field_name: str = "file",
+    retry: RetryPolicy = DEFAULT_RETRY,
+    connections: int | None = None,
+) -> DataFrame:
+    """POST each file of a listing that has no receipt yet as a multipart form, and return all receipts.
+
+    The file is sent under the last part of its ``object_name``. It may have its own ``headers``, query ``params`` and
+    ``form_fields``, as maps. One with null ``content`` is a "missing_file" and is not sent. A receipt keeps the
+    ``body`` of the reply. Restarts are as for :func:`publish`.
+    """
+
+    def send(posts: DataFrame) -> DataFrame:
+        sent = call_all(posts.where(F.col("payload").isNotNull()), transport, retry, ["object_name"], connections)
+        missing = posts.where(F.col("payload").isNull())
+        unsent = missing.select("object_name", F.lit("missing_file"), F.lit(0), F.lit(None), F.lit(None))
+        return sent.select("object_name", _delivery_outcome(), "attempts", "status_code", "body").union(unsent)
+
+    form = {
+        "url": F.lit(url),
+        "file_field": F.lit(field_name),
+        "file_name": F.substring_index("object_name", "/", -1),
+        "payload": F.col("content").cast("binary"),
+    }
+    uploads = files.withColumns(form).drop("content")
+    return _post_in_slices(uploads, "object_name", F.sha2("object_name", 256), send, receipts)
+
+
+def _delivery_outcome() -> Column:
+    return F.when(F.col("status_code") < 400, "delivered").otherwise("failed").alias("outcome")
+
+
+def _post_in_slices(
+    uploads: DataFrame, key: str, idempotency_key: Column, send: Callable[[DataFrame], DataFrame], receipts: Table
+) -> DataFrame:
+    if receipts.exists():
+        uploads = uploads.join(receipts.read(), key, "left_anti")
+    slices = max(LEAST_SLICES, uploads.count() // UPLOADS_PER_SLICE)
+    posts = uploads.withColumns({"http_method": F.lit("POST"), "idempotency_key": idempotency_key})
+    with Steps(receipts.spark) as steps:
+        waiting = steps.store(posts.withColumn("slice", F.pmod(F.xxhash64(key), F.lit(slices))), partition_by="slice")
+        for number in range(slices):
+            receipts.append(send(waiting.where(F.col("slice") == number)))
     return receipts.read()
 
 
 def upsert_records(calls: DataFrame, records: Table, unreadable: Table, path: str = "$.data.records") -> DataFrame:
     """Merge the records listed at ``path`` in successful JSON replies into ``records``, keeping each one's newest.
 
-    ``versions`` counts how often a record was seen, so each call should be offered once. Replies that claim to be JSON
-    and are not go to ``unreadable``. Loads may come in any order and size; the result is the same.
+    ``versions`` counts how often a record was seen. Replies that claim to be JSON and are not go to ``unreadable``.
+    Loads may come in any order and size, and may overlap or be repeated; the result is the same. For that, each load
+    notes its calls in the table ``<records>_calls``, under a number that counts once the records show it as ``load``.
     """
+    ledger = records.namespace.table(f"{records.short_name}_calls")
+    last_load = _last_load(records)
+    if ledger.exists():
+        calls = calls.join(ledger.read().where(F.col("load") <= last_load), "call_id", "left_anti")
     successful = (F.col("http_method") == "GET") & (F.col("status_code") == 200)
     parsed = calls.where(successful & documents.claims_json(F.col("content_type"))).select(
         "call_id", "called_at", "body", documents.parse_json(F.col("body")).alias("document")
     )
+    load = F.lit(last_load + 1).alias("load")
     broken = F.col("document").isNull()
     with materialized(parsed.withColumn("body", F.when(broken, F.col("body")))) as replies:
+        if records.exists() and replies.isEmpty():
+            return records.read()
         versions = _record_versions(replies, path)
         newest = F.max(F.struct("called_at", "call_id", "position", "state", "amount")).alias("newest")
         merged = (
             records.read_or_empty(versions)
+            .drop("load")
             .unionByName(versions)
             .groupBy("record_id")
             .agg(newest, F.sum("versions").alias("versions"))
-            .select("record_id", "newest.*", "versions")
+            .select("record_id", "newest.*", "versions", load)
         )
         aside = replies.where(broken).drop("document")
         aside = aside.join(unreadable.read_or_empty(aside).select("call_id"), "call_id", "left_anti")
-        staged, _ = run_together(records.spark, [lambda: records.stage(merged), lambda: unreadable.append(aside)])
+        writes = [
+            lambda: records.stage(merged),
+            lambda: unreadable.append(aside),
+            lambda: ledger.replace_partitions(replies.select("call_id", load), "load"),
+        ]
+        staged = run_together(records.spark, writes)[0]
     records.publish(staged)
     return staged.rows
 
 
+def _last_load(records: Table) -> int:
+    """The number of the load that wrote the records, which all carry it."""
+    row = records.read().first() if records.exists() else None
+    return row.asDict().get("load", 0) if row else 0
+
+
 def _record_versions(replies: DataFrame, path: str) -> DataFrame:
     """One row per listed element that has an integer id."""
     listed = documents.list_at(F.col("document"), path)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidemill.functions import documents
 from tidemill.functions.clock import utc
+from tidemill.functions.paths import folder_of
 from tidemill.functions.values import is_true
 from tidemill.jobs import api
 from tidemill.operators import responses
 from tidemill.operators.responses import PathCheck, PatternCheck
 from tidemill.sources.datasets import load
-from tidemill.sources.http import RetryPolicy, recorded_requests, replay_transport
+from tidemill.sources.http import ECHO_SCHEMA, RetryPolicy, echo_transport, recorded_requests, replay_transport
 from tidemill.sources.tables import Namespace
 
 # A replay records its waits instead of sleeping through them.
@@ -46,6 +47,29 @@ def api_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.publish(_recorded(spark, data_dir, "POST"), replay_transport, receipts, REPLAY)
 
 
+def api_file_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload every file of the bucket to an endpoint that echoes it, and show from the receipts what arrived."""
+    own_values = {
+        "params": F.create_map(F.lit("folder"), folder_of(F.col("object_name"))),
+        "headers": F.create_map(F.lit("X-Declared-Size"), F.col("size_bytes").cast("string")),
+        "form_fields": F.create_map(F.lit("source_type"), "content_type"),
+    }
+    files = load(spark, data_dir, "bucket_objects").withColumns(own_values)
+    table = Namespace.scratch(spark, "api").table("receipts")
+    receipts = api.upload_files(files, echo_transport, table, "https://ledger.invalid/v1/files", retry=REPLAY)
+    return receipts.withColumn("echo", F.from_json("body", ECHO_SCHEMA)).selectExpr(
+        "object_name",
+        "outcome",
+        "status_code",
+        "echo.params.folder AS folder",
+        "echo.files.file.name AS file_name",
+        "echo.fields.source_type AS source_type",
+        "bigint(echo.headers['X-Declared-Size']) AS declared_size",
+        "echo.files.file.bytes AS file_bytes",
+        "echo.files.file.sha256 AS sha256",
+    )
+
+
 def response_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reply has status 200, and what the failed ones say went wrong."""
     checked = responses.check_status(load(spark, data_dir, "http_calls"))

@@ -78,3 +78,12 @@ API_RECORDS_UPSERT = f"""
     FROM listed WHERE json_type(record, '$.id') IN ('BIGINT', 'UBIGINT') AND record_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY called_at DESC, call_id DESC, place DESC) = 1
 """
+
+API_FILE_UPLOAD = """
+    SELECT object_name, 'delivered' AS outcome, 200 AS status_code, regexp_replace(object_name, '[^/]*$', '') AS folder,
+           regexp_extract(object_name, '[^/]*$') AS file_name, content_type AS source_type, size_bytes AS declared_size,
+           strlen(content) AS file_bytes, sha256(content) AS sha256
+    FROM bucket_objects WHERE content IS NOT NULL
+    UNION ALL BY NAME
+    SELECT object_name, 'missing_file' AS outcome FROM bucket_objects WHERE content IS NULL
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import http.client
+import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemill.sources import forms
+
 _RESULT = "attempts int, wait_seconds double, status_code int, content_type string"
 
 # Replies leave a task in batches of this many, which bounds its memory however long the bodies are.
@@ -28,7 +33,7 @@ class Reply(NamedTuple):
     body: str | bytes | None = None
 
 
-# Takes a request's row and the attempt number, from 1. Raises OSError if the endpoint cannot be reached.
+# Takes an :func:`encoded` request and the attempt number, from 1. Raises OSError if nothing answers.
 Transport = Callable[[Mapping[str, Any], int], Reply]
 
 
@@ -64,6 +69,27 @@ class RetryPolicy:
                 time.sleep(wait)
 
 
+def encoded(request: Mapping[str, Any]) -> dict[str, Any]:
+    """A request's row as it goes out, with a final ``url``, a dictionary of ``headers`` and the ``payload``.
+
+    The optional maps ``params``, ``headers`` and ``form_fields`` are the request's own; their null values are left out.
+    With a ``file_field``, the payload is a file called ``file_name``, and is sent in a multipart form.
+    """
+    params, headers, fields = (
+        {key: value for key, value in dict(request.get(name) or ()).items() if value is not None}
+        for name in ("params", "headers", "form_fields")
+    )
+    url, payload = request.get("url"), request.get("payload")
+    if params and url:
+        address, hash_mark, fragment = url.partition("#")
+        query = urllib.parse.urlencode(params, quote_via=urllib.parse.quote)
+        url = f"{address}{'&' if '?' in address else '?'}{query}{hash_mark}{fragment}"
+    if request.get("file_field") is not None:
+        content = payload.encode() if isinstance(payload, str) else payload
+        headers["Content-Type"], payload = forms.encode(fields, request["file_field"], request["file_name"], content)
+    return {**request, "url": url, "headers": headers, "payload": payload}
+
+
 def call_all(
     requests: DataFrame,
     transport: Transport,
@@ -85,7 +111,8 @@ def call_all(
         for batch in batches:
             for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
                 rows = batch.slice(start, _REPLIES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([row | retry.call(transport, row) for row in rows], arrow_schema)
+                answered = [row | retry.call(transport, encoded(row)) for row in rows]
+                yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 
     spread = requests.repartition(connections, "request_id") if connections else requests
     return spread.mapInArrow(call_batches, schema)
@@ -93,9 +120,10 @@ def call_all(
 
 @dataclass(frozen=True)
 class WebTransport:
-    """Sends a request's ``http_method``, ``url``, ``payload`` and ``idempotency_key`` over the network.
+    """Sends a request's ``http_method``, ``url``, ``headers``, ``payload`` and ``idempotency_key`` over the network.
 
-    A payload may be text or bytes. Replies are decoded to text unless ``raw`` is set, as for downloads.
+    The transport's own ``headers`` go with every request that has none of that name. A payload may be text or bytes.
+    Replies are decoded to text unless ``raw`` is set, as for downloads.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -105,7 +133,7 @@ class WebTransport:
     def __call__(self, request: Mapping[str, Any], attempt: int) -> Reply:
         if not request["url"].lower().startswith(("http://", "https://")):
             raise ConnectionError("only http and https addresses are called")
-        headers = dict(self.headers)
+        headers = {**self.headers, **request.get("headers", {})}
         if request.get("idempotency_key"):
             headers["Idempotency-Key"] = request["idempotency_key"]
         payload = request.get("payload")
@@ -145,3 +173,23 @@ def replay_transport(request: Mapping[str, Any], attempt: int) -> Reply:
     if attempt > len(recorded) or recorded[attempt - 1]["status_code"] is None:
         raise ConnectionError("no reply was recorded for this attempt")
     return Reply(*(recorded[attempt - 1][name] for name in Reply._fields))
+
+
+def echo_transport(request: Mapping[str, Any], attempt: int) -> Reply:
+    """Decode a multipart upload as an endpoint would, and answer with what arrived, to rehearse without a network."""
+    fields, files = forms.decode(request["headers"]["Content-Type"], request["payload"])
+    received = {
+        "params": dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(request["url"]).query, keep_blank_values=True)),
+        "headers": request["headers"],
+        "fields": fields,
+        "files": {
+            field_name: {"name": name, "bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+            for field_name, (name, content) in files.items()
+        },
+    }
+    return Reply(200, "application/json", json.dumps(received))
+
+
+ECHO_SCHEMA = """
+    params map<string, string>, headers map<string, string>, fields map<string, string>,
+    files map<string, struct<name: string, bytes: bigint, sha256: string>>"""
