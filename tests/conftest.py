@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import write_odd_tables
@@ -52,8 +53,18 @@ def store(spark) -> Namespace:
     return Namespace.scratch(spark, "test")
 
 
+@pytest.fixture
+def left_behind(spark):
+    """The column names of each intermediate result that the test has so far left in the shared folder."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("step_*"))
+    return lambda: [pq.read_table(step).column_names for step in set(folder.glob("step_*")) - before]
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

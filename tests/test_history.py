@@ -13,7 +13,7 @@ from tests.support import at, bucket, rows_of, table
 from tidemill.errors import ConstraintViolation, InvalidManifest, SourceUnavailable
 from tidemill.jobs import migrations, snapshots
 from tidemill.operators import backups, run_history
-from tidemill.operators.constraints import find_violations
+from tidemill.operators.constraints import ForeignKey, find_violations
 from tidemill.sources.tables import Namespace, Table
 
 
@@ -74,11 +74,11 @@ def test_a_failed_upgrade_leaves_the_old_tables(spark, store, history):
 def test_a_change_that_fails_between_tables_is_undone(spark, history, monkeypatch, tmp_path):
     store = Namespace(spark, "undone", str(tmp_path / "100% odd"))
     store.replace_all(history)
-    publish = Table.publish
+    publish = Table.publishing
     for change in (migrations.upgrade, migrations.downgrade):
         before = migrations.schema_version(store), contents(store, history)
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(Table, "publish", lambda t, rows: publish(t, rows) if t.short_name == "dag_runs" else 1 / 0)
+            patch.setattr(Table, "publishing", lambda t, new: publish(t, new) if t.short_name == "dag_runs" else 1 / 0)
             change(store)
         assert (migrations.schema_version(store), contents(store, history)) == before
         change(store)
@@ -226,3 +226,12 @@ def test_a_trend_is_learned_from_earlier_runs_and_holds_on_later_ones(spark):
     jumped, slowing = rows_of(run_history.fit_duration_trends(table(spark, "task_instances", rows), at()))
     assert jumped == ("w", "jumped", 5, 3, 0.0, 50.0, 30.0)
     assert slowing[2:6] == pytest.approx((30, 10, 2, 100), rel=0.02) and slowing[6] < 1
+
+
+def test_a_purge_keeps_no_copy_of_the_purged_rows(spark, store, left_behind):
+    tables = {"dags": table(spark, "dags", [dict(dag_id="a"), dict(dag_id="b")])}
+    tables["dag_runs"] = table(spark, "dag_runs", [dict(id=1, dag_id="a"), dict(id=2, dag_id="b")])
+    link = ForeignKey("run_to_dag", "dag_runs", "dags", ["dag_id"])
+    migrations.purge(tables, {"dags": F.col("dag_id") == "a"}, store, [link])
+    assert rows_of(store.table("dag_runs").read(), "id") == [(2,)]
+    assert left_behind() == [["table_name", "dag_id", "kept_rows", "deleted_rows", "cleared_rows"]]

@@ -60,7 +60,9 @@ def assert_spread_and_in_the_jvm(frame: DataFrame) -> None:
         "response_content_checks",
         "result_diff",
         "source_reconciliation",
+        "task_success_rate",
         "trailing_increase",
+        "uptime_30_days",
     ],
 )
 def test_no_plan_funnels_rows_into_one_task_or_into_python(spark, data_root, name):
@@ -109,8 +111,9 @@ def test_a_hot_key_is_split_when_its_partners_are_too_many_to_broadcast(spark, s
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     children = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     parents = spark.range(100_000).select((F.col("id") % 50_000).alias("key"))
-    marked = mark_matches(children, parents, ["key"], "found")
-    tasks = marked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0 AND found)"), F.max("id")).collect()
+    with scratch.Steps(spark) as steps:
+        marked = mark_matches(children, parents, ["key"], "found", steps)
+        tasks = marked.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 0 AND found)"), F.max("id")).collect()
     hot_rows = [task[1] for task in tasks]
     assert sum(hot_rows) == 30_000 and max(hot_rows) < 10_000
 

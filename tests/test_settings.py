@@ -124,3 +124,12 @@ def test_migration_backfills_once(spark, tmp_path):
     assert [row[3] for row in found[2:6]] == extras[2:]
     again = settings.convert_connections(report.migrated, legacy)
     assert rows_of(again, "conn_type", "extra") == rows_of(report.migrated, "conn_type", "extra")
+
+
+@pytest.mark.parametrize("dry_run", [True, False])
+def test_an_import_leaves_no_password_in_the_shared_folder(spark, store, left_behind, dry_run):
+    # The credentials are made up for the test.
+    entry = dict(entry_id=1, conn_id="api", conn_type="http", host="h", login="l", password="made-up")
+    options, target = settings.ImportOptions("qa", dry_run=dry_run), store.table("connections")
+    report = settings.import_connections(table(spark, "connection_defs", [entry]), target, store.table("bad"), options)
+    assert (report.success, target.exists(), left_behind()) == (1, not dry_run, [])

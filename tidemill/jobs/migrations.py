@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tidemill.errors import ConstraintViolation
 from tidemill.operators.constraints import ForeignKey, NotNull, Unique, admit, cascade, survivors
 from tidemill.operators.frames import summary_frame, union_all
+from tidemill.scratch import Steps, materialize
+from tidemill.session import run_together
 from tidemill.sources.tables import Namespace
 
 RUN = ("dag_id", "run_id")
@@ -128,14 +130,19 @@ def migrate_history(sources: Mapping[str, DataFrame], store: Namespace) -> DataF
     Of several runs with one key the lowest id moves, and of several task instances the one that ended last. The other
     rows go to ``<table>_refused`` with their ``reason`` and number of ``copies``.
     """
-    runs = admit(sources["dag_runs"], sources["dags"], ["dag_id"], ["run_id", "run_type"], RUN, F.col("id"))
     moves = F.col("reason").isNull()
     latest_end = F.struct(F.isnull("end_date").alias("unfinished"), (-F.unix_micros("end_date")).alias("age"))
-    instances = admit(sources["task_instances"], runs.where(moves), RUN, [], INSTANCE, latest_end)
-    assessed = {"dag_runs": runs, "task_instances": instances}
-    moved = {name: rows.where(moves).drop("reason", "copies") for name, rows in assessed.items()}
-    refused = {f"{name}_refused": rows.where(~moves) for name, rows in assessed.items()}
-    store.replace_all({"dags": sources["dags"]} | moved | refused)
+
+    def refusals(rows: DataFrame) -> DataFrame:
+        return rows.where(~moves).groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+
+    with Steps(store.spark) as steps:
+        runs = admit(sources["dag_runs"], sources["dags"], ["dag_id"], ["run_id", "run_type"], RUN, F.col("id"), steps)
+        instances = admit(sources["task_instances"], runs.where(moves), RUN, [], INSTANCE, latest_end, steps)
+        assessed = {"dag_runs": runs, "task_instances": instances}
+        moved = {name: rows.where(moves).drop("reason", "copies") for name, rows in assessed.items()}
+        refused = {f"{name}_refused": refusals(rows) for name, rows in assessed.items()}
+        store.replace_all({"dags": sources["dags"]} | moved | refused)
 
     def account(name: str) -> DataFrame:
         parts = [
@@ -162,8 +169,12 @@ def purge(
     report_by: str = "dag_id",
 ) -> DataFrame:
     """Delete the rows that meet ``conditions``, follow ``links``, write what is left to ``store``, and count it all."""
-    fates = cascade(tables, conditions, links)
-    store.replace_all({name: survivors(rows) for name, rows in fates.items()})
-    stacked = union_all(rows.select(F.lit(name).alias("table_name"), report_by, "fate") for name, rows in fates.items())
     counts = [F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("kept", "deleted", "cleared")]
-    return stacked.groupBy("table_name", report_by).agg(*counts)
+    with Steps(store.spark) as steps:
+        fates = cascade(tables, conditions, links, steps)
+        named = (rows.select(F.lit(name).alias("table_name"), report_by, "fate") for name, rows in fates.items())
+        tally = union_all(named).groupBy("table_name", report_by).agg(*counts)
+        left = {name: survivors(rows) for name, rows in fates.items()}
+        staged, report = run_together(store.spark, [lambda: store.stage_all(left), lambda: materialize(tally)])
+    store.publish_all(staged)
+    return report

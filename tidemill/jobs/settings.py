@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from tidemill.functions import documents
 from tidemill.functions.values import is_blank, is_true
 from tidemill.operators.changes import upsert
 from tidemill.operators.frames import best_per_key, summary_frame
-from tidemill.scratch import materialize
 from tidemill.session import run_together
 from tidemill.sources import exports
 from tidemill.sources.tables import Table
@@ -62,13 +61,22 @@ class ImportReport:
 
 
 def _import(offered: DataFrame, winners: DataFrame, store: Table, key: str, options: ImportOptions) -> ImportReport:
-    """Upsert ``winners``, chosen among the ``valid`` ones of ``offered``."""
+    """Upsert ``winners``, chosen among the ``valid`` ones of ``offered``.
+
+    Values may be secrets, so they are written nowhere but to the store's own next version, and in a dry run nowhere.
+    """
     merged = upsert(store.read_or_empty(winners), winners, [key], options.overwrite)
     tally = offered.agg(F.count_if("valid"), F.count_if(~F.col("valid")))
-    outcome, (valid, failed) = run_together(store.spark, [lambda: materialize(merged), tally.first])
-    written = outcome.where(F.col("action").isin("created", "updated"))
-    steps = [written.count] if options.dry_run else [written.count, lambda: store.replace(outcome.drop("action"))]
-    success = run_together(store.spark, steps)[0]
+
+    def apply() -> tuple[DataFrame, int]:
+        outcome = merged
+        if not options.dry_run:
+            staged = store.stage(merged)
+            store.publish(replace(staged, rows=staged.rows.drop("action")))
+            outcome = staged.rows
+        return outcome, outcome.where(F.col("action").isin("created", "updated")).count()
+
+    (outcome, success), (valid, failed) = run_together(store.spark, [apply, tally.first])
     report = ImportReport(success, valid - success, failed, outcome)
     log.info("%s into %s: %s", options, store.name, report)
     return report

@@ -23,7 +23,7 @@ from tidemill.functions.paths import folder_of
 from tidemill.jobs.migrations import HISTORY_LINKS
 from tidemill.operators import backups
 from tidemill.operators.constraints import ForeignKey, find_violations
-from tidemill.scratch import materialize, new_folder, store_in, unique_name
+from tidemill.scratch import Steps, materialize, new_folder, store_in, unique_name
 from tidemill.session import run_together
 from tidemill.sources import storage
 from tidemill.sources.tables import Namespace, Table
@@ -202,10 +202,10 @@ def apply_retention(
 
     Returns the number of backups that expired, and every object with its action.
     """
-    expired = materialize(backups.expired_manifests(objects, utc(now), retention or backups.Retention()))
-    actions = materialize(backups.retention_actions(objects, expired))
+    with Steps(store.spark) as steps:
+        expired = steps.store(backups.expired_manifests(objects, utc(now), retention or backups.Retention()))
+        removed, actions = expired.count(), materialize(backups.retention_actions(objects, expired, steps))
     keep = F.col("action") == "keep"
     store.replace_all({"kept_objects": actions.where(keep), "expired_objects": actions.where(~keep)})
-    removed = expired.count()
     log.info("%d backups expired", removed)
     return removed, actions

@@ -14,7 +14,7 @@ from tidemill.functions.values import is_finite
 from tidemill.monitoring.series import LABELS, clean
 from tidemill.operators.frames import join_on
 from tidemill.operators.quantiles import exact_median, histogram
-from tidemill.scratch import materialize
+from tidemill.scratch import Steps, materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,20 +25,22 @@ def summarize(samples: DataFrame) -> DataFrame:
 
     Samples are read once, into counts of each different value; everything else comes from those.
     """
-    counts = materialize(histogram(clean(samples), ["metric"], F.col("value")))
-    value, weight = F.col("value"), F.col("weight")
-    moments = counts.groupBy("metric").agg(
-        F.sum(weight).alias("samples"),
-        (F.sum(value * weight) / F.sum(weight)).alias("mean_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
-    moments = materialize(moments)
-    variance = F.try_divide(F.sum(weight * (value - F.col("mean_value")) ** 2), F.sum(weight) - 1)
-    deviation = F.sqrt(F.coalesce(variance, F.lit(0))).alias("std_dev")
-    spreads = counts.join(moments, "metric").groupBy("metric").agg(deviation)
-    joined = moments.join(spreads, "metric").join(exact_median(counts, ["metric"], "median_value"), "metric")
-    return joined.select("metric", "samples", "mean_value", "median_value", "min_value", "max_value", "std_dev")
+    with Steps(samples.sparkSession) as steps:
+        counts = steps.store(histogram(clean(samples), ["metric"], F.col("value")))
+        value, weight = F.col("value"), F.col("weight")
+        moments = counts.groupBy("metric").agg(
+            F.sum(weight).alias("samples"),
+            (F.sum(value * weight) / F.sum(weight)).alias("mean_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+        moments = steps.store(moments)
+        variance = F.try_divide(F.sum(weight * (value - F.col("mean_value")) ** 2), F.sum(weight) - 1)
+        deviation = F.sqrt(F.coalesce(variance, F.lit(0))).alias("std_dev")
+        spreads = counts.join(moments, "metric").groupBy("metric").agg(deviation)
+        joined = moments.join(spreads, "metric").join(exact_median(counts, ["metric"], "median_value", steps), "metric")
+        columns = "metric", "samples", "mean_value", "median_value", "min_value", "max_value", "std_dev"
+        return materialize(joined.select(*columns))
 
 
 def daily_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 5_000) -> DataFrame:
@@ -85,13 +87,15 @@ def find_anomalies(
     outliers do not widen what counts as normal. A group with too few samples, or no spread, flags nothing.
     """
     value, weight = F.col("value"), F.col("weight")
-    earlier = materialize(histogram(clean(samples.where(F.col("ts") < utc(learn_before))), group_by, value))
-    sizes = earlier.groupBy(*group_by).agg(F.sum(weight).alias("samples")).where(F.col("samples") >= min_samples)
-    baselines = materialize(join_on(exact_median(earlier, group_by, "baseline"), sizes, group_by, "left_semi"))
-    keys = [*group_by, "baseline"]
-    distances = histogram(join_on(earlier, baselines, group_by), keys, F.abs(value - F.col("baseline")), weight)
-    spreads = exact_median(materialize(distances), keys, "spread").withColumn("spread", settled(F.col("spread")))
-    models = materialize(spreads.where(F.col("spread") > 0))
+    with Steps(samples.sparkSession) as steps:
+        earlier = steps.store(histogram(clean(samples.where(F.col("ts") < utc(learn_before))), group_by, value))
+        sizes = earlier.groupBy(*group_by).agg(F.sum(weight).alias("samples")).where(F.col("samples") >= min_samples)
+        medians = exact_median(earlier, group_by, "baseline", steps)
+        baselines = steps.store(join_on(medians, sizes, group_by, "left_semi"))
+        keys = [*group_by, "baseline"]
+        distances = histogram(join_on(earlier, baselines, group_by), keys, F.abs(value - F.col("baseline")), weight)
+        spreads = exact_median(steps.store(distances), keys, "spread", steps)
+        models = materialize(spreads.withColumn("spread", settled(F.col("spread"))).where(F.col("spread") > 0))
     distance = F.try_divide(value - F.col("baseline"), "spread")
     # Rounding is slow, so it is spared the samples that are nowhere near the limit.
     score = F.when(F.abs(distance) > limit - 1, F.round(distance, 6)).alias("score")

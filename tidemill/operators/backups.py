@@ -18,6 +18,7 @@ from tidemill.functions.values import computed_once
 from tidemill.operators.constraints import mark_matches
 from tidemill.operators.frames import all_of
 from tidemill.operators.inventory import list_objects
+from tidemill.scratch import Steps
 
 BACKUP_ROOT = "backups/"
 MANIFEST_SUFFIX = "_manifest.json"
@@ -92,11 +93,11 @@ def expired_manifests(objects: DataFrame, now: datetime, retention: Retention, r
     return manifests(objects, root).where((days > 0) & (plus_seconds(taken_at, days * DAY) < utc(now)))
 
 
-def retention_actions(objects: DataFrame, expired: DataFrame, root: str = BACKUP_ROOT) -> DataFrame:
+def retention_actions(objects: DataFrame, expired: DataFrame, steps: Steps, root: str = BACKUP_ROOT) -> DataFrame:
     """Each backup object with its ``action``: "expire" for ``expired`` manifests and their files, else "keep"."""
     doomed = expired.select("object_name").union(listed_files(expired).select("file"))
     stored = list_objects(objects, root).select("object_name", "size_bytes")
-    marked = mark_matches(stored, doomed, ["object_name"], "due")
+    marked = mark_matches(stored, doomed, ["object_name"], "due", steps)
     return marked.select("object_name", "size_bytes", F.when(F.col("due"), "expire").otherwise("keep").alias("action"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.values import is_true
 from tidemill.operators.frames import all_of, any_of, join_on, union_all
-from tidemill.scratch import materialize
+from tidemill.scratch import Steps
 
 Tables = Mapping[str, DataFrame]
 
@@ -73,41 +73,52 @@ def find_violations(tables: Tables, constraints: Sequence[Unique | NotNull | For
     return found.select(*[name for name in found.columns if name != "row_count"], "row_count")
 
 
-def mark_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def mark_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str], name: str, steps: Steps) -> DataFrame:
     """Add ``name``: whether some row of ``others`` has the same ``columns``. Null matches nothing."""
     # Spark splits a join's hot keys only if neither side comes straight out of an aggregation on those keys.
-    keys = materialize(others.select(*columns).distinct()).withColumn(name, F.lit(True))
+    keys = steps.store(others.select(*columns).distinct()).withColumn(name, F.lit(True))
     return rows.join(keys, list(columns), "left").select(*rows.columns, is_true(F.col(name)).alias(name))
 
 
 def admit(
-    rows: DataFrame, parents: DataFrame, link: Sequence[str], required: Sequence[str], key: Sequence[str], rank: Column
+    rows: DataFrame,
+    parents: DataFrame,
+    link: Sequence[str],
+    required: Sequence[str],
+    key: Sequence[str],
+    rank: Column,
+    steps: Steps,
 ) -> DataFrame:
-    """Decide which rows a constrained table would take. Gives each different row with a ``reason`` and its ``copies``.
+    """Decide which rows a constrained table would take. Gives the rows with a ``reason`` and a number of ``copies``.
 
     The reason is "orphan" without a parent, else "invalid" with a null in ``required``, else "duplicate" for all but
-    the one row of each ``key`` with the lowest ``rank``, whose reason is null.
+    the one row of each ``key`` with the lowest ``rank``, whose reason is null. Contested keys are found from the key
+    columns, and only their rows are compared whole.
     """
-    different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     incomplete = any_of(F.col(name).isNull() for name in required)
     fault = F.when(~F.col("has_parent"), "orphan").when(incomplete, "invalid")
-    assessed = materialize(mark_matches(different, parents, link, "has_parent").withColumn("fault", fault))
+    assessed = mark_matches(rows, parents, link, "has_parent", steps).select(*rows.columns, fault.alias("reason"))
+    contested = steps.store(rows.groupBy(*key).count().where("count > 1").select(*key))
+    rivals = join_on(assessed, contested, key, "left_semi").groupBy(*assessed.columns).agg(F.count("*").alias("copies"))
+    rivals, fit = steps.store(rivals), F.col("reason").isNull()
     standing = F.struct(rank.alias("_rank"), *rows.columns)
-    contests = assessed.where(F.col("fault").isNull()).groupBy(*key)
-    winners = materialize(contests.agg(F.min(standing).alias("winning"), F.count("*").alias("rows")).where("rows > 1"))
-    wins = F.col("fault").isNull() & (F.col("winning").isNull() | (standing == F.col("winning")))
-    admitted = wins.cast("bigint")
+    winners = steps.store(rivals.where(fit).groupBy(*key).agg(F.min(standing).alias("winning")))
+    admitted = (fit & (standing == F.col("winning"))).cast("bigint")
+    refused = F.col("copies") - admitted
     shares = F.array(
         F.struct(F.lit(None).cast("string").alias("reason"), admitted.alias("copies")),
-        F.struct(F.coalesce("fault", F.lit("duplicate")).alias("reason"), (F.col("copies") - admitted).alias("copies")),
+        F.struct(F.coalesce("reason", F.lit("duplicate")).alias("reason"), refused.alias("copies")),
     )
-    return join_on(assessed, winners, key, "left").select(*rows.columns, F.inline(shares)).where(F.col("copies") > 0)
+    settled = join_on(rivals, winners, key, "left").select(*rows.columns, F.inline(shares)).where(F.col("copies") > 0)
+    return settled.unionByName(join_on(assessed, contested, key, "left_anti").withColumn("copies", F.lit(1)))
 
 
-def cascade(tables: Tables, conditions: Mapping[str, Column], links: Sequence[ForeignKey]) -> dict[str, DataFrame]:
-    """Work out a delete through foreign keys, parents first.
+def cascade(
+    tables: Tables, conditions: Mapping[str, Column], links: Sequence[ForeignKey], steps: Steps
+) -> dict[str, DataFrame]:
+    """Work out a delete through foreign keys, parents first. Only the deleted keys are stored.
 
-    Each table comes back stored, with every row's ``fate`` (kept, deleted or cleared) and ``cleared_columns``.
+    Each table comes back with every row's ``fate`` (kept, deleted or cleared) and ``cleared_columns``.
     """
     parents_of = {name: [link.parent for link in links if link.table == name] for name in tables}
     fates: dict[str, DataFrame] = {}
@@ -116,15 +127,13 @@ def cascade(tables: Tables, conditions: Mapping[str, Column], links: Sequence[Fo
         cleared = F.array().cast("array<string>")
         for at, link in enumerate(link for link in links if link.table == name):
             lost = f"_lost_parent_{at}"
-            rows = mark_matches(rows, fates[link.parent].where(F.col("fate") == "deleted"), link.columns, lost)
+            rows = mark_matches(rows, fates[link.parent].where(F.col("fate") == "deleted"), link.columns, lost, steps)
             if link.on_delete == "cascade":
                 deleted = deleted | F.col(lost)
             else:
                 cleared = F.when(F.col(lost), F.concat(cleared, F.lit(list(link.columns)))).otherwise(cleared)
         fate = F.when(deleted, "deleted").when(F.size(cleared) > 0, "cleared").otherwise("kept")
-        fates[name] = materialize(
-            rows.select(*tables[name].columns, fate.alias("fate"), cleared.alias("cleared_columns"))
-        )
+        fates[name] = rows.select(*tables[name].columns, fate.alias("fate"), cleared.alias("cleared_columns"))
     return fates
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import join_on
-from tidemill.scratch import materialize
+from tidemill.scratch import Steps
 
 # A group is sorted in one task only once it has at most this many different values.
 SORTABLE_VALUES = 100_000
@@ -21,7 +21,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight: Colum
     return rows.groupBy(*keys, value.alias("value")).agg(total.alias("weight"))
 
 
-def exact_median(counts: DataFrame, keys: Sequence[str], name: str, sortable: int = SORTABLE_VALUES) -> DataFrame:
+def exact_median(
+    counts: DataFrame, keys: Sequence[str], name: str, steps: Steps, sortable: int = SORTABLE_VALUES
+) -> DataFrame:
     """The median of each key of a stored :func:`histogram` of finite values; for an even count, the middle two's mean.
 
     Spark's own median gathers a group's values in one task's memory. Here, while some group has too many different
@@ -35,7 +37,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], name: str, sortable: in
         crowded = ranges.where(F.col("values") > max(sortable, 2))
         if crowded.isEmpty():
             break
-        counts = materialize(_narrowed(counts, keys, materialize(crowded)))
+        counts = steps.store(_narrowed(counts, keys, steps.store(crowded), steps))
     middle = _middle(counts.withColumns({"low": F.col("value"), "high": F.col("value")}), keys)
     lower, upper = F.min("value"), F.max("value")
     return middle.groupBy(*keys).agg(F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2).alias(name))
@@ -50,7 +52,7 @@ def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bins.withColumn("central", central).where("central")
 
 
-def _narrowed(counts: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
+def _narrowed(counts: DataFrame, keys: Sequence[str], ranges: DataFrame, steps: Steps) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     # Halves keep the width of a range from overflowing. The top value has a bin to itself, so every pass gains.
     along = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
@@ -68,4 +70,4 @@ def _narrowed(counts: DataFrame, keys: Sequence[str], ranges: DataFrame) -> Data
         .agg(F.least(*inner_edges).alias("low"), F.greatest(*inner_edges).alias("high"))
     )
     clamped = F.least(F.greatest(value, low), high)
-    return histogram(join_on(counts, materialize(bounds), keys, "left"), keys, clamped, F.col("weight"))
+    return histogram(join_on(counts, steps.store(bounds), keys, "left"), keys, clamped, F.col("weight"))
