@@ -25,6 +25,7 @@ NEVER_NULL = {
     "task_events": "event_id event_time logged_at",
     "variable_defs": "entry_id revision",
     "connection_defs": "entry_id revision",
+    "pools": "entry_id",
     "http_calls": "call_id request_id http_method url called_at",
 }
 MAY_REPEAT = ("metric_samples", "source_changes", "sync_source", "task_instances", "task_events")

@@ -18,6 +18,7 @@ from tidemill.operators.quantiles import exact_median, histogram
 from tidemill.operators.scans import scan_groups
 from tidemill.operators.sessions import label_sessions
 from tidemill.operators.throttle import throttle, throttle_grid
+from tidemill.scratch import Steps
 
 pytestmark = pytest.mark.usefixtures("many_small_pieces")
 
@@ -110,8 +111,9 @@ def test_exact_median(spark, sortable):
         "single": [4.0],
     }
     frame = summary_frame(spark, [(key, v) for key, values in groups.items() for v in values], "key string, v double")
-    found = exact_median(histogram(frame, ["key"], F.col("v")), ["key"], "median", sortable)
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    with Steps(spark) as steps:
+        found = exact_median(histogram(frame, ["key"], F.col("v")), ["key"], "median", steps, sortable)
+        assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
 
 
 @pytest.mark.parametrize("shortcut", [consignments.packing_shortcut, None])
@@ -226,6 +228,7 @@ def test_task_findings(spark):
 
 def test_schedules(spark):
     valid = [None, "@daily", "0 */6 * * *", "0,30 8-17/2 L Jan-MAR mon-fri", " 59 23 31 12 7 "]
+    valid += ["@annually", "@quarterly", "0 0 * * 1#2", ",".join(["5"] * 5_000) + " * * * *"]
     invalid = ["", "@sometimes", "* * * *", "60 * * * *", "* 24 * * *", "* * 0 * *", "* * * 13 *", "*/0 * * * *"]
     schedules = summary_frame(spark, [(text,) for text in valid + invalid], "text string")
     assert {text for (text,) in rows_of(schedules.where(workflows.is_valid_schedule(F.col("text"))))} == set(valid)

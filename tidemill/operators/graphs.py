@@ -1,4 +1,4 @@
-"""Cycles and blocking paths in workflow task graphs.
+"""Cycles, blocking paths and critical paths in workflow task graphs.
 
 A workflow's whole graph arrives as one row, so no graph outgrows a task, while there may be any number of workflows
 and runs. Spark spreads those and cuts each graph down to the edges that matter; a linear-time search finishes it.
@@ -7,11 +7,13 @@ and runs. Spark spreads those and cuts each graph down to the edges that matter;
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from graphlib import CycleError, TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.values import computed_once, is_finite
 from tidemill.operators.scans import rows_from
 
 Edges = Iterable[tuple[str, str]]
@@ -30,9 +32,73 @@ def dependencies(dags: DataFrame) -> DataFrame:
 
 
 def find_cycles(dags: DataFrame) -> DataFrame:
-    """The tasks that can reach themselves. Tasks that reach each other share a ``cycle_id``, the lowest of them."""
+    """The tasks that can reach themselves. Tasks that reach each other share a ``cycle_id``, the lowest of them.
+
+    Most workflows list every task after those that it waits for. They cannot have a cycle, and are not searched.
+    """
+
+    def looks_ahead(task: Column) -> Column:
+        own_place = F.array_position("ids", task["task_id"])
+        return F.exists(task["upstream"], lambda name: F.array_position("ids", name) >= own_place)
+
+    suspects = dags.withColumn("ids", computed_once(F.col("tasks.task_id"))).where(F.exists("tasks", looks_ahead))
     members = rows_from(_cycle_members, "task_id string, cycle_id string, cycle_size bigint", F.col("tasks"))
-    return dags.select("dag_id", F.inline(members))
+    return suspects.select("dag_id", F.inline(members))
+
+
+def find_critical_paths(instances: DataFrame, dags: DataFrame) -> DataFrame:
+    """For each run and task, how soon it can finish and how much ``slack`` it has before it lengthens the run.
+
+    A task takes the longest of its recorded durations, or no time without one. Tasks without slack are ``critical``.
+    Workflows with a cycle give no rows. Each graph is sorted once, and its runs are then worked through in the JVM.
+    """
+    steps = rows_from(_in_dependency_order, "task_id string, before array<int>, after array<int>", F.col("tasks"))
+    workflows = dags.select("dag_id", steps.alias("steps"))
+    usable = F.when(is_finite(F.col("duration")) & (F.col("duration") >= 0), F.col("duration"))
+    timed = instances.groupBy("dag_id", "run_id", "task_id").agg(F.max(usable).alias("duration"))
+    defined = dags.select("dag_id", F.explode(F.array_distinct("tasks.task_id")).alias("task_id"))
+    timed = timed.join(defined.withColumn("defined", F.lit(True)), ["dag_id", "task_id"], "left")
+    # Only defined tasks are gathered, so a run's row is no larger than its workflow's.
+    recorded = F.map_from_entries(F.collect_list(F.when(F.col("defined"), F.struct("task_id", "duration"))))
+    runs = timed.groupBy("dag_id", "run_id").agg(recorded.alias("recorded"))
+
+    def along(steps: Column, value: Callable[[Column, Column], Column]) -> Column:
+        """An array with a ``value`` for each step, from the step and the values before it."""
+        nothing = F.array().cast("array<double>")
+        return computed_once(F.aggregate(steps, nothing, lambda done, step: F.array_append(done, value(step, done))))
+
+    def duration(step: Column) -> Column:
+        return F.coalesce(F.try_element_at("recorded", step["task_id"]), F.lit(0.0))
+
+    def start(step: Column, finishes: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(step["before"], lambda at: finishes[at])), F.lit(0.0))
+
+    def slack(step: Column, later: Column) -> Column:
+        """The least, over the tasks that follow, of the wait for that task's start plus its own slack."""
+        last, finishes = F.size("steps") - 1, F.col("finishes")
+        finish = finishes[last - F.size(later)]
+        leeways = F.transform(step["after"], lambda at: F.col("starts")[at] - finish + later[last - at])
+        return F.coalesce(F.array_min(leeways), F.col("run_length") - finish)
+
+    scheduled = (
+        runs.join(workflows, "dag_id")
+        .withColumn("finishes", along(F.col("steps"), lambda step, done: start(step, done) + duration(step)))
+        .withColumn("starts", computed_once(F.transform("steps", lambda step: start(step, F.col("finishes")))))
+        .withColumn("run_length", F.array_max("finishes"))
+        .withColumn("slacks", along(F.reverse("steps"), slack))
+        .select("*", F.posexplode("steps").alias("at", "step"))
+    )
+    spare = F.round(F.element_at("slacks", -1 - F.col("at")), 6)
+    return scheduled.select(
+        "dag_id",
+        "run_id",
+        "step.task_id",
+        duration(F.col("step")).alias("duration"),
+        F.round(F.col("finishes")[F.col("at")], 6).alias("earliest_finish"),
+        F.round("run_length", 6).alias("run_length"),
+        spare.alias("slack"),
+        (spare == 0).alias("critical"),
+    )
 
 
 def find_root_causes(instances: DataFrame, dags: DataFrame) -> DataFrame:
@@ -78,6 +144,20 @@ def _shortest_paths(edges: Edges, roots: Iterable[str]) -> Iterator[tuple[str, s
         yield from ((task, root, hops) for task, hops in _distances(root, following, set()).items() if hops)
 
 
+def _in_dependency_order(tasks: list[dict | None] | None) -> list[tuple[str, list[int], list[int]]]:
+    """Each task after those that it waits for, with the places of these and of those that wait for it."""
+    named = [task for task in tasks or () if task and task["task_id"] is not None]
+    waits_for: dict[str, set[str]] = {task["task_id"]: set() for task in named}
+    for task in named:
+        waits_for[task["task_id"]].update(name for name in task["upstream"] or () if name in waits_for)
+    try:
+        places = {task: at for at, task in enumerate(TopologicalSorter(waits_for).static_order())}
+    except CycleError:
+        return []
+    following = _neighbours((name, task) for task in places for name in waits_for[task])
+    return [(task, *([places[name] for name in linked[task]] for linked in (waits_for, following))) for task in places]
+
+
 def _cycle_members(tasks: list[dict | None] | None) -> Iterator[tuple[str, str, int]]:
     """Kosaraju's algorithm: in reverse order of finishing, what leads to a task and is still free is its component."""
     named = [task for task in tasks or () if task and task["task_id"] is not None]

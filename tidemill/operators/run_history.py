@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,19 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.bands import band, settled
 from tidemill.functions.clock import DAY, HOUR, MICROS, utc
-from tidemill.functions.values import is_finite, percent_change, percent_of
-from tidemill.operators.frames import best_per_key, union_all
+from tidemill.functions.values import is_finite, is_true, percent_change, percent_of
+from tidemill.operators.frames import best_per_key, join_on, union_all
 from tidemill.operators.graphs import defined_tasks
 from tidemill.operators.occupancy import occupancy
 from tidemill.scratch import materialize
 
 TASK = ["dag_id", "task_id"]
+RUN = ["dag_id", "run_id"]
+INSTANCE = [*RUN, "task_id"]
+
+# The states in which a task instance stays, and the pool of the tasks that name none.
+FINAL_STATES = ("success", "failed", "upstream_failed", "skipped")
+DEFAULT_POOL = "default_pool"
 
 
 def finished(instances: DataFrame) -> DataFrame:
@@ -127,11 +134,41 @@ def stability(instances: DataFrame, dags: DataFrame, too_many_retries: float = 3
     return tasks.join(materialize(operators), "operator").select(*tasks.columns, "operator_variance")
 
 
+def success_by_workflow(instances: DataFrame, bands: Mapping[float, str]) -> DataFrame:
+    """The share of finished tasks that succeeded, overall and per workflow, for each UTC day and for all time.
+
+    A task counts once, by the row that ended last. Of a success and a failure that ended together, the failure counts.
+    """
+    ended = instances.where(F.col("state").isin("success", "failed")).select(*INSTANCE, "state", "end_date")
+    tasks = best_per_key(ended, INSTANCE, F.struct("end_date", F.col("state") == "failed"))
+    daily = tasks.groupBy("dag_id", F.to_date("end_date").alias("day")).agg(
+        F.count("*").alias("finished"), F.count_if(F.col("state") == "success").alias("succeeded")
+    )
+    totals = daily.cube("dag_id", "day").agg(
+        F.when(F.grouping("dag_id") == 1, "overall").otherwise("workflow").alias("scope"),
+        F.when(F.grouping("day") == 1, "all").otherwise("day").alias("period"),
+        *[F.sum(name).alias(name) for name in ("finished", "succeeded")],
+    )
+    share = percent_of(F.col("succeeded"), F.col("finished"))
+    verdicts = share.alias("success_pct"), band(share, bands).alias("band")
+    return totals.select("scope", "dag_id", "period", "day", "finished", "succeeded", *verdicts)
+
+
+def current_instances(instances: DataFrame) -> DataFrame:
+    """One row per task instance. An export may repeat it, or hold an older running row beside the final one."""
+    progress = [is_true(F.col("state").isin(*FINAL_STATES)), "end_date", "start_date", "queued_dttm", "state", "pool"]
+    return best_per_key(instances.select(*INSTANCE, *progress[1:]), INSTANCE, F.struct(*progress))
+
+
 def state_shares(runs: DataFrame, instances: DataFrame) -> DataFrame:
-    """How many runs, and how many of their task instances, are in each state, per UTC day of the runs' logical time."""
-    dated = runs.withColumn("day", F.to_date("execution_date"))
-    run_days = dated.groupBy("dag_id", "run_id").agg(F.min("day").alias("day"))
-    tasks = instances.distinct().groupBy("dag_id", "run_id", "state").count().join(run_days, ["dag_id", "run_id"])
+    """How many runs, and how many task instances, are in each state, per UTC day of the runs' logical time.
+
+    A run that is stored under several ids counts once, by the highest. Tasks whose run is gone have a null day.
+    """
+    unnamed = F.when(F.col("run_id").isNull(), F.col("id")).alias("unnamed")
+    dated = runs.select(*RUN, unnamed, "id", "state", F.to_date("execution_date").alias("day"))
+    dated = best_per_key(dated, [*RUN, "unnamed"], F.col("id"))
+    tasks = current_instances(instances).groupBy(*RUN, "state").count().join(dated.select(*RUN, "day"), RUN, "left")
     levels = [
         dated.select(F.lit("run").alias("level"), "day", "state", F.lit(1).alias("count")),
         tasks.select(F.lit("task").alias("level"), "day", "state", "count"),
@@ -139,13 +176,36 @@ def state_shares(runs: DataFrame, instances: DataFrame) -> DataFrame:
     counts = union_all(levels).groupBy("level", "day", "state").agg(F.sum("count").alias("in_state"))
     totals = counts.groupBy("level", "day").agg(F.sum("in_state").alias("total"))
     share = percent_of(F.col("in_state"), F.col("total"))
-    return counts.join(totals, ["level", "day"]).withColumn("share_pct", share).drop("total")
+    return join_on(counts, totals, ["level", "day"]).withColumn("share_pct", share).drop("total")
+
 
+def pool_load(instances: DataFrame, now: date | datetime | None = None, window: int = HOUR) -> DataFrame:
+    """The mean and peak number of queued and of running tasks in each pool, for sizing the pools.
 
-def pool_load(instances: DataFrame, window: int = HOUR) -> DataFrame:
-    """The mean and peak number of queued and of running tasks in each pool, for sizing the pools."""
-    phases = F.stack(F.lit(2), F.lit("queued"), "queued_dttm", "start_date", F.lit("running"), "start_date", "end_date")
-    started = instances.where(F.col("start_date").isNotNull()).distinct()
-    stays = started.select("pool", phases.alias("phase", "since", "until"))
+    A task that is still queued or running counts up to ``now``, so a pool that is stuck looks full.
+    """
+    ended = F.coalesce("end_date", F.when(~is_true(F.col("state").isin(*FINAL_STATES)), F.lit(utc(now))))
+    queued = F.lit("queued"), "queued_dttm", F.coalesce("start_date", ended)
+    phases = F.stack(F.lit(2), *queued, F.lit("running"), "start_date", ended).alias("phase", "since", "until")
+    stays = current_instances(instances).select(F.coalesce("pool", F.lit(DEFAULT_POOL)).alias("pool"), phases)
     load = occupancy(stays, ["pool", "phase"], "since", "until", window)
     return load.withColumnsRenamed({"mean": "mean_tasks", "peak": "peak_tasks"})
+
+
+def pool_saturation(load: DataFrame, pools: DataFrame) -> DataFrame:
+    """Set :func:`pool_load` against each pool's ``slots``: how much of them was used, and whether they ever ran out.
+
+    A pool's last entry gives its slots. A pool without one, or with null or negative slots, is unlimited: null.
+    """
+    entries = best_per_key(pools.select("pool", "entry_id", "slots"), ["pool"], F.col("entry_id"))
+    limits = entries.where(F.col("slots") >= 0).drop("entry_id")
+    measures = [
+        F.zeroifnull(F.max(F.when(F.col("phase") == phase, F.col(f"{measure}_tasks")))).alias(f"{measure}_{phase}")
+        for phase in ("running", "queued")
+        for measure in ("mean", "peak")
+    ]
+    verdicts = {
+        "used_pct": percent_of(F.col("mean_running"), F.col("slots")),
+        "saturated": F.col("peak_running") >= F.col("slots"),
+    }
+    return load.groupBy("pool", "window_start").agg(*measures).join(limits, "pool", "left").withColumns(verdicts)

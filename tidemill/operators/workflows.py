@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.values import is_blank, is_true, matches_whole, percent_of
+from tidemill.functions.values import is_blank, is_true, percent_of
 from tidemill.operators.frames import all_of, top_rows, union_all
 from tidemill.operators.graphs import defined_tasks, dependencies, find_cycles
 
@@ -13,15 +13,20 @@ from tidemill.operators.graphs import defined_tasks, dependencies, find_cycles
 FORBIDDEN_CHARACTERS = " &?!.,:;"
 MAX_ID_LENGTH = 250
 
-# The named schedules, and the values that each of a cron expression's five fields takes.
-SCHEDULE_PRESETS = ("@once", "@hourly", "@daily", "@weekly", "@monthly", "@yearly")
-_CRON_VALUES = (
-    "[0-5]?[0-9]",
-    "[01]?[0-9]|2[0-3]",
-    "0?[1-9]|[12][0-9]|3[01]|L",
-    "0?[1-9]|1[0-2]|jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec",
-    "[0-7]|sun|mon|tue|wed|thu|fri|sat",
+# The named schedules, and the least and greatest number in each of a cron expression's five fields.
+SCHEDULE_PRESETS = (
+    "@once",
+    "@continuous",
+    "@hourly",
+    "@daily",
+    "@midnight",
+    "@weekly",
+    "@monthly",
+    "@quarterly",
+    "@yearly",
+    "@annually",
 )
+_CRON_RANGES = ((0, 59), (0, 23), (1, 31), (1, 12), (0, 7))
 
 # The severities of an issue, and the columns that count them.
 SEVERITIES = {"errors": "errors", "warnings": "warnings", "info": "infos"}
@@ -49,17 +54,30 @@ def check_tasks(dags: DataFrame) -> DataFrame:
 
 
 def is_valid_schedule(schedule: Column) -> Column:
-    """Whether a schedule is absent, a preset, or a cron expression of five fields with lists, ranges and steps."""
-    terms = [rf"(?:\*|(?:{values})(?:-(?:{values}))?)(?:/0*[1-9][0-9]*)?" for values in _CRON_VALUES]
-    cron = r"\s+".join(f"{term}(?:,{term}){{0,99}}" for term in terms)
-    return schedule.isNull() | schedule.isin(*SCHEDULE_PRESETS) | matches_whole(F.trim(schedule), f"(?i){cron}")
+    """Whether nothing is known to be wrong with a schedule. Null, which means on demand, is valid.
+
+    Wrong are an unknown preset, fewer than five cron fields, a number outside its field's range, and a step of 0. Terms
+    of any other form, such as names and a scheduler's own extensions, are left for the scheduler to judge.
+    """
+    fields = F.regexp_extract_all(schedule, F.lit(r"\S+"), 0)
+
+    def field_fits(at: int, least: int, most: int) -> Column:
+        def term_fits(term: Column) -> Column:
+            ends = F.split(F.substring_index(term, "/", 1), "-")
+            outside = F.exists(ends, lambda end: end.rlike("^[0-9]+$") & ~end.try_cast("double").between(least, most))
+            return (term != "") & ~outside & ~term.rlike("/0*$")
+
+        return F.forall(F.split(F.get(fields, at), ","), term_fits)
+
+    five_fields = all_of(field_fits(at, *bounds) for at, bounds in enumerate(_CRON_RANGES))
+    return schedule.isNull() | F.trim(schedule).isin(*SCHEDULE_PRESETS) | (F.size(fields) > 5) | is_true(five_fields)
 
 
 def check_integrity(dags: DataFrame) -> DataFrame:
     """One row per workflow, saying whether it is ``sound`` enough to deploy and what is wrong with it.
 
-    A bad schedule, repeated ids, unknown upstream names and cycles make it unsound. Having no tasks, no tags, or tasks
-    that nothing is linked to is only shown.
+    A bad schedule, missing or repeated ids, unknown upstream names and cycles make it unsound. Having no tasks, no
+    tags, or tasks that nothing is linked to is only shown.
     """
     tasks = defined_tasks(dags).where(F.col("task_id").isNotNull()).select("dag_id", "task_id").distinct()
     linked = dependencies(dags).select("dag_id", F.explode(F.array("upstream", "task_id")).alias("task_id"))
@@ -72,13 +90,16 @@ def check_integrity(dags: DataFrame) -> DataFrame:
     faults = {"repeated_ids": "repeated_id", "unknown_upstreams": "unknown_upstream", "tasks_on_cycles": "on_cycle"}
     counted = {"task_count": "defined", "isolated_tasks": "isolated"} | faults
     counts = [F.count_if(F.col("finding") == finding).alias(name) for name, finding in counted.items()]
+    unnamed = F.filter("tasks", lambda task: task.isNotNull() & is_blank(task["task_id"]))
     workflows = dags.select(
         "dag_id",
         is_valid_schedule(F.col("schedule_interval")).alias("schedule_valid"),
         is_true(F.array_size(F.array_compact("tags")) > 0).alias("has_tags"),
+        F.zeroifnull(F.array_size(unnamed)).cast("bigint").alias("missing_ids"),
     )
     checked = workflows.join(union_all(findings).groupBy("dag_id").agg(*counts), "dag_id", "left").fillna(0)
-    return checked.withColumn("sound", F.col("schedule_valid") & all_of(F.col(name) == 0 for name in faults))
+    faultless = all_of(F.col(name) == 0 for name in ["missing_ids", *faults])
+    return checked.withColumn("sound", F.col("schedule_valid") & faultless)
 
 
 def _issues(dags: DataFrame) -> DataFrame:

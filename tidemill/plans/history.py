@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.clock import utc
 from tidemill.jobs import migrations
+from tidemill.monitoring.presets import SUCCESS_BANDS
 from tidemill.operators import graphs, run_history, workflows
 from tidemill.operators.constraints import find_violations
 from tidemill.scratch import scratch_folder
@@ -17,6 +18,8 @@ from tidemill.sources.datasets import load, load_all
 from tidemill.sources.tables import Namespace
 
 HISTORY = ("dags", "dag_runs", "task_instances", "task_events")
+# When the run history was exported.
+EXPORTED = date(2024, 4, 8)
 
 
 def schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,22 @@ def state_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and peak number of queued and running tasks in each pool, hour by hour."""
-    return run_history.pool_load(load(spark, data_dir, "task_instances"))
+    return run_history.pool_load(load(spark, data_dir, "task_instances"), now=EXPORTED)
+
+
+def pool_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each pool's slots was in use, hour by hour, and when they ran out."""
+    return run_history.pool_saturation(pool_load(spark, data_dir), load(spark, data_dir, "pools"))
+
+
+def task_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task success rate overall and per workflow, by day and for all time, with its colour."""
+    return run_history.success_by_workflow(load(spark, data_dir, "task_instances"), SUCCESS_BANDS)
+
+
+def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain of tasks that sets each run's length, and the slack of all other tasks."""
+    return graphs.find_critical_paths(load(spark, data_dir, "task_instances"), load(spark, data_dir, "dags"))
 
 
 def workflow_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,22 +212,77 @@ TASK_STABILITY = f"""
     SELECT *, avg(duration_variance) OVER (PARTITION BY operator) AS operator_variance FROM tasks
 """
 
-STATE_DISTRIBUTION = """
-    WITH runs AS (SELECT *, (execution_date AT TIME ZONE 'UTC')::DATE AS day FROM dag_runs), everything AS (
+TASK_SUCCESS_RATE = """
+    WITH tasks AS (
+        SELECT *, (end_date AT TIME ZONE 'UTC')::DATE AS ended FROM task_instances WHERE state IN ('success', 'failed')
+        QUALIFY row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY end_date DESC NULLS LAST, state) = 1
+    )
+    SELECT scope, if(scope = 'workflow', tasks.dag_id, NULL) AS dag_id, period, if(period = 'day', ended, NULL) AS day,
+           count(*) AS finished, count(*) FILTER (state = 'success') AS succeeded,
+           100 * succeeded / finished AS success_pct,
+           CASE WHEN 100 * succeeded >= 99 * finished THEN 'green' WHEN 100 * succeeded >= 95 * finished THEN 'yellow'
+                ELSE 'red' END AS band
+    FROM tasks, (VALUES ('overall'), ('workflow')) AS scopes (scope), (VALUES ('day'), ('all')) AS periods (period)
+    GROUP BY 1, 2, 3, 4
+"""
+
+RUN_CRITICAL_PATH = f"""
+    WITH RECURSIVE {_DEFINED}, timed AS MATERIALIZED (
+        SELECT dag_id, run_id, task_id,
+               coalesce(max(duration) FILTER (isfinite(duration) AND duration >= 0), 0) AS taken
+        FROM (SELECT DISTINCT dag_id, run_id FROM task_instances)
+        JOIN (SELECT DISTINCT dag_id, task_id FROM defined WHERE task_id IS NOT NULL) USING (dag_id)
+        LEFT JOIN task_instances USING (dag_id, run_id, task_id)
+        WHERE dag_id NOT IN (SELECT dag_id FROM ({TASK_GRAPH_CYCLES})) GROUP BY ALL
+    ), ending AS (
+        SELECT dag_id, run_id, task_id, taken AS weight FROM timed
+        UNION ALL
+        SELECT t.dag_id, t.run_id, t.task_id, max(weight + taken)
+        FROM ending p JOIN edges e ON e.dag_id = p.dag_id AND e.source = p.task_id
+        JOIN timed t ON t.dag_id = p.dag_id AND t.run_id = p.run_id AND t.task_id = e.task_id GROUP BY ALL
+    ), onward AS (
+        SELECT dag_id, run_id, task_id, taken AS weight FROM timed
+        UNION ALL
+        SELECT t.dag_id, t.run_id, t.task_id, max(weight + taken)
+        FROM onward p JOIN edges e ON e.dag_id = p.dag_id AND e.task_id = p.task_id
+        JOIN timed t ON t.dag_id = p.dag_id AND t.run_id = p.run_id AND t.task_id = e.source GROUP BY ALL
+    ), heaviest AS (
+        SELECT *, max(head) OVER (PARTITION BY dag_id, run_id) AS longest
+        FROM timed
+        JOIN (SELECT * EXCLUDE (weight), max(weight) AS head FROM ending GROUP BY ALL) USING (dag_id, run_id, task_id)
+        JOIN (SELECT * EXCLUDE (weight), max(weight) AS tail FROM onward GROUP BY ALL) USING (dag_id, run_id, task_id)
+    )
+    SELECT dag_id, run_id, task_id, taken AS duration, round(head, 6) AS earliest_finish,
+           round(longest, 6) AS run_length, round(longest - (head + tail - taken), 6) AS slack, slack = 0 AS critical
+    FROM heaviest
+"""
+
+_CURRENT_INSTANCES = """
+    SELECT *, (state IN ('success', 'failed', 'upstream_failed', 'skipped')) IS TRUE AS is_final FROM task_instances
+    QUALIFY row_number() OVER (PARTITION BY dag_id, run_id, task_id ORDER BY is_final DESC, end_date DESC,
+                               start_date DESC, queued_dttm DESC, state DESC, pool DESC) = 1
+"""
+
+STATE_DISTRIBUTION = f"""
+    WITH runs AS (
+        SELECT *, (execution_date AT TIME ZONE 'UTC')::DATE AS day FROM dag_runs
+        QUALIFY run_id IS NULL OR id = max(id) OVER (PARTITION BY dag_id, run_id)
+    ), everything AS (
         SELECT 'run' AS level, day, state FROM runs
         UNION ALL
-        SELECT 'task', day, state FROM (SELECT DISTINCT * FROM task_instances)
-        JOIN (SELECT dag_id, run_id, min(day) AS day FROM runs GROUP BY ALL) USING (dag_id, run_id)
+        SELECT 'task', day, tasks.state FROM ({_CURRENT_INSTANCES}) AS tasks LEFT JOIN runs USING (dag_id, run_id)
     )
     SELECT *, count(*) AS in_state, 100 * count(*) / sum(count(*)) OVER (PARTITION BY level, day) AS share_pct
     FROM everything GROUP BY level, day, state
 """
 
-POOL_LOAD = """
+POOL_LOAD = f"""
     WITH stays AS (
-        SELECT pool, unnest(['queued', 'running']) AS phase, epoch_us(unnest([queued_dttm, start_date])) AS since,
-               epoch_us(unnest([start_date, end_date])) AS until
-        FROM (SELECT DISTINCT * FROM task_instances)
+        SELECT coalesce(pool, 'default_pool') AS pool, unnest(['queued', 'running']) AS phase,
+               epoch_us(unnest([queued_dttm, start_date])) AS since,
+               epoch_us(unnest([coalesce(start_date, ended), ended])) AS until
+        FROM (SELECT *, coalesce(end_date, if(is_final, NULL, TIMESTAMPTZ '2024-04-08 00:00:00+00')) AS ended
+              FROM ({_CURRENT_INSTANCES}))
     ), clipped AS (
         SELECT pool, phase, hour, greatest(since, hour * 3600000000) AS a, least(until, (hour + 1) * 3600000000) AS b
         FROM (SELECT *, unnest(generate_series(since // 3600000000, (until - 1) // 3600000000)) AS hour
@@ -241,14 +296,28 @@ POOL_LOAD = """
     FROM levels GROUP BY ALL
 """
 
+POOL_SATURATION = f"""
+    SELECT *, 100 * mean_running / nullif(slots, 0) AS used_pct, peak_running >= slots AS saturated
+    FROM (
+        SELECT pool, window_start, max(if(phase = 'running', mean_tasks, 0)) AS mean_running,
+               max(if(phase = 'running', peak_tasks, 0)) AS peak_running,
+               max(if(phase = 'queued', mean_tasks, 0)) AS mean_queued,
+               max(if(phase = 'queued', peak_tasks, 0)) AS peak_queued
+        FROM ({POOL_LOAD}) GROUP BY ALL
+    )
+    LEFT JOIN (SELECT pool, slots FROM pools QUALIFY entry_id = max(entry_id) OVER (PARTITION BY pool) AND slots >= 0)
+    USING (pool)
+"""
+
 # A cron field is stated more loosely here than it is checked; the exact ranges have tests of their own.
 _WORKFLOW_FAULTS = f"""
     WITH {_DEFINED}, findings AS ({TASK_DEFINITION_CHECKS}), cycles AS ({TASK_GRAPH_CYCLES})
     SELECT dag_id,
            regexp_full_match(schedule_interval,
-               '@(once|hourly|daily|weekly|monthly|yearly)|[-0-9*/,]+( [-0-9*/,]+){{4}}')
+               '@(once|hourly|daily|weekly|monthly|quarterly|yearly|annually)|[-0-9*/,]+( [-0-9*/,]+){{4}}')
            IS NOT FALSE AS schedule_valid,
            (list_count(tags) > 0) IS TRUE AS has_tags,
+           (SELECT count(*) FROM defined t WHERE t.dag_id = d.dag_id AND coalesce(task_id, '') = '') AS missing_ids,
            (SELECT count(DISTINCT task_id) FROM defined t WHERE t.dag_id = d.dag_id) AS task_count,
            (SELECT count(DISTINCT task_id) FROM defined t WHERE t.dag_id = d.dag_id AND NOT EXISTS (
                FROM edges e WHERE e.dag_id = t.dag_id AND t.task_id IN (e.source, e.task_id))) AS isolated_tasks,
@@ -260,6 +329,6 @@ _WORKFLOW_FAULTS = f"""
 """
 
 WORKFLOW_INTEGRITY = f"""
-    SELECT *, schedule_valid AND repeated_ids + unknown_upstreams + tasks_on_cycles = 0 AS sound
+    SELECT *, schedule_valid AND missing_ids + repeated_ids + unknown_upstreams + tasks_on_cycles = 0 AS sound
     FROM ({_WORKFLOW_FAULTS})
 """

@@ -68,6 +68,11 @@ def availability_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard("availability", rollups.panel_rows(_samples(spark, data_dir), presets.availability_panels()))
 
 
+def uptime_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deployment's uptime over the trailing 30 days, day by day, with its colour against the 99.9% target."""
+    return rollups.trailing_uptime(_samples(spark, data_dir), presets.HEALTHY, 30, presets.UPTIME_BANDS)
+
+
 def workflow_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly panels of every workflow."""
     return _dashboard("workflows", rollups.panel_columns(_samples(spark, data_dir), presets.workflow_panels()))

@@ -140,10 +140,25 @@ AVAILABILITY_DASHBOARD = f"""
     FROM {aligned(86400)} WHERE metric IN ('environment_healthy', 'webserver_health', 'database_health')
     GROUP BY 1, 2, 4
     UNION ALL
-    SELECT 'pods', deployment, component, window_start, count(*), NULL
+    SELECT 'pods', deployment, component, window_start, count(DISTINCT instance), NULL
     FROM {aligned(300)} WHERE metric = 'cpu_utilization' GROUP BY 2, 3, 4
 """
 
+UPTIME_30_DAYS = f"""
+    WITH {SAMPLES}, ranged AS (
+        SELECT *, (ts AT TIME ZONE 'UTC')::DATE AS sampled, sampled + later::INT AS day
+        FROM samples, range(30) AS ranges (later) WHERE metric = 'environment_healthy'
+    ), means AS (
+        SELECT deployment, day, avg(value) AS mean FROM ranged GROUP BY deployment, day, series
+    ), observed AS (
+        SELECT deployment, day, count(DISTINCT sampled)::INT AS days_observed FROM ranged GROUP BY ALL
+    )
+    SELECT deployment, day, count(*) AS series_count, days_observed, 100 * avg(mean) AS uptime_pct,
+           CASE WHEN round(uptime_pct, 9) >= 99.9 THEN 'green' WHEN round(uptime_pct, 9) >= 99 THEN 'yellow'
+                ELSE 'red' END AS band
+    FROM means JOIN observed USING (deployment, day) GROUP BY deployment, day, days_observed
+"""
+
 METRIC_STATISTICS = f"""
     WITH {SAMPLES}
     SELECT metric, count(*) AS samples, avg(value) AS mean_value, median(value) AS median_value,

@@ -41,6 +41,7 @@ SCHEMAS = {
         entry_id bigint, revision int, conn_id string, conn_type string, host string, schema_name string,
         login string, password string, port int, extra string, environments array<string>,
         dev_config {_OVERRIDES}, qa_config {_OVERRIDES}, prod_config {_OVERRIDES}""",
+    "pools": "entry_id bigint, pool string, slots int, description string",
     "http_calls": """
         call_id bigint, request_id bigint, http_method string, url string, payload string, called_at timestamp,
         status_code int, content_type string, body string""",
