@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-import numpy as np
 import pyarrow as pa
 
 PACKED = "id bigint, account_id bigint, consignment bigint, consignment_units bigint"
@@ -30,18 +29,29 @@ def pack(bookings: pa.RecordBatch, state: Packing | None, capacity: int) -> tupl
 
 
 def packing_shortcut(batches: Iterable[pa.RecordBatch], capacity: int) -> Callable[[Packing | None], Packing]:
-    """Pack the same bookings from every fill level at once. All levels above ``capacity`` behave alike."""
-    held = np.arange(capacity + 2)
-    opened = np.zeros_like(held)
+    """Pack the same bookings from every fill level at once. All levels above ``capacity`` behave alike.
+
+    Levels that overflow at the same booking go on as one, so only those that still differ are followed. Each has the
+    consignments opened since it last merged, and for each starting level that it stands for, those opened before.
+    """
+    tracks = [(level, 0, {level: 0}) for level in range(capacity + 2)]
     for bookings in batches:
         for units in _units(bookings):
-            full = held > capacity - units
-            opened += full
-            held = np.where(full, 0, held) + min(units, capacity + 1)
+            room, fitting, overflowed = capacity - units, [], None
+            for held, opened, starts in tracks:
+                if held <= room:
+                    fitting.append((held + units, opened, starts))
+                elif overflowed is None:
+                    fitting.append(overflowed := (min(units, capacity + 1), opened + 1, starts))
+                else:
+                    lead = opened + 1 - overflowed[1]
+                    overflowed[2].update((level, before + lead) for level, before in starts.items())
+            tracks = fitting
+    outcomes = {level: (before + opened, held) for held, opened, starts in tracks for level, before in starts.items()}
 
     def jump(state: Packing | None) -> Packing:
         number, level = state or (0, capacity + 1)
-        level = min(level, capacity + 1)
-        return number + int(opened[level]), int(held[level])
+        opened, held = outcomes[min(level, capacity + 1)]
+        return number + opened, held
 
     return jump
