@@ -69,7 +69,8 @@ def _larsson_sadakane(symbols: np.ndarray) -> np.ndarray:
         if not len(unsorted):
             return order
         slots, suffixes = slots[unsorted], suffixes[unsorted]
-        keys = np.sort((groups[unsorted] << bits | ranks[suffixes + depth]) << bits | suffixes)
+        # The groups are already in order, which a merge sort exploits.
+        keys = np.sort((groups[unsorted] << bits | ranks[suffixes + depth]) << bits | suffixes, kind="stable")
         suffixes = keys & (1 << bits) - 1
         order[slots] = suffixes
         heads = np.diff(keys >> bits, prepend=-1) != 0
