@@ -67,12 +67,12 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("a passage has at least one byte")
     keyed = KeyedRows(docs, id_column)
-    texts = keyed.select(text=F.col(text_column))
+    texts, new = keyed.select(text=F.col(text_column)), unique_name("new")
     with Steps(docs.sparkSession) as steps, releasing_shuffles(docs.sparkSession):
         unshared = steps.store(_unshared_windows(texts, width))
-        screened = texts.join(per_row(_listed(unshared, "new")), "key", "left")
-        firsts = _first_occurrences(screened, width, shard_bytes, keyed.count // _DOCUMENTS_PER_MERGE + 1)
-        judged = keyed.attach(materialize(_listed(unshared.union(firsts), new := unique_name("new"))))
+        runs = steps.store(_distinct_runs(texts.join(per_row(_listed(unshared, "new")), "key", "left"), width))
+        firsts = _first_occurrences(runs, width, shard_bytes, keyed.count // _DOCUMENTS_PER_MERGE + 1)
+        judged = keyed.attach(materialize(_listed(unshared.union(firsts), new)))
     source = F.struct(F.col(text_column).alias("text"), F.col(new).alias("new"))
     schema = "removed array<struct<start: long, stop: long>>, kept_bytes binary"
     return append_columns(judged, source, partial(_cut, width), schema).drop(new)
@@ -91,12 +91,17 @@ def _unshared_windows(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(alone.repartition("key").sortWithinPartitions("key", "span"), _joined_up, "key long, span long")
 
 
-def _first_occurrences(screened: DataFrame, width: int, shard_bytes: int, merges: int) -> DataFrame:
-    """The spans of those other windows that the suffix arrays show to come first."""
+def _distinct_runs(screened: DataFrame, width: int) -> DataFrame:
+    """The bytes of all other runs, each with the earliest place where they stand."""
     shared = map_batches(screened, partial(_shared_runs, width), "anchor long, key long, start long, bytes binary")
-    distinct = shared.groupBy("anchor", "bytes").agg(F.min(F.struct("key", "start")).alias("first"))
-    tasks, order = shuffle_partitions(screened), ["anchor", "key", "start"]
-    ranged = distinct.select("anchor", "first.*", "bytes").repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    earliest = F.min(F.struct("key", "start")).alias("earliest")
+    return shared.groupBy("anchor", "bytes").agg(earliest).select("anchor", "earliest.*", "bytes")
+
+
+def _first_occurrences(runs: DataFrame, width: int, shard_bytes: int, merges: int) -> DataFrame:
+    """The spans of those windows of ``runs`` that the suffix arrays show to come first."""
+    order = "anchor", "key", "start"
+    ranged = runs.repartitionByRange(shuffle_partitions(runs), *order).sortWithinPartitions(*order)
     search = partial(_search_shards, width, shard_bytes, merges)
     found = map_batches(ranged, search, "merge long, windows binary, keys array<long>, spans array<long>")
     return map_groups(found, ["merge"], partial(_merge_shards, width), "key long, span long")
