@@ -1 +1 @@
-"""Operators from DataFrame to DataFrame. None of them hands a whole key to one task, however hot the key is."""
+"""Operators from DataFrame to DataFrame. They split or pre-aggregate hot keys wherever the computation allows it."""

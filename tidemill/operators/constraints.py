@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.values import is_true
 from tidemill.operators.frames import all_of, any_of, join_on, union_all
 from tidemill.scratch import Steps
+from tidemill.session import run_together
 
 Tables = Mapping[str, DataFrame]
 
@@ -97,8 +98,11 @@ def admit(
     """
     incomplete = any_of(F.col(name).isNull() for name in required)
     fault = F.when(~F.col("has_parent"), "orphan").when(incomplete, "invalid")
-    assessed = mark_matches(rows, parents, link, "has_parent", steps).select(*rows.columns, fault.alias("reason"))
-    contested = steps.store(rows.groupBy(*key).count().where("count > 1").select(*key))
+    lookups = [
+        lambda: mark_matches(rows, parents, link, "has_parent", steps).select(*rows.columns, fault.alias("reason")),
+        lambda: steps.store(rows.groupBy(*key).count().where("count > 1").select(*key)),
+    ]
+    assessed, contested = run_together(rows.sparkSession, lookups)
     rivals = join_on(assessed, contested, key, "left_semi").groupBy(*assessed.columns).agg(F.count("*").alias("copies"))
     rivals, fit = steps.store(rivals), F.col("reason").isNull()
     standing = F.struct(rank.alias("_rank"), *rows.columns)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
@@ -12,6 +14,12 @@ from tidemill.scratch import unique_name
 from tidemill.session import locate
 
 
+def for_each(call: Callable[[str], None], paths: Iterable[str], at_once: int = 16) -> None:
+    """Make one small call to the store for each path, many at a time, since each mostly waits."""
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(call, paths))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, which may be a glob."""
     file_system, located = locate(spark, path)
