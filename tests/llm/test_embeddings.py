@@ -81,3 +81,14 @@ def test_a_larger_factor_prunes_more_and_the_default_keeps_its_recall(width, mos
     assert set(zip(exact.queries, exact.rows)) == truth
     assert len(set(zip(usual.queries, usual.rows)) & truth) >= 0.95 * len(truth)
     assert rough.compared < usual.compared <= exact.compared <= most_compared * len(queries) * len(stored)
+
+
+@pytest.mark.parametrize("spread, outlier", [(0.0, 100), (1.0, 1)])
+def test_recall_holds_when_some_vectors_are_much_longer(spread, outlier):
+    random = np.random.default_rng(4)
+    queries, stored = random.normal(size=(100, 16)), random.normal(size=(4_000, 16))
+    stored *= random.lognormal(sigma=spread, size=(len(stored), 1))
+    stored[0] *= outlier
+    truth = {(query, row) for query, rows in enumerate(np.argsort(-queries @ stored.T)[:, :20]) for row in rows}
+    found = VantageTree(stored, SearchSettings.leaf_rows).search(queries, 20, SearchSettings.factor)
+    assert len(set(zip(found.queries, found.rows)) & truth) >= 0.95 * len(truth)

@@ -61,7 +61,9 @@ class VantageTree:
     def search(self, queries: np.ndarray, count: int, factor: float = 1.0) -> Neighbours:
         """Each query's ``count`` rows with the largest inner product, ties to the earlier row.
 
-        A side is skipped if ``factor`` times its gap exceeds the distance of the query's last neighbour so far.
+        A side is skipped if its gap exceeds the distance of the query's last neighbour so far. ``factor`` stretches the
+        part of the gap that the other side does not share. Stretching all of it would skip both sides for a query that
+        is far from every point, as all are when one vector is much longer than the rest.
         """
         search = _Search(self, queries, count, factor)
         everyone = np.arange(len(queries))
@@ -99,9 +101,11 @@ class _Search:
             self._scan(node.rows, queries[self._first_leaf[queries] != node.rows[0]])
         elif len(queries):
             distances = _distances(self._points[queries] @ node.vantage)
-            for child, least, greatest in node.sides:
-                gaps = np.maximum(least - distances, distances - greatest) - _DISTANCE_ERROR
-                self.backtrack(child, queries[gaps * self._factor <= _distances(self._top[queries, 0])])
+            gaps = [np.maximum(least - distances, distances - greatest).clip(0) for _, least, greatest in node.sides]
+            common = np.minimum(*gaps)
+            for (child, _, _), gap in zip(node.sides, gaps):
+                bounds = common + self._factor * (gap - common) - _DISTANCE_ERROR
+                self.backtrack(child, queries[bounds <= _distances(self._top[queries, 0])])
 
     def _scan(self, rows: np.ndarray, queries: np.ndarray) -> None:
         products = self._points[queries] @ self._tree.points[rows].T
