@@ -27,6 +27,7 @@ _SCORE_UNIT = 2.0**-20
 # What a character without a piece costs beyond the worst piece, as in SentencePiece.
 _FALLBACK_PENALTY = 10.0
 _SLICE_BYTES = 8 << 20
+_LONGEST_RESUMED = 32
 
 
 @dataclass(frozen=True)
@@ -182,7 +183,7 @@ def _encode_words(search: StreamingViterbi, words: pa.Array) -> pa.ListArray:
         search.feed(word[search.restart(len(previous)) :])
         ids += search.result()
         bounds.append(len(ids))
-        previous = "" if search.committed else word
+        previous = word[:_LONGEST_RESUMED]
     places = np.empty(len(order), np.int64)
     places[order] = np.arange(len(order))
     return list_array(np.array(ids, np.int32), np.array(bounds)).take(places)
