@@ -93,6 +93,8 @@ def _unshared_windows(texts: DataFrame, width: int) -> DataFrame:
 
 def _distinct_runs(screened: DataFrame, width: int) -> DataFrame:
     """The bytes of all other runs, each with the earliest place where they stand."""
+    # Where a run is cut depends on the texts before it. In a fixed order, a task that is repeated cuts alike.
+    screened = screened.sortWithinPartitions("key")
     shared = map_batches(screened, partial(_shared_runs, width), "anchor long, key long, start long, bytes binary")
     earliest = F.min(F.struct("key", "start")).alias("earliest")
     return shared.groupBy("anchor", "bytes").agg(earliest).select("anchor", "earliest.*", "bytes")
