@@ -6,6 +6,8 @@ folder with the tables ``documents`` and ``labels``. All but the last return the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tidemill.llm.pieces import encode_texts
 from tidemill.llm.pseudonyms import pseudonymize
 from tidemill.llm.toxicity import score_toxicity
 from tidemill.scratch import discard, scratch_folder, store_in
-from tidemill.session import prepare
+from tidemill.session import create_session, prepare
 
 
 def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
@@ -76,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             discard(spark, previous)
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data).write.parquet(arguments.output)
