@@ -76,4 +76,4 @@ def run_sync(
     extract = extract_day(run_date, database, objects)
     folder, read = dated_prefix(destinations.export_root, run_date), Observation()
     with materialized(standardize(extract.rows.observe(read, F.count("*").alias("rows")))) as rows:
-        return deliver(rows, read.get["rows"], extract, destinations, folder, utc(now))
+        return deliver(rows, read.get.get("rows", 0), extract, destinations, folder, utc(now))

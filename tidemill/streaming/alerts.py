@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -114,6 +115,8 @@ def notify_on_breaches(
     }
 
     def follow_series(labels: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Spark pads the frames that it sends back with empty rows, and pandas warns of that for every batch.
+        warnings.filterwarnings("ignore", category=FutureWarning, module=r"pyspark\.sql\.pandas\.serializers")
         arrivals = [bundle for batch in batches for bundle in zip(batch["times"], batch["values"])]
         if labels[0] != CLOCK_MARK and (due := watches[labels[0]].advance(arrivals, state)):
             yield pd.DataFrame([(*labels, *found) for found in due], columns=[*LABELS, "ts", "pending_at", "value"])
