@@ -64,7 +64,8 @@ def group_similar_vectors(
 
     Vectors are linked if their cosine in double precision is at least ``least_cosine``, and their lengths and labels
     are equal. Without ``label_column``, all are compared. A row links with nothing if its label is null, or its vector
-    is null, empty, zero or has a null or non-finite component. Repeated rows link with each other.
+    is null, empty, zero or has a null or non-finite component. Repeated rows link with each other. Null ids count as
+    the largest. An empty table gives no rows, and the added columns replace any of the same name.
     """
     if not -1 <= least_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")

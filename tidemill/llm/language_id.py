@@ -107,6 +107,8 @@ def identify_languages(
 
     It is ambiguous if the runner-up's probability is within ``least_lead``. Ties go to the first language by name. A
     null text, or one without letters, is ``und`` with score 0 and ambiguous, as is every text if nothing was learned.
+    Long texts count whole, and repeated rows get equal results. An empty table gives no rows, and the added columns
+    replace any of the same name.
     """
     names = np.array([*model.languages, None], object)
 

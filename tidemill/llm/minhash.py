@@ -63,7 +63,8 @@ def group_near_duplicates(
 
     Two documents are linked if their sets of shingles have at least the threshold's Jaccard similarity, compared in
     integers. Null, empty and blank texts have no shingles, link with nothing and are kept. Of repeated rows one is
-    kept.
+    kept. Long texts count whole, and null ids as the largest. An empty table gives no rows, and the added columns
+    replace any of the same name.
     """
     keyed = KeyedRows(docs, id_column)
     texts = keyed.select(payload=F.col(text_column))

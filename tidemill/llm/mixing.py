@@ -49,7 +49,9 @@ def mix_sources(
     largest document, and the same seed gives the same mix however the table is partitioned.
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add up.
-    Documents with a null or empty text have size 0 and no copies.
+    Documents with a null or empty text have size 0 and no copies. Long ones are taken whole or not at all. Repeated
+    rows, and those with null ids, are each rounded on their own. An empty table gives no rows, and the added columns
+    replace any of the same name.
     """
     if fan_in < 2:
         raise ValueError("a node of the tree needs at least two inputs")

@@ -43,7 +43,8 @@ def nearest_neighbours(
 
     Gives ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score``, the exact product in double precision. Ties go
     to the smaller id, and a repeat of the query's row is a neighbour like any other. Only vectors of equal length are
-    compared. Those that are null, empty, zero or have a null or non-finite component take no part.
+    compared. Those that are null, empty, zero or have a null or non-finite component take no part. Null ids count as
+    the largest, other columns are ignored, and an empty table gives no rows.
 
     Shards and blocks of queries are dealt by a hash of the row's key, so they are even whatever the vectors are.
     """

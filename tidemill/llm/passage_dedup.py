@@ -63,6 +63,8 @@ def remove_repeated_passages(
     Adds ``removed``, the maximal removed runs as (start, stop) offsets into the text's UTF-8, and ``kept_bytes``, what
     is left. That is binary, because a cut may fall inside a character. Strings are judged on the input and may overlap,
     but never cross documents. A null text counts as empty, and a text shorter than ``width`` stays, even if repeated.
+    Long texts are searched whole. Null ids come last, and a repeated row is a later copy. An empty table gives no rows,
+    and the added columns replace any of the same name.
     """
     if width < 1:
         raise ValueError("a passage has at least one byte")

@@ -148,8 +148,9 @@ def encode_texts(
 ) -> DataFrame:
     """Add the ids of each whole text. Null gives null, and an empty text no ids.
 
-    Characters without a piece become their bytes. The names of special tokens, and the mark that SentencePiece uses
-    for a space, are ordinary text. Bytes that are not UTF-8 are read as U+FFFD.
+    Characters without a piece become their bytes. The names of special tokens, and the mark that SentencePiece uses for
+    a space, are ordinary text. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows get equal ids, an empty table
+    gives no rows, and ``ids_column`` replaces any column of that name.
     """
     search, leading_space = StreamingViterbi(vocabulary), vocabulary.leading_space
     # If no piece reaches from one word into the next, all paths meet between words, and equal words are searched once.
@@ -194,7 +195,8 @@ def decode_ids(
 ) -> DataFrame:
     """Add the text that each list of ids stands for. Null gives null.
 
-    Special, null and unknown ids stand for nothing. Bytes that do not make up a character become U+FFFD.
+    Special, null and unknown ids stand for nothing. Bytes that do not make up a character become U+FFFD. An empty table
+    gives no rows, and ``text_column`` replaces any column of that name.
     """
     surfaces, leading_space = pa.array([*vocabulary.surfaces, b""], pa.large_binary()), vocabulary.leading_space
 

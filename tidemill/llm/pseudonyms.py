@@ -62,7 +62,8 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", kinds: Co
 
     Whoever has ``key`` can link pseudonyms to values. A hash of it is part of the query plan, so treat plans and event
     logs as secret too. Candidates that fail validation stay, as does all other text. A null text stays null, with
-    nothing replaced. Repeated rows get the same result.
+    nothing replaced. Repeated rows get the same result. Long texts are searched whole. An empty table gives no rows,
+    and an input column called ``replaced`` is overwritten.
     """
     if not kinds or set(kinds) - set(PATTERNS):
         raise ValueError(f"choose kinds from {', '.join(PATTERNS)}")

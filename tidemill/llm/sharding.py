@@ -74,7 +74,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_column: str =
     """Add ``shard``, from 0, and ``slot``, from 0 without gaps in each shard. Shards differ by at most one row.
 
     The result depends on the ids, ``shards`` and ``seed``, and not on how the table is stored or partitioned. Every row
-    gets a slot of its own, including repeated rows and those with a null id or no text.
+    gets a slot of its own, including repeated rows and those with a null id or no text. The length of a text plays no
+    part. An empty table gives no rows, and the added columns replace any of the same name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

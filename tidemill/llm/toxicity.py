@@ -125,7 +125,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """Add ``score``, the chance that the text is toxic, and ``spans``, the runs of words that are more likely than not.
 
     A span is (start, stop) in characters from 0. A toxic passage weighs the same in a text of any length. Null and
-    empty texts, and those without words, score 0 and have no spans.
+    empty texts, and those without words, score 0 and have no spans. Repeated rows get equal results. An empty table
+    gives no rows, and the added columns replace any of the same name.
     """
     weights = pd.Series(model.weights, model.slots)
 
