@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a training mix. This file belongs to ``tidemill.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
-folder with the tables ``documents`` and ``labels``. All but the last return the columns that they were given.
+folder with the tables ``documents`` and ``labels``. All but the last return the columns that they were given, whatever
+those are called. Texts of any length are processed whole, and an empty table stays empty. Null is a source like any
+other, null ids come last, and repeated rows are treated alike until the near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations
