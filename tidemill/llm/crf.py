@@ -10,8 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tidemill.llm.batches import run_starts
+
 # Odds beyond e to this power are certainty in double precision, and their products would overflow.
 _LARGEST_SCORE = 60.0
+_TOKENS_AT_ONCE = 1 << 15
 
 
 class Posterior(NamedTuple):
@@ -24,6 +27,14 @@ class Posterior(NamedTuple):
 
 def forward_backward(emissions: np.ndarray, couplings: np.ndarray) -> Posterior:
     """The posterior of a chain in which ``couplings[t]`` ties token ``t`` to token ``t - 1``."""
+    # The chain falls apart wherever nothing ties it, so a long one is worked through in pieces that fit in the cache.
+    untied = np.flatnonzero(couplings == 0)
+    cuts = untied[run_starts(untied // _TOKENS_AT_ONCE)]
+    marginals, pairs, logs = zip(*map(_posterior, np.split(emissions, cuts), np.split(couplings, cuts)))
+    return Posterior(np.concatenate(marginals), np.concatenate(pairs), sum(logs))
+
+
+def _posterior(emissions: np.ndarray, couplings: np.ndarray) -> Posterior:
     odds, ties = (np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE)) for scores in (emissions, couplings))
     ones = np.ones(len(odds))
     forward = _iterate(odds * ties, odds, ones)

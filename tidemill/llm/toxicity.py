@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.batches import Columns, append_columns, list_array
 from tidemill.llm.crf import forward_backward
-from tidemill.llm.hashing import SpanHasher, gram_hashes
+from tidemill.llm.hashing import SpanHasher, gram_hashes, mix
 from tidemill.llm.letters import folded
 from tidemill.llm.training import labelled_sample, minimize, sigmoid
 
-_BEGINNINGS = np.arange(3, 9)
+_SHORTEST_BEGINNING, _LONGEST_BEGINNING = 3, 8
+_WORDS_AT_ONCE = 1 << 14
 # A cue occurs in at least this many toxic texts, and is this many times likelier there. It passes a likelihood-ratio
 # test by this many nats, among all toxic texts or then among those that have no cue yet.
 _LEAST_TEXTS, _LEAST_LIFT, _LEAST_EVIDENCE = 3, 25.0, (20.0, 10.0)
@@ -47,13 +48,13 @@ class Words:
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.follows = np.diff(self.owners, prepend=-1) == 0
         self.starts, self.stops = starts - offsets[self.owners] - 1, stops - offsets[self.owners] - 1
-        hasher = SpanHasher(points)
-        self.spellings, self.hashes = pd.factorize(hasher(starts, stops))
+        self.spellings, self.hashes = pd.factorize(_word_hashes(points, starts, stops))
         examples = np.empty(len(self.hashes), np.int64)
         examples[self.spellings] = np.arange(len(starts))
-        starts, stops = starts[examples, None], stops[examples, None]
-        beginnings = hasher(starts, np.minimum(starts + _BEGINNINGS, stops)) + _BEGINNINGS.astype(np.uint64)
-        self.features = np.column_stack([self.hashes, beginnings]).view(np.int64)
+        # The 0 that follows a word stands for all the characters that it lacks.
+        letters = (points[np.minimum(starts[examples] + at, stops[examples])] for at in range(_LONGEST_BEGINNING))
+        beginnings = list(accumulate(letters, lambda before, letter: mix(before) ^ letter))[_SHORTEST_BEGINNING - 1 :]
+        self.features = np.column_stack([self.hashes, *beginnings]).view(np.int64)
 
     def numbered_features(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features, and ``features`` as places among them."""
@@ -142,6 +143,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return append_columns(docs, F.make_valid_utf8(F.col(text_column)), score, schema)
 
 
+def _word_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        block, base = slice(first, first + _WORDS_AT_ONCE), starts[first]
+        hashes[block] = SpanHasher(points[base : stops[block][-1]])(starts[block] - base, stops[block] - base)
+    return hashes
+
+
 def _without_near_copies(sample: list[tuple]) -> list[tuple]:
     """Drop each text that shares most of its eight least hashes of four words with texts of its label before it."""
     kept, seen = [], set()

@@ -43,7 +43,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS with backtracking. ``objective`` gives a convex function's value and gradient."""
     value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=5)
     for _ in range(steps):
         direction, pulls = -gradient, []
         for moved, turned in reversed(history):
