@@ -76,7 +76,7 @@ def test_toxicity_of_held_out_documents(result, given):
     assert [row[:2] for row in found] == [(number, fold(number, 4) == 2) for number in given("documents", "lang")]
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in found)
     counts = Counter((labels.get(number), predicted) for number, held_out, _, predicted in found if held_out)
-    assert 2 * counts[1, 1] / (2 * counts[1, 1] + counts[0, 1] + counts[1, 0]) > 0.75
+    assert 2 * counts[1, 1] / (2 * counts[1, 1] + counts[0, 1] + counts[1, 0]) > 0.9
 
 
 def test_repeated_passages(result, given):

@@ -26,9 +26,9 @@ from tidemill.llm.training import labelled_sample, minimize, sigmoid
 
 _SHORTEST_BEGINNING, _LONGEST_BEGINNING = 3, 8
 _WORDS_AT_ONCE = 1 << 14
-# A cue occurs in at least this many toxic texts, and is this many times likelier there. It passes a likelihood-ratio
+# A cue is seen at least this often in toxic texts, and is this many times likelier there. It passes a likelihood-ratio
 # test by this many nats, among all toxic texts or then among those that have no cue yet.
-_LEAST_TEXTS, _LEAST_LIFT, _LEAST_EVIDENCE = 3, 25.0, (20.0, 10.0)
+_LEAST_SIGHTINGS, _LEAST_LIFT, _LEAST_EVIDENCE = 3, 25.0, (20.0, 10.0)
 _FIELD_PENALTY, _SCORE_PENALTY = 0.1, 0.05
 _TRAINING_STEPS = 40
 _NEGLIGIBLE_WEIGHT = 1e-3
@@ -170,20 +170,21 @@ def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:
     """
     distinct, features = words.numbered_features()
 
-    def texts_with_each_feature(chosen: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(distinct), np.int32)
+    def sightings(chosen: np.ndarray) -> np.ndarray:
+        """How often each feature is seen in the ``chosen`` texts. A word that a text repeats is seen once."""
+        texts = np.zeros(len(features))
         for start, stop in compress(pairwise(words.bounds), chosen):
-            counts[features[words.spellings[start:stop]]] += 1
-        return counts
+            texts[words.spellings[start:stop]] += 1
+        return np.bincount(features.ravel(), np.repeat(texts, features.shape[1]), len(distinct))
 
     tags, lengths = np.zeros(len(words.owners), bool), np.diff(words.bounds)
-    in_clean = texts_with_each_feature(~toxic)
+    in_clean = sightings(~toxic)
     for least_evidence in _LEAST_EVIDENCE:
         unexplained = toxic & (words.total(tags) == 0)
         if toxic.all() or not unexplained.any():
             break
-        in_toxic = texts_with_each_feature(unexplained)
-        slots = np.flatnonzero(in_toxic >= _LEAST_TEXTS)
+        in_toxic = sightings(unexplained)
+        slots = np.flatnonzero(in_toxic >= _LEAST_SIGHTINGS)
         share = lengths[unexplained].sum() / lengths[unexplained | ~toxic].sum()
         hits, misses = in_toxic[slots], in_clean[slots]
         evidence = hits * np.log(hits / (hits + misses) / share)
