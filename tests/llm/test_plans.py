@@ -130,10 +130,10 @@ def test_all_tokens_decode_to_their_texts(result, given):
 def test_every_decision_of_the_pipeline_takes_effect(spark, result, given):
     texts, labels, found = given("documents", "text"), given("labels", "toxic"), result(corpus_pipeline.run)
     copies = Counter(row[0] for row in found)
-    assert 1 < max(copies.values()) <= 3
+    assert 1 < max(copies.values()) <= 3 and all(round_trip for *_, round_trip, _ in found)
     assert np.mean([labels[number] for number in copies if number in labels]) < np.mean(list(labels.values())) / 2
     assert all(kept for *_, kept in brute_force.near_duplicates({number: texts[number] for number in copies}, 5))
-    ids = spark.createDataFrame([(row[0], row[-2]) for row in found], "doc_id long, ids array<int>")
+    ids = spark.createDataFrame([(row[0], row[-3]) for row in found], "doc_id long, ids array<int>")
     hidden = {number: text for number, text, *_ in result(plans.pseudonymized_documents)}
     assert all(hidden[n] == text for n, text in rows_of(decode_ids(ids, plans.read_vocabulary()), "doc_id", "decoded"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -144,15 +145,20 @@ class StreamingViterbi:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "ids"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    ids_column: str = "ids",
+    decoded_column: str | None = None,
 ) -> DataFrame:
-    """Add the ids of each whole text. Null gives null, and an empty text no ids.
+    """Add the ids of each whole text, and in ``decoded_column`` what they decode to, for a check in the same pass.
 
-    Characters without a piece become their bytes. The names of special tokens, and the mark that SentencePiece uses for
-    a space, are ordinary text. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows get equal ids, an empty table
-    gives no rows, and ``ids_column`` replaces any column of that name.
+    Null gives null, and an empty text no ids. Characters without a piece become their bytes. The names of special
+    tokens, and the mark that SentencePiece uses for a space, are ordinary text. Bytes that are not UTF-8 are read as
+    U+FFFD. Repeated rows get equal ids, an empty table gives no rows, and ``ids_column`` replaces any column of that
+    name.
     """
-    search, leading_space = StreamingViterbi(vocabulary), vocabulary.leading_space
+    search, decode, leading_space = StreamingViterbi(vocabulary), _decoder(vocabulary), vocabulary.leading_space
     # If no piece reaches from one word into the next, all paths meet between words, and equal words are searched once.
     by_words = not any(re.search("[^ ] ", piece) for piece in vocabulary.pieces)
 
@@ -168,10 +174,13 @@ def encode_texts(
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids, bounds = flat(_encode_words(search, words.dictionary.cast(pa.large_string())).take(words.indices))
-        return {ids_column: pc.if_else(texts.is_valid(), list_array(ids, bounds[np.searchsorted(cuts, offsets)]), None)}
+        lists = pc.if_else(texts.is_valid(), list_array(ids, bounds[np.searchsorted(cuts, offsets)]), None)
+        if not decoded_column:
+            return {ids_column: lists}
+        return {ids_column: lists, decoded_column: pa.concat_arrays([decode(lists[part]) for part in slices(lists)])}
 
-    text = F.make_valid_utf8(F.col(text_column))
-    return append_columns(docs, text, encode, f"`{ids_column}` array<int>", _SLICE_BYTES)
+    schema = f"`{ids_column}` array<int>" + (f", `{decoded_column}` string" if decoded_column else "")
+    return append_columns(docs, F.make_valid_utf8(F.col(text_column)), encode, schema, _SLICE_BYTES)
 
 
 def _encode_words(search: StreamingViterbi, words: pa.Array) -> pa.ListArray:
@@ -198,14 +207,19 @@ def decode_ids(
     Special, null and unknown ids stand for nothing. Bytes that do not make up a character become U+FFFD. An empty table
     gives no rows, and ``text_column`` replaces any column of that name.
     """
+    decode = _decoder(vocabulary)
+    return append_columns(rows, F.col(ids_column), lambda ids: {text_column: decode(ids)}, f"`{text_column}` string")
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     surfaces, leading_space = pa.array([*vocabulary.surfaces, b""], pa.large_binary()), vocabulary.leading_space
 
-    def decode(lists: pa.Array) -> Columns:
+    def decode(lists: pa.Array) -> pa.Array:
         ids, bounds = flat(lists)
         nothing = len(surfaces) - 1
         data, offsets = flat(surfaces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing).astype(np.int64)))
         texts = [text.decode(errors="replace") for text in binary_array(data, offsets[bounds]).to_pylist()]
         texts = pa.array([text.removeprefix(" " * leading_space) for text in texts], pa.string())
-        return {text_column: pc.if_else(lists.is_valid(), texts, None)}
+        return pc.if_else(lists.is_valid(), texts, None)
 
-    return append_columns(rows, F.col(ids_column), decode, f"`{text_column}` string")
+    return decode

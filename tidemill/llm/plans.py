@@ -14,7 +14,7 @@ from tidemill.llm.minhash import MinHashSettings, group_near_duplicates
 from tidemill.llm.mixing import mix_sources
 from tidemill.llm.neighbours import nearest_neighbours
 from tidemill.llm.passage_dedup import remove_repeated_passages
-from tidemill.llm.pieces import Vocabulary, decode_ids, encode_texts
+from tidemill.llm.pieces import Vocabulary, encode_texts
 from tidemill.llm.pseudonyms import pseudonymize
 from tidemill.llm.rows import number_rows
 from tidemill.llm.sharding import assign_shards
@@ -122,8 +122,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
-    vocabulary = read_vocabulary()
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_texts(read_table(spark, data_dir, "documents"), read_vocabulary(), decoded_column="decoded")
     return decoded.selectExpr("doc_id", "ids", "array_size(ids) AS n_tokens", "decoded <=> text AS round_trip")
 
 
