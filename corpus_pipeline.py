@@ -57,8 +57,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``ids`` and ``n_tokens`` in place of each row's text. A null text gives nulls."""
-    return encode_texts(docs, plans.read_vocabulary()).withColumn("n_tokens", F.array_size("ids")).drop("text")
+    """Replace each text by its ``ids``, their number, and whether they decode to it. A null text has null ids."""
+    encoded = encode_texts(docs, plans.read_vocabulary(), decoded_column="round_trip")
+    checks = {"round_trip": F.col("round_trip").eqNullSafe(F.col("text")), "n_tokens": F.array_size("ids")}
+    return encoded.withColumns(checks).drop("text")
 
 
 STAGES = [
