@@ -37,7 +37,7 @@ VALUES = {
     "phone": ["+1 (212) 555-0142", "212.555.0142", "+44 20 7946 0958"],
     "ipv4": ["0.0.0.0", "255.255.255.255", *[f"192.0.2.{host}" for host in range(60)]],
     "date": [*DATES, *[str(date(1999, 12, 1) + timedelta(days)) for days in range(60)]],
-    "email": ["Jo.Doe+7@Example.org", "jo.doe+7@example.org"],
+    "email": ["Jo.Doe+7@Example.org", "jo.doe+7@example.org", "andré@bücher.example"],
 }
 LEFT_ALONE = [
     *ODD_TEXTS,

@@ -13,7 +13,7 @@ Social security  Area, group and serial ranges (US)    Those ranges
 Phone            North American or international form  All but the last ten digits, and at least two
 IPv4 address     Four numbers up to 255                Nothing else; their lengths may change
 Date             The calendar, 1900 to 2099            The century
-E-mail address   Shape                                 The domain, and the shape of the name
+E-mail address   Shape                                 The domain; the name's shape and accents
 ===============  ====================================  =============================================
 """
 
@@ -47,7 +47,7 @@ _DATE_LAYOUTS = {
 
 # What a candidate of each kind looks like. Where several fit, the first counts.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
     "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
