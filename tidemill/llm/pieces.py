@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidemill.llm.batches import Columns, append_columns, binary_array, flat, list_array
+from tidemill.llm.batches import Columns, append_columns, binary_array, flat, list_array, slices
 
 _SPACE_MARK = "▁"
 # Scores are whole numbers of this unit, so that equal paths tie exactly.
