@@ -120,6 +120,13 @@ def test_what_makes_a_workflow_unsound(spark):
     ]
 
 
+def test_frequent_issues_tie_by_text_and_skip_blank_or_unknown_ones(spark):
+    found = [("info", "b")] * 2 + [("warnings", "a"), ("errors", "z")] + [("errors", ""), ("fatal", "x")] * 3
+    issues = [dict(severity=severity, message=message) for severity, message in found]
+    top = workflows.most_frequent_issues(table(spark, "dags", [dict(dag_id="d", issues=issues)]), 2)
+    assert rows_of(top) == [(1, "info: b", 2), (2, "errors: z", 1)]
+
+
 def test_tied_paths_are_all_critical_and_other_tasks_have_slack(spark):
     diamond = workflow("d", ("end", "x", "y", "z", "ghost"), ("x", "go"), ("y", "go"), ("z", "go"), ("go",), ("idle",))
     durations = [("go", 1.0), ("x", 5.0), ("y", 2.0), ("y", 5.0), ("z", 1.5), ("end", -3.0), ("stranger", 99.0)]

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, at, bucket, rows_of, table
+from tidemill import cli
 from tidemill.errors import EmptyLoad, SourceUnavailable
 from tidemill.jobs import daily_load, reporting, sync
 from tidemill.jobs.delivery import Destinations
@@ -160,9 +161,23 @@ def test_loads_ask_a_database_for_their_days_only(spark, bookings):
     unreachable = Database(spark, "jdbc:derby:no_such_database").table("bookings")
     with pytest.raises(SourceUnavailable):
         daily_load.extract_day(TWO, no_files, unreachable)
+    delivered = daily_load.extract_day(TWO, bucket(spark, {"raw/2024/03/02/a": "id\n9"}), unreachable)
+    assert rows_of(delivered.rows, "id") == [(9,)]
     assert sync.extract_day(ONE, unreachable, bucket(spark, {"source/data/2024/03/01/a": "id\n9"})).source == "files"
 
 
+@pytest.mark.parametrize("command", [["daily-load", "2024-03-02"], ["backfill", "2024-03-02", "2024-03-02"]])
+def test_the_command_line_loads_from_a_database(spark, store, bookings, setting, tmp_path, monkeypatch, command):
+    source = Database.embedded(spark).scratch_table("bookings")
+    source.append(bookings.fillna({"revenue": 0}))
+    setting("spark.tidemill.source.jdbc.url", source.database.url)
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    sources = ["--data", str(tmp_path), "--bucket", str(tmp_path), "--source-table", source.name]
+    targets = ["--namespace", store.name, "--table", "loaded", "--export-root", str(tmp_path / "out")]
+    assert cli.main([*command, *sources, *targets]) == 0
+    assert rows_of(store.table("loaded").read(), "id", "profit") == [(2, -5.0)]
+
+
 def test_sync_prefers_the_database_even_without_rows(spark, destinations):
     rows = [(1, at(), "ok"), (1, at(), "ok"), (2, at(), "NA"), (3, at(-0.000001), "ok"), (4, at(days=1), "ok")]
     source = summary_frame(spark, rows, "ID long, `Date Column` timestamp, Status string")
