@@ -14,7 +14,7 @@ from tidemill.functions.values import is_finite, is_true, percent_change, percen
 from tidemill.operators.frames import best_per_key, join_on, union_all
 from tidemill.operators.graphs import defined_tasks
 from tidemill.operators.occupancy import occupancy
-from tidemill.scratch import materialize
+from tidemill.scratch import Steps, materialize
 
 TASK = ["dag_id", "task_id"]
 RUN = ["dag_id", "run_id"]
@@ -70,28 +70,30 @@ def fit_duration_trends(instances: DataFrame, split: date | datetime, min_days:
     ``min_days`` different days.
     """
     days_after_split = (F.unix_micros("start_date") - F.unix_micros(F.lit(utc(split)))) / (DAY * MICROS)
-    runs = materialize(timed_successes(instances).withColumn("x", days_after_split))
-    lines = (
-        runs.where(F.col("x") < 0)
-        .groupBy(*TASK)
-        .agg(
-            F.count("*").alias("train_rows"),
-            F.count_distinct(F.to_date("start_date")).alias("days"),
-            F.regr_slope("duration", "x").alias("slope"),
-            F.regr_intercept("duration", "x").alias("intercept"),
+    with Steps(instances.sparkSession) as steps:
+        runs = steps.store(timed_successes(instances).withColumn("x", days_after_split))
+        lines = (
+            runs.where(F.col("x") < 0)
+            .groupBy(*TASK)
+            .agg(
+                F.count("*").alias("train_rows"),
+                F.count_distinct(F.to_date("start_date")).alias("days"),
+                F.regr_slope("duration", "x").alias("slope"),
+                F.regr_intercept("duration", "x").alias("intercept"),
+            )
+            .where(F.col("days") >= min_days)
         )
-        .where(F.col("days") >= min_days)
-    )
-    lines = materialize(lines)
-    error = F.abs(F.col("duration") - (F.col("intercept") + F.col("slope") * F.col("x")))
-    held_out = runs.where(F.col("x") >= 0).join(lines, TASK).groupBy(*TASK)
-    errors = held_out.agg(F.count("*").alias("test_rows"), F.avg(error).alias("test_mae"))
-    return lines.join(errors, TASK, "left").select(
-        *TASK,
-        "train_rows",
-        F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
-        *[settled(F.col(name)).alias(name) for name in ("slope", "intercept", "test_mae")],
-    )
+        lines = steps.store(lines)
+        error = F.abs(F.col("duration") - (F.col("intercept") + F.col("slope") * F.col("x")))
+        held_out = runs.where(F.col("x") >= 0).join(lines, TASK).groupBy(*TASK)
+        errors = held_out.agg(F.count("*").alias("test_rows"), F.avg(error).alias("test_mae"))
+        fitted = lines.join(errors, TASK, "left").select(
+            *TASK,
+            "train_rows",
+            F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
+            *[settled(F.col(name)).alias(name) for name in ("slope", "intercept", "test_mae")],
+        )
+        return materialize(fitted)
 
 
 def success_by_operator(instances: DataFrame, dags: DataFrame, target_pct: int = 99) -> DataFrame:
