@@ -4,6 +4,7 @@ import math
 import os
 import random
 import struct
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,13 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, collected, documents, prose
 from tidemill.llm import plans
+from tidemill.llm.merges import MergeOrder
 from tidemill.llm.pieces import StreamingViterbi, Vocabulary, decode_ids, encode_texts
 from tidemill.operators.frames import summary_frame
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
-    """A made-up unigram model with byte fallback, in SentencePiece's wire format."""
+def made_up_model(scores: dict[str, float], by_merges: bool) -> bytes:
+    """A made-up BPE or unigram model with byte fallback, in SentencePiece's wire format."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -28,8 +30,17 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
     pieces = [piece("<unk>", 0, 2), *[piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256)]]
     pieces += [piece(name.replace(" ", "▁"), score, 1) for name, score in scores.items()]
-    unigram_with_bytes, keeping_spaces = b"\x18\x01\x98\x02\x01", field(1, b"identity") + b"\x20\x00"
-    return b"".join(pieces) + field(2, unigram_with_bytes) + field(3, keeping_spaces)
+    model_type, with_bytes = b"\x18\x02" if by_merges else b"\x18\x01", b"\x98\x02\x01"
+    keeping_spaces = field(1, b"identity") + b"\x20\x00"
+    return b"".join(pieces) + field(2, model_type + with_bytes) + field(3, keeping_spaces)
+
+
+def replay_merges(text: str, ranks: dict[str, int]) -> list[str]:
+    symbols = list(text)
+    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        _, at = min(pairs)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
 
 
 def best_score(text: str, scores: dict[str, int]) -> float:
@@ -55,6 +66,31 @@ def test_streaming_finds_the_best_split_however_the_text_arrives(scores, chunks)
     assert sum(scores[name] for name in split) == best_score("".join(chunks), scores)
 
 
+# Ranks may tie, a piece may rank before its parts or be out of reach, and "c" has no piece of its own.
+RANKS = st.dictionaries(st.text("aabbc", min_size=2, max_size=4), st.integers(0, 6), min_size=8, max_size=40)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(RANKS, st.lists(st.text("abc", max_size=60)))
+def test_streaming_gives_the_split_of_the_merges_however_the_text_arrives(ranks, chunks):
+    ranks = {"a": 9, "b": 9} | ranks
+    names, chunks = [*ranks, "c"], [*chunks, *ranks]
+    pieces = {name: (at, -ranks[name]) for at, name in enumerate(ranks)}
+    search = StreamingViterbi(Vocabulary(pieces, (len(ranks),) * 256, (), False, by_merges=True))
+    for chunk in chunks:
+        search.feed(chunk)
+    assert [names[number] for number in search.result()] == replay_merges("".join(chunks), ranks)
+
+
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(RANKS)
+def test_neighbours_are_judged_alike_when_answers_are_forgotten(ranks):
+    order = MergeOrder(ranks, remembered_pairs=3)
+    reachable = [name for name in [*"abc", *ranks] if replay_merges(name, ranks) == [name]]
+    for before, piece in product(reachable, [*"abc", *ranks]):
+        assert order.allows(before, piece) == (replay_merges(before + piece, ranks) == [before, piece])
+
+
 @pytest.mark.parametrize("text", ["a" * 5_000, " " * 5_000, "=" * 5_000, prose(random.Random(0), 900).replace(" ", "")])
 def test_only_a_short_window_is_held(text):
     search, held = StreamingViterbi(plans.read_vocabulary()), []
@@ -65,30 +101,31 @@ def test_only_a_short_window_is_held(text):
 
 
 @pytest.mark.parametrize("across_words", [False, True])
-def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_package(spark, tmp_path, across_words):
+@pytest.mark.parametrize("by_merges", [False, True])
+def test_both_kinds_of_model_give_the_ids_of_the_sentencepiece_package(spark, tmp_path, across_words, by_merges):
     chance = random.Random(7)
     names = {"".join(chance.choices("abcdé ", k=chance.randint(2, 5))) for _ in range(400)} | set("abcdé ")
     names = sorted(name for name in names if len(set(name)) == len(name) and (across_words or " " not in name[1:]))
-    (tmp_path / "model").write_bytes(unigram_model({name: -chance.uniform(2, 9) for name in names}))
+    (tmp_path / "model").write_bytes(made_up_model({name: -chance.uniform(2, 9) for name in names}, by_merges))
     texts = ["".join(chance.choices("abcdé 雾", k=chance.randrange(90))) for _ in range(200)]
     encoded = encode_texts(documents(spark, enumerate(texts)), Vocabulary.read(tmp_path / "model"))
     expected = SentencePieceProcessor(model_file=str(tmp_path / "model")).encode(texts)
     assert collected(encoded, "doc_id", "ids") == list(enumerate(expected))
 
 
-def test_every_text_comes_back_exactly_from_a_split_at_least_as_likely_as_that_of_merges(spark):
+def test_every_text_comes_back_exactly_from_the_ids_that_the_package_gives(spark):
     vocabulary, chance = plans.read_vocabulary(), random.Random(8)
     sentence = "The quick brown fox jumps over the lazy dog, and then it sleeps for a while."
     texts = [*ODD_TEXTS, " lead", "trail  ", "a▁b ▁", "<s></s><0x41><unk>", "\r\n\tﬁ é", "x" * 100_000]
+    texts += ["".join(f"{sign * length}end" for sign in " -=*.\n" for length in range(70))]
     texts += ["".join(map(chr, chance.sample(range(1, 0xD000), 3_000))), prose(chance, 100_000), sentence, sentence]
     rows = decode_ids(encode_texts(documents(spark, enumerate(texts)), vocabulary), vocabulary)
     _, ids, decoded = zip(*collected(rows, "doc_id", "ids", "decoded"))
     assert list(decoded) == texts and ids[:2] == (None, [])
     package = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], plans.VOCABULARY_FILE)))
     assert package.decode(list(ids[-4:])) == texts[-4:]
-    scores = dict(vocabulary.pieces.values())
-    for own, merged in zip(ids[-3:], package.encode(texts[-3:])):
-        assert sum(map(scores.get, own)) >= sum(map(scores.get, merged))
+    for own, text in zip(ids, texts):
+        assert text is None or "▁" in text or own == package.encode(text)
     assert collected(encode_texts(documents(spark, []), vocabulary), "ids") == []
 
 

@@ -1,8 +1,8 @@
 """Encoding texts as SentencePiece ids with a streaming Viterbi search, and decoding them again without loss.
 
-The ``sentencepiece`` package only reads the vocabulary. The search finds the split with the highest total score, which
-is what a unigram model defines. A BPE model's scores are merge ranks, so they are read as frequency ranks under Zipf's
-law. Its ids then decode to the same text, but may differ from those that replaying the merges gives.
+The ``sentencepiece`` package only reads the vocabulary, and the search gives the ids that the model defines. For a
+unigram model, that is the split with the highest total score. For a BPE model, a step from one piece to the next is
+free if the merges allow it and barred otherwise, which leaves just the path that replaying the merges would give.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidemill.llm.batches import Columns, append_columns, binary_array, flat, list_array, slices
+from tidemill.llm.merges import MergeOrder
 
 _SPACE_MARK = "▁"
 # Scores are whole numbers of this unit, so that equal paths tie exactly.
@@ -33,12 +34,16 @@ _LONGEST_RESUMED = 32
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The (id, score) of each piece of text, the ids of the 256 bytes, and the bytes that each id stands for."""
+    """The (id, score) of each piece of text, the ids of the 256 bytes, and the bytes that each id stands for.
+
+    With ``by_merges``, the scores are the priorities of a BPE model's merges rather than log probabilities.
+    """
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
     surfaces: tuple[bytes, ...]
     leading_space: bool
+    by_merges: bool = False
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
@@ -51,9 +56,6 @@ class Vocabulary:
             raise ValueError(f"{path} cannot represent every text exactly")
         special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
         scores = {at: model.get_score(at) for at in range(len(names)) if not any(test(at) for test in special)}
-        if all(score.is_integer() for score in scores.values()):
-            harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-            scores = {number: -math.log(rank * harmonic) for rank, number in enumerate(scores, 1)}
         surfaces = {number: names[number].encode() for number in scores}
         surfaces |= {number: bytes([byte]) for byte, number in byte_ids.items()}
         return cls(
@@ -61,31 +63,42 @@ class Vocabulary:
             byte_ids=tuple(byte_ids[byte] for byte in range(256)),
             surfaces=tuple(surfaces.get(number, b"") for number in range(len(names))),
             leading_space=model.normalize("a") != "a",
+            by_merges=not _is_unigram(model),
         )
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The package does not tell a model's type, but only a unigram model can list its best splits."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 class StreamingViterbi:
     """Finds the best split of a text that arrives bit by bit, holding only the boundaries that are still in doubt.
 
     Each held boundary has a backpointer (the length and ids of the best last piece) and the pieces under way there,
     which began at most one longest piece ago. Every future path goes back through one of those beginnings. When their
     backpointers all meet in one boundary, the ids before it are final and move to ``committed``. This is tested each
-    time the window fills. Among equal paths, the one whose last piece is shortest wins.
+    time the window fills. Among equal paths, the one whose last piece is shortest wins. Under merges only one path
+    reaches each boundary, so its last piece is all the state that the next step depends on.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._byte_ids = vocabulary.byte_ids
         self._window = max(map(len, vocabulary.pieces))
         self._characters = {piece for piece in vocabulary.pieces if len(piece) == 1}
-        worst = min(score for _, score in vocabulary.pieces.values())
-        self._fallback_score = round((worst - _FALLBACK_PENALTY) / _SCORE_UNIT)
+        costs = {piece: -score for piece, (_, score) in vocabulary.pieces.items()}
+        self._merges, scale = (MergeOrder(costs), 0) if vocabulary.by_merges else (None, 1 / _SCORE_UNIT)
+        self._fallback_score = -round((max(costs.values()) + _FALLBACK_PENALTY) * scale)
         self._trie: dict[str, list] = {}
         for piece, (number, score) in vocabulary.pieces.items():
             children = self._trie
             for length, character in enumerate(piece, 1):
-                node = children.setdefault(character, [{}, length, -math.inf, ()])
+                node = children.setdefault(character, [{}, length, -math.inf, (), ""])
                 children = node[0]
-            node[2:] = float(round(score / _SCORE_UNIT)), (number,)
+            node[2:] = float(round(score * scale)), (number,), piece
         self.committed: list[int] = []
         self.restart()
 
@@ -99,25 +112,28 @@ class StreamingViterbi:
         if shared and not self.committed:
             del self._boundaries[shared + 1 :]
             return shared
-        self._boundaries, self._full, self.committed = [(0, (), [(self._trie, 0.0, 0)])], 2 * self._window, []
+        self._boundaries, self._full, self.committed = [(0, (), [(self._trie, 0.0, 0, "")])], 2 * self._window, []
         return 0
 
     def feed(self, characters: str) -> None:
         boundaries, trie, known = self._boundaries, self._trie, self._characters
-        under_way = boundaries[-1][2]
+        under_way, allows = boundaries[-1][2], self._merges and self._merges.allows
         for character in characters:
-            best, going_on = -math.inf, []
-            for children, start_score, _ in under_way:
+            best, last, going_on = -math.inf, character, [None]
+            if character not in known:
+                _, start_score, _, before = under_way[0]
+                if not allows or allows(before, character):
+                    best = start_score + self._fallback_score
+                    best_ids = [self._byte_ids[byte] for byte in character.encode()][::-1]
+            for children, start_score, _, before in under_way:
                 if character in children:
-                    further, length, score, ids = children[character]
+                    further, length, score, ids, piece = children[character]
                     if further:
-                        going_on.append((further, start_score, length))
-                    if start_score + score >= best:
-                        best, best_length, best_ids = start_score + score, length, ids
-            if character not in known and (fallback := under_way[-1][1] + self._fallback_score) >= best:
-                best, best_length, best_ids = fallback, 1, [self._byte_ids[byte] for byte in character.encode()][::-1]
-            going_on.append((trie, best, 0))
-            boundaries.append((best_length, best_ids, under_way := going_on))
+                        going_on.append((further, start_score, length, before))
+                    if start_score + score > best and (not allows or allows(before, piece)):
+                        best, last, best_ids = start_score + score, piece, ids
+            going_on[0] = trie, best, 0, last
+            boundaries.append((len(last), best_ids, under_way := going_on))
             if len(boundaries) > self._full:
                 self._commit()
 
@@ -126,7 +142,7 @@ class StreamingViterbi:
         return self.committed + self._trace(len(self._boundaries) - 1)
 
     def _commit(self) -> None:
-        survivors = {self.held - length for _, _, length in self._boundaries[-1][2]}
+        survivors = {self.held - length for _, _, length, _ in self._boundaries[-1][2]}
         while len(survivors) > 1:
             survivors.remove(latest := max(survivors))
             survivors.add(latest - self._boundaries[latest][0])
@@ -154,9 +170,9 @@ def encode_texts(
     """Add the ids of each whole text, and in ``decoded_column`` what they decode to, for a check in the same pass.
 
     Null gives null, and an empty text no ids. Characters without a piece become their bytes. The names of special
-    tokens, and the mark that SentencePiece uses for a space, are ordinary text. Bytes that are not UTF-8 are read as
-    U+FFFD. Repeated rows get equal ids, an empty table gives no rows, and ``ids_column`` replaces any column of that
-    name.
+    and user-defined tokens are ordinary text. So is the mark that SentencePiece uses for a space, which the package
+    would turn into one. Bytes that are not UTF-8 are read as U+FFFD. Repeated rows get equal ids, an empty table gives
+    no rows, and ``ids_column`` replaces any column of that name.
     """
     search, decode, leading_space = StreamingViterbi(vocabulary), _decoder(vocabulary), vocabulary.leading_space
     # If no piece reaches from one word into the next, all paths meet between words, and equal words are searched once.
