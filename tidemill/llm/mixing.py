@@ -4,6 +4,9 @@ A source whose target is 1.4 times its size needs 1.4 copies of each document. I
 target by chance. Here two undecided documents duel instead: words move at random from one to the other, keeping their
 sum and each one's expectation, until one has a whole number of copies. The other goes on to the next duel. Each leaf
 of a reduction tree leaves one undecided document, so does each node above, and only the root's is settled by a coin.
+
+That coin is the whole error, and a long document would outlast all its short rivals to face it. So the heavy documents
+of a node duel first, each against the lighter ones as a team, and the one that is left over is usually short.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from tidemill.scratch import Steps, materialize, unique_name
 
 FAN_IN = 8192
 
+# A document is heavy if it holds more than this share of its node, so a node has fewer than 200 of them.
+_HEAVY_SHARE = 0.005
+_NEARLY_SETTLED = 1e-9
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII white space. Null has none."""
@@ -45,8 +52,8 @@ def mix_sources(
 
     ``weights`` has the columns ``source`` and ``weight``. The sources divide ``share`` of the total size by weight. A
     target stops at ``max_repeats`` times its source's size, and the others share the excess. Sizes are the words of
-    ``text`` unless ``size`` says otherwise. What is taken from a source differs from its target by less than its
-    largest document, and the same seed gives the same mix however the table is partitioned.
+    ``text`` unless ``size`` says otherwise. What is taken from a source differs from its target by less than one of its
+    documents, usually a short one, and the same seed gives the same mix however the table is partitioned.
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add up.
     Documents with a null or empty text have size 0 and no copies. Long ones are taken whole or not at all. Repeated
@@ -112,13 +119,35 @@ def _rounding_levels(undecided: DataFrame, fan_in: int, seed: int, steps: Steps)
 
 
 def _settle(seed: int, node: pa.RecordBatch) -> Columns:
-    coins = uniform(node["draw"].to_numpy(), seed)
-    chances = pivotal_round(node["chance"].to_numpy(), node["size"].to_numpy(), coins[1:])
+    draws, sizes = node["draw"].to_numpy(), node["size"].to_numpy()
+    coins = uniform(draws, seed)
+    chances = pivotal_round(round_heavy(node["chance"].to_numpy(), sizes, uniform(~draws, seed)), sizes, coins[1:])
     if node["entrants"][0].as_py() == 1:
         chances = (coins[0] < chances).astype(float)
     return {name: node[name] for name in ("key", "size", "tree", "entrants")} | {"chance": chances}
 
 
+def round_heavy(chances: np.ndarray, sizes: np.ndarray, coins: np.ndarray) -> np.ndarray:
+    """Let each heavy document, largest first, duel with all lighter ones, which share what they win or lose.
+
+    Like :func:`pivotal_round`, this keeps ``chances @ sizes`` and each one's expectation. A document stays undecided
+    if the lighter ones cannot make up for it.
+    """
+    chances, by_size = chances.copy(), np.argsort(-sizes, kind="stable")
+    for place, heavy in enumerate(by_size[: np.count_nonzero(sizes > _HEAVY_SHARE * sizes.sum())]):
+        doubts, lighter = chances * (1 - chances), by_size[place + 1 :]
+        team = lighter[doubts[lighter] > _NEARLY_SETTLED]
+        if not len(team):
+            break
+        per_word = doubts[team] / (doubts[team] * sizes[team]).sum()
+        gain = min((1 - chances[heavy]) * sizes[heavy], (chances[team] / per_word).min())
+        loss = min(chances[heavy] * sizes[heavy], ((1 - chances[team]) / per_word).min())
+        words = gain if coins[heavy] * (gain + loss) < loss else -loss
+        chances[heavy] += words / sizes[heavy]
+        chances[team] -= words * per_word
+    return chances.clip(0, 1)
+
+
 def pivotal_round(chances: np.ndarray, sizes: np.ndarray, coins: np.ndarray) -> np.ndarray:
     """Round all ``chances`` but at most one to 0 or 1, keeping ``chances @ sizes`` and each one's expectation.
 
