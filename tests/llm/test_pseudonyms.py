@@ -29,10 +29,11 @@ def shape(text: str) -> str:
 
 
 DATES = {"2024-02-29": "%Y-%m-%d", "02/29/2024": "%m/%d/%Y", "29.02.2024": "%d.%m.%Y", "February 29, 2024": "%B %d, %Y"}
+DATES |= {"29/2/2024": "%d/%m/%Y", "Feb 29, 2024": "%b %d, %Y", "29 Feb 2024": "%d %b %Y"}
 VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"]
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "3782 822463 10005"]
     + [number for number in map(str, range(5 * 10**15, 5 * 10**15 + 600)) if passes_luhn(number)],
-    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "BE68 5390 0754 7034"],
     "ssn": ["001-01-0001", "899-99-9999", *[f"{area}-45-6789" for area in range(600, 700) if area != 666]],
     "phone": ["+1 (212) 555-0142", "212.555.0142", "+44 20 7946 0958"],
     "ipv4": ["0.0.0.0", "255.255.255.255", *[f"192.0.2.{host}" for host in range(60)]],
@@ -44,7 +45,20 @@ LEFT_ALONE = [
     "4111111111111112, x4111111111111111 and GB83WEST12345698765432",
     "666-12-3456 000-12-3456 123-00-4567 256.1.1.1 1.2.3.4.5 2023-02-29 13/13/2020",
     "Version 2.0 costs 1,234.56 @ 7% in 1999; see 12345678.",
+    "2001 2002 2003 2004 2005",
 ]
+# Values beside text that looks like a part of one.
+CROWDED = {
+    "{} BIC ABCDBEBB": ["BE68 5390 0754 7034"],
+    "{} 250 EUR": ["BE68 5390 0754 7034"],
+    "in 2024 {} was used": ["4111 1111 1111 1111"],
+    "ref AB12 {} 1225": ["4111 1111 1111 1111"],
+    "room AB12 2024 2025 {}": ["212.555.0142"],
+    "2024 {} {} {}": ["4111 1111 1111 1111", "4111 1111 1111 1111", "2024-02-29"],
+    "{} {}": ["4111 1111 1111 1111", "3782 822463 10005"],
+    "{} {}.": ["4111 1111 1111 1111", "4111111111111111"],
+    "2001 " * 20_000 + "{}": ["4111 1111 1111 1111"],
+}
 SENTENCE = "Mail <jo.doe+7@example.org>,\n+1 (212) 555-0142 4111111111111111 at 2024-02-29T10:00 from 192.0.2.1."
 
 
@@ -52,6 +66,7 @@ SENTENCE = "Mail <jo.doe+7@example.org>,\n+1 (212) 555-0142 4111111111111111 at
 def hidden(spark) -> dict:
     """The new text and the kinds replaced, for every text above."""
     texts = [*LEFT_ALONE, SENTENCE, "filler " * 200_000 + SENTENCE]
+    texts += [layout.format(*values) for layout, values in CROWDED.items()]
     texts += [value for own in VALUES.values() for value in own]
     result = pseudonymize(documents(spark, enumerate(texts)), "key one")
     return {texts[at]: (text, kinds) for at, text, kinds in collected(result, "doc_id", "text", "replaced")}
@@ -89,6 +104,11 @@ def test_values_are_replaced_in_place_in_texts_of_any_length(hidden):
     assert hidden["filler " * 200_000 + SENTENCE][0] == "filler " * 200_000 + expected
 
 
+def test_neighbouring_text_does_not_hide_a_value(hidden):
+    for layout, values in CROWDED.items():
+        assert hidden[layout.format(*values)][0] == layout.format(*[hidden[value][0] for value in values])
+
+
 def test_other_text_is_left_alone(hidden):
     assert [hidden[text] for text in LEFT_ALONE] == [(text, []) for text in LEFT_ALONE]
 

@@ -8,7 +8,7 @@ and the text still reads naturally. There is no lookup table and no shuffle.
 Kind             Validated by                          What the pseudonym keeps
 ===============  ====================================  =============================================
 Payment card     13 to 19 digits, network, Luhn sum    The first digit and a valid check digit
-IBAN             Shape and the remainder modulo 97     The country and valid check digits
+IBAN             Length and the remainder modulo 97    The country and valid check digits
 Social security  Area, group and serial ranges (US)    Those ranges
 Phone            North American or international form  All but the last ten digits, and at least two
 IPv4 address     Four numbers up to 255                Nothing else; their lengths may change
@@ -29,6 +29,7 @@ from tidemill.llm.feistel import Cipher, bind
 from tidemill.scratch import unique_name
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
@@ -39,17 +40,50 @@ _DATE_LAYOUTS = {
     "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
+    "d/M/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
     "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
     "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, {_YEAR}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} {_YEAR}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, {_YEAR}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} {_YEAR}",
 }
 
+# The countries whose IBANs have each length. Nothing else tells where one that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_GROUPED_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
+
+# How the numbers of payment networks begin. This keeps a row of years from passing for a card.
+_CARD_NETWORKS = "^(?:2131|2[2-7]|[3-6])"
+# Four or more groups of four digits. The row stops before a group that opens a value of another layout.
+_ROW_OF_GROUPS = r"[2-6]\d{3}(?: \d{4}){3}(?: \d{4}(?![./@_%+-]?\w| \d{6}))*+"
+
 # What a candidate of each kind looks like. Where several fit, the first counts.
 PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
-    "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z0-9]{{15,34}}|{_GROUPED_IBAN})",
+    "card": r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|" + _ROW_OF_GROUPS,
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "date": "|".join(dict.fromkeys(_DATE_LAYOUTS.values())),
@@ -63,7 +97,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", kinds: Co
     Whoever has ``key`` can link pseudonyms to values. A hash of it is part of the query plan, so treat plans and event
     logs as secret too. Candidates that fail validation stay, as does all other text. A null text stays null, with
     nothing replaced. Repeated rows get the same result. Long texts are searched whole. An empty table gives no rows,
-    and an input column called ``replaced`` is overwritten.
+    and an input column called ``replaced`` is overwritten. Cards in one unbroken row of groups are listed there once.
     """
     if not kinds or set(kinds) - set(PATTERNS):
         raise ValueError(f"choose kinds from {', '.join(PATTERNS)}")
@@ -112,10 +146,31 @@ def _luhn_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _cards(cipher: Cipher, found: Column) -> Column:
+    """A card may begin at any group of a row. Of valid ones that overlap, the leftmost counts."""
+
+    def scanned(groups: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(groups) - 4, F.lit(0)))
+        windows = F.transform(starts, lambda start: F.concat_ws(" ", *[F.get(groups, start + at) for at in range(4)]))
+        return bind(F.transform(windows, lambda window: _card(cipher, window)), lambda cards: chosen(groups, cards))
+
+    def chosen(groups: Column, cards: Column) -> Column:
+        # One letter for each group: a card begins there (c), an earlier card covers it (x), or it stays (-).
+        valid = F.array_join(F.transform(groups, lambda _, at: F.nvl2(F.get(cards, at), F.lit("c"), F.lit("-"))), "")
+
+        def written(role: Column, at: Column) -> Column:
+            return F.when(role == "c", cards[at]).when(role == "-", groups[at])
+
+        parts = F.transform(F.split(F.regexp_replace(valid, "c...", "cxxx"), ""), written)
+        return F.when(F.exists(cards, F.isnotnull), F.array_join(parts, " "))
+
+    return bind(F.when(found.rlike(r"^\d{4} \d{4} "), F.split(found, " ")).otherwise(F.array(found)), scanned)
+
+
 def _card(cipher: Cipher, found: Column) -> Column:
     def replace(digits: Column) -> Column:
         network, account = F.left(digits, F.lit(1)), F.substring(digits, 2, F.length(digits) - 2)
-        valid = _luhn_digit(F.concat(network, account)) == F.right(digits, F.lit(1))
+        valid = digits.rlike(_CARD_NETWORKS) & (_luhn_digit(F.concat(network, account)) == F.right(digits, F.lit(1)))
         payload = F.concat(network, cipher.permute_symbols(account, F.concat(F.lit("card"), network)))
         return F.when(valid, bind(payload, lambda new: F.concat(new, _luhn_digit(new))))
 
@@ -201,4 +256,4 @@ def _email(cipher: Cipher, found: Column) -> Column:
     return F.concat_ws("@", F.array_join(F.zip_with(F.split(name, ""), F.split(permuted, ""), in_case_of), ""), domain)
 
 
-_PSEUDONYMS = dict(email=_email, iban=_iban, card=_card, ssn=_ssn, ipv4=_ipv4, date=_date, phone=_phone)
+_PSEUDONYMS = dict(email=_email, iban=_iban, card=_cards, ssn=_ssn, ipv4=_ipv4, date=_date, phone=_phone)
