@@ -51,3 +51,9 @@ def test_a_latest_reading_ends_at_the_next_sample_in_any_block(spark):
     found = rows_of(readings(table(spark, "metric_samples", rows), [rule]), "first_at", "last_at", "value")
     ends = [min(following, second + 60) - 15 for second, following in zip(seconds, [*seconds[1:], 10**6])]
     assert found == [(at(second), at(end), float(second)) for second, end in zip(seconds, ends)]
+
+
+def test_counter_readings_are_sized_by_their_input(samples):
+    assert_tasks_follow_the_input(fired_alerts(samples, presets.HEALTH_RULES), samples)
+    assert_tasks_follow_the_input(fired_alerts(samples, presets.WORKFLOW_RULES), samples)
+    assert_tasks_follow_the_input(series.align_counters(samples, 300), samples)
