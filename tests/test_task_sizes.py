@@ -57,3 +57,7 @@ def test_counter_readings_are_sized_by_their_input(samples):
     assert_tasks_follow_the_input(fired_alerts(samples, presets.HEALTH_RULES), samples)
     assert_tasks_follow_the_input(fired_alerts(samples, presets.WORKFLOW_RULES), samples)
     assert_tasks_follow_the_input(series.align_counters(samples, 300), samples)
+
+
+def test_readings_across_series_are_sized_by_their_input(samples):
+    assert_tasks_follow_the_input(fired_alerts(samples, presets.RESOURCE_RULES), samples)
