@@ -61,3 +61,7 @@ def test_counter_readings_are_sized_by_their_input(samples):
 
 def test_readings_across_series_are_sized_by_their_input(samples):
     assert_tasks_follow_the_input(fired_alerts(samples, presets.RESOURCE_RULES), samples)
+
+
+def test_gauge_windows_are_sized_by_their_input(samples):
+    assert_tasks_follow_the_input(series.align_gauges(samples, 300), samples)
