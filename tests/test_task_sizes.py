@@ -65,3 +65,8 @@ def test_readings_across_series_are_sized_by_their_input(samples):
 
 def test_gauge_windows_are_sized_by_their_input(samples):
     assert_tasks_follow_the_input(series.align_gauges(samples, 300), samples)
+
+
+def test_trailing_ranges_are_sized_by_their_input(samples):
+    assert_tasks_follow_the_input(series.trailing_increases(samples, {"short": 300, "long": 86_400}), samples)
+    assert_tasks_follow_the_input(series.trailing_mean(samples, 300), samples)

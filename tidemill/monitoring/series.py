@@ -177,30 +177,33 @@ def trailing_sums(samples: DataFrame, sums: Mapping[str, tuple[Column, int]]) ->
     if ranges[0] <= 0:
         raise ValueError("a range must be positive")
     length = math.gcd(HOUR, *ranges)
-    amounts = samples.select(*LABELS, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
+    # Blocks divide an hour, so samples that are spread by hour are totalled where they are.
+    within = [GROUP] if GROUP in samples.columns else []
+    amounts = samples.select(*within, *LABELS, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
     moves = (
         amounts.withColumn("_after", F.explode(F.lit([0, *ranges])))
         .where((F.col("_after") == 0) | any_of(F.col(name) != 0 for name in sums))
         .withColumn("_at", F.unix_micros(plus_seconds(F.col("ts"), F.col("_after"))))
         .withColumn("_block", floor_div(F.col("_at"), length * MICROS))
-        .drop("ts")
+        .drop("ts", *within)
     )
 
     spanned = {name: seconds // length - 1 for name, (_, seconds) in sums.items() if seconds > length}
     if spanned:
-        blocks = amounts.groupBy(cell_of(F.col("ts"), length).alias("_block"), *LABELS)
-        by_block = Window.partitionBy(*LABELS).orderBy("_block")
+        blocks = amounts.groupBy(*within, cell_of(F.col("ts"), length).alias("_block"), *LABELS)
+        by_block = Window.partitionBy(GROUP, *LABELS).orderBy("_block")
         between = [F.sum(name).over(by_block.rangeBetween(-back, -1)).alias(name) for name, back in spanned.items()]
-        totals = blocks.agg(*[F.sum(name).alias(name) for name in spanned]).select("_block", *LABELS, *between)
+        own_totals = blocks.agg(*[F.sum(name).alias(name) for name in spanned])
+        totals = spread(own_totals, *LABELS).select("_block", *LABELS, *between)
         # Without a time, these rows enter their block before everything else.
         moves = moves.unionByName(totals.withColumn("_after", F.lit(0)), allowMissingColumns=True)
 
     def in_range(name: str, seconds: int) -> Column:
         entering, leaving = (F.when(F.col("_after") == after, F.col(name)) for after in (0, seconds))
-        return sum_in_block(entering, leaving, Window.partitionBy("_block", *LABELS), "_at").alias(name)
+        return sum_in_block(entering, leaving, Window.partitionBy(GROUP, "_block", *LABELS), "_at").alias(name)
 
     results = [in_range(name, seconds) for name, (_, seconds) in sums.items()]
-    summed = moves.select("_after", *LABELS, F.timestamp_micros("_at").alias("ts"), *results)
+    summed = spread(moves, "_block", *LABELS).select("_after", *LABELS, F.timestamp_micros("_at").alias("ts"), *results)
     return summed.where((F.col("_after") == 0) & F.col("ts").isNotNull()).drop("_after")
 
 
