@@ -75,6 +75,22 @@ def test_rollups_wait_for_stragglers_and_then_forget(store, feed):
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 1
 
 
+@pytest.mark.parametrize("slide", [None, 100])
+def test_rollups_keep_a_state_row_per_pane_and_not_per_sample(store, feed, slide):
+    target, statistics = store.table("rollups"), ["samples", "max_value", "mean_p95"]
+
+    def start(stream, checkpoint):
+        return roll_up_live(stream, F.col("metric") == "m", statistics, target, checkpoint, window=300, slide=slide)
+
+    query = feed("metric_samples", [sample("m", second, float(second)) for second in range(300)], start)
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 300 // (slide or 300)
+    feed("metric_samples", [sample("m", 0, 500.0, delay=400), sample("m", 299, 0.0, delay=101)], start)
+    feed("metric_samples", [sample(CLOCK_MARK, 9000, None)], start)
+    whole = target.read().where(F.col("window_start") == at())
+    assert_same_rows(rows_of(whole, *statistics), [(300, 500.0, 285.05)])
+    assert target.count() == (5 if slide else 1)
+
+
 def test_breaches_and_last_notifications_survive_restarts(store, feed):
     outbox = store.table("outbox")
 

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemill.monitoring.series import LABELS
+from tidemill.functions.arrays import count_of, mean_of, p95_of, sum_of
+from tidemill.functions.clock import cell_of
+from tidemill.monitoring.series import LABELS, clean_values
+from tidemill.operators.spreading import GROUP
 from tidemill.sources.tables import Table
 from tidemill.streaming.feeds import SAMPLE_LATENESS, append_to, punctual_samples, with_watermark
 
 # For each statistic, how a series is aligned in a window and how the series of a group are then reduced.
 STATISTICS = {
-    "series_count": ("count(value)", "count"),
-    "samples": ("count(value)", "sum"),
-    "total": ("sum(value)", "sum"),
-    "min_mean": ("avg(value)", "min"),
-    "mean_value": ("avg(value)", "avg"),
-    "max_value": ("max(value)", "max"),
-    "mean_p95": ("percentile(value, 0.95)", "avg"),
+    "series_count": (count_of, "count"),
+    "samples": (count_of, "sum"),
+    "total": (sum_of, "sum"),
+    "min_mean": (mean_of, "min"),
+    "mean_value": (mean_of, "avg"),
+    "max_value": (F.array_max, "max"),
+    "mean_p95": (p95_of, "avg"),
 }
 
 
@@ -38,18 +42,21 @@ def roll_up_live(
 ) -> StreamingQuery:
     """Append the ``statistics`` of each group and window of the ``chosen`` series, once they can no longer change.
 
-    Three aggregations are chained: per instant, to keep the largest of repeated samples; per series; and per group.
-    Each forgets its state as the watermark passes.
+    The state holds one row per series and *pane*, the longest span that divides both the window and its slide. Panes
+    are joined into sliding windows, and series into groups. Each step forgets its state as the watermark passes.
     """
-    windows = F.window("ts", f"{window} seconds", f"{slide or window} seconds")
+    slide = slide or window
+    pane = math.gcd(window, slide)
+    punctual = punctual_samples(samples, chosen, lateness).transform(with_watermark, "ts", lateness)
+    # A hash ahead of the labels spares the sorts most comparisons of text.
+    hashed = punctual.withColumn(GROUP, F.xxhash64(cell_of(F.col("ts"), pane), *LABELS))
+    aligned = clean_values(hashed.groupBy(GROUP, F.window("ts", f"{pane} seconds"), *LABELS))
+    if slide != window:
+        slid = aligned.select(F.window("window", f"{window} seconds", f"{slide} seconds"), *LABELS, "values")
+        windows = slid.groupBy(F.xxhash64("window", *LABELS).alias(GROUP), "window", *LABELS)
+        aligned = windows.agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
     reduced = (
-        punctual_samples(samples, chosen, lateness)
-        .transform(with_watermark, "ts", lateness)
-        .groupBy("ts", *LABELS)
-        .agg(F.max("value").alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(windows, *LABELS)
-        .agg(*[F.expr(STATISTICS[name][0]).alias(name) for name in statistics])
+        aligned.withColumns({name: STATISTICS[name][0](F.col("values")) for name in statistics})
         .groupBy("window", *group_by)
         .agg(*[F.call_function(STATISTICS[name][1], name).alias(name) for name in statistics])
     )
