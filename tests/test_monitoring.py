@@ -197,3 +197,12 @@ def test_alert_records(spark):
 def test_unsound_definitions_are_refused(define):
     with pytest.raises(ValueError):
         define()
+
+
+def test_many_selectors_test_each_metric_once(spark):
+    plain, narrowed = [Selector("kept"), Selector("also")], [Selector(name, {"task_id": "t"}) for name in ("kept", "m")]
+    chosen = series.matches_any([*plain, *narrowed, Selector(Matching("x+"))] * 3)
+    rows = [sample(name, 0, 1.0, task_id=task) for name in ("kept", "m", "xx", "other") for task in ("t", None)]
+    found = rows_of(table(spark, "metric_samples", rows).where(chosen), "metric", "task_id")
+    assert found == [("kept", "t"), ("kept", None), ("m", "t"), ("xx", "t"), ("xx", None)]
+    assert str(chosen).count("kept") == 1
