@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.arrays import count_of, mean_of, p95_of, sum_of
 from tidemill.functions.clock import HOUR, MICROS, cell_of, floor_div, plus_seconds, window_start
-from tidemill.functions.values import constant_array, is_finite, matches_whole
+from tidemill.functions.values import column, constant_array, is_finite, matches_whole
 from tidemill.operators.frames import all_of, any_of
 from tidemill.operators.spreading import GROUP, spread
 
 LABELS = ("metric", "deployment", "environment", "instance", "component", "dag_id", "task_id")
+_SERIES = "_series"
 
 
 @dataclass(frozen=True)
@@ -84,18 +85,51 @@ def tagged_labels(groupings: Sequence[Sequence[str]], labels: Sequence[str] = LA
     return [kept(label) for label in labels]
 
 
+def fold_labels(samples: DataFrame) -> DataFrame:
+    """Join the labels into one text, which is much smaller to shuffle and sort than seven columns.
+
+    A label that could be misread is written as ``%`` and its hex digits, and a null as ``%`` alone, so no two series
+    share a text.
+    """
+
+    def written(label: Column) -> Column:
+        plain = F.is_valid_utf8(label) & ~label.contains("|") & ~label.startswith("%")
+        return F.when(plain, label).otherwise(F.concat_ws("", F.lit("%"), F.hex(label)))
+
+    return samples.withColumn(_SERIES, F.concat_ws("|", *[written(F.col(label)) for label in LABELS])).drop(*LABELS)
+
+
+def unfold_labels(rows: DataFrame) -> DataFrame:
+    """Undo :func:`fold_labels`. The labels come before the other columns."""
+
+    def read(part: Column) -> Column:
+        return F.when(~part.startswith("%"), part).when(part != "%", F.unhex(F.substr(part, F.lit(2))).cast("string"))
+
+    # The metric is cut off by itself, so the text is not split for a caller that uses no other label.
+    parts = [F.substring_index(_SERIES, "|", 1), *[F.col("_parts")[at] for at in range(1, len(LABELS))]]
+    labels = [read(part).alias(label) for part, label in zip(parts, LABELS)]
+    others = [column(name) for name in rows.columns if name != _SERIES]
+    return rows.withColumn("_parts", F.split(_SERIES, r"\|")).select(*labels, *others)
+
+
+def _labels_of(samples: DataFrame) -> Sequence[str]:
+    """The columns that tell series apart, whether or not their labels are folded."""
+    return (_SERIES,) if _SERIES in samples.columns else LABELS
+
+
 def finite(samples: DataFrame) -> DataFrame:
-    """The time, labels and value of the samples whose value is finite."""
-    return samples.where(is_finite(F.col("value"))).select("ts", *LABELS, "value")
+    """The time, value and labels of the samples whose value is finite."""
+    # Shuffled rows compress better with the columns that change within a series side by side.
+    return samples.where(is_finite(F.col("value"))).select("ts", "value", *_labels_of(samples))
 
 
 def clean(samples: DataFrame) -> DataFrame:
     """Finite samples only, and of those that a series sent for the same instant, the largest."""
-    return largest_per_instant(_by_hour(samples), "hour", *LABELS).drop("hour", GROUP)
+    return largest_per_instant(_by_hour(samples), "hour", *_labels_of(samples)).drop("hour", GROUP)
 
 
 def _by_hour(samples: DataFrame) -> DataFrame:
-    return spread(finite(samples).withColumn("hour", cell_of(F.col("ts"), HOUR)), "hour", *LABELS)
+    return spread(finite(samples).withColumn("hour", cell_of(F.col("ts"), HOUR)), "hour", *_labels_of(samples))
 
 
 def largest_per_instant(samples: DataFrame, *keys: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.bands import settled
 from tidemill.functions.clock import utc
 from tidemill.functions.values import is_finite
-from tidemill.monitoring.series import LABELS, clean
+from tidemill.monitoring.series import LABELS, clean, fold_labels, unfold_labels
 from tidemill.operators.frames import join_on
 from tidemill.operators.quantiles import exact_median, histogram
 from tidemill.scratch import Steps, materialize
@@ -26,7 +26,7 @@ def summarize(samples: DataFrame) -> DataFrame:
     Samples are read once, into counts of each different value; everything else comes from those.
     """
     with Steps(samples.sparkSession) as steps:
-        counts = steps.store(histogram(clean(samples), ["metric"], F.col("value")))
+        counts = steps.store(histogram(unfold_labels(clean(fold_labels(samples))), ["metric"], F.col("value")))
         value, weight = F.col("value"), F.col("weight")
         moments = counts.groupBy("metric").agg(
             F.sum(weight).alias("samples"),
