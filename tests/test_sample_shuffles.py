@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections.abc import Iterator
 from statistics import mean, median, stdev
 
+import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, sample, table
+from tests.support import assert_same_rows, at, rows_of, sample, table
 from tidemill.monitoring import series, statistics
 from tidemill.scratch import Steps
 
@@ -21,8 +23,8 @@ ODD_LABELS = [None, "", "|", "a", "a|", "|a", "%", "%7C", "7C", "a%", "null", "
 
 def nodes_of(plan: JavaObject) -> Iterator[JavaObject]:
     yield plan
-    for at in range(plan.children().size()):
-        yield from nodes_of(plan.children().apply(at))
+    for child in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(child))
 
 
 def columns_at(frame: DataFrame, step: str) -> list[list[str]]:
@@ -31,6 +33,25 @@ def columns_at(frame: DataFrame, step: str) -> list[list[str]]:
     return [[own.dataType().typeName() for own in node.schema().fields()] for node in nodes if node.nodeName() == step]
 
 
+def odd_samples() -> tuple[list[dict], dict[tuple, list[tuple[float, float]]]]:
+    """Odd series around the turns of hours, with repeated, timeless and non-finite rows, and their clean points."""
+    chance, rows, points = random.Random(3), [], {}
+    hours = (-500_000, 0, 1, 2, 24, 25, 60)
+    seconds = [3600 * hour + offset for hour in hours for offset in (-300, -299.999999, -0.000001, 0, 120, 300)]
+    for dag_id, task_id in zip(ODD_LABELS, reversed(ODD_LABELS)):
+        kept = [(second, float(chance.choice([-2, 0, 0, 5, 5, 9]))) for second in sorted(chance.sample(seconds, 30))]
+        points["m", "north", "prod", "pod-0", None, dag_id, task_id] = kept
+        sent = [(second, again) for second, value in kept for again in (value - 1, value, value, math.nan)]
+        rows += [sample("m", *point, dag_id=dag_id, task_id=task_id) for point in [*sent, (7, None), (8, math.inf)]]
+        rows.append(sample("m", 0, 99.0, dag_id=dag_id, task_id=task_id) | {"ts": None})
+    chance.shuffle(rows)
+    return rows, points
+
+
+def trailing(points: list[tuple[float, float]], now: float, seconds: int) -> list[float]:
+    return [amount for second, amount in points if 0 <= (at(now) - at(second)).total_seconds() < seconds]
+
+
 def test_folded_labels_tell_series_apart_and_come_back_whole(spark):
     labels = itertools.product(ODD_LABELS, repeat=3)
     samples = table(spark, "metric_samples", [sample(m, 0, 1.0, dag_id=d, task_id=t) for m, d, t in labels])
@@ -67,3 +88,32 @@ def test_statistics_count_each_odd_series_once_per_instant(spark):
     expected += [(metric, 1, 2.0, 2.0, 2.0, 2.0, 0.0) for metric in ODD_LABELS if metric is not None]
     assert_same_rows(rows_of(statistics.summarize(table(spark, "metric_samples", rows))), expected)
     assert rows_of(statistics.summarize(table(spark, "metric_samples", []))) == []
+
+
+def test_a_short_trailing_mean_shares_the_shuffle_and_sort_that_drop_repeats(spark):
+    means = series.trailing_mean(table(spark, "metric_samples", [sample("m", 0, 1.0), sample("m", 1, 2.0)]), 300)
+    assert [types.count("string") for types in columns_at(means, "Exchange")] == [1]
+    assert len(columns_at(means, "Sort")) == 2
+
+
+@pytest.mark.parametrize("seconds", [300, 420, 3600, 86_400])
+def test_trailing_means_of_odd_series_reach_across_hours(spark, many_small_pieces, seconds):
+    rows, points = odd_samples()
+    ranged = [(key, now, trailing(own, now, seconds)) for key, own in points.items() for now, _ in own]
+    means = series.trailing_mean(table(spark, "metric_samples", rows), seconds)
+    assert means.columns == [*series.LABELS, "ts", "samples", "average"]
+    assert_same_rows(rows_of(means), [(*key, at(now), len(values), mean(values)) for key, now, values in ranged])
+    for nothing in ([], [row for row in rows if row["ts"] is None]):
+        assert rows_of(series.trailing_mean(table(spark, "metric_samples", nothing), seconds)) == []
+
+
+def test_trailing_increases_of_odd_series_reach_across_hours(spark, many_small_pieces):
+    (rows, points), ranges, expected = odd_samples(), {"minutes": 300, "hour": 3600, "day": 86_400}, []
+    for key, own in points.items():
+        steps = [(now, value if value < old else value - old) for (now, value), (_, old) in zip(own, [own[0], *own])]
+        expected += [(*key, at(now), *[sum(trailing(steps, now, r)) for r in ranges.values()]) for now, _ in own]
+    increases = series.trailing_increases(table(spark, "metric_samples", rows), ranges)
+    assert increases.columns == [*series.LABELS, "ts", *ranges]
+    assert_same_rows(rows_of(increases), expected)
+    for nothing in ([], [row for row in rows if row["ts"] is None]):
+        assert rows_of(series.trailing_increases(table(spark, "metric_samples", nothing), ranges)) == []

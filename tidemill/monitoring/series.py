trailing_average: sum ranges in the hours that samples are shuffled to

Symptom: trailing_average shuffled over seven times the 41 MB of samples that it read.
Evidence: Samples were shuffled by series and hour to drop repeats (172 MB), then doubled into entering and leaving rows and shuffled again by five-minute block (137 MB).
Fix: A sample goes once to each hour that needs it and is doubled only there, so the mean shares the shuffle and sort that drop repeats, with its labels folded into one text; the largest group is still one series' hour, plus five minutes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 486 s, shuffle 2.48 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3329 -> 2024 s, shuffle 13.72 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 723 -> 513 s, shuffle 2.48 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -123,13 +123,37 @@ def finite(samples: DataFrame) -> DataFrame:
     return samples.where(is_finite(F.col("value"))).select("ts", "value", *_labels_of(samples))
 
 
-def clean(samples: DataFrame) -> DataFrame:
-    """Finite samples only, and of those that a series sent for the same instant, the largest."""
-    return largest_per_instant(_by_hour(samples), "hour", *_labels_of(samples)).drop("hour", GROUP)
+def clean(samples: DataFrame, ranges: Sequence[int] = ()) -> DataFrame:
+    """Finite samples only, and of those that a series sent for the same instant, the largest.
+
+    With trailing ``ranges``, they stay spread by hour and are repeated in the hours in which they leave a range, so
+    that :func:`trailing_sums` can use the same shuffle and sort.
+    """
+    hourly, keys = _by_hour(finite(samples), ranges), ["hour", *_labels_of(samples)]
+    if ranges:
+        return largest_per_instant(hourly, *keys, "_block")
+    return largest_per_instant(hourly, *keys).drop("hour", GROUP)
+
+
+def _by_hour(samples: DataFrame, ranges: Sequence[int] = ()) -> DataFrame:
+    """Spread samples by ``hour`` and series.
+
+    With trailing ``ranges``, a sample also goes to each later hour in which it leaves one, and gets its ``_block``.
+    """
+    keys = ["hour", *_labels_of(samples)]
+    if not ranges:
+        return spread(samples.withColumn("hour", cell_of(F.col("ts"), HOUR)), *keys)
+    hours = F.array_distinct(F.array(*[_hour_after(seconds) for seconds in (0, *ranges)]))
+    hourly = spread(samples.withColumn("hour", F.explode(hours)), *keys)
+    return hourly.withColumn("_block", cell_of(F.col("ts"), _block_length(ranges)))
 
 
-def _by_hour(samples: DataFrame) -> DataFrame:
-    return spread(finite(samples).withColumn("hour", cell_of(F.col("ts"), HOUR)), "hour", *_labels_of(samples))
+def _hour_after(seconds: int) -> Column:
+    return cell_of(plus_seconds(F.col("ts"), seconds), HOUR)
+
+
+def _block_length(ranges: Sequence[int]) -> int:
+    return math.gcd(HOUR, *ranges)
 
 
 def largest_per_instant(samples: DataFrame, *keys: str) -> DataFrame:
@@ -144,7 +168,7 @@ def with_previous(samples: DataFrame) -> DataFrame:
 
     Each hour is sorted on its own, and is handed one extra row with the value that the hours before it end on.
     """
-    hourly, keys = _by_hour(samples), ["hour", *LABELS]
+    hourly, keys = _by_hour(finite(samples)), ["hour", *LABELS]
     ends = hourly.groupBy(GROUP, *keys).agg(F.max(F.struct("ts", "value")).alias("last"))
     last_value = F.when(F.col("hour").isNotNull(), F.col("last.value"))
     handed_over = F.lag(last_value).over(Window.partitionBy(GROUP, *LABELS).orderBy("hour"))
@@ -208,59 +232,82 @@ def align_counters(samples: DataFrame, window: int) -> DataFrame:
     return aligned.drop(GROUP)
 
 
-def trailing_sums(samples: DataFrame, sums: Mapping[str, tuple[Column, int]]) -> DataFrame:
+def trailing_sums(samples: DataFrame, sums: Mapping[str, tuple[Column, int]], in_place: bool = False) -> DataFrame:
     """For each clean sample, named sums of an amount over its series' samples in ``(ts - seconds, ts]``.
 
-    A series is cut into blocks that divide every range, and a sample is sent to the block in which it enters the
-    ranges and to those in which it leaves them. In range at an instant is what has entered earlier in its block, what
+    A series is cut into blocks that divide every range, and a sample is put in the block in which it enters the
+    ranges and in those in which it leaves them. In range at an instant is what has entered earlier in its block, what
     leaves later in it, and the totals of the whole blocks between. So the cost does not grow with the samples in a
     range, and since nothing is subtracted, an old spike leaves no rounding residue.
+
+    Blocks divide an hour, so a sample is shuffled once to each hour that needs it, and only there repeated for its
+    blocks. ``in_place`` says that :func:`clean` was given the same ranges, and so has made that shuffle already.
     """
     ranges = sorted({seconds for _, seconds in sums.values()})
     if ranges[0] <= 0:
         raise ValueError("a range must be positive")
-    length = math.gcd(HOUR, *ranges)
-    # Blocks divide an hour, so samples that are spread by hour are totalled where they are.
-    within = [GROUP] if GROUP in samples.columns else []
-    amounts = samples.select(*within, *LABELS, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
-    moves = (
-        amounts.withColumn("_after", F.explode(F.lit([0, *ranges])))
-        .where((F.col("_after") == 0) | any_of(F.col(name) != 0 for name in sums))
-        .withColumn("_at", F.unix_micros(plus_seconds(F.col("ts"), F.col("_after"))))
-        .withColumn("_block", floor_div(F.col("_at"), length * MICROS))
-        .drop("ts", *within)
+    length, labels = _block_length(ranges), _labels_of(samples)
+    block = [GROUP, "_hour", *labels, "_block"]
+    enters, leaves = F.col("_hour") == _hour_after(0), any_of(F.col(name) != 0 for name in sums)
+    amounts = (
+        (samples if in_place else _by_hour(samples, ranges))
+        .withColumn("_hour", F.col("hour"))
+        .select(*block, "ts", *[amount.alias(name) for name, (amount, _) in sums.items()])
+        .where(enters | leaves)
     )
 
     spanned = {name: seconds // length - 1 for name, (_, seconds) in sums.items() if seconds > length}
     if spanned:
-        blocks = amounts.groupBy(*within, cell_of(F.col("ts"), length).alias("_block"), *LABELS)
-        by_block = Window.partitionBy(GROUP, *LABELS).orderBy("_block")
+        by_block = Window.partitionBy(GROUP, *labels).orderBy("_block")
         between = [F.sum(name).over(by_block.rangeBetween(-back, -1)).alias(name) for name, back in spanned.items()]
-        own_totals = blocks.agg(*[F.sum(name).alias(name) for name in spanned])
-        totals = spread(own_totals, *LABELS).select("_block", *LABELS, *between)
-        # Without a time, these rows enter their block before everything else.
-        moves = moves.unionByName(totals.withColumn("_after", F.lit(0)), allowMissingColumns=True)
+        own_totals = (
+            amounts.groupBy(*block)
+            .agg(F.every(enters).alias("_entering"), *[F.sum(name).alias(name) for name in spanned])
+            .where("_entering")
+            .select("_hour", "_block", *labels, *spanned)
+        )
+        totals = spread(own_totals, *labels).select("_hour", "_block", *labels, *between)
+        # Without a time, these rows enter their block first. Both sides are spread alike, and stay in place.
+        amounts = amounts.unionByName(spread(totals, "_hour", *labels), allowMissingColumns=True)
+
+    entered = {f"_entered_{name}": _running_sum(F.col(name), Window.partitionBy(*block), "ts") for name in sums}
+    in_this_hour = [F.when(F.col("_hour") == _hour_after(seconds), seconds) for seconds in (0, *ranges)]
+    moves = (
+        amounts.withColumns(entered)
+        .withColumn("_after", F.explode(F.array(*in_this_hour)))
+        .where((F.col("_after") == 0) | ((F.col("_after") > 0) & leaves))
+        .withColumn("_at", F.unix_micros(plus_seconds(F.col("ts"), F.col("_after"))))
+        .withColumn("_block", floor_div(F.col("_at"), length * MICROS))
+    )
 
     def in_range(name: str, seconds: int) -> Column:
-        entering, leaving = (F.when(F.col("_after") == after, F.col(name)) for after in (0, seconds))
-        return sum_in_block(entering, leaving, Window.partitionBy(GROUP, "_block", *LABELS), "_at").alias(name)
+        leaving, moved = F.when(F.col("_after") == seconds, F.col(name)), Window.partitionBy(GROUP, "_block", *labels)
+        return sum_in_block(F.col(f"_entered_{name}"), leaving, moved, "_at", running=True).alias(name)
 
     results = [in_range(name, seconds) for name, (_, seconds) in sums.items()]
-    summed = spread(moves, "_block", *LABELS).select("_after", *LABELS, F.timestamp_micros("_at").alias("ts"), *results)
-    return summed.where((F.col("_after") == 0) & F.col("ts").isNotNull()).drop("_after")
+    summed = moves.select("_after", *labels, F.timestamp_micros("_at").alias("ts"), *results)
+    return summed.where(F.col("_after") == 0).drop("_after")
+
 
+def sum_in_block(entering: Column, leaving: Column, block: WindowSpec, time: str, running: bool = False) -> Column:
+    """What has entered a block up to each row's ``time``, plus what leaves it only later.
 
-def sum_in_block(entering: Column, leaving: Column, block: WindowSpec, time: str) -> Column:
-    """What has entered a block up to each row's ``time``, plus what leaves it only later."""
-    entered = F.sum(entering).over(block.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ``running`` says that ``entering`` is already summed up to each row.
+    """
+    entered = entering if running else _running_sum(entering, block, time)
     staying = F.sum(leaving).over(block.orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1))
     return F.coalesce(entered, F.lit(0)) + F.coalesce(staying, F.lit(0))
 
 
+def _running_sum(amount: Column, block: WindowSpec, time: str) -> Column:
+    return F.sum(amount).over(block.orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def trailing_mean(samples: DataFrame, seconds: int) -> DataFrame:
     """For each sample, the count and mean of its series' samples in the last ``seconds``."""
-    summed = trailing_sums(clean(samples), {"samples": (F.lit(1), seconds), "total": (F.col("value"), seconds)})
-    return summed.withColumn("average", F.col("total") / F.col("samples")).drop("total")
+    sums = {"samples": (F.lit(1), seconds), "total": (F.col("value"), seconds)}
+    summed = trailing_sums(clean(fold_labels(samples), [seconds]), sums, in_place=True)
+    return unfold_labels(summed).withColumn("average", F.col("total") / F.col("samples")).drop("total")
 
 
 def trailing_increases(samples: DataFrame, ranges: Mapping[str, int]) -> DataFrame:
