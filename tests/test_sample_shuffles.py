@@ -117,3 +117,10 @@ def test_trailing_increases_of_odd_series_reach_across_hours(spark, many_small_p
     assert_same_rows(rows_of(increases), expected)
     for nothing in ([], [row for row in rows if row["ts"] is None]):
         assert rows_of(series.trailing_increases(table(spark, "metric_samples", nothing), ranges)) == []
+
+
+def test_trailing_increases_shuffle_labels_as_one_text_and_a_step_once(spark):
+    samples = table(spark, "metric_samples", [sample("m", 0, 1.0), sample("m", 1, 2.0)])
+    shuffled = columns_at(series.trailing_increases(samples, {"minutes": 300, "hour": 3600, "day": 86_400}), "Exchange")
+    assert {types.count("string") for types in shuffled} == {1}
+    assert {types.count("double") for types in shuffled if "timestamp" in types} == {1}

trailing_increase: carry labels as one text through steps and sums

Symptom: trailing_increase still wrote twice and read four times its 41 MB of input in shuffles.
Evidence: Its two large shuffles, of samples (42 MB) and of steps (39 MB), are each read twice, and every row in them carried seven label columns.
Fix: Labels are folded into one text before the steps are found, and unfolded only for the result; series are still cut by hour, so a busy one is shared among tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 642 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 193 MB; at 6 GB of input CPU 3353 -> 2227 s, shuffle 8.92 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 850 -> 653 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 193 MB.

@@ -168,11 +168,12 @@ def with_previous(samples: DataFrame) -> DataFrame:
 
     Each hour is sorted on its own, and is handed one extra row with the value that the hours before it end on.
     """
-    hourly, keys = _by_hour(finite(samples)), ["hour", *LABELS]
+    labels = _labels_of(samples)
+    hourly, keys = _by_hour(finite(samples)), ["hour", *labels]
     ends = hourly.groupBy(GROUP, *keys).agg(F.max(F.struct("ts", "value")).alias("last"))
     last_value = F.when(F.col("hour").isNotNull(), F.col("last.value"))
-    handed_over = F.lag(last_value).over(Window.partitionBy(GROUP, *LABELS).orderBy("hour"))
-    seeds = spread(ends, *LABELS).select(*keys, handed_over.alias("value"))
+    handed_over = F.lag(last_value).over(Window.partitionBy(GROUP, *labels).orderBy("hour"))
+    seeds = spread(ends, *labels).select(*keys, handed_over.alias("value"))
     # The extra rows have no time, so each sorts first in its hour. Both sides are spread alike, and stay in place.
     seeded = largest_per_instant(hourly.unionByName(spread(seeds, *keys), allowMissingColumns=True), *keys)
     previous = F.lag("value").over(Window.partitionBy(GROUP, *keys).orderBy("ts"))
@@ -312,4 +313,5 @@ def trailing_mean(samples: DataFrame, seconds: int) -> DataFrame:
 
 def trailing_increases(samples: DataFrame, ranges: Mapping[str, int]) -> DataFrame:
     """For each sample, its counter's growth over each named range of seconds. Nothing is extrapolated."""
-    return trailing_sums(with_steps(samples), {name: (F.col("step"), seconds) for name, seconds in ranges.items()})
+    sums = {name: (F.col("step"), seconds) for name, seconds in ranges.items()}
+    return unfold_labels(trailing_sums(with_steps(fold_labels(samples)), sums))
